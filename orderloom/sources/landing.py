@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +64,11 @@ def land_dimensions(customers: DataFrame, products: DataFrame, delivery: Deliver
 
 
 def land_delivery(lines: DataFrame, customers: DataFrame, products: DataFrame, folder: str) -> Delivery:
-    """Land event lines and both dimensions in a folder."""
+    """Land event lines and both dimensions in a folder that has none of them yet."""
     delivery = Delivery.in_folder(folder)
+    for path in astuple(delivery):
+        if Location(lines.sparkSession, path).exists():
+            raise FileExistsError(f"{path} already exists")
     run_together(
         lines.sparkSession,
         lambda: land_lines(lines, delivery.events),

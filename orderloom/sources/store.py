@@ -70,6 +70,9 @@ class Snapshot:
         self.notes: dict[str, Any] = commit["notes"]
         self._tables: dict[str, dict[str, Any]] = commit["tables"]
 
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, name: str) -> bool:
         return name in self._tables
 
@@ -91,6 +94,17 @@ class Snapshot:
         """Where a table's Parquet files are, for other tools to read."""
         return [self._path(part) for part in self._parts(name)]
 
+    def unused_folders(self) -> list[str]:
+        """The writes up to this version that were replaced or never committed, for the owner to expire."""
+        used = {"/".join(part.get("folder", "").split("/")[:2]) for name in self._tables for part in self._parts(name)}
+        writes = [
+            (table, write)
+            for table in Location(self.spark, self.store.root).names("[!_]*")
+            for write in Location(self.spark, f"{self.store.root}/{table}").names("v[0-9]*-*")
+        ]
+        finished = [f"{table}/{write}" for table, write in writes if int(write[1:].split("-")[0]) <= self.version]
+        return [f"{self.store.root}/{folder}" for folder in finished if folder not in used]
+
     def _parts(self, name: str) -> list[dict[str, Any]]:
         return self._tables[name]["parts"] if self.has(name) else []
 

@@ -25,6 +25,7 @@ from orderloom.warehouse.dimensions import Dimension
 from orderloom.warehouse.load import export_summary, stage_run
 
 REJECTED_ORDERS, BATCH_COUNTS = "rejected_orders", "batch_counts"
+_FAILED_BATCHES = "_failed_batches"
 SILVER_TABLES = {
     CLEAN_ORDERS: (
         "order_id string, event_id string, customer_id string, product_id string, "
@@ -45,12 +46,18 @@ def load_warehouse(warehouse: TableStore, inputs: Delivery) -> DataStreamWriter:
     def load(run: Transaction, lines: DataFrame, batch_id: int) -> None:
         summary = stage_run(run, numbered(lines), inputs, batch_no=batch_id)
         if not summary.succeeded:
-            export_summary(warehouse.spark, summary, f"{warehouse.root}/_failed_batches/{batch_id}.json")
+            export_summary(warehouse.spark, summary, f"{warehouse.root}/{_FAILED_BATCHES}/{batch_id}.json")
             raise BatchRefused
 
     return commit_each_batch(stream_lines(warehouse.spark, inputs.events), warehouse, load)
 
 
+def failed_batches(warehouse: TableStore) -> list[str]:
+    """The summary files of the batches that :func:`load_warehouse` has refused."""
+    folder = f"{warehouse.root}/{_FAILED_BATCHES}"
+    return [f"{folder}/{name}" for name in Location(warehouse.spark, folder).names("*.json")]
+
+
 def load_silver(events: DataFrame, customers: DataFrame, products: DataFrame, silver: TableStore) -> DataStreamWriter:
     """Append each new order's first event if it is valid. A rejected order is remembered too, and never revived."""
 
