@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -28,6 +30,12 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(bottom != 0, F.when((top < 0) == (bottom < 0), magnitude).otherwise(-magnitude))
 
 
+def price_per_unit(amount: Column, units: Column) -> Column:
+    """:func:`exact_ratio` of a stored positive amount and count, in 64-bit integers and so cheap enough for every row."""
+    cents, count = (amount * 100).cast("bigint"), units.cast("bigint")
+    return to_cents(F.call_function("div", cents * 2 + count, count * 2) * F.lit(Decimal("0.01")))
+
+
 def exact_percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, rounded like :func:`exact_ratio`."""
     return exact_ratio(part.cast(_TOTAL) * 100, whole)

@@ -19,7 +19,7 @@ from orderloom.medallion.lake import Lake
 from orderloom.medallion.silver import CLEAN_ORDERS
 from orderloom.operators.joins import lookup
 from orderloom.parallel import run_together
-from orderloom.plans.sales import sales_fact
+from orderloom.plans.sales import sales_fact, with_costs
 from orderloom.quality.reconciliation import reconcile
 from orderloom.sources.store import Transaction
 from orderloom.sources.tables import Star
@@ -30,17 +30,24 @@ FACT = "fct_sales"
 SILVER_VERSION_NOTE = "silver_version"
 
 
-def gold_fact(silver: Star) -> DataFrame:
-    """Clean orders as the sales fact. Labels stay as delivered, and the cost may be typed or text."""
-    orders = silver.orders.withColumnRenamed("status", "order_status").withColumns(
-        {"order_date": written_date(F.col("event_time")), "revenue": to_cents(F.col("revenue"))}
+def _typed(silver: Star) -> Star:
+    """Silver and the dimensions in Gold's names and types. Labels stay as delivered; a cost may be typed or text."""
+    types = {"order_date": written_date(F.col("event_time")), "revenue": to_cents(F.col("revenue"))}
+    return Star(
+        silver.orders.withColumnRenamed("status", "order_status").withColumns(types),
+        silver.customers.select("customer_id", "region", F.col("segment").alias("customer_segment")),
+        silver.products.select("product_id", "category", read_money(F.col("unit_cost")).alias("unit_cost")),
     )
-    return sales_fact(Star(orders, *_dimensions(silver)))
 
 
-def _dimensions(silver: Star) -> tuple[DataFrame, DataFrame]:
-    customers = silver.customers.select("customer_id", "region", F.col("segment").alias("customer_segment"))
-    return customers, silver.products.select("product_id", "category", read_money(F.col("unit_cost")).alias("unit_cost"))
+def gold_fact(silver: Star) -> DataFrame:
+    return sales_fact(_typed(silver))
+
+
+def product_sales(silver: Star) -> DataFrame:
+    """The fact without its customer attributes, which spares the one join that has to shuffle the orders."""
+    orders, _, products = _typed(silver)
+    return with_costs(orders, products)
 
 
 def _totals_by(fact: DataFrame, column: str) -> DataFrame:
@@ -111,9 +118,9 @@ def check_rows(silver: Star) -> GateReport:
         complete = reduce(and_, [F.col(attribute).isNotNull() for attribute in attributes])
         return dimension.groupBy(key).agg(F.count("*").alias(name), F.count_if(complete).alias(f"complete_{name}"))
 
-    customers, products = _dimensions(silver)
+    orders, customers, products = _typed(silver)
     matched = (
-        silver.orders.transform(lookup, matches(customers, "customers"), "customer_id")
+        orders.transform(lookup, matches(customers, "customers"), "customer_id")
         .transform(lookup, matches(products, "products"), "product_id")
         .fillna({"customers": 1, "products": 1, "complete_customers": 0, "complete_products": 0})
     )
@@ -122,7 +129,7 @@ def check_rows(silver: Star) -> GateReport:
         F.count_distinct("order_id"),
         F.coalesce(F.sum(F.col("customers") * F.col("products")), F.lit(0)),
         F.coalesce(F.sum(F.col("complete_customers") * F.col("complete_products")), F.lit(0)),
-        F.count("event_time") - F.count(written_date(F.col("event_time"))),
+        F.count("event_time") - F.count("order_date"),
     ).first()
     return GateReport(silver_rows, gold_rows, gold_rows - order_ids, gold_rows - complete_rows, unreadable_times)
 

@@ -13,10 +13,11 @@ from orderloom.medallion import gold, quarantine, silver
 from orderloom.medallion.job import published_datasets, run_lake
 from orderloom.medallion.lake import Lake, preview
 from orderloom.operators.joins import stack
+from orderloom.operators.sizing import use_all_cores
 from orderloom.parallel import run_together
 from orderloom.schemas import CUSTOMER_COLUMNS
 from orderloom.sources.csv_files import empty_as_null, write_csv
-from orderloom.sources.events import coerced_events, declared_events
+from orderloom.sources.events import declared_events
 from orderloom.sources.landing import as_json_lines, land_batches, land_delivery, land_lines
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import Star, read_star, read_table, read_tables, records_frame
@@ -74,7 +75,7 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_from_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Silver from loosely typed JSON lines, and return the clean orders."""
     lake, (lines, customers, products) = new_lake(spark), read_star(spark, data_dir, "event_lines")
-    silver.publish_silver_from_lines(lake.silver, lines, customers, products)
+    silver.publish_silver_from_lines(lake.silver, use_all_cores(lines), customers, products)
     return lake.silver.read(silver.CLEAN_ORDERS)
 
 
@@ -104,25 +105,25 @@ def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(lake.gold.read(gold.FACT))
 
 
-def _unpublished_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _unpublished_silver(spark: SparkSession, data_dir: str) -> Star:
     events, customers, products = read_star(spark, data_dir, "order_events")
     orders = silver.clean_orders(events.drop("event_id", "ingested_at", "status"), customers, products)
-    return gold.gold_fact(Star(orders, customers, products))
+    return Star(orders, customers, products)
 
 
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, gross revenue and estimated profit per day."""
-    return money_as_double(gold.daily_sales(_unpublished_fact(spark, data_dir)))
+    return money_as_double(gold.daily_sales(gold.product_sales(_unpublished_silver(spark, data_dir))))
 
 
 def gold_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, gross revenue and estimated profit per product category."""
-    return money_as_double(gold.category_performance(_unpublished_fact(spark, data_dir)))
+    return money_as_double(gold.category_performance(gold.product_sales(_unpublished_silver(spark, data_dir))))
 
 
 def gold_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, gross revenue and estimated profit per customer segment."""
-    return money_as_double(gold.customer_segments(_unpublished_fact(spark, data_dir)))
+    return money_as_double(gold.customer_segments(gold.gold_fact(_unpublished_silver(spark, data_dir))))
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

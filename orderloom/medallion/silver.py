@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import has_id, has_valid_quantity, has_valid_revenue
 from orderloom.operators.dedup import first_arrival
-from orderloom.operators.joins import fits_broadcast, with_known_keys
+from orderloom.operators.joins import with_known_keys
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.sources.events import coerced_events
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import TableStore
@@ -41,6 +43,7 @@ def unknown_key() -> Column:
     return F.when(~F.col("known_customer"), UNKNOWN_CUSTOMER).when(~F.col("known_product"), UNKNOWN_PRODUCT)
 
 
+@cache
 def failed_rule() -> Column:
     """The first rule that an event from ``with_known_keys`` breaks, or null."""
     return (

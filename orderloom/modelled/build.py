@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from orderloom.modelled import staging
 from orderloom.modelled.marts import MARTS
 from orderloom.operators.joins import stack
+from orderloom.operators.sizing import use_all_cores
 from orderloom.parallel import run_together
 from orderloom.plans.sales import sales_fact
 from orderloom.quality.data_tests import RESULT_SCHEMA, DataTest, not_null, run_tests, unique
 from orderloom.quality.reconciliation import reconcile
 from orderloom.schemas import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 from orderloom.sources.csv_files import read_csv, write_csv
+from orderloom.sources.scratch import keep
 from orderloom.sources.store import Snapshot, TableStore, Transaction
 from orderloom.sources.tables import Star, records_frame
 
@@ -63,12 +65,20 @@ class Build:
 
 def write_exports(star: Star, folder: str) -> None:
     """Export a star schema as the three CSV datasets that a build reads."""
-    writes = [partial(write_csv, rows.select(*columns), f"{folder}/{name}") for rows, (name, columns) in zip(star, EXPORTS.items())]
-    run_together(star.orders.sparkSession, *writes)
+
+    def export(rows: DataFrame, name: str) -> None:
+        write_csv(use_all_cores(rows.select(*EXPORTS[name])), f"{folder}/{name}")
+
+    run_together(star.orders.sparkSession, *[partial(export, rows, name) for rows, name in zip(star, EXPORTS)])
 
 
 def read_exports(spark: SparkSession, folder: str) -> Star:
-    return Star(*run_together(spark, *[partial(read_csv, spark, f"{folder}/{name}", columns) for name, columns in EXPORTS.items()]))
+    """Load the three CSV datasets into columnar tables, so that each test reads a column and not all the text."""
+
+    def load(name: str) -> DataFrame:
+        return keep(read_csv(spark, f"{folder}/{name}", EXPORTS[name]))
+
+    return Star(*run_together(spark, *[partial(load, name) for name in EXPORTS]))
 
 
 def build_models(exports: Star, store: TableStore) -> Build:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.money import money_as_double
-from orderloom.modelled import build, staging
-from orderloom.modelled.marts import MARTS
-from orderloom.plans.sales import sales_fact
+from orderloom.modelled import build, marts, staging
+from orderloom.plans.sales import sales_fact, with_costs
 from orderloom.quality.data_tests import run_tests
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.store import TableStore
@@ -41,12 +40,13 @@ def _export_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_fact(staging.stage(read_star(spark, data_dir, "order_export")))
 
 
-def _stored(name: str, model: DataFrame) -> DataFrame:
-    return money_as_double(TableStore(model.sparkSession, new_folder(model.sparkSession)).publish(name, model))
+def _export_with_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    export, products = read_tables(spark, data_dir, "order_export", "dim_product")
+    return with_costs(staging.stage_orders(export), staging.stage_products(products))
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _stored(name, MARTS[name](_export_fact(spark, data_dir)))
+def _stored(name: str, model: DataFrame) -> DataFrame:
+    return money_as_double(TableStore(model.sparkSession, new_folder(model.sparkSession)).publish(name, model))
 
 
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +56,17 @@ def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the export's gross sales per day."""
-    return _stored_mart(spark, data_dir, "mart_daily_sales")
+    return _stored("mart_daily_sales", marts.daily_sales(_export_with_costs(spark, data_dir)))
 
 
 def mart_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the export's gross sales and margin per category."""
-    return _stored_mart(spark, data_dir, "mart_category_performance")
+    return _stored("mart_category_performance", marts.category_performance(_export_with_costs(spark, data_dir)))
 
 
 def mart_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the export's customers and gross sales per segment."""
-    return _stored_mart(spark, data_dir, "mart_customer_segments")
+    return _stored("mart_customer_segments", marts.customer_segments(_export_fact(spark, data_dir)))
 
 
 def modelled_build(spark: SparkSession, data_dir: str) -> DataFrame:

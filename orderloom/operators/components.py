@@ -11,7 +11,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import fits_broadcast, lookup
+from orderloom.operators.joins import lookup
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.sources.scratch import Scratch
 
 

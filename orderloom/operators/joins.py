@@ -8,18 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.session import shuffle_partitions
 
 HOT_KEYS = 500
 _PROBE_FRACTION = 0.01
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent keys in a probe of the rows. They only steer the salting, never the result."""
     counts = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact_ratio
+from orderloom.functions.money import price_per_unit
 from orderloom.functions.orders import is_completed
 from orderloom.operators.cooccurrence import top_partners
 from orderloom.operators.joins import lookup
@@ -52,7 +52,7 @@ def price_outliers(facts: DataFrame, factor: int = 5, min_orders: int = 5) -> Da
     """Orders whose unit price is more than ``factor`` times above or below their product's exact median."""
     price, median = F.col("unit_price"), F.col("median_price")
     priced = facts.where((F.col("revenue") > 0) & (F.col("quantity") > 0)).select(
-        "order_id", "product_id", exact_ratio(F.col("revenue"), F.col("quantity")).alias("unit_price")
+        "order_id", "product_id", price_per_unit(F.col("revenue"), F.col("quantity")).alias("unit_price")
     )
     histogram = priced.groupBy("product_id", "unit_price").count()
     medians = exact_quantiles(histogram, ["product_id"], "unit_price", {"median_price": MEDIAN}, size="orders")

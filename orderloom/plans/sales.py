@@ -26,9 +26,12 @@ SALES_COLUMNS = (
 )
 
 
+def with_costs(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders with their product's attributes, cost and profit. Marts by day or category need no more than this."""
+    priced = lookup(orders, products, "product_id")
+    return priced.withColumns({"total_cost": total_cost(), "estimated_profit": estimated_profit()})
+
+
 def sales_fact(star: Star) -> DataFrame:
     """Orders with their customer's and product's attributes, cost and profit. Orphans stay, with nulls."""
-    enriched = lookup(lookup(star.orders, star.customers, "customer_id"), star.products, "product_id")
-    return enriched.withColumns({"total_cost": total_cost(), "estimated_profit": estimated_profit()}).select(
-        *SALES_COLUMNS
-    )
+    return with_costs(lookup(star.orders, star.customers, "customer_id"), star.products).select(*SALES_COLUMNS)

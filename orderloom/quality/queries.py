@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import money_as_double
 from orderloom.operators.dedup import first_arrival
 from orderloom.operators.joins import stack
+from orderloom.operators.sizing import use_all_cores
 from orderloom.quality import keys, lateness, profiling, redeliveries
 from orderloom.schemas import EVENT_TEXT_FIELDS
 from orderloom.sources.tables import read_star, read_table, read_tables
@@ -43,12 +44,12 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each text column of the incoming events."""
-    return profiling.profile_text_columns(read_table(spark, data_dir, "order_events"), EVENT_TEXT_FIELDS)
+    return profiling.profile_text_columns(use_all_cores(read_table(spark, data_dir, "order_events")), EVENT_TEXT_FIELDS)
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types in each delivery, and which of them are new."""
-    return profiling.schema_drift(read_table(spark, data_dir, "event_lines"))
+    return profiling.schema_drift(use_all_cores(read_table(spark, data_dir, "event_lines")))
 
 
 def dedup_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +81,4 @@ def linked_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each order date's events took to arrive."""
-    return lateness.arrival_lags(read_table(spark, data_dir, "order_events"))
+    return lateness.arrival_lags(use_all_cores(read_table(spark, data_dir, "order_events")))

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.files import OwnFolder
+from orderloom.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +41,7 @@ class Scratch:
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once and return it as a written table, with no lineage and a known size."""
         path = f"{self.root}/{uuid.uuid4().hex}"
-        frame.write.parquet(path)
+        write_parquet(frame, path)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.sources.files import Location, MissingDataset
-from orderloom.sources.tables import records_frame
+from orderloom.sources.tables import records_frame, write_parquet
 
-# The commit says that a folder is complete, so it needs no marker of its own.
-_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_PERIOD_WRITERS = 8
 
 
 class ConcurrentCommit(RuntimeError):
@@ -143,11 +142,10 @@ class Transaction(Snapshot):
         return self._write(name, frame, [], audit_columns)
 
     def replace_periods(self, name: str, frame: DataFrame, period: Column) -> None:
-        """Replace the periods, such as months, that ``frame`` has rows for, and leave the others' files alone."""
+        """Replace the periods of a report, such as months, that ``frame`` has rows for. The others' files stay."""
         folder = self._new_folder(name)
         path = f"{self.store.root}/{folder}"
-        divided = frame.withColumn("period", period).hint("rebalance", "period")
-        divided.write.options(**_WRITE_OPTIONS).partitionBy("period").parquet(path)
+        write_parquet(frame.withColumn("period", period).repartition(_PERIOD_WRITERS, "period"), path, "period")
         periods = [child.removeprefix("period=") for child in Location(self.spark, path).names("period=*")]
         kept = [part for part in self._parts(name) if part.get("period") not in periods]
         written = [{"folder": f"{folder}/period={value}", "period": value} for value in periods]
@@ -171,7 +169,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, frame: DataFrame, kept: list, audit_columns: Sequence[str]) -> DataFrame:
         part, written = {"folder": self._new_folder(name)}, Observation()
-        frame.observe(written, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS).parquet(self._path(part))
+        write_parquet(frame.observe(written, F.count("*").alias("rows")), self._path(part))
         part["rows"] = written.get["rows"]
         self._tables[name] = {"schema": _ddl(frame, audit_columns), "parts": [*kept, part]}
         return self._scan([part], _ddl(frame))

@@ -9,6 +9,16 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.schemas import INPUT_TABLES
+
+# A dictionary only costs time for columns whose values hardly repeat.
+_UNIQUE_COLUMNS = ("seq", "event_id", "order_id", "event_time", "ingested_at", "line", "payload")
+_PARQUET_OPTIONS = {
+    "compression": "snappy",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _UNIQUE_COLUMNS},
+}
+
 
 class Star(NamedTuple):
     """Order rows with the two dimensions that they refer to."""
@@ -23,7 +33,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,6 +45,11 @@ def read_star(spark: SparkSession, data_dir: str, orders: str = "fact_orders") -
     return Star(*read_tables(spark, data_dir, orders, "dim_customer", "dim_product"))
 
 
+def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new folder of Snappy Parquet. It gets no success marker, as readers only learn of it afterwards."""
+    frame.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
+
+
 def records_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records, such as a run's counters, as a frame that needs no Python worker. Absent fields are null."""
     rows = F.from_json(F.lit(json.dumps(records, default=str)), f"array<struct<{schema}>>")

@@ -30,7 +30,7 @@ def numbered(scanned: DataFrame) -> DataFrame:
     rows = scanned.withColumns({"_split": F.xxhash64("file", "split_start"), "_row": F.monotonically_increasing_id()})
     sizes = rows.groupBy("file", "split_start", "_split").agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
     before = F.sum("_size").over(Window.orderBy("file", "split_start")) - F.col("_size")
-    splits = sizes.select("_split", "_first", "_size", before.alias("_before"))
+    splits = sizes.coalesce(1).select("_split", "_first", "_size", before.alias("_before"))
     place = F.col("_row") - F.col("_first") + 1
     seq = F.when(place.between(1, F.col("_size")), F.col("_before") + place).otherwise(
         F.raise_error("the files were split differently between counting and reading them")

@@ -6,7 +6,7 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import relevant_keys
@@ -89,16 +89,16 @@ def stage_run(run: Transaction, lines: DataFrame, delivery: Delivery, batch_no:
             lambda: CUSTOMERS.merge_files(run, delivery.customers),
             lambda: PRODUCTS.merge_files(run, delivery.products),
         )
-        stored = star_of(run)
-        verdicts = scratch.keep(classify_lines(parsed, stored.customers, stored.products, run.read("raw_events")))
+        stored, tally = star_of(run), Observation()
+        verdicts = classify_lines(parsed, stored.customers, stored.products, run.read("raw_events"))
+        verdicts = scratch.keep(verdicts.observe(tally, *_counters()))
         facts = verdicts.where(F.col("outcome") == INSERTED).select(*FACT_COLUMNS)
-        tally, conflicts, exceptions = run_together(
+        conflicts, exceptions = run_together(
             spark,
-            lambda: _tally(verdicts),
             lambda: _count_conflicts(facts, stored.orders),
             lambda: scratch.keep(verdicts.where(F.col("outcome") != INSERTED).select("seq", "archived", "reason")),
         )
-        summary = _summarise(run, tally, conflicts)
+        summary = _summarise(run, tally.get, conflicts)
         if not summary.succeeded:
             log.error("run failed: %d order ids would be stored twice", conflicts)
             return summary
@@ -129,9 +129,9 @@ def quarantine(run: Transaction, rejects: DataFrame) -> None:
     run.replace("rejected_events", upsert(run.read("rejected_events"), filed, "event_id").drop("action"))
 
 
-def _tally(verdicts: DataFrame) -> dict[str, int]:
+def _counters() -> list[Column]:
     outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in (INSERTED, DUPLICATE, REJECTED)]
-    return verdicts.agg(F.count("*").alias("received"), F.count_if("archived").alias("archived"), *outcomes).first().asDict()
+    return [F.count("*").alias("received"), F.count_if("archived").alias("archived"), *outcomes]
 
 
 def _count_conflicts(new_facts: DataFrame, stored_facts: DataFrame) -> int:

@@ -12,6 +12,7 @@ from orderloom.functions.money import money_as_double
 from orderloom.operators.dedup import first_arrival
 from orderloom.operators.joins import union_all
 from orderloom.operators.ranking import with_rank
+from orderloom.operators.sizing import use_all_cores
 from orderloom.parallel import run_together
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.exports import export_json
@@ -85,7 +86,7 @@ def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming line's outcome, with the first failed check of a rejected line."""
     lines, customers, products = read_tables(spark, data_dir, *INCOMING_TABLES)
-    parsed = keep(parse_lines(lines.select("seq", "line")).drop("line"))
+    parsed = keep(parse_lines(use_all_cores(lines)).drop("batch_no", "line"))
     return classify_lines(parsed, customers, products).select("seq", "event_id", "outcome", "reason")
 
 
@@ -105,7 +106,8 @@ def warehouse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first arrival of every event, valid or not, and return the archive."""
-    parsed = parse_lines(read_table(spark, data_dir, "event_lines")).select("seq", "line", "event_id", "ingested_at")
+    lines = use_all_cores(read_table(spark, data_dir, "event_lines"))
+    parsed = parse_lines(lines).select("seq", "line", "event_id", "ingested_at")
     warehouse = open_warehouse(spark, new_folder(spark))
     with warehouse.begin() as run:
         archive(run, first_arrival(parsed.where(claims_id()), "event_id"))

@@ -6,6 +6,8 @@ Everything that follows under the id is a duplicate, corrections included.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``malformed``, ``given`` and ``negative_revenue`` keep what typing would hide from the rejection reasons.
     """
+    return with_json_object(lines, EVENT_FIELDS).select(*lines.columns, *_parsed_columns())
+
+
+@cache
+def _parsed_columns() -> tuple[Column, ...]:
     revenue = json_number(event_field("revenue"))
-    return with_json_object(lines, EVENT_FIELDS).select(
-        *lines.columns,
+    return (
         *[json_string(event_field(name)).alias(name) for name in EVENT_TEXT_FIELDS if name != "event_time"],
         written_date(json_string(event_field("event_time"))).alias("order_date"),
         to_cents(revenue).alias("revenue"),
@@ -44,6 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _first_failure() -> Column:
     def unusable(field: str, column: str | None = None) -> Column:
         problem = F.when(F.col("given")[field], f"invalid type: {field}").otherwise(f"missing field: {field}")
@@ -81,6 +88,7 @@ def classify_lines(
     )
 
 
+@cache
 def is_loadable() -> Column:
     """The same rules for an event that is already typed and has been through ``with_known_keys``."""
     complete = claims_id() & F.col("order_id").isNotNull() & written_date(F.col("event_time")).isNotNull()

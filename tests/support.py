@@ -7,21 +7,12 @@ from collections import Counter
 import duckdb
 import pyarrow as pa
 
-TABLES = (
-    "order_events",
-    "event_lines",
-    "order_export",
-    "customer_feed",
-    "product_feed",
-    "fact_orders",
-    "dim_customer",
-    "dim_product",
-)
+from orderloom.schemas import INPUT_TABLES
 
 
 def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in INPUT_TABLES:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
