@@ -63,7 +63,7 @@ def is_given(value: Column) -> Column:
 
 
 def json_text(value: Column) -> Column:
-    """A string unchanged, null for null, and any other value as its JSON text."""
+    """A string unchanged, null for null, and any other value as JSON text, respelt: 2.0 becomes 2."""
     return value.try_cast("string")
 
 

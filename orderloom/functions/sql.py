@@ -30,7 +30,7 @@ def ratio(numerator: str, denominator: str) -> str:
     """A quotient to two decimals in integer arithmetic, halves away from zero."""
     top, bottom = (f"CAST(CAST({side} AS DECIMAL(36, 2)) * 100 AS HUGEINT)" for side in (numerator, denominator))
     hundredths = f"sign({top}) * sign({bottom}) * ((200 * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0))"
-    return f"CAST({hundredths} AS DOUBLE) / 100"
+    return f"CAST(({hundredths}) || 'e-2' AS DOUBLE)"
 
 
 def is_plain_decimal(text: str) -> str:

@@ -48,10 +48,16 @@ WHERE {VALID_REVENUE} AND {VALID_QUANTITY} AND {known("customer_id", customers)}
 
 SILVER_ORDERS = clean_orders()
 
+
+def _respelt(field: str) -> str:
+    """A field's JSON text with numbers spelt as Spark spells them: 2.0 as 2, and 1e30 as 1.0E30."""
+    number = rf"regexp_replace(regexp_replace({json_text(field)}, '\.0$', ''), '^(-?[0-9])e', '\1.0e')"
+    return f"if({json_number(field)} IS NULL, {json_text(field)}, upper({number})) AS {field}"
+
+
 SILVER_FROM_JSON_LINES = clean_orders(f"""(
-    SELECT seq, {json_strings("order_id", "customer_id", "product_id")}, {json_text("event_id")} AS event_id,
-           {json_text("event_time")} AS event_time, {json_text("ingested_at")} AS ingested_at,
-           {json_text("status")} AS status,
+    SELECT seq, {json_strings("order_id", "customer_id", "product_id")},
+           {", ".join(map(_respelt, ("event_id", "event_time", "ingested_at", "status")))},
            coalesce({json_number("revenue")}, TRY_CAST({json_string("revenue")} AS DOUBLE)) AS revenue,
            coalesce(trunc({json_number("quantity")}), {integer(json_string("quantity"), "BIGINT")}) AS quantity
     FROM {OBJECT_LINES}

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from datetime import date
+from decimal import Decimal
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schemas import INPUT_TABLES
+from orderloom.sources.landing import Delivery
+
+ABSENT = object()
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "decimal(18,2)": pa.decimal128(18, 2),
+}
 
 
 def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -24,3 +43,71 @@ def assert_same_rows(result: pa.Table, connection: duckdb.DuckDBPyConnection, sq
     found, expected = Counter(zip(*[column.to_pylist() for column in result.columns])), Counter(cursor.fetchall())
     unexpected, missing = sorted(found - expected, key=repr)[:3], sorted(expected - found, key=repr)[:3]
     assert not unexpected and not missing, f"unexpected {unexpected}, missing {missing}"
+
+
+def table(spark: SparkSession, name: str, rows: Iterable) -> DataFrame:
+    """Tuples or dicts as one of the input tables."""
+    return spark.createDataFrame(arrow_table(INPUT_TABLES[name], rows))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def arrow_table(schema: str, rows: Iterable) -> pa.Table:
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """A result's rows, or some of their columns, sorted with nulls first."""
+    rows = [tuple(row) for row in result.select(*columns or ["*"]).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def event(number: int, **changes) -> dict:
+    """A valid event with ids of its own. ``ABSENT`` removes a field."""
+    fields = {
+        "event_id": f"E{number}",
+        "order_id": f"O{number}",
+        "customer_id": "C1",
+        "product_id": "P1",
+        "event_time": "2026-04-01T10:00:00+00:00",
+        "ingested_at": "2026-04-01T10:30:00+00:00",
+        "status": "completed",
+        "revenue": 50.0,
+        "quantity": 2,
+    }
+    return {name: value for name, value in (fields | changes).items() if value is not ABSENT}
+
+
+def line(number: int, **changes) -> str:
+    return json.dumps(event(number, **changes), ensure_ascii=False)
+
+
+def in_sequence(records: Iterable[dict]) -> list[dict]:
+    return [{"seq": seq, **record} for seq, record in enumerate(records, 1)]
+
+
+def fact(number: int, day: str, revenue="10.00", status="completed", customer="C1", product="P1", quantity=1) -> tuple:
+    return f"O{number}", f"E{number}", customer, product, date.fromisoformat(day), status, Decimal(revenue), quantity
+
+
+def dimensions(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    customers = table(spark, "dim_customer", [("C1", "Coast", "Trade"), ("C2", "Lakes", "Household")])
+    return customers, table(spark, "dim_product", [("P1", "Tools", Decimal("12.50")), ("P2", "Toys", Decimal("4.00"))])
+
+
+def write_delivery(folder: Path, lines: Iterable[str], customers: str = "", products: str = "") -> Delivery:
+    """Input files with the rows of :func:`dimensions`, and any further CSV rows."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / "events.jsonl").write_text("".join(f"{text}\n" for text in lines))
+    (folder / "customers.csv").write_text(f"customer_id,region,segment\nC1,Coast,Trade\nC2,Lakes,Household\n{customers}")
+    (folder / "products.csv").write_text(f"product_id,category,unit_cost\nP1,Tools,12.50\nP2,Toys,4\n{products}")
+    return Delivery.in_folder(str(folder))
