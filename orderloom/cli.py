@@ -98,6 +98,13 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return {"version": snapshot.version, "tables": tables, "unused": snapshot.unused_folders()}, True
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Merge the small files that frequent loads leave in a table."""
+    with TableStore(spark, options.store).begin() as change:
+        change.compact(options.table)
+    return {options.table: change.folders(options.table)}, True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Retail order pipelines on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -124,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--warehouse", help=_FOLDERS["warehouse"])
     source.add_argument("--exports", help="folder with fact_orders.csv, dim_customer.csv and dim_product.csv")
     command("tables", _tables, "store")
+    command("compact", _compact, "store").add_argument("--table", required=True)
     return parser
 
 

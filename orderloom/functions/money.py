@@ -31,7 +31,7 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def price_per_unit(amount: Column, units: Column) -> Column:
-    """:func:`exact_ratio` of a stored positive amount and count, in 64-bit integers and so cheap enough for every row."""
+    """:func:`exact_ratio` of a stored positive amount and count, in 64-bit integers: cheap enough for every row."""
     cents, count = (amount * 100).cast("bigint"), units.cast("bigint")
     return to_cents(F.call_function("div", cents * 2 + count, count * 2) * F.lit(Decimal("0.01")))
 

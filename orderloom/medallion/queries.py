@@ -12,7 +12,7 @@ from orderloom.functions.money import money_as_double
 from orderloom.medallion import gold, quarantine, silver
 from orderloom.medallion.job import published_datasets, run_lake
 from orderloom.medallion.lake import Lake, preview
-from orderloom.operators.joins import stack
+from orderloom.operators.joins import kept_for_lookup, stack
 from orderloom.operators.sizing import use_all_cores
 from orderloom.parallel import run_together
 from orderloom.schemas import CUSTOMER_COLUMNS
@@ -108,7 +108,7 @@ def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unpublished_silver(spark: SparkSession, data_dir: str) -> Star:
     events, customers, products = read_star(spark, data_dir, "order_events")
     orders = silver.clean_orders(events.drop("event_id", "ingested_at", "status"), customers, products)
-    return Star(orders, customers, products)
+    return Star(kept_for_lookup(orders, [products]), customers, products)
 
 
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,9 @@ def gold_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, gross revenue and estimated profit per customer segment."""
-    return money_as_double(gold.customer_segments(gold.gold_fact(_unpublished_silver(spark, data_dir))))
+    orders, customers, products = _unpublished_silver(spark, data_dir)
+    fact = gold.gold_fact(Star(kept_for_lookup(orders, [customers]), customers, products))
+    return money_as_double(gold.customer_segments(fact))
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

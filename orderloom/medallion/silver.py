@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.orders import has_id, has_valid_quantity, has_valid_revenue
 from orderloom.operators.dedup import first_arrival
-from orderloom.operators.joins import with_known_keys
-from orderloom.operators.sizing import fits_broadcast
+from orderloom.operators.joins import kept_for_lookup, with_known_keys
 from orderloom.sources.events import coerced_events
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import TableStore
@@ -70,7 +69,9 @@ def first_events(events: DataFrame, customers: DataFrame, products: DataFrame) -
 
 def as_orders(events: DataFrame) -> DataFrame:
     """Events with valid measures in Silver's schema. A text column that the events lack is null."""
-    texts = [F.col(name) if name in events.columns else F.lit(None).cast("string").alias(name) for name in _TEXT_COLUMNS]
+    texts = [
+        F.col(name) if name in events.columns else F.lit(None).cast("string").alias(name) for name in _TEXT_COLUMNS
+    ]
     return events.select(*texts, F.col("revenue").cast("double"), F.col("quantity").try_cast("int"))
 
 
@@ -119,9 +120,7 @@ def publish_silver_from_lines(
     silver: TableStore, lines: DataFrame, customers: DataFrame, products: DataFrame
 ) -> SilverCounts:
     """:func:`publish_silver` for unparsed JSON lines with their ``seq``."""
-    events = coerced_events(lines)
     with Scratch(silver.spark) as scratch:
-        # Joining a large dimension starts with a probe for hot keys, which should not parse the JSON again.
-        if not (fits_broadcast(customers) and fits_broadcast(products)):
-            events = scratch.keep(events)
+        keys = [customers.select("customer_id"), products.select("product_id")]
+        events = kept_for_lookup(coerced_events(lines), keys, scratch)
         return publish_silver(silver, events, customers, products)

@@ -156,7 +156,8 @@ datasets (dataset, published, row_count, revenue, profit) AS (
     UNION ALL {gold_datasets}
 )
 SELECT dataset, published, if(published, row_count, NULL) AS row_count,
-       if(published, {double("revenue")}, NULL) AS total_revenue, if(published, {double("profit")}, NULL) AS estimated_profit
+       if(published, {double("revenue")}, NULL) AS total_revenue,
+       if(published, {double("profit")}, NULL) AS estimated_profit
 FROM datasets
 """
 

@@ -34,6 +34,7 @@ EXPORTS = {"fact_orders.csv": FACT_COLUMNS, "dim_customer.csv": CUSTOMER_COLUMNS
 FACT_TESTS = (unique(FACT, "order_id"), not_null(FACT, "order_id"))
 MART_TEST = DataTest("marts", "reconciliation", "totals")
 MONEY_TOLERANCE = Decimal("0.01")
+_SUMMARY = "status string, row_count bigint, total_revenue decimal(38,2)"
 
 
 @dataclass
@@ -113,8 +114,10 @@ def summarise(spark: SparkSession, build: Build) -> DataFrame:
 
     def summary(model: DataFrame | None) -> DataFrame:
         if model is None:
-            return records_frame(spark, [{"status": "skipped"}], "status string, row_count bigint, total_revenue decimal(38,2)")
+            return records_frame(spark, [{"status": "skipped"}], _SUMMARY)
         revenue = next((F.sum(name) for name in ("revenue", "total_revenue") if name in model.columns), F.lit(None))
-        return model.agg(F.lit("built").alias("status"), F.count("*").alias("row_count"), revenue.alias("total_revenue"))
+        return model.agg(
+            F.lit("built").alias("status"), F.count("*").alias("row_count"), revenue.alias("total_revenue")
+        )
 
     return stack("model", {name: summary(build.models.get(name)) for name in MODEL_NAMES})

@@ -30,7 +30,9 @@ def daily_sales(fact: DataFrame) -> DataFrame:
 
 def category_performance(fact: DataFrame) -> DataFrame:
     margin = exact_percent(F.sum("estimated_profit"), F.sum("revenue")).alias("estimated_profit_margin_pct")
-    return fact.groupBy("category").agg(*_volume("units_sold"), _total("total_cost"), _total("estimated_profit"), margin)
+    return fact.groupBy("category").agg(
+        *_volume("units_sold"), _total("total_cost"), _total("estimated_profit"), margin
+    )
 
 
 def customer_segments(fact: DataFrame) -> DataFrame:

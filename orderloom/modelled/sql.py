@@ -20,7 +20,8 @@ SELECT product_id, trim(category, ' ') AS category, {double(money("unit_cost"))}
 
 _MODELS = {"stg_orders": _ORDERS, "stg_customers": "customer_feed", "stg_products": "product_feed"}
 _KEYS = {"stg_orders": "order_id", "stg_customers": "customer_id", "stg_products": "product_id"}
-_FILLED = [*_KEYS.items(), *[("stg_orders", name) for name in "customer_id product_id order_date revenue quantity".split()]]
+_REQUIRED = ("customer_id", "product_id", "order_date", "revenue", "quantity")
+_FILLED = [*_KEYS.items(), *[("stg_orders", name) for name in _REQUIRED]]
 
 
 def _test(model: str, test: str, column: str, failing: str) -> str:

@@ -43,7 +43,9 @@ def stage_orders(export: DataFrame) -> DataFrame:
 
 
 def stage_customers(rows: DataFrame) -> DataFrame:
-    return rows.select(*_ids("customer_id"), F.trim("region").alias("region"), F.trim("segment").alias("customer_segment"))
+    return rows.select(
+        *_ids("customer_id"), F.trim("region").alias("region"), F.trim("segment").alias("customer_segment")
+    )
 
 
 def stage_products(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ _MAIN_SEGMENTS = 12
 
 
 def customer_snapshots(facts: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each customer's history as of each of the days, and whether they ``churned`` after it. One pass serves all days."""
+    """Each customer's history as of each of the days, and whether they ``churned`` after it, in one pass."""
 
     def snapshot(day: date) -> Column:
         age = F.datediff(F.lit(day), "order_date")
@@ -67,7 +67,8 @@ def _fit(examples: DataFrame) -> Column:
         return F.exp(-_orders_per_day() * HORIZON_DAYS)
     sizes = examples.dropna(subset="segment").groupBy("segment").count().where(F.col("count") >= _MIN_EXAMPLES)
     features = _features([row["segment"] for row in sizes.orderBy(F.desc("count"), "segment").take(_MAIN_SEGMENTS)])
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), F.col("churned").cast("double").alias("label"))
+    label = F.col("churned").cast("double").alias("label")
+    training = examples.select(array_to_vector(F.array(*features)).alias("features"), label)
     model = LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4).fit(training)
     return logistic(sum(map(mul, features, model.coefficients.toArray().tolist()), F.lit(model.intercept)))
 

@@ -15,7 +15,7 @@ def days_before_latest(facts: DataFrame, days: int) -> date:
 
 
 def shrunk_mean(total: Column, count: Column, prior: Column | float, strength: Column | float) -> Column:
-    """The mean of ``count`` observations and ``strength`` imagined ones at the prior: little evidence moves it little."""
+    """The mean of ``count`` observations and ``strength`` imagined ones at the prior."""
     return (total + prior * strength) / (count + strength)
 
 

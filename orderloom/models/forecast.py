@@ -57,11 +57,11 @@ def forecast_revenue(facts: DataFrame, products: DataFrame, cutoff: date, horizo
     expected_orders, recent_orders = _volume_profile(facts, cutoff, horizon)
     days = daily_category_revenue(facts, products)
     is_recent = F.col("order_date") > cutoff - timedelta(days=_SHARE_DAYS)
-    revenue_per_order = F.sum(F.when(is_recent, F.col("net_revenue")).otherwise(0)).cast("double") / max(recent_orders, 1)
+    recent_revenue = F.sum(F.when(is_recent, F.col("net_revenue")).otherwise(0)).cast("double")
     forecast = (
         days.where(F.col("order_date") <= cutoff)
         .groupBy("category")
-        .agg(revenue_per_order.alias("share"))
+        .agg((recent_revenue / max(recent_orders, 1)).alias("share"))
         .select("category", "share", F.posexplode(F.lit(expected_orders)).alias("step", "orders"))
         .withColumn("order_date", F.date_add(F.lit(cutoff), F.col("step") + 1))
     )

@@ -50,7 +50,8 @@ def score(orders: DataFrame, model: Snapshot) -> DataFrame:
     log_odds = logit(F.lit(model.notes[_BASE_RATE_NOTE]))
     scored = orders
     for key in ("product_id", "customer_id"):
-        scored = lookup(scored, model.read(f"{key}_effects").withColumnRenamed("effect", f"{key}_effect"), key)
+        effects = model.read(f"{key}_effects").withColumnRenamed("effect", f"{key}_effect")
+        scored = lookup(scored, effects, key, probe=orders)
         log_odds += F.coalesce(f"{key}_effect", F.lit(0.0))
     bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     return scored.select(*orders.columns, logistic(bounded).alias("return_probability"))

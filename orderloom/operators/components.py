@@ -6,14 +6,11 @@ That removes a constant share of the nodes, so even a long chain takes only loga
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.operators.sizing import fits_broadcast
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import Scratch, keep
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,19 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are 64-bit numbers. An edge from a node to itself is ignored.
     """
-    scratch = Scratch(edges.sparkSession)
-    edges = scratch.keep(_without_repeats(edges))
-    components = renaming = _first_neighbours(edges, seed=0)
-    for step in itertools.count(1):
-        edges = scratch.keep(_without_repeats(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
-        if edges.isEmpty():
-            break
-        renaming = _first_neighbours(edges, seed=step)
-        components = _renamed(components, "component", renaming)
-        # Renamings that can be broadcast are left to pile up and are applied in one pass at the end.
-        if not fits_broadcast(renaming):
-            components = scratch.keep(components)
-    return scratch.keep(components)
+    with Scratch(edges.sparkSession) as scratch:
+        return keep(_components(scratch.keep(_without_repeats(edges)), scratch, step=0))
+
+
+def _components(edges: DataFrame, scratch: Scratch, step: int) -> DataFrame:
+    renaming = _first_neighbours(edges, seed=step)
+    contracted = _renamed(_renamed(edges, "a", renaming, edges), "b", renaming, edges)
+    remaining = scratch.keep(_without_repeats(contracted))
+    if remaining.isEmpty():
+        return renaming
+    return _renamed(renaming, "component", scratch.keep(_components(remaining, scratch, step + 1)), renaming)
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -47,6 +42,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, renaming: DataFrame, probe: DataFrame) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    return lookup(rows, names, column).withColumn(column, F.coalesce("_name", column)).drop("_name")
+    named = lookup(rows, names, column, probe=probe, spread_by=rows.columns)
+    return named.withColumn(column, F.coalesce("_name", column)).drop("_name")

@@ -32,7 +32,9 @@ def last_arrival(rows: DataFrame, *keys: str, **tallies: Column) -> DataFrame:
     return _one_per_key(rows, keys, F.max_by, tallies)
 
 
-def contested_keys(rows: DataFrame, key: str, claims: Column | None = None, history: DataFrame | None = None) -> DataFrame:
+def contested_keys(
+    rows: DataFrame, key: str, claims: Column | None = None, history: DataFrame | None = None
+) -> DataFrame:
     """The keys that some row arrives too late for, each with the numeric ``seq`` at which it was ``taken``.
 
     A key is taken by the ``history``, or else by its first row for which ``claims`` holds. Null is never taken.
@@ -46,7 +48,8 @@ def contested_keys(rows: DataFrame, key: str, claims: Column | None = None, hist
     return spans.where(F.col("latest") > F.col("taken")).drop("latest")
 
 
-def flag_repeats(rows: DataFrame, contested: DataFrame, flag: str) -> DataFrame:
+def flag_repeats(rows: DataFrame, contested: DataFrame, flag: str, probe: DataFrame | None = None) -> DataFrame:
     """Keep every row and add ``flag``: whether it came after its key was taken, by :func:`contested_keys`."""
     is_repeat = F.coalesce(F.col("seq") > F.col("taken"), F.lit(False))
-    return lookup(rows, contested, contested.columns[0]).withColumn(flag, is_repeat).drop("taken")
+    joined = lookup(rows, contested, contested.columns[0], probe=probe, spread_by=["seq"])
+    return joined.withColumn(flag, is_repeat).drop("taken")

@@ -10,43 +10,55 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.sizing import fits_broadcast
 from orderloom.session import shuffle_partitions
+from orderloom.sources.scratch import Scratch
 
-HOT_KEYS = 500
+_HOT_KEYS = 200
+_SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent keys in a probe of the rows. They only steer the salting, never the result."""
     counts = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+    return [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    probe: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join many rows to a table with one row per key, by any join type that keeps no unmatched table rows.
 
     A small table is broadcast. Otherwise rows with a hot or null key are salted over all tasks, and only the hot
-    keys' table rows are copied to meet them. ``how`` is any join type that keeps no unmatched table rows.
+    keys' table rows are copied to meet them. Finding those keys reads the rows once more, or a cheaper ``probe``
+    with the same keys. ``spread_by`` names columns that split a hot key even if it starts out in few partitions.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    salts = shuffle_partitions(rows.sparkSession)
-    hot = F.col(key).isin(_hot_keys(rows, key))
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    hot = F.col(key).isin(_hot_keys(rows if probe is None else probe, key))
     # The input partition is the same when a task is retried, and it separates even identical rows.
-    salt = F.when(hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     return rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
-def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether the table has the row's key. Null is unknown, and repeated keys multiply nothing."""
-    keys = table.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, keys, key).withColumn(flag, F.col(flag).isNotNull())
+def kept_for_lookup(rows: DataFrame, tables: Sequence[DataFrame], scratch: Scratch | None = None) -> DataFrame:
+    """Store rows that are costly to compute if :func:`lookup` is going to read them twice."""
+    return rows if all(map(fits_broadcast, tables)) else (scratch or Scratch(rows.sparkSession)).keep(rows)
 
 
 def with_known_keys(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``known_customer`` and ``known_product``."""
-    rows = flag_known(rows, customers, "customer_id", "known_customer")
-    return flag_known(rows, products, "product_id", "known_product")
+    """Add ``known_customer`` and ``known_product``. Null is unknown, and repeated dimension keys multiply nothing."""
+    flagged = rows
+    for name, dimension in {"customer": customers, "product": products}.items():
+        known = dimension.select(f"{name}_id").distinct().withColumn(f"known_{name}", F.lit(True))
+        flagged = lookup(flagged, known, f"{name}_id", probe=rows)
+    return flagged.fillna(False, ["known_customer", "known_product"])
 
 
 def relevant_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import join_groups
 
 MEDIAN = Fraction(1, 2)
-_BAND_WIDTH = 1024
+_BAND_WIDTH = 128
 
 
 def exact_quantiles(

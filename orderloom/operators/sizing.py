@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _MIN_TASK_BYTES = 128 * 1024
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -21,6 +26,5 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input that is too small for Spark to split. A large one is left alone."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    if 2 * _MIN_TASK_BYTES <= size < cores * _MIN_SPLIT_BYTES // 2:
-        return rows.repartition(min(cores, size // _MIN_TASK_BYTES), *[name for name in rows.columns if name == "seq"])
-    return rows
+    is_small = 2 * _MIN_TASK_BYTES <= size < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(min(cores, size // _MIN_TASK_BYTES)) if is_small else rows

@@ -89,10 +89,9 @@ def purchase_gaps(facts: DataFrame, customers: DataFrame) -> DataFrame:
 def buying_habits(facts: DataFrame) -> DataFrame:
     """Each buyer's ``recency_days`` before the latest order of any status, ``frequency`` and ``monetary`` spend."""
     today = facts.agg(F.max("order_date")).scalar()
-    buyers = (
-        facts.where(is_completed())
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order"), F.count("*").alias("frequency"), F.sum("revenue").alias("monetary"))
+    completed = facts.where(is_completed())
+    buyers = completed.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"), F.count("*").alias("frequency"), F.sum("revenue").alias("monetary")
     )
     return buyers.select("customer_id", F.datediff(today, "last_order").alias("recency_days"), "frequency", "monetary")
 

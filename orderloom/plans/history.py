@@ -51,7 +51,8 @@ def sales_by_segment_at_the_time(facts: DataFrame, customer_feed: DataFrame) ->
 
 def profit_by_cost_at_the_time(facts: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Monthly profit of completed orders, by the category and at the cost that held on the day of the order."""
-    daily = facts.where(is_completed()).groupBy("product_id", "order_date").agg(order_count(), *sums("revenue", "quantity"))
+    completed = facts.where(is_completed())
+    daily = completed.groupBy("product_id", "order_date").agg(order_count(), *sums("revenue", "quantity"))
     costs = product_feed.withColumn("unit_cost", read_money(F.col("unit_cost")))
     versions = _daily_versions(costs, "product_id", "category", "unit_cost")
     costed = F.col("unit_cost").isNotNull()

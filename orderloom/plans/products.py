@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import price_per_unit
 from orderloom.functions.orders import is_completed
 from orderloom.operators.cooccurrence import top_partners
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import kept_for_lookup, lookup
 from orderloom.operators.quantiles import MEDIAN, exact_quantiles
 from orderloom.operators.ranking import with_rank
 from orderloom.plans.reports import net_revenue, order_count, order_month, with_month_label
@@ -30,20 +30,20 @@ def bought_together(facts: DataFrame, limit: int = 5, min_shared: int = 2) -> Da
     purchases = facts.where(is_completed()).select("customer_id", "product_id")
     buyer_counts = keep(purchases.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers")))
     catalogue = keep(with_rank(buyer_counts, ["product_id"], "item").withColumn("item", F.col("item") - 1))
+    others = catalogue.toDF("other_product_id", "other_buyers", "partner")
     baskets = lookup(purchases, catalogue, "product_id", "inner").select(F.col("customer_id").alias("basket"), "item")
-    others = catalogue.withColumnsRenamed({"item": "partner", "product_id": "other_product_id", "buyers": "other_buyers"})
-    all_buyers = purchases.agg(F.count_distinct("customer_id")).scalar()
+    partners = kept_for_lookup(top_partners(baskets, limit).where(F.col("shared") >= min_shared), [others])
+    all_buyers = purchases.agg(F.count_distinct("customer_id").cast("double")).scalar()
+    lift = F.col("shared") * all_buyers / (F.col("buyers").cast("double") * F.col("other_buyers"))
     return (
-        top_partners(baskets, limit)
-        .where(F.col("shared") >= min_shared)
+        lookup(partners, others, "partner", "inner")
         .join(catalogue, "item")
-        .transform(lookup, others, "partner", "inner")
         .select(
             "product_id",
             F.col("rank").alias("affinity_rank"),
             "other_product_id",
             F.col("shared").alias("shared_customers"),
-            (F.col("shared") * all_buyers.cast("double") / (F.col("buyers") * F.col("other_buyers").cast("double"))).alias("lift"),
+            lift.alias("lift"),
         )
     )
 

@@ -35,6 +35,10 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def _return_count() -> Column:
+    return F.count_if(is_returned()).alias("returns")
+
+
 def _revenue_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("revenue")).otherwise(0))
 
@@ -44,7 +48,7 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy("order_date").agg(
         order_count(),
         F.count_if(is_completed()).alias("completed_orders"),
-        F.count_if(is_returned()).alias("returns"),
+        _return_count(),
         _revenue_where(is_completed()).alias("completed_revenue"),
         net_revenue(),
     )
@@ -62,7 +66,7 @@ def daily_sales(facts: DataFrame) -> DataFrame:
 
 def category_performance(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Categories by net revenue, with returns as a share of all their orders."""
-    per_product = facts.groupBy("product_id").agg(order_count(), net_revenue(), F.count_if(is_returned()).alias("returns"))
+    per_product = facts.groupBy("product_id").agg(order_count(), net_revenue(), _return_count())
     return (
         per_product.join(products, "product_id")
         .groupBy("category")
@@ -91,10 +95,10 @@ def customer_segments(facts: DataFrame, customers: DataFrame) -> DataFrame:
 def monthly_growth(facts: DataFrame) -> DataFrame:
     """Net revenue per month and its growth over the nearest earlier month with orders."""
     monthly = with_month_label(facts.groupBy(order_month()).agg(net_revenue()))
-    previous = F.col("previous")
+    growth = exact_percent(F.col("net_revenue") - F.col("previous"), F.col("previous"))
     return (
         monthly.withColumn("previous", F.lag("net_revenue").over(Window.orderBy("month")))
-        .select("month", "net_revenue", exact_percent(F.col("net_revenue") - previous, previous).alias("mom_growth_pct"))
+        .select("month", "net_revenue", growth.alias("mom_growth_pct"))
         .orderBy("month")
     )
 

@@ -26,12 +26,13 @@ SALES_COLUMNS = (
 )
 
 
-def with_costs(orders: DataFrame, products: DataFrame) -> DataFrame:
+def with_costs(orders: DataFrame, products: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Orders with their product's attributes, cost and profit. Marts by day or category need no more than this."""
-    priced = lookup(orders, products, "product_id")
+    priced = lookup(orders, products, "product_id", probe=probe)
     return priced.withColumns({"total_cost": total_cost(), "estimated_profit": estimated_profit()})
 
 
 def sales_fact(star: Star) -> DataFrame:
     """Orders with their customer's and product's attributes, cost and profit. Orphans stay, with nulls."""
-    return with_costs(lookup(star.orders, star.customers, "customer_id"), star.products).select(*SALES_COLUMNS)
+    attributed = lookup(star.orders, star.customers, "customer_id")
+    return with_costs(attributed, star.products, probe=star.orders).select(*SALES_COLUMNS)

@@ -91,7 +91,8 @@ FROM expected
 
 COHORT_RETENTION = f"""
 WITH sales AS (
-    SELECT customer_id, revenue, {_MONTH_NUMBER} AS month, min({_MONTH_NUMBER}) OVER (PARTITION BY customer_id) AS cohort
+    SELECT customer_id, revenue, {_MONTH_NUMBER} AS month,
+           min({_MONTH_NUMBER}) OVER (PARTITION BY customer_id) AS cohort
     FROM {_COMPLETED}
 ), grid AS (
     SELECT cohort, count(DISTINCT customer_id) AS cohort_size,
@@ -146,13 +147,15 @@ FROM buyers
 
 CUSTOMER_REVENUE_CONCENTRATION = f"""
 WITH ranked AS (
-    SELECT *, row_number() OVER best_first AS revenue_rank, sum(net) OVER best_first AS earned, sum(net) OVER () AS total
+    SELECT *, row_number() OVER best_first AS revenue_rank, sum(net) OVER best_first AS earned,
+           sum(net) OVER () AS total
     FROM (SELECT customer_id, sum({NET}) AS net FROM fact_orders GROUP BY customer_id) WHERE net > 0
     WINDOW best_first AS (ORDER BY net DESC, customer_id)
 )
 SELECT customer_id, {double("net")} AS net_revenue, revenue_rank,
        {double("earned")} / {double("total")} AS cumulative_share,
-       CASE WHEN earned - net < 0.80 * total THEN 'A' WHEN earned - net < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+       CASE WHEN earned - net < 0.80 * total THEN 'A' WHEN earned - net < 0.95 * total THEN 'B' ELSE 'C'
+       END AS abc_class
 FROM ranked
 """
 
@@ -184,7 +187,8 @@ QUALIFY affinity_rank <= 5
 
 UNIT_PRICE_OUTLIERS = """
 WITH priced AS (
-    SELECT order_id, product_id, (2 * (revenue::DECIMAL(38, 2) * 100)::HUGEINT + quantity) // (2::HUGEINT * quantity) AS price
+    SELECT order_id, product_id,
+           (2 * (revenue::DECIMAL(38, 2) * 100)::HUGEINT + quantity) // (2::HUGEINT * quantity) AS price
     FROM fact_orders WHERE revenue > 0 AND quantity > 0
 ), usual AS (
     SELECT product_id, list_sort(list(price))[(count(*) + 1) // 2] AS middle FROM priced GROUP BY 1 HAVING count(*) >= 5
@@ -236,7 +240,8 @@ FROM costed GROUP BY month, category
 
 DASHBOARD_CUBE = f"""
 SELECT grouping(month, category, segment)::INTEGER AS rolled_up, month, category, segment, count(*) AS orders,
-       count(DISTINCT customer_id) AS customers, {double("sum(revenue)")} AS gross_revenue, {_NET_REVENUE} AS net_revenue
+       count(DISTINCT customer_id) AS customers, {double("sum(revenue)")} AS gross_revenue,
+       {_NET_REVENUE} AS net_revenue
 FROM (SELECT *, {MONTH} AS month FROM fact_orders)
     LEFT JOIN dim_product USING (product_id) LEFT JOIN dim_customer USING (customer_id)
 GROUP BY CUBE (month, category, segment) HAVING count(*) > 0

@@ -50,7 +50,8 @@ def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
         if test.test == "not_null":
             null_tests[test.model].append(_result(test, F.count_if(F.col(test.column).isNull())))
         elif test.test == "unique":
-            results.append(_totalled(filled.groupBy(test.column).count(), _result(test, F.count_if(F.col("count") > 1))))
+            occurrences = filled.groupBy(test.column).count()
+            results.append(_totalled(occurrences, _result(test, F.count_if(F.col("count") > 1))))
         else:
             missing = orphans(filled, models[test.parent], test.column)
             results.append(_totalled(missing, _result(test, F.coalesce(F.sum("orphan_rows"), F.lit(0)))))

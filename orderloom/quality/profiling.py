@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.json_values import explode_field_types
 from orderloom.functions.text import is_plain_decimal, read_date, read_integer
+from orderloom.sources.tables import records_frame
 
 _VALUE_CLASSES = ("blanks", "integers", "decimals", "dates", "others")
 
@@ -18,10 +19,11 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
     # A zero count of nulls gives every column a row, even in an empty table.
-    seeds = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("count"))
+    zeros = [{"column_name": name, "count": 0} for name in columns]
+    seeds = records_frame(rows.sparkSession, zeros, "column_name string, value string, count bigint")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("negated_count"), value)))
     return (
-        counts.unionByName(seeds, allowMissingColumns=True)
+        counts.unionByName(seeds)
         .groupBy("column_name")
         .agg(
             F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
@@ -34,9 +36,10 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _value_class(value: Column) -> Column:
+def _value_class() -> Column:
+    value = F.col("text")
     return (
-        F.when(value.isNull() | (F.trim(value.cast("string")) == ""), "blanks")
+        F.when(value.isNull() | (value == ""), "blanks")
         .when(is_plain_decimal(value), F.when(read_integer(value, "bigint").isNull(), "decimals").otherwise("integers"))
         .when(read_date(value).isNotNull(), "dates")
         .otherwise("others")
@@ -45,11 +48,12 @@ def _value_class(value: Column) -> Column:
 
 def infer_column_types(rows: DataFrame) -> DataFrame:
     """Count each column's values by what their text looks like, and name the narrowest type that holds them all."""
-    classes = rows.select(*[_value_class(rows[name]).alias(name) for name in rows.columns])
-    tallies = [
-        F.struct(F.lit(name).alias("column_name"), *[F.count_if(classes[name] == kind).alias(kind) for kind in _VALUE_CLASSES])
-        for name in rows.columns
-    ]
+    texts = rows.select(*[F.trim(rows[name].cast("string")).alias(name) for name in rows.columns])
+    classes = texts.unpivot([], None, "column_name", "text").select("column_name", _value_class().alias("kind"))
+    # A row of no kind gives every column a result, even in an empty table.
+    seeds = records_frame(rows.sparkSession, [{"column_name": name} for name in rows.columns], "column_name string")
+    tallies = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _VALUE_CLASSES]
+    counts = classes.unionByName(seeds, allowMissingColumns=True).groupBy("column_name").agg(*tallies)
     integers, decimals, dates, others = (F.col(kind) > 0 for kind in _VALUE_CLASSES[1:])
     inferred = (
         F.when(others | (dates & (integers | decimals)), "string")
@@ -58,13 +62,15 @@ def infer_column_types(rows: DataFrame) -> DataFrame:
         .when(integers, "bigint")
         .otherwise("string")
     )
-    return classes.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies")).withColumn("inferred_type", inferred)
+    return counts.withColumn("inferred_type", inferred)
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
     """Text rows, such as a CSV file's, with every column cast to its inferred type."""
     types = dict(infer_column_types(rows).select("column_name", "inferred_type").collect())
-    return rows.withColumns({name: F.trim(rows[name]).try_cast(kind) for name, kind in types.items() if kind != "string"})
+    return rows.withColumns(
+        {name: F.trim(rows[name]).try_cast(kind) for name, kind in types.items() if kind != "string"}
+    )
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -58,15 +58,13 @@ def hidden_corrections(events: DataFrame, customers: DataFrame, products: DataFr
 
 def outcome_pairs(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """How many events get each pair of outcomes from the warehouse's rules and from Silver's."""
-    flagged = flag_repeats(events, contested_keys(events, "event_id", claims_id()), "repeated_event")
-    flagged = flag_repeats(flagged, contested_keys(events, "order_id", has_id("order_id")), "repeated_order")
-    warehouse = F.when(F.col("repeated_event"), "duplicate").when(is_loadable(), "accepted").otherwise("rejected")
-    silver = F.when(F.col("repeated_order"), "duplicate").when(failed_rule().isNull(), "accepted").otherwise("rejected")
-    return (
-        with_known_keys(flagged, customers, products)
-        .groupBy(warehouse.alias("warehouse_outcome"), silver.alias("silver_outcome"))
-        .agg(F.count("*").alias("event_count"))
-    )
+    flagged = with_known_keys(events, customers, products)
+    flagged = flag_repeats(flagged, contested_keys(events, "event_id", claims_id()), "old_event", probe=events)
+    flagged = flag_repeats(flagged, contested_keys(events, "order_id", has_id("order_id")), "old_order", probe=events)
+    warehouse = F.when(F.col("old_event"), "duplicate").when(is_loadable(), "accepted").otherwise("rejected")
+    silver = F.when(F.col("old_order"), "duplicate").when(failed_rule().isNull(), "accepted").otherwise("rejected")
+    pairs = flagged.groupBy(warehouse.alias("warehouse_outcome"), silver.alias("silver_outcome"))
+    return pairs.agg(F.count("*").alias("event_count"))
 
 
 def tangled_groups(events: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def tangled_groups(events: DataFrame) -> DataFrame:
 
     def links(key: str) -> DataFrame:
         shared = pairs.groupBy(key).agg(F.min("node").alias("a"), F.count("*").alias("pairs")).where(F.col("pairs") > 1)
-        return lookup(pairs, shared, key, "inner").select("a", F.col("node").alias("b"))
+        return lookup(pairs, shared, key, "inner", spread_by=["node"]).select("a", F.col("node").alias("b"))
 
     components = connected_components(links("event_id").union(links("order_id")))
     return (

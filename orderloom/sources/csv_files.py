@@ -7,20 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.sizing import estimated_bytes, split_bytes
 from orderloom.sources.files import Location
 from orderloom.sources.text_files import in_file_order, split_columns
 
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # With a non-character as the null marker, an empty field is null while a quoted empty field stays empty text.
-_READ_OPTIONS = {"multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false", "recursiveFileLookup": "true"}
+_READ_OPTIONS = {"nullValue": "\uffff", "enforceSchema": "false", "recursiveFileLookup": "true"}
 
 
 class MissingColumns(ValueError):
     """A file's header lacks columns that the job needs."""
 
 
+def _has_large_files(rows: DataFrame) -> bool:
+    size, limit = estimated_bytes(rows), split_bytes(rows.sparkSession)
+    return size > limit and size > limit * len(rows.inputFiles())
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Only files without such lines can be split between tasks."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return not lines.where((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1).isEmpty()
+
+
 def _scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    rows = spark.read.options(**_DIALECT, **_READ_OPTIONS).csv(Location(spark, path).require())
+    reader = spark.read.options(**_DIALECT, **_READ_OPTIONS)
+    rows = reader.csv(Location(spark, path).require(), multiLine=True)
+    if _has_large_files(rows) and not _has_quoted_line_breaks(spark, path):
+        rows = reader.csv(path, multiLine=False)
     missing = [name for name in columns if name not in rows.columns]
     if missing:
         raise MissingColumns(f"{path} has no column {', '.join(missing)}; its header is {rows.columns}")

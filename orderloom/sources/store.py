@@ -151,6 +151,11 @@ class Transaction(Snapshot):
         written = [{"folder": f"{folder}/period={value}", "period": value} for value in periods]
         self._tables[name] = {"schema": _ddl(frame), "parts": kept + written}
 
+    def compact(self, name: str) -> None:
+        """Rewrite the many small files of a table's appends as evenly sized ones. Periods need no such care."""
+        if not any("period" in part for part in self._parts(name)):
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet data without copying it; that data is only ever read."""
         self._tables[name] = {"schema": _ddl(self.spark.read.parquet(path)), "parts": [{"external": path}]}

@@ -28,7 +28,9 @@ def numbered(scanned: DataFrame) -> DataFrame:
     Only one short row per split is sorted and broadcast, which is less than the file listing behind the scan.
     """
     rows = scanned.withColumns({"_split": F.xxhash64("file", "split_start"), "_row": F.monotonically_increasing_id()})
-    sizes = rows.groupBy("file", "split_start", "_split").agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
+    sizes = rows.groupBy("file", "split_start", "_split").agg(
+        F.min("_row").alias("_first"), F.count("*").alias("_size")
+    )
     before = F.sum("_size").over(Window.orderBy("file", "split_start")) - F.col("_size")
     splits = sizes.coalesce(1).select("_split", "_first", "_size", before.alias("_before"))
     place = F.col("_row") - F.col("_first") + 1

@@ -52,7 +52,8 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the customer feed into the stored customers, and return them."""
-    store, (customers, feed) = TableStore(spark, new_folder(spark)), read_tables(spark, data_dir, "dim_customer", "customer_feed")
+    store = TableStore(spark, new_folder(spark))
+    customers, feed = read_tables(spark, data_dir, "dim_customer", "customer_feed")
     store.publish(CUSTOMERS.table, customers.withColumn("last_seq", F.lit(None).cast("bigint")))
     backfill(feed, lambda inbox: loads.load_dimension(stream_table(spark, inbox, CUSTOMER_FEED), CUSTOMERS, store))
     return store.read(CUSTOMERS.table)

@@ -40,7 +40,9 @@ REPORT_TABLES = {
 }
 
 
-def track_daily_sales(events: DataFrame, customers: DataFrame, products: DataFrame, store: TableStore) -> DataStreamWriter:
+def track_daily_sales(
+    events: DataFrame, customers: DataFrame, products: DataFrame, store: TableStore
+) -> DataStreamWriter:
     """Add each order's first valid event to the stored daily report, on its own date however late it comes."""
 
     def update(change: Transaction, batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +76,9 @@ def hourly_faults(events: DataFrame, customers: DataFrame, products: DataFrame)
     return counts.withColumn("ingest_hour", hour_label(F.col("ingest_hour")))
 
 
-def track_feed_health(events: DataFrame, customers: DataFrame, products: DataFrame, store: TableStore) -> DataStreamWriter:
+def track_feed_health(
+    events: DataFrame, customers: DataFrame, products: DataFrame, store: TableStore
+) -> DataStreamWriter:
     """Add each batch's :func:`hourly_faults` to the stored counts."""
 
     def update(change: Transaction, batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +105,8 @@ def matched_returns(events: DataFrame) -> DataFrame:
         .dropna(subset="second")
         .groupBy("order_id")
         .agg(*first(is_completed(), "sale"), *first(is_returned(), "return"))
-        .select("order_id", "sale_seq", "return_seq", (F.col("return_second") - F.col("sale_second")).alias("seconds_to_return"))
+        .withColumn("seconds_to_return", F.col("return_second") - F.col("sale_second"))
+        .drop("sale_second", "return_second")
         .where(F.col("seconds_to_return").between(0, RETURN_WINDOW))
     )
 

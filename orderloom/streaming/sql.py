@@ -27,7 +27,8 @@ WHERE customer_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY customer_i
 
 STREAM_FEED_HEALTH = f"""
 SELECT strftime(make_timestamp(1000000 * {epoch_seconds("ingested_at")}), '%Y-%m-%dT%H') AS ingest_hour,
-       count(*) AS received, count(*) FILTER (coalesce(event_id, '') = '' OR coalesce(order_id, '') = '') AS missing_ids,
+       count(*) AS received,
+       count(*) FILTER (coalesce(event_id, '') = '' OR coalesce(order_id, '') = '') AS missing_ids,
        count(*) FILTER (NOT ({VALID_REVENUE} AND {VALID_QUANTITY})) AS bad_measures,
        count(*) FILTER (NOT {KNOWN_STATUS}) AS bad_status, count(*) FILTER (NOT keys_known) AS unknown_keys
 FROM (SELECT *, {KNOWN_CUSTOMER} AND {KNOWN_PRODUCT} AS keys_known FROM order_events) GROUP BY 1
@@ -35,7 +36,8 @@ FROM (SELECT *, {KNOWN_CUSTOMER} AND {KNOWN_PRODUCT} AS keys_known FROM order_ev
 
 STREAM_RETURN_MATCHING = f"""
 WITH firsts AS (
-    FROM (SELECT *, {epoch_seconds("event_time")} AS moment FROM order_events) WHERE order_id <> '' AND moment IS NOT NULL
+    FROM (SELECT *, {epoch_seconds("event_time")} AS moment FROM order_events)
+    WHERE order_id <> '' AND moment IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id, status ORDER BY seq) = 1
 )
 SELECT order_id, sale.seq AS sale_seq, back.seq AS return_seq, back.moment - sale.moment AS seconds_to_return

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import contested_keys, first_arrival, flag_repeats
 from orderloom.operators.joins import relevant_keys
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.parallel import run_together
 from orderloom.schemas import FACT_COLUMNS
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import Scratch, keep
 from orderloom.sources.store import Transaction
 
 _CORRECTABLE = ("event_id", "status", "revenue", "quantity")
@@ -21,6 +22,11 @@ def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return rows.join(relevant_keys(history, rows, key), key, "left_anti")
 
 
+def with_known_size(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """Store a batch that is to meet a large fact. If it proves small, the fact's keys need no shuffle."""
+    return events if fits_broadcast(facts.select("order_id")) else keep(events)
+
+
 def key_conflicts(events: DataFrame, facts: DataFrame) -> DataFrame:
     """The order ids that appending all new events would store more than once, and that would so fail a load."""
     per_order = (

@@ -40,7 +40,8 @@ def warehouse_over(spark: SparkSession, data_dir: str, *tables: str) -> TableSto
 
 
 def _valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_events(*read_star(spark, data_dir, "order_events"))
+    events = valid_events(*read_star(spark, data_dir, "order_events"))
+    return increments.with_known_size(events, read_table(spark, data_dir, "fact_orders"))
 
 
 def _net_revenue_total() -> Column:
@@ -83,19 +84,23 @@ def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("pipeline_runs").drop("processed_at", "archived_events").orderBy("run_id")
 
 
-def warehouse_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming line's outcome, with the first failed check of a rejected line."""
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, customers, products = read_tables(spark, data_dir, *INCOMING_TABLES)
     parsed = keep(parse_lines(use_all_cores(lines)).drop("batch_no", "line"))
     return classify_lines(parsed, customers, products).select("seq", "event_id", "outcome", "reason")
 
 
+def warehouse_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming line's outcome, with the first failed check of a rejected line."""
+    return _outcomes(spark, data_dir).orderBy("seq")
+
+
 def warehouse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each rejected line with its reason and original text, and return the quarantine."""
     lines = read_table(spark, data_dir, "event_lines")
     outcomes, positions = run_together(
         spark,
-        lambda: warehouse_line_outcomes(spark, data_dir),
+        lambda: _outcomes(spark, data_dir),
         lambda: with_rank(lines.select("seq"), ["seq"], "line_no"),
     )
     warehouse = open_warehouse(spark, new_folder(spark))

@@ -70,14 +70,16 @@ FROM {judged_lines()}
 
 # Holds as long as no run fails on a repeated order id.
 WAREHOUSE_INCREMENTAL_RUNS = f"""
-SELECT row_number() OVER (ORDER BY batch_no) AS run_id, *, (sum(inserted) OVER (ORDER BY batch_no))::BIGINT AS fact_orders
+SELECT row_number() OVER (ORDER BY batch_no) AS run_id, *,
+       (sum(inserted) OVER (ORDER BY batch_no))::BIGINT AS fact_orders
 FROM (SELECT batch_no, {OUTCOME_COUNTS} FROM {judged_lines("batch_no, seq")} GROUP BY batch_no)
 """
 
 WAREHOUSE_LINE_OUTCOMES = f"SELECT seq, event_id, outcome, if(seen, NULL, failure) AS reason FROM {judged_lines()}"
 
 WAREHOUSE_QUARANTINE = f"""
-SELECT coalesce(event_id, 'line-' || line_no) AS event_id, arg_max(failure, seq) AS reason, arg_max(line, seq) AS payload
+SELECT coalesce(event_id, 'line-' || line_no) AS event_id, arg_max(failure, seq) AS reason,
+       arg_max(line, seq) AS payload
 FROM {judged_lines()} WHERE outcome = 'rejected' GROUP BY 1
 """
 
@@ -92,7 +94,8 @@ WITH sent AS (
 SELECT {key}, if(seq IS NULL, kept.{first}, sent.{first}) AS {first},
        if(seq IS NULL, kept.{second}, sent.{second}) AS {second},
        CASE WHEN kept.{key} IS NULL THEN 'inserted' WHEN seq IS NULL THEN 'unchanged'
-            WHEN kept.{first} IS DISTINCT FROM sent.{first} OR kept.{second} IS DISTINCT FROM sent.{second} THEN 'updated'
+            WHEN kept.{first} IS DISTINCT FROM sent.{first} OR kept.{second} IS DISTINCT FROM sent.{second}
+                THEN 'updated'
             ELSE 'unchanged' END AS action
 FROM {stored} kept FULL JOIN sent USING ({key})
 """
@@ -107,25 +110,20 @@ SELECT * REPLACE ({double("unit_cost")} AS unit_cost)
 FROM ({_upsert("dim_product", TYPED_PRODUCT_FEED, "product_id", "category", "unit_cost")})
 """
 
-
-def _exported(name: str, header: str, report: str) -> str:
-    total = double(f"coalesce(sum({cents('net_revenue')}), 0)")
-    return f"SELECT '{name}' AS report, '{header}' AS header, count(*) AS row_count, {total} AS net_revenue FROM ({report})"
-
+_EXPORTS = {
+    "01_daily_sales": reports.REPORT_DAILY_SALES,
+    "02_category_performance": reports.REPORT_CATEGORY_PERFORMANCE,
+    "03_customer_segments": reports.REPORT_CUSTOMER_SEGMENTS,
+    "04_monthly_growth": reports.REPORT_MONTHLY_GROWTH,
+}
 
 WAREHOUSE_REPORT_EXPORT = " UNION ALL ".join(
-    [
-        _exported("01_daily_sales", "order_date,orders,net_revenue,avg_order_value,returns", reports.REPORT_DAILY_SALES),
-        _exported(
-            "02_category_performance", "category,orders,net_revenue,return_rate_pct", reports.REPORT_CATEGORY_PERFORMANCE
-        ),
-        _exported(
-            "03_customer_segments",
-            "segment,region,active_customers,net_revenue,revenue_per_customer",
-            reports.REPORT_CUSTOMER_SEGMENTS,
-        ),
-        _exported("04_monthly_growth", "month,net_revenue,mom_growth_pct", reports.REPORT_MONTHLY_GROWTH),
-    ]
+    f"""
+SELECT '{name}' AS report, (SELECT string_agg(column_name, ',') FROM (DESCRIBE {report})) AS header,
+       count(*) AS row_count, {double(f"coalesce(sum({cents('net_revenue')}), 0)")} AS net_revenue
+FROM ({report})
+"""
+    for name, report in _EXPORTS.items()
 )
 
 
@@ -141,7 +139,8 @@ FROM (SELECT *, {KNOWN_CUSTOMER} AS customer_known, {KNOWN_PRODUCT} AS product_k
 
 WAREHOUSE_QUALITY_REPORT = f"""
 WITH counts AS ({_five_checks("fact_orders")} UNION ALL {_five_checks("order_export")})
-SELECT *, violations = 0 AS passed FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE source) INTO NAME check_name VALUE violations)
+SELECT *, violations = 0 AS passed
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE source) INTO NAME check_name VALUE violations)
 """
 
 LOADABLE = f"({SOUND} AND {KNOWN_STATUS} AND order_id IS NOT NULL AND {EVENT_DATE} IS NOT NULL)"

@@ -80,7 +80,7 @@ def classify_lines(
 ) -> DataFrame:
     """Give every parsed line one ``outcome``, a ``reason`` if it is rejected, and whether it is to be ``archived``."""
     contested = contested_keys(parsed, "event_id", claims_id(), archive)
-    lines = with_known_keys(flag_repeats(parsed, contested, "repeat"), customers, products)
+    lines = flag_repeats(with_known_keys(parsed, customers, products), contested, "repeat", probe=parsed)
     repeat, reason = F.col("repeat"), F.col("reason")
     outcome = F.when(repeat, DUPLICATE).when(reason.isNotNull(), REJECTED).otherwise(INSERTED)
     return lines.withColumn("reason", F.when(~repeat, _first_failure())).select(

@@ -96,8 +96,12 @@ def _odd_rows() -> dict[str, list]:
     ]
     return {
         "order_events": sequenced(events),
-        "event_lines": sequenced([{"batch_no": (2, 10)[place // 130], "line": text} for place, text in enumerate(lines)]),
-        "order_export": [{name: draw.choice(values) for name, values in _EXPORT_VALUES.items()} for _ in range(150)] * 2,
+        "event_lines": sequenced(
+            [{"batch_no": (2, 10)[place // 130], "line": text} for place, text in enumerate(lines)]
+        ),
+        "order_export": [
+            {name: draw.choice(values) for name, values in _EXPORT_VALUES.items()} for _ in range(150)
+        ] * 2,
         "customer_feed": feed("customer_id", ("C1", "C1", "C2", "C8", "", None), region=_LABELS, segment=_LABELS[-3:]),
         "product_feed": feed(
             "product_id", ("P1", "P1", "P2", "P8", None), category=_LABELS, unit_cost=_EXPORT_VALUES["revenue"]

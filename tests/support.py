@@ -56,7 +56,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
 
 def arrow_table(schema: str, rows: Iterable) -> pa.Table:
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -108,6 +110,8 @@ def write_delivery(folder: Path, lines: Iterable[str], customers: str = "", prod
     """Input files with the rows of :func:`dimensions`, and any further CSV rows."""
     folder.mkdir(parents=True, exist_ok=True)
     (folder / "events.jsonl").write_text("".join(f"{text}\n" for text in lines))
-    (folder / "customers.csv").write_text(f"customer_id,region,segment\nC1,Coast,Trade\nC2,Lakes,Household\n{customers}")
+    (folder / "customers.csv").write_text(
+        f"customer_id,region,segment\nC1,Coast,Trade\nC2,Lakes,Household\n{customers}"
+    )
     (folder / "products.csv").write_text(f"product_id,category,unit_cost\nP1,Tools,12.50\nP2,Toys,4\n{products}")
     return Delivery.in_folder(str(folder))

@@ -46,7 +46,8 @@ def test_landing_turns_seq_into_file_order(spark, configure, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_keeps_awkward_values(spark, tmp_path, line_end):
-    values = ["a\nb", "a\r\nb", "a\rb", "", None, " x ", '"', 'say "hi", twice', "end\\", '\\"', "#1", "\t", "007", "Río 📦"]
+    values = ["a\nb", "a\r\nb", "a\rb", "", None, " x "]
+    values += ['"', 'say "hi", twice', "end\\", '\\"', "#1", "\t", "007", "Río 📦"]
     rows = [(value, f"{number:02d}", value) for number, value in enumerate(values)]
     write_csv(frame(spark, "first string, id string, last string", rows), f"{tmp_path}/rows", line_end)
     found = read_csv(spark, f"{tmp_path}/rows", ["id", "last", "first"])
@@ -59,6 +60,16 @@ def test_csv_columns_are_picked_by_name_in_file_order(spark, tmp_path):
     assert found.collect() == [("b", "late"), ("a", "later")]
 
 
+@pytest.mark.parametrize(("label", "is_split"), [('one "line", quoted', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_that_could_cut_a_record(spark, configure, tmp_path, label, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    rows = [(str(number), (label, "", None)[number % 3]) for number in range(300)]
+    write_csv(frame(spark, "key string, label string", rows).coalesce(1), f"{tmp_path}/rows", "\r\n")
+    found = read_csv_in_order(spark, f"{tmp_path}/rows", ["key", "label"])
+    assert found.orderBy("seq").drop("seq").collect() == rows
+    assert (found.select("seq.split_start").distinct().count() > 1) == is_split
+
+
 def test_csv_problems_are_named(spark, tmp_path):
     with pytest.raises(MissingDataset, match="nowhere"):
         read_csv(spark, f"{tmp_path}/nowhere")
@@ -74,7 +85,9 @@ def test_only_one_whole_json_object_is_an_event(spark):
     # The damaged lines are made up for the test.
     damaged = [line(1)[:-1], line(1) + " x", line(1) * 2, f"{line(1)},{line(1)}", line(1) + "]", f"[{line(1)}]"]
     damaged += ["null", "42", '"text"', "{'event_id': 'E1'}", '{"event_id": "E1",}', '{"event_id": "E1", "x": NaN}']
-    found = rows_of(declared_events(lines_of(spark, ["", " \t", f" {line(1)}\t", "{}", *damaged])), "seq", "malformed", "event_id")
+    found = rows_of(
+        declared_events(lines_of(spark, ["", " \t", f" {line(1)}\t", "{}", *damaged])), "seq", "malformed", "event_id"
+    )
     assert found == [(3, False, "E1"), (4, False, None), *[(seq, True, None) for seq in range(5, 5 + len(damaged))]]
 
 
@@ -90,7 +103,10 @@ def test_a_mistyped_field_leaves_the_others(spark):
 
 
 def test_loose_events_are_coerced(spark):
-    texts = [line(1, revenue=" 12.5 ", quantity=2.7, status=7), line(2, revenue="NaN", quantity="2.7", order_id=2, status=[True])]
+    texts = [
+        line(1, revenue=" 12.5 ", quantity=2.7, status=7),
+        line(2, revenue="NaN", quantity="2.7", order_id=2, status=[True]),
+    ]
     found = rows_of(coerced_events(lines_of(spark, texts)), "seq", "order_id", "status", "revenue", "quantity")
     assert found == [(1, "O1", "7", 12.5, 2), (2, None, "[true]", None, None)]
 

@@ -28,7 +28,12 @@ def rounded_quotient(top, bottom):
     [
         (
             read_money,
-            {" 12.5 ": Decimal("12.50"), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "3" * 50: Decimal("0.33")},
+            {
+                " 12.5 ": Decimal("12.50"),
+                "1.005": Decimal("1.01"),
+                "-1.005": Decimal("-1.01"),
+                "0." + "3" * 50: Decimal("0.33"),
+            },
             ["1,204.50", "£1", "1e3", ".5", "5.", "\t1", "1\n", "9999999999999999.995", "NaN"],
         ),
         (read_integer, {" +7 ": 7, "-2147483648": -(2**31), "007": 7}, ["2.0", "2147483648", "4 pcs", "٣"]),
@@ -38,7 +43,11 @@ def rounded_quotient(top, bottom):
             {" 2024-02-29 ": date(2024, 2, 29)},
             ["2025-02-29", "2025-01", "2025-1-1", "31/12/2025", "2025-01-01T00:00:00", "0000-01-01"],
         ),
-        (written_date, {"2026-01-01T23:30:00-11:00": date(2026, 1, 1), "2026-01-01?": date(2026, 1, 1)}, [" 2026-01-01"]),
+        (
+            written_date,
+            {"2026-01-01T23:30:00-11:00": date(2026, 1, 1), "2026-01-01?": date(2026, 1, 1)},
+            [" 2026-01-01"],
+        ),
     ],
 )
 def test_readers_give_null_instead_of_failing(spark, configure, ansi, reader, readable, unreadable):
@@ -48,7 +57,15 @@ def test_readers_give_null_instead_of_failing(spark, configure, ansi, reader, re
 
 
 def test_the_sign_is_judged_before_rounding(spark):
-    expected = {"-0.001": True, " -5 ": True, "-" + "9" * 400: True, "-0.00": False, "-1x": False, "1": False, None: False}
+    expected = {
+        "-0.001": True,
+        " -5 ": True,
+        "-" + "9" * 400: True,
+        "-0.00": False,
+        "-1x": False,
+        "1": False,
+        None: False,
+    }
     assert evaluate(spark, is_negative_decimal, list(expected)) == expected
 
 
@@ -65,20 +82,30 @@ def test_doubles_round_as_they_are_written(spark):
 
 def test_ratios_round_exactly(spark):
     draw = random.Random(1)
-    pairs = [("2.01", 2), ("-2.01", 2), ("2.01", -2), ("0.00", -3), ("5.00", 0), ("49999999.99", 10**10), ("9" * 16 + ".99", 1)]
+    pairs = [("2.01", 2), ("-2.01", 2), ("2.01", -2), ("0.00", -3), ("5.00", 0)]
+    pairs += [("49999999.99", 10**10), ("9" * 16 + ".99", 1)]
     pairs += [(Decimal(draw.randint(-(10**9), 10**9)) / 100, draw.randint(-400, 400)) for _ in range(300)]
     rows = frame(spark, "top decimal(18,2), bottom bigint", [(Decimal(top), bottom) for top, bottom in pairs])
     found = rows.select(exact_ratio(rows.top, rows.bottom), exact_percent(rows.top, rows.bottom)).collect()
-    assert found == [(rounded_quotient(top, bottom), rounded_quotient(Decimal(top) * 100, bottom)) for top, bottom in pairs]
+    assert found == [
+        (rounded_quotient(top, bottom), rounded_quotient(Decimal(top) * 100, bottom)) for top, bottom in pairs
+    ]
 
     positive = rows.where("top > 0 AND bottom > 0")
     assert positive.where(price_per_unit(rows.top, rows.bottom) != exact_ratio(rows.top, rows.bottom)).isEmpty()
 
 
 def test_times_honour_offsets_and_drop_fractions(spark):
-    readable = ["2026-04-05T02:30:00", "2026-04-05T02:30:00.999Z", "2026-01-01T00:10:00+05:30", "1969-12-31T18:00:00.5-05:00"]
+    readable = [
+        "2026-04-05T02:30:00",
+        "2026-04-05T02:30:00.999Z",
+        "2026-01-01T00:10:00+05:30",
+        "1969-12-31T18:00:00.5-05:00",
+    ]
     moments = {text: datetime.fromisoformat(text).replace(microsecond=0) for text in readable}
-    expected = {text: int(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp()) for text, moment in moments.items()}
+    expected = {
+        text: int(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp()) for text, moment in moments.items()
+    }
     expected |= dict.fromkeys(["2026-04-05", "2026-04-05 02:30:00", "2026-02-30T00:00:00", "2026-04-05T24:00:00", None])
     assert evaluate(spark, epoch_seconds, list(expected)) == expected
 

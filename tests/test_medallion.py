@@ -54,7 +54,8 @@ def test_a_refused_rerun_replaces_silver_and_keeps_gold(spark, lake, tmp_path):
     write_delivery(tmp_path / "bronze", first_day)
     counts, gate = run_lake(spark, lake.root)
     assert astuple(counts) == (2, 2, 0, 0, 1)
-    assert (gate.refusal, gate.gold_rows, gate.revenue, gate.estimated_profit, gate.marts_checked) == (None, 2, 150, 121, 3)
+    assert (gate.refusal, gate.marts_checked) == (None, 3)
+    assert (gate.gold_rows, gate.revenue, gate.estimated_profit) == (2, 150, 121)
     assert rows_of(lake.gold.read(gold.FACT), "region", "category", "total_cost", "estimated_profit") == [
         ("Coast", "Tools", 25, 75),
         ("Lakes", "Toys", 4, 46),
@@ -103,7 +104,9 @@ def test_the_gate_catches_a_mart_that_is_one_cent_off(spark, lake, monkeypatch):
 
 def test_a_held_order_is_released_once(spark, lake):
     customers, products = dimensions(spark)
-    events = events_of(spark, event(1), event(2, customer_id="C3"), event(3, product_id="P9"), event(4, customer_id="C3", quantity=0))
+    events = events_of(
+        spark, event(1), event(2, customer_id="C3"), event(3, product_id="P9"), event(4, customer_id="C3", quantity=0)
+    )
     lake.silver.publish(quarantine.HELD, quarantine.held_orders(events, customers, products))
     for _ in range(2):
         with lake.silver.begin() as change:

@@ -10,7 +10,11 @@ from orderloom.sources.store import TableStore
 from orderloom.sources.tables import Star
 from tests.support import dimensions, fact, rows_of, table
 
-ORDERS = [fact(1, "2026-01-01", "100"), fact(2, "2026-01-01", "30", "returned"), fact(3, "2026-01-01", "50", "cancelled")]
+ORDERS = [
+    fact(1, "2026-01-01", "100"),
+    fact(2, "2026-01-01", "30", "returned"),
+    fact(3, "2026-01-01", "50", "cancelled"),
+]
 
 
 def star_with(spark, orders):
@@ -25,7 +29,9 @@ def test_a_failed_staging_test_skips_the_models_and_keeps_the_last_good_ones(spa
     assert spark.sql("SELECT count(*) FROM stg_orders JOIN stg_customers USING (customer_id)").first()[0] == 3
 
     broken = build.build_models(star_with(spark, [fact(4, "2026-01-02", customer="C9")]), store)
-    assert [name for name, failures in broken.failures.items() if failures] == [("stg_orders", "relationships", "customer_id")]
+    assert [name for name, failures in broken.failures.items() if failures] == [
+        ("stg_orders", "relationships", "customer_id")
+    ]
     assert rows_of(build.summarise(spark, broken), "status") == [("built",)] * 3 + [("skipped",)] * 4
     assert rows_of(store.read(build.TEST_RESULTS), "passed") == [(None,)] * 3 + [(False,)] + [(True,)] * 12
     assert store.read(build.FACT).count() == 3
@@ -34,7 +40,9 @@ def test_a_failed_staging_test_skips_the_models_and_keeps_the_last_good_ones(spa
     assert rows_of(build.reconcile_marts(store.snapshot(), newer), "failed") == [(True,)] * 3
 
 
-@pytest.mark.parametrize(("tolerance", "failed"), [("0", [False, True, True, True]), ("0.01", [False, False, True, True])])
+@pytest.mark.parametrize(
+    ("tolerance", "failed"), [("0", [False, True, True, True]), ("0.01", [False, False, True, True])]
+)
 def test_reconciliation_allows_only_its_tolerance(spark, tolerance, failed):
     sales = sales_fact(staging.stage(star_with(spark, ORDERS)))
     daily = marts.daily_sales(sales)

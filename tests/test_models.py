@@ -44,7 +44,8 @@ def error(actual, predicted):
 def test_return_risk_beats_the_category_rate(spark, data_dir):
     orders = fetch(
         data_dir,
-        f"""SELECT order_id, coalesce(category, '') AS category, status = 'returned' AS truth, order_date <= {LATEST} - 90 AS past
+        f"""SELECT order_id, coalesce(category, '') AS category, status = 'returned' AS truth,
+                   order_date <= {LATEST} - 90 AS past
             FROM fact_orders LEFT JOIN dim_product USING (product_id) WHERE status IN ('completed', 'returned')""",
     )
     past = orders[orders.past]
@@ -63,7 +64,8 @@ def test_churn_beats_recency_and_is_calibrated(spark, data_dir):
             FROM (SELECT *, {LATEST} - 90 - order_date AS age FROM fact_orders) GROUP BY 1 HAVING max(age) >= 0""",
     )
     assert len(scored) == len(expected) == len(scored.merge(expected))
-    assert area_under_curve(scored.churned, scored.churn_probability) > area_under_curve(scored.churned, scored.recency_days)
+    by_recency = area_under_curve(scored.churned, scored.recency_days)
+    assert area_under_curve(scored.churned, scored.churn_probability) > by_recency
     assert abs(scored.churn_probability.mean() - scored.churned.mean()) < 0.1
 
 
@@ -80,7 +82,8 @@ def test_the_forecast_beats_the_weekday_mean(spark, data_dir, days_back):
     )
     days = days.assign(weekday=[day.isoweekday() for day in days.order_date]).merge(baseline, how="left")
     assert set(days.groupby("category", dropna=False).size()) == {28}
-    assert error(days.actual_net_revenue, days.forecast_net_revenue) < error(days.actual_net_revenue, days.baseline.fillna(0))
+    actual = days.actual_net_revenue
+    assert error(actual, days.forecast_net_revenue) < error(actual, days.baseline.fillna(0))
 
 
 def test_clusters_are_compact_and_ordered_by_spend(spark, data_dir):
@@ -98,7 +101,9 @@ def test_lifetime_value_foresees_the_next_year(spark, data_dir):
     star, periods = read_star(spark, data_dir), 12
     as_of = days_before_latest(star.orders, periods * PERIOD_DAYS)
     projected = lifetime_value(star, as_of, annual_discount=0, horizon=periods).toPandas()
-    actual = fetch(data_dir, f"SELECT customer_id, {NET} AS actual FROM fact_orders WHERE order_date > '{as_of}' GROUP BY 1")
+    actual = fetch(
+        data_dir, f"SELECT customer_id, {NET} AS actual FROM fact_orders WHERE order_date > '{as_of}' GROUP BY 1"
+    )
     both = projected.merge(actual, how="left").fillna({"actual": 0})
     assert both.future_net_revenue.sum() == pytest.approx(both.actual.sum(), rel=0.25)
     assert error(both.actual, both.future_net_revenue) < error(both.actual, both.actual.mean())

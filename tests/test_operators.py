@@ -32,8 +32,10 @@ def test_an_arrival_is_kept_whole(spark):
 
 
 def test_only_claims_and_history_take_a_key(spark):
-    arrivals = [(1, "a", 0), (2, "a", 1), (3, "a", 0), (4, "old", 1), (5, None, 1), (6, None, 1), (7, "b", 0), (8, "b", 0)]
-    rows, history = frame(spark, "seq bigint, key string, claims int", arrivals), frame(spark, "key string", [("old",), (None,)])
+    arrivals = [(1, "a", 0), (2, "a", 1), (3, "a", 0), (4, "old", 1)]
+    arrivals += [(5, None, 1), (6, None, 1), (7, "b", 0), (8, "b", 0)]
+    rows = frame(spark, "seq bigint, key string, claims int", arrivals)
+    history = frame(spark, "key string", [("old",), (None,)])
     flagged = flag_repeats(rows, contested_keys(rows, "key", F.col("claims") == 1, history), "repeat")
     assert rows_of(flagged, "seq", "repeat") == [(seq, seq in (3, 4)) for seq in range(1, 9)]
 
@@ -57,7 +59,7 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, no_broadcast
     table = spark.range(4_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
     joined = lookup(rows, table, "key")
     assert "Broadcast" not in plan_of(joined)
-    assert rows_of(joined.groupBy("key", "value").count()) == rows_of(rows.join(table, "key", "left").groupBy("key", "value").count())
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 90_000 / 6
 
 
@@ -78,7 +80,9 @@ def test_running_totals_continue_across_tasks(spark, many_tasks):
     draw = random.Random(2)
     rows = [(number, draw.choice((5, draw.randrange(100)))) for number in range(500)]
     order = [F.desc("amount"), "id"]
-    found = with_running_totals(frame(spark, "id bigint, amount bigint", rows), order, rank=F.lit(1), sum=F.col("amount"))
+    found = with_running_totals(
+        frame(spark, "id bigint, amount bigint", rows), order, rank=F.lit(1), sum=F.col("amount")
+    )
     ids, amounts = zip(*sorted(rows, key=lambda row: (-row[1], row[0])))
     expected = list(zip(range(1, 501), ids, accumulate(amounts), [sum(amounts)] * 500))
     assert rows_of(found, "rank", "id", "sum", "sum_total") == expected
@@ -87,7 +91,9 @@ def test_running_totals_continue_across_tasks(spark, many_tasks):
 def test_quantiles_equal_those_of_a_sorted_list(spark):
     draw = random.Random(3)
     groups = {None: [draw.randint(-9_000, 9_000) for _ in range(700)], "one": [4], "ties": [1] * 50 + [5_000] * 50}
-    rows = frame(spark, "name string, value bigint", [(name, value) for name, values in groups.items() for value in values])
+    rows = frame(
+        spark, "name string, value bigint", [(name, value) for name, values in groups.items() for value in values]
+    )
     fractions = {"low": Fraction(1, 5), "middle": Fraction(1, 2), "high": Fraction(99, 100)}
     found = exact_quantiles(rows.groupBy("name", "value").count(), ["name"], "value", fractions, size="n")
     assert rows_of(found) == [
@@ -114,7 +120,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(4).sample(range(1_000), 1_000)
     edges = [*zip(chain, chain[1:]), *[(5_000, leaf) for leaf in range(5_001, 5_500)], (-1, -2), (-2, -3), (-3, -1)]
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, "a bigint, b bigint", edges * 2)), "node", "component"):
+    found = connected_components(frame(spark, "a bigint, b bigint", edges * 2))
+    for node, component in rows_of(found, "node", "component"):
         members[component].append(node)
     assert sorted(members.values()) == [[-3, -2, -1], list(range(1_000)), list(range(5_000, 5_500))]
 

@@ -30,11 +30,16 @@ def test_daily_sales_net_returns_and_average_completed_orders(spark):
 )
 def test_growth_is_over_the_last_month_with_orders(spark, months, growth):
     orders = [fact(month, f"2026-0{month}-01", net) for month, net in months.items()]
-    assert [row["mom_growth_pct"] for row in reports.monthly_growth(table(spark, "fact_orders", orders)).collect()] == growth
+    report = reports.monthly_growth(table(spark, "fact_orders", orders))
+    assert [row["mom_growth_pct"] for row in report.collect()] == growth
 
 
 def test_a_customer_with_only_cancelled_orders_is_active(spark):
-    orders = [fact(1, "2026-01-01", status="cancelled"), fact(2, "2026-01-01", customer="C2"), fact(3, "2026-01-01", customer="C9")]
+    orders = [
+        fact(1, "2026-01-01", status="cancelled"),
+        fact(2, "2026-01-01", customer="C2"),
+        fact(3, "2026-01-01", customer="C9"),
+    ]
     assert reports.customer_segments(table(spark, "fact_orders", orders), dimensions(spark)[0]).collect() == [
         ("Household", "Lakes", 1, 10, 10),
         ("Trade", "Coast", 1, 0, 0),

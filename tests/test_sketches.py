@@ -40,7 +40,8 @@ def test_order_value_quantiles(spark, data_dir):
         assert orders == len(values)
         for fraction, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= fraction * orders <= bisect_right(values, estimate) + slack
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first - slack <= fraction * orders <= last + slack
 
 
 def test_hot_keys(spark, data_dir):

@@ -61,6 +61,15 @@ def test_replacing_a_period_leaves_the_others_files(spark, store):
     assert rows_of(store.read("report")) == [("2026-01", 1), ("2026-02", 20), ("2026-03", 3)]
 
 
+def test_compacting_keeps_the_rows_in_one_folder(spark, store):
+    for start in range(3):
+        with store.begin() as change:
+            change.append("declared", spark.range(start, start + 1))
+    with store.begin() as change:
+        change.compact("declared")
+    assert len(store.snapshot().folders("declared")) == 1 and rows_of(store.read("declared")) == [(0,), (1,), (2,)]
+
+
 def test_adopted_data_is_read_in_place(spark, store, tmp_path):
     source = tmp_path / "source"
     spark.range(4).write.parquet(str(source))

@@ -70,7 +70,11 @@ def test_silver_remembers_rejected_orders(spark, store, feed):
 def test_late_events_land_on_their_own_day(spark, store, feed):
     feed(lambda events: reports.track_daily_sales(events, *dimensions(spark), store))
     days = rows_of(store.read(daily_report.TABLE), "order_date", "orders", "net_revenue")
-    assert [(day.isoformat(), *rest) for day, *rest in days] == [("2025-12-31", 1, 50), ("2026-04-01", 1, 50), ("2026-05-01", 1, -50)]
+    assert [(day.isoformat(), *rest) for day, *rest in days] == [
+        ("2025-12-31", 1, 50),
+        ("2026-04-01", 1, 50),
+        ("2026-05-01", 1, -50),
+    ]
 
 
 def test_feed_health_counts_every_row_once(spark, store, feed):
@@ -99,7 +103,8 @@ def test_the_warehouse_stream_sets_a_conflicting_batch_aside(spark, tmp_path):
     inbox, warehouse = tmp_path / "inbox", open_warehouse(spark, f"{tmp_path}/warehouse")
     inbox.mkdir()
     inputs = replace(write_delivery(tmp_path / "in", []), events=str(inbox))
-    for number, texts in enumerate([[line(1), line(2, quantity=0)], [line(3, order_id="O1"), line(4)], [line(2), line(4)]]):
+    batches = [[line(1), line(2, quantity=0)], [line(3, order_id="O1"), line(4)], [line(2), line(4)]]
+    for number, texts in enumerate(batches):
         (inbox / f"{number}.jsonl").write_text("\n".join(texts))
         run_once(loads.load_warehouse(warehouse, inputs))
     assert rows_of(warehouse.read("fact_orders"), "order_id") == [("O1",), ("O4",)]

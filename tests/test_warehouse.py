@@ -140,8 +140,13 @@ def test_late_orders_rewrite_only_their_months(spark, warehouse):
 
 
 def test_checks_count_their_violations(spark):
-    damaged = [fact(1, "2026-01-01", "-0.01"), fact(1, "2026-01-01", customer=None), (None, *fact(2, "2026-01-01", product="P9")[1:])]
-    assert list(check_orders(Star(table(spark, "fact_orders", damaged), *dimensions(spark))).violations.values()) == [2, 1, 1, 1, 0]
+    damaged = [
+        fact(1, "2026-01-01", "-0.01"),
+        fact(1, "2026-01-01", customer=None),
+        (None, *fact(2, "2026-01-01", product="P9")[1:]),
+    ]
+    report = check_orders(Star(table(spark, "fact_orders", damaged), *dimensions(spark)))
+    assert list(report.violations.values()) == [2, 1, 1, 1, 0]
     empty = check_orders(Star(table(spark, "fact_orders", []), *dimensions(spark)))
     assert [check for check, passed in empty.results.items() if not passed] == ["has_rows"] and not empty.passed
 
@@ -151,7 +156,9 @@ def test_exports_are_sorted_plain_csv_and_replace_earlier_ones(spark, configure,
     labels = ['Screens 27", wide\nflat', None, " Toys "]
     products = table(spark, "dim_product", [(f"P{number}", label, None) for number, label in enumerate(labels)])
     revenues = ["5.00", "123456789012345.60", "0.10"]
-    facts = [fact(number, f"2026-0{3 - number}-01", revenue, product=f"P{number}") for number, revenue in enumerate(revenues)]
+    facts = [
+        fact(number, f"2026-0{3 - number}-01", revenue, product=f"P{number}") for number, revenue in enumerate(revenues)
+    ]
     (tmp_path / "02_category_performance.csv").write_text("stale\n" * 100)
     export_reports(Star(table(spark, "fact_orders", facts), dimensions(spark)[0], products), str(tmp_path))
 
