@@ -33,7 +33,10 @@ FROM (SELECT {column} FROM {_MODELS[model]} WHERE {failing})
 
 MODELLED_STAGING_TESTS = " UNION ALL ".join(
     [
-        *[_test(model, "unique", key, f"{key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1") for model, key in _KEYS.items()],
+        *[
+            _test(model, "unique", key, f"{key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1")
+            for model, key in _KEYS.items()
+        ],
         *[_test(model, "not_null", column, f"{column} IS NULL") for model, column in _FILLED],
         *[
             _test("stg_orders", "relationships", key, f"{key} IS NOT NULL AND NOT {known(key, parent)}")

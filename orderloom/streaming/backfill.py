@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderloom.parallel import run_together
 from orderloom.sources.files import Location
-from orderloom.sources.landing import in_arrival_order
 from orderloom.sources.scratch import Scratch
+from orderloom.sources.tables import write_parquet
+
+_LOWEST_SEQ, _HIGHEST_SEQ = -(2**63), 2**63 - 1
 
 
 def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -21,34 +26,36 @@ def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 def backfill(
     rows: DataFrame,
     job: Callable[[str], DataStreamWriter],
-    file_format: str = "parquet",
+    land: Callable[[DataFrame, str], None] = write_parquet,
     deliveries: int = 3,
     deliveries_per_start: int = 2,
 ) -> None:
     """Deliver rows in ``seq`` order to the inbox folder that ``job`` is given, and wait for each to be processed.
 
-    A delivery appears by one rename, so it is never split between batches. The job is stopped after every few
-    deliveries and resumes from its checkpoint, as a scheduled job would. As 'text', only ``line`` is delivered.
+    ``land`` writes a delivery's files, which then appear by one rename and so are never split between batches. The
+    job is stopped after every few deliveries and resumes from its checkpoint, as a scheduled job would.
     """
     spark = rows.sparkSession
     with Scratch(spark) as waiting, Scratch(spark) as inbox:
-        folders = _cut_into_deliveries(rows, deliveries, file_format, f"{waiting.root}/rows")
-        for start in range(0, len(folders), deliveries_per_start):
+        parts = {f"{number:06d}": part for number, part in enumerate(_cut_by_seq(rows, deliveries))}
+        run_together(spark, *[partial(land, part, f"{waiting.root}/{name}") for name, part in parts.items()])
+        for names in batched(parts, deliveries_per_start):
             query = job(inbox.root).start()
             try:
-                for number, folder in list(enumerate(folders))[start : start + deliveries_per_start]:
-                    folder.rename_to(Location(spark, f"{inbox.root}/{number:06d}"))
-                    query.processAllAvailable()
+                for name in names:
+                    Location(spark, f"{waiting.root}/{name}").rename_to(Location(spark, f"{inbox.root}/{name}"))
+                    _wait_for_batch(query)
             finally:
                 query.stop()
 
 
-def _cut_into_deliveries(rows: DataFrame, count: int, file_format: str, path: str) -> list[Location]:
-    bounds = rows.approxQuantile("seq", [step / count for step in range(1, count)], 0.01)
-    number = sum(((F.col("seq") > int(bound)).cast("int") for bound in bounds), F.lit(0))
-    cut = rows.withColumn("delivery", number)
-    if file_format == "text":
-        cut = in_arrival_order(cut, "delivery").select("delivery", "line")
-    cut.write.partitionBy("delivery").format(file_format).save(path)
-    folders = [Location(rows.sparkSession, f"{path}/delivery={step}") for step in range(count)]
-    return [folder for folder in folders if folder.exists()]
+def _cut_by_seq(rows: DataFrame, count: int) -> list[DataFrame]:
+    inner = rows.approxQuantile("seq", [step / count for step in range(1, count)], 0.01)
+    bounds = [_LOWEST_SEQ - 1, *sorted({min(int(bound), _HIGHEST_SEQ) for bound in inner} | {_HIGHEST_SEQ})]
+    return [rows.where(F.col("seq").between(low + 1, high)) for low, high in pairwise(bounds)]
+
+
+def _wait_for_batch(query: StreamingQuery) -> None:
+    # The first wait can end with a listing that began before the delivery appeared; the second cannot.
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -13,7 +13,7 @@ from orderloom.functions.money import money_as_double
 from orderloom.medallion.silver import CLEAN_ORDERS
 from orderloom.plans.reports import daily_sales_from_totals
 from orderloom.schemas import CUSTOMER_FEED, ORDER_EVENTS
-from orderloom.sources.landing import Delivery, land_dimensions
+from orderloom.sources.landing import Delivery, land_dimensions, land_lines
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_table, read_tables
@@ -39,7 +39,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Delivery.in_folder(f"{folder}/input"), open_warehouse(spark, f"{folder}/warehouse")
     land_dimensions(*read_tables(spark, data_dir, "customer_feed", "product_feed"), inputs)
     lines = read_table(spark, data_dir, "event_lines")
-    backfill(lines, lambda inbox: loads.load_warehouse(warehouse, replace(inputs, events=inbox)), "text")
+    backfill(lines, lambda inbox: loads.load_warehouse(warehouse, replace(inputs, events=inbox)), land_lines)
     return money_as_double(warehouse.read("fact_orders"))
 
 

@@ -46,6 +46,9 @@ def test_a_failed_staging_test_skips_the_models_and_keeps_the_last_good_ones(spa
 def test_reconciliation_allows_only_its_tolerance(spark, tolerance, failed):
     sales = sales_fact(staging.stage(star_with(spark, ORDERS)))
     daily = marts.daily_sales(sales)
-    altered = {error: daily.withColumn("estimated_profit", F.expr(f"estimated_profit - {error}")) for error in ("0.00", "0.01", "0.02")}
+    altered = {
+        error: daily.withColumn("estimated_profit", F.col("estimated_profit") - Decimal(error))
+        for error in ("0.00", "0.01", "0.02")
+    }
     found = reconcile(sales, altered | {"empty": daily.limit(0)}, Decimal(tolerance))
     assert [row[1] for row in rows_of(found, "mart_name", "failed")] == failed

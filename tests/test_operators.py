@@ -136,5 +136,6 @@ def test_partners_equal_those_from_counting_every_pair(spark, tile_width):
         for item in range(90)
         for rank, partner in enumerate(sorted(range(90), key=lambda other: (-shared[item, other], other))[:3], 1)
     ]
-    rows = frame(spark, "basket bigint, item bigint", [(number, item) for number, basket in enumerate(baskets) for item in basket])
+    memberships = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    rows = frame(spark, "basket bigint, item bigint", memberships)
     assert rows_of(top_partners(rows, 3, tile_width), "item", "rank", "partner", "shared") == expected
