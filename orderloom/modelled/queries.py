@@ -69,6 +69,13 @@ def mart_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("mart_customer_segments", marts.customer_segments(_export_fact(spark, data_dir)))
 
 
+def modelled_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the models straight from the stored star, and return all 16 tests; a skipped one has no result."""
+    store = TableStore(spark, new_folder(spark))
+    build.build_models(read_star(spark, data_dir), store)
+    return store.read(build.TEST_RESULTS)
+
+
 def modelled_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored star as CSV, rebuild and test all models from it, and summarise each model."""
     folder = new_folder(spark)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.orders import is_completed, is_returned, signed_revenue, total_cost
 from orderloom.models.features import shrunk_mean
 from orderloom.operators.joins import lookup
+from orderloom.plans.reports import net_revenue
 from orderloom.sources.scratch import keep
 from orderloom.sources.tables import Star
 
@@ -86,9 +87,10 @@ def lifetime_value(star: Star, as_of: date, annual_discount: float = 0.1, horizo
         _outlook(histories.groupBy(*_PATTERN).count().toArrow(), discount, horizon)
     )
     active_periods, net = F.col("repeats") + 1, F.col("net")
-    # The median keeps a shared account, such as the till's walk-in customer, from passing for a typical one.
+    # With these weights, shrinking leaves a segment's total unchanged (Bühlmann and Straub's credibility model).
+    weight = active_periods / (active_periods + _SEGMENT_STRENGTH)
     peers = histories.groupBy("peers").agg(
-        F.percentile_approx(net / active_periods, 0.5).alias("peer_net"),
+        (F.sum(weight * net / active_periods) / F.sum(weight)).alias("peer_net"),
         F.coalesce(F.try_divide(F.sum("margin"), F.sum("costed_net")), F.lit(0.0)).alias("peer_margin"),
     )
     profit = F.col("margin") + (net - F.col("costed_net")) * F.col("peer_margin")
@@ -109,3 +111,20 @@ def lifetime_value(star: Star, as_of: date, annual_discount: float = 0.1, horizo
             F.round(F.col("expected_periods") * profit_per_period, 2).alias("future_profit"),
         )
     )
+
+
+def backtest(star: Star, as_of: date, periods: int) -> DataFrame:
+    """Per segment, the net revenue projected on a past day for the next periods, beside what then came."""
+    projected = lifetime_value(star, as_of, annual_discount=0, horizon=periods)
+    later = star.orders.where(F.datediff("order_date", F.lit(as_of)).between(1, periods * PERIOD_DAYS))
+    actual, projection = F.coalesce("net_revenue", F.lit(0)), F.col("future_net_revenue")
+    return (
+        projected.join(later.groupBy("customer_id").agg(net_revenue()), "customer_id", "left")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.round(F.sum(projection), 2).alias("projected_net_revenue"),
+            F.sum(actual).cast("double").alias("actual_net_revenue"),
+            F.round(F.avg(F.abs(projection - actual)), 2).alias("mean_absolute_error"),
+        )
+    )

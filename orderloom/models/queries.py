@@ -14,6 +14,7 @@ from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_star, read_table, read_tables
 
 _RECENT_DAYS = 90
+_BACKTEST_PERIODS = 6
 
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,10 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net revenue and profit that each customer is still expected to bring, allowing for lapses and returns."""
     star = read_star(spark, data_dir)
     return lifetime_value.lifetime_value(star, days_before_latest(star.orders, 0))
+
+
+def lifetime_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well lifetime value, as projected half a year ago, foresaw each segment's net revenue since."""
+    star = read_star(spark, data_dir)
+    as_of = days_before_latest(star.orders, _BACKTEST_PERIODS * lifetime_value.PERIOD_DAYS)
+    return lifetime_value.backtest(star, as_of, _BACKTEST_PERIODS)

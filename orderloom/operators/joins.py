@@ -52,6 +52,11 @@ def kept_for_lookup(rows: DataFrame, tables: Sequence[DataFrame], scratch: Scrat
     return rows if all(map(fits_broadcast, tables)) else (scratch or Scratch(rows.sparkSession)).keep(rows)
 
 
+def measured(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Store a selective result whose estimate is too large to broadcast, since its real size may well not be."""
+    return kept_for_lookup(table, [table], scratch)
+
+
 def with_known_keys(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``known_customer`` and ``known_product``. Null is unknown, and repeated dimension keys multiply nothing."""
     flagged = rows

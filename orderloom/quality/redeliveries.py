@@ -10,7 +10,7 @@ from orderloom.functions.orders import has_id
 from orderloom.medallion.silver import failed_rule, with_reason
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedup import contested_keys, flag_repeats
-from orderloom.operators.joins import lookup, with_known_keys
+from orderloom.operators.joins import lookup, measured, with_known_keys
 from orderloom.sources.scratch import keep
 from orderloom.warehouse.validation import claims_id, is_loadable
 
@@ -24,9 +24,10 @@ def changed_copies(events: DataFrame) -> DataFrame:
         sometimes_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
         return sometimes_null | (F.min(name) != F.max(name))
 
-    variants = events.dropna(subset="event_id").groupBy("event_id", *CONTENT).agg(
-        F.count("*").alias("copies"), F.min("seq").alias("seq")
-    )
+    # Few ids come twice. Finding them from the id column alone keeps all other contents out of the shuffles.
+    repeated = events.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
+    copies = lookup(events, measured(repeated), "event_id", "left_semi")
+    variants = copies.groupBy("event_id", *CONTENT).agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
     return (
         variants.groupBy("event_id")
         .agg(
@@ -59,8 +60,9 @@ def hidden_corrections(events: DataFrame, customers: DataFrame, products: DataFr
 def outcome_pairs(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """How many events get each pair of outcomes from the warehouse's rules and from Silver's."""
     flagged = with_known_keys(events, customers, products)
-    flagged = flag_repeats(flagged, contested_keys(events, "event_id", claims_id()), "old_event", probe=events)
-    flagged = flag_repeats(flagged, contested_keys(events, "order_id", has_id("order_id")), "old_order", probe=events)
+    for name, claims in {"event": claims_id(), "order": has_id("order_id")}.items():
+        contested = measured(contested_keys(events, f"{name}_id", claims))
+        flagged = flag_repeats(flagged, contested, f"old_{name}", probe=events)
     warehouse = F.when(F.col("old_event"), "duplicate").when(is_loadable(), "accepted").otherwise("rejected")
     silver = F.when(F.col("old_order"), "duplicate").when(failed_rule().isNull(), "accepted").otherwise("rejected")
     pairs = flagged.groupBy(warehouse.alias("warehouse_outcome"), silver.alias("silver_outcome"))
@@ -78,7 +80,7 @@ def tangled_groups(events: DataFrame) -> DataFrame:
 
     def links(key: str) -> DataFrame:
         shared = pairs.groupBy(key).agg(F.min("node").alias("a"), F.count("*").alias("pairs")).where(F.col("pairs") > 1)
-        return lookup(pairs, shared, key, "inner", spread_by=["node"]).select("a", F.col("node").alias("b"))
+        return lookup(pairs, measured(shared), key, "inner", spread_by=["node"]).select("a", F.col("node").alias("b"))
 
     components = connected_components(links("event_id").union(links("order_id")))
     return (

@@ -1,12 +1,13 @@
-"""The five checks on a stored order fact. They run after a commit, so they report on data and don't hold it back."""
+"""Checks on the warehouse. They run after a commit, so they report on data and don't hold it back."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import exact_percent
 from orderloom.functions.text import is_negative_decimal
 from orderloom.parallel import run_together
 from orderloom.quality.keys import orphans
@@ -50,3 +51,16 @@ def check_orders(star: Star) -> QualityReport:
             "has_rows": int(rows == 0),
         }
     )
+
+
+def rejection_rates(outcomes: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rejected lines per ``batch_no`` and reason, their share of the batch, and the first of them as an example."""
+    received = batches.groupBy("batch_no").agg(F.count("*").alias("received"))
+    return (
+        outcomes.dropna(subset="reason")
+        .join(batches, "seq")
+        .groupBy("batch_no", "reason")
+        .agg(F.count("*").alias("rejected"), F.min("seq").alias("first_seq"))
+        .join(received, "batch_no")
+        .withColumn("rejected_pct", exact_percent(F.col("rejected"), F.col("received")))
+    )

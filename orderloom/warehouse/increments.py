@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import contested_keys, first_arrival, flag_repeats
-from orderloom.operators.joins import relevant_keys
+from orderloom.operators.joins import lookup, measured, relevant_keys
 from orderloom.operators.sizing import fits_broadcast
 from orderloom.parallel import run_together
 from orderloom.schemas import FACT_COLUMNS
@@ -64,7 +64,7 @@ def append_new_events(change: Transaction, events: DataFrame) -> DataFrame:
         if change.has("order_conflicts"):
             fresh = fresh.join(change.read("order_conflicts"), "event_id", "left_anti")
         fresh = scratch.keep(fresh)
-        flagged = flag_repeats(fresh, contested_keys(fresh, "order_id", history=facts), "held_back")
+        flagged = flag_repeats(fresh, scratch.keep(contested_keys(fresh, "order_id", history=facts)), "held_back")
         appended, _ = run_together(
             change.spark,
             lambda: change.append("fact_orders", flagged.where(~F.col("held_back")).select(*FACT_COLUMNS)),
@@ -85,24 +85,26 @@ def merge_corrections(change: Transaction, events: DataFrame) -> DataFrame:
         applied = applied.unionByName(change.read("superseded_events"))
     with Scratch(change.spark) as scratch:
         fresh = scratch.keep(unseen(events, applied, "event_id"))
-        changes = fresh.groupBy("order_id").agg(
-            F.min_by(F.struct(*_FIXED), "seq").alias("first"), F.max_by(F.struct(*_CORRECTABLE), "seq").alias("last")
-        )
-        is_stored, is_changed = F.col("stored").isNotNull(), F.col("last").isNotNull()
-        merged = (
-            facts.withColumn("stored", F.lit(True))
-            .join(changes, "order_id", "full")
-            .withColumns(
-                {
-                    **{name: F.when(is_stored, F.col(name)).otherwise(F.col("first")[name]) for name in _FIXED},
-                    **{name: F.when(is_changed, F.col("last")[name]).otherwise(F.col(name)) for name in _CORRECTABLE},
-                    "action": F.when(~is_stored, "inserted").when(is_changed, "updated").otherwise("kept"),
-                    "replaced_event_id": F.when(is_changed, F.col("event_id")),
-                }
-            )
-        )
-        audit = ["action", "replaced_event_id"]
-        written = change.replace("fact_orders", merged.select(*FACT_COLUMNS, *audit), audit_columns=audit)
-        overtaken = fresh.join(written.where(F.col("action") != "kept"), "event_id", "left_anti").select("event_id")
+        audit = ["action", "replaced_event_id", "applied_events"]
+        written = change.replace("fact_orders", _merged(facts, fresh).select(*FACT_COLUMNS, *audit), audit)
+        winners = written.where(F.col("applied_events") > 1).select("order_id", F.col("event_id").alias("winner"))
+        rivals = lookup(fresh, measured(winners, scratch), "order_id", "inner", spread_by=["seq"])
+        overtaken = rivals.where(F.col("event_id") != F.col("winner")).select("event_id")
         change.append("superseded_events", overtaken.union(written.select("replaced_event_id").dropna()))
-    return written.drop("replaced_event_id")
+    return written.select(*FACT_COLUMNS, "action")
+
+
+def _merged(facts: DataFrame, events: DataFrame) -> DataFrame:
+    changes = events.groupBy("order_id").agg(
+        F.min_by(F.struct(*_FIXED), "seq").alias("first"),
+        F.max_by(F.struct(*_CORRECTABLE), "seq").alias("last"),
+        F.count("*").alias("applied_events"),
+    )
+    is_stored, is_changed = F.col("stored").isNotNull(), F.col("last").isNotNull()
+    latest_state = {
+        **{name: F.when(is_stored, F.col(name)).otherwise(F.col("first")[name]) for name in _FIXED},
+        **{name: F.when(is_changed, F.col("last")[name]).otherwise(F.col(name)) for name in _CORRECTABLE},
+        "action": F.when(~is_stored, "inserted").when(is_changed, "updated").otherwise("kept"),
+        "replaced_event_id": F.when(is_changed, F.col("event_id")),
+    }
+    return facts.withColumn("stored", F.lit(True)).join(changes, "order_id", "full").withColumns(latest_state)

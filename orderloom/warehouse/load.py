@@ -90,7 +90,7 @@ def stage_run(run: Transaction, lines: DataFrame, delivery: Delivery, batch_no:
             lambda: PRODUCTS.merge_files(run, delivery.products),
         )
         stored, tally = star_of(run), Observation()
-        verdicts = classify_lines(parsed, stored.customers, stored.products, run.read("raw_events"))
+        verdicts = classify_lines(parsed, stored.customers, stored.products, run.read("raw_events"), scratch)
         verdicts = scratch.keep(verdicts.observe(tally, *_counters()))
         facts = verdicts.where(F.col("outcome") == INSERTED).select(*FACT_COLUMNS)
         conflicts, exceptions = run_together(

@@ -21,7 +21,7 @@ from orderloom.sources.scratch import keep, new_folder
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_star, read_table, read_tables, records_frame, table_path
 from orderloom.warehouse import commands, daily_report, increments
-from orderloom.warehouse.checks import check_orders
+from orderloom.warehouse.checks import check_orders, rejection_rates
 from orderloom.warehouse.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from orderloom.warehouse.export import export_reports
 from orderloom.warehouse.load import archive, load_delivery, open_warehouse, quarantine
@@ -95,6 +95,12 @@ def warehouse_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outcomes(spark, data_dir).orderBy("seq")
 
 
+def warehouse_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each delivery loses to each rejection reason, to take back to the sender."""
+    batches = read_table(spark, data_dir, "event_lines").select("seq", "batch_no")
+    return money_as_double(rejection_rates(_outcomes(spark, data_dir), batches))
+
+
 def warehouse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each rejected line with its reason and original text, and return the quarantine."""
     lines = read_table(spark, data_dir, "event_lines")

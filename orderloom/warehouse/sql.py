@@ -12,6 +12,7 @@ from orderloom.functions.sql import (
     is_plain_decimal,
     known,
     money,
+    ratio,
 )
 from orderloom.plans import sql as reports
 from orderloom.schemas import EVENT_TEXT_FIELDS
@@ -77,6 +78,13 @@ FROM (SELECT batch_no, {OUTCOME_COUNTS} FROM {judged_lines("batch_no, seq")} GRO
 
 WAREHOUSE_LINE_OUTCOMES = f"SELECT seq, event_id, outcome, if(seen, NULL, failure) AS reason FROM {judged_lines()}"
 
+WAREHOUSE_REJECTION_RATES = f"""
+SELECT batch_no, failure AS reason, count(*) AS rejected, min(seq) AS first_seq, received,
+       {ratio("100 * count(*)", "received")} AS rejected_pct
+FROM (SELECT *, count(*) OVER (PARTITION BY batch_no) AS received FROM {judged_lines()})
+WHERE outcome = 'rejected' GROUP BY batch_no, failure, received
+"""
+
 WAREHOUSE_QUARANTINE = f"""
 SELECT coalesce(event_id, 'line-' || line_no) AS event_id, arg_max(failure, seq) AS reason,
        arg_max(line, seq) AS payload

@@ -16,9 +16,10 @@ from orderloom.functions.money import to_cents
 from orderloom.functions.orders import has_valid_quantity, has_valid_revenue, has_valid_status
 from orderloom.functions.times import written_date
 from orderloom.operators.dedup import contested_keys, first_arrival, flag_repeats
-from orderloom.operators.joins import with_known_keys
+from orderloom.operators.joins import measured, with_known_keys
 from orderloom.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS, FACT_COLUMNS
 from orderloom.sources.events import event_field
+from orderloom.sources.scratch import Scratch
 
 INSERTED, DUPLICATE, REJECTED = "inserted", "duplicate", "rejected"
 _OUT_OF_RANGE = "invalid measure or status"
@@ -76,10 +77,14 @@ def _first_failure() -> Column:
 
 
 def classify_lines(
-    parsed: DataFrame, customers: DataFrame, products: DataFrame, archive: DataFrame | None = None
+    parsed: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    archive: DataFrame | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Give every parsed line one ``outcome``, a ``reason`` if it is rejected, and whether it is to be ``archived``."""
-    contested = contested_keys(parsed, "event_id", claims_id(), archive)
+    contested = measured(contested_keys(parsed, "event_id", claims_id(), archive), scratch)
     lines = flag_repeats(with_known_keys(parsed, customers, products), contested, "repeat", probe=parsed)
     repeat, reason = F.col("repeat"), F.col("reason")
     outcome = F.when(repeat, DUPLICATE).when(reason.isNotNull(), REJECTED).otherwise(INSERTED)

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.modelled import build, marts, staging
+from orderloom.modelled import build, marts, queries, staging
 from orderloom.plans.sales import sales_fact
 from orderloom.quality.reconciliation import reconcile
 from orderloom.sources.store import TableStore
@@ -40,6 +40,12 @@ def test_a_failed_staging_test_skips_the_models_and_keeps_the_last_good_ones(spa
     assert rows_of(build.reconcile_marts(store.snapshot(), newer), "failed") == [(True,)] * 3
 
 
+def test_orphans_in_the_stored_star_fail_two_tests_and_skip_three(spark, odd_dir):
+    results = rows_of(queries.modelled_test_results(spark, odd_dir), "passed", "test")
+    assert [passed for passed, _ in results] == [None] * 3 + [False] * 2 + [True] * 11
+    assert {test for passed, test in results if passed is False} == {"relationships"}
+
+
 @pytest.mark.parametrize(
     ("tolerance", "failed"), [("0", [False, True, True, True]), ("0.01", [False, False, True, True])]
 )

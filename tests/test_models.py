@@ -111,6 +111,14 @@ def test_lifetime_value_foresees_the_next_year(spark, data_dir):
     assert 0 < both.future_profit.sum() < both.future_net_revenue.sum()
 
 
+def test_the_backtest_compares_the_same_customers_and_days(spark, data_dir):
+    found = queries.lifetime_value_backtest(spark, data_dir).toPandas()
+    known = f"SELECT customer_id FROM fact_orders WHERE order_date <= {LATEST} - 180"
+    since = f"SELECT {NET} AS net FROM fact_orders WHERE order_date > {LATEST} - 180 AND customer_id IN ({known})"
+    assert found.actual_net_revenue.sum() == pytest.approx(fetch(data_dir, since).net[0])
+    assert found.projected_net_revenue.sum() == pytest.approx(found.actual_net_revenue.sum(), rel=0.25)
+
+
 @pytest.mark.parametrize(
     ("query", "held_out_days", "key", "prediction"),
     [
@@ -141,6 +149,7 @@ def test_predictions_ignore_the_held_out_days(spark, data_root, tmp_path, query,
         queries.revenue_forecast,
         queries.customer_clusters,
         queries.customer_lifetime_value,
+        queries.lifetime_value_backtest,
     ],
 )
 def test_models_cope_with_awkward_and_empty_tables(spark, odd_dir, empty_dir, no_broadcast, query):
