@@ -63,8 +63,8 @@ def first_events(events: DataFrame, customers: DataFrame, products: DataFrame) -
     Null and empty ids are groups too, so that the counts cover every row.
     """
     malformed = F.col("malformed") if "malformed" in events.columns else F.lit(False)
-    judged = with_reason(events, customers, products)
-    return first_arrival(judged, "order_id", events=F.count_if(~malformed), malformed_lines=F.count_if(malformed))
+    checked = with_reason(events, customers, products)
+    return first_arrival(checked, "order_id", events=F.count_if(~malformed), malformed_lines=F.count_if(malformed))
 
 
 def as_orders(events: DataFrame) -> DataFrame:

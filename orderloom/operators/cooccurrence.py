@@ -14,17 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.session import shuffle_partitions
-
 TILE_WIDTH = 2048
 _BASKETS_PER_PRODUCT = 512
-_ITEMS_PER_STRIP = 64
+_ITEMS_PER_STRIP = 8
 
 
-def top_partners(memberships: DataFrame, limit: int, tile_width: int = TILE_WIDTH) -> DataFrame:
+def top_partners(memberships: DataFrame, limit: int, shares: int, tile_width: int = TILE_WIDTH) -> DataFrame:
     """Each item's ``limit`` partners with the most ``shared`` baskets, by ``rank``; ties go to the lower number.
 
     ``memberships`` has a ``basket`` and an ``item`` numbered from 0 without gaps. Repeated rows count once.
+    The baskets are multiplied in as many ``shares`` as there should be tasks per tile.
     """
 
     # The task functions are nested so that Spark sends them by value, and executors need not have this package.
@@ -70,7 +69,7 @@ def top_partners(memberships: DataFrame, limit: int, tile_width: int = TILE_WIDT
     pieces = memberships.groupBy("basket", F.floor(F.col("item") / tile_width).alias("tile")).agg(
         F.collect_set((F.col("item") % tile_width).cast("int")).alias("slots")
     )
-    share = F.pmod(F.xxhash64("basket"), F.lit(shuffle_partitions(memberships.sparkSession)))
+    share = F.pmod(F.xxhash64("basket"), F.lit(shares))
     best_per_tile = (
         pieces.join(pieces.withColumnsRenamed({"tile": "partner_tile", "slots": "partner_slots"}), "basket")
         .select("tile", "partner_tile", share.alias("share"), "slots", "partner_slots")

@@ -59,20 +59,20 @@ def measured(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
 def with_known_keys(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``known_customer`` and ``known_product``. Null is unknown, and repeated dimension keys multiply nothing."""
-    flagged = rows
+    flagged, spread_by = rows, ["seq"] if "seq" in rows.columns else []
     for name, dimension in {"customer": customers, "product": products}.items():
-        known = dimension.select(f"{name}_id").distinct().withColumn(f"known_{name}", F.lit(True))
-        flagged = lookup(flagged, known, f"{name}_id", probe=rows)
+        known = relevant_keys(dimension, rows, f"{name}_id").distinct().withColumn(f"known_{name}", F.lit(True))
+        flagged = lookup(flagged, known, f"{name}_id", probe=rows, spread_by=spread_by)
     return flagged.fillna(False, ["known_customer", "known_product"])
 
 
 def relevant_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A long history's keys, including at least those that a new batch has.
+    """The keys of a long history or a large dimension, including at least those that a new batch has.
 
     When the batch's keys can be broadcast, the history is filtered while it is scanned and is never shuffled.
     """
-    stored, wanted = history.select(key).dropna(), batch.select(key)
-    if not fits_broadcast(stored) and fits_broadcast(wanted):
+    stored = history.select(key).dropna()
+    if not fits_broadcast(stored) and fits_broadcast(wanted := batch.select(key)):
         return stored.join(F.broadcast(wanted), key, "left_semi")
     return stored
 

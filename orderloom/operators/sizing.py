@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.session import shuffle_partitions
+
 _MIN_TASK_BYTES = 128 * 1024
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
@@ -23,6 +25,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def task_count(frame: DataFrame) -> int:
+    """Tasks for work that Spark cannot merge at run time: every core, and up to the shuffle's for a large frame."""
+    spark = frame.sparkSession
+    by_size = min(estimated_bytes(frame) // split_bytes(spark), shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input that is too small for Spark to split. A large one is left alone."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)

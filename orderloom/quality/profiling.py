@@ -1,4 +1,4 @@
-"""What a feed's columns and fields really hold, judged from all of its rows."""
+"""What a feed's columns and fields really hold, going by all of its rows."""
 
 from __future__ import annotations
 

@@ -101,9 +101,9 @@ FROM order_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING variants >
 """
 
 LOST_CORRECTIONS = f"""
-WITH judged AS (SELECT *, {SOUND} AS sound FROM order_events WHERE order_id <> ''),
-firsts AS (FROM judged QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
-repairs AS (FROM judged WHERE sound QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1)
+WITH checked AS (SELECT *, {SOUND} AS sound FROM order_events WHERE order_id <> ''),
+firsts AS (FROM checked QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1),
+repairs AS (FROM checked WHERE sound QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1)
 SELECT order_id, firsts.seq AS first_seq, repairs.seq AS corrected_seq,
        {double(cents("repairs.revenue"))} AS lost_revenue,
        coalesce(firsts.event_id = repairs.event_id, false) AS same_event_id

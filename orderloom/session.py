@@ -18,6 +18,13 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Results never depend on the defaults here, so any other session works too."""
@@ -25,6 +32,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def stateful_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session for a stream whose state outgrows memory. Its first start fixes the ``partitions`` for good."""
+    session = spark.newSession()
+    for key, value in {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

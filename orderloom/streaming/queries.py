@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.functions.money import money_as_double
 from orderloom.medallion.silver import CLEAN_ORDERS
+from orderloom.operators.sizing import task_count
 from orderloom.plans.reports import daily_sales_from_totals
 from orderloom.schemas import CUSTOMER_FEED, ORDER_EVENTS
+from orderloom.session import stateful_session
 from orderloom.sources.landing import Delivery, land_dimensions, land_lines
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.store import TableStore
-from orderloom.sources.tables import read_table, read_tables
+from orderloom.sources.tables import read_star, read_table, read_tables
 from orderloom.streaming import loads, reports
 from orderloom.streaming.backfill import backfill, stream_table
 from orderloom.warehouse import daily_report
@@ -24,13 +26,11 @@ from orderloom.warehouse.dimensions import CUSTOMERS
 from orderloom.warehouse.load import open_warehouse
 
 
-def _backfill_events(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *arguments) -> None:
-    events = read_table(spark, data_dir, "order_events")
-    backfill(events, lambda inbox: job(stream_table(spark, inbox, ORDER_EVENTS), *arguments))
-
-
-def _dimensions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "dim_customer", "dim_product")
+def _backfill_events(
+    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], store: TableStore
+) -> None:
+    events, customers, products = read_star(spark, data_dir, "order_events")
+    backfill(events, lambda inbox: job(stream_table(spark, inbox, ORDER_EVENTS), customers, products, store))
 
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into Silver, and return the clean orders."""
     silver = TableStore(spark, new_folder(spark), loads.SILVER_TABLES)
-    _backfill_events(spark, data_dir, loads.load_silver, *_dimensions(spark, data_dir), silver)
+    _backfill_events(spark, data_dir, loads.load_silver, silver)
     return silver.read(CLEAN_ORDERS)
 
 
@@ -62,19 +62,21 @@ def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into the daily sales report, and return it."""
     store = TableStore(spark, new_folder(spark), reports.REPORT_TABLES)
-    _backfill_events(spark, data_dir, reports.track_daily_sales, *_dimensions(spark, data_dir), store)
+    _backfill_events(spark, data_dir, reports.track_daily_sales, store)
     return money_as_double(daily_sales_from_totals(store.read(daily_report.TABLE)))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into hourly counts of faults, and return them."""
     store = TableStore(spark, new_folder(spark), reports.REPORT_TABLES)
-    _backfill_events(spark, data_dir, reports.track_feed_health, *_dimensions(spark, data_dir), store)
+    _backfill_events(spark, data_dir, reports.track_feed_health, store)
     return store.read(reports.FEED_HEALTH)
 
 
 def stream_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events, matching returns to their sales, and return the matches."""
     store = TableStore(spark, new_folder(spark), reports.REPORT_TABLES)
-    _backfill_events(spark, data_dir, reports.track_returns, store)
+    events = read_table(spark, data_dir, "order_events")
+    session = stateful_session(spark, task_count(events))
+    backfill(events, lambda inbox: reports.track_returns(stream_table(session, inbox, ORDER_EVENTS), store))
     return store.read(reports.RETURN_MATCHES)

@@ -112,7 +112,10 @@ def matched_returns(events: DataFrame) -> DataFrame:
 
 
 def track_returns(events: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Store each of the :func:`matched_returns` once, although a later copy of either event reports it again."""
+    """Store each of the :func:`matched_returns` once, although a later copy of either event reports it again.
+
+    No order is ever forgotten, so read the ``events`` in a ``stateful_session``.
+    """
 
     def append(change: Transaction, matches: DataFrame, batch_id: int) -> None:
         with Scratch(change.spark) as scratch:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import relevant_keys
+from orderloom.operators.joins import measured, relevant_keys
 from orderloom.operators.upsert import upsert
 from orderloom.parallel import run_together
 from orderloom.schemas import FACT_COLUMNS, WAREHOUSE_TABLES
@@ -77,9 +77,9 @@ def export_summary(spark: SparkSession, summary: RunSummary, path: str) -> None:
 
 
 def stage_run(run: Transaction, lines: DataFrame, delivery: Delivery, batch_no: int | None = None) -> RunSummary:
-    """Write a run for numbered ``lines`` and the delivery's dimension files, leaving the commit to the caller.
+    """Write a run for numbered ``lines`` and the delivery's dimension files, for the caller to commit if it succeeds.
 
-    Lines are parsed once. They are then judged without their text, which is fetched again by line number.
+    Lines are parsed once. They are then classified without their text, which is fetched again by line number.
     """
     spark = run.spark
     with Scratch(spark) as scratch:
@@ -93,26 +93,22 @@ def stage_run(run: Transaction, lines: DataFrame, delivery: Delivery, batch_no:
         verdicts = classify_lines(parsed, stored.customers, stored.products, run.read("raw_events"), scratch)
         verdicts = scratch.keep(verdicts.observe(tally, *_counters()))
         facts = verdicts.where(F.col("outcome") == INSERTED).select(*FACT_COLUMNS)
-        conflicts, exceptions = run_together(
+        others = measured(verdicts.where(F.col("outcome") != INSERTED).select("seq", "archived", "reason"), scratch)
+        first_seen = parsed.join(others.where(~F.col("archived")), "seq", "left_anti")
+        rejects = parsed.join(others.dropna(subset="reason"), "seq").withColumn("line_no", F.col("seq"))
+
+        unstored, summary = _summaries(run, **tally.get)
+        conflicts, *_ = run_together(
             spark,
             lambda: _count_conflicts(facts, stored.orders),
-            lambda: scratch.keep(verdicts.where(F.col("outcome") != INSERTED).select("seq", "archived", "reason")),
-        )
-        summary = _summarise(run, tally.get, conflicts)
-        if not summary.succeeded:
-            log.error("run failed: %d order ids would be stored twice", conflicts)
-            return summary
-
-        first_seen = parsed.join(exceptions.where(~F.col("archived")), "seq", "left_anti")
-        rejects = parsed.join(exceptions.dropna(subset="reason"), "seq").withColumn("line_no", F.col("seq"))
-        entry = {**asdict(summary), "batch_no": batch_no, "processed_at": datetime.now(timezone.utc).isoformat()}
-        run_together(
-            spark,
-            lambda: archive(run, first_seen),
             lambda: quarantine(run, rejects),
+            lambda: archive(run, first_seen),
             lambda: run.append("fact_orders", facts),
-            lambda: run.append("pipeline_runs", records_frame(spark, [entry], WAREHOUSE_TABLES["pipeline_runs"])),
+            lambda: _append_to_log(run, summary, batch_no),
         )
+    if conflicts:
+        log.error("run failed: %d order ids would be stored twice", conflicts)
+        return replace(unstored, conflicting_orders=conflicts)
     log.info("staged %s", summary)
     return summary
 
@@ -130,8 +126,9 @@ def quarantine(run: Transaction, rejects: DataFrame) -> None:
 
 
 def _counters() -> list[Column]:
-    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in (INSERTED, DUPLICATE, REJECTED)]
-    return [F.count("*").alias("received"), F.count_if("archived").alias("archived"), *outcomes]
+    outcomes = {"inserted": INSERTED, "duplicates": DUPLICATE, "rejected": REJECTED}
+    counts = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items()]
+    return [F.count("*").alias("received"), F.count_if("archived").alias("archived"), *counts]
 
 
 def _count_conflicts(new_facts: DataFrame, stored_facts: DataFrame) -> int:
@@ -139,14 +136,16 @@ def _count_conflicts(new_facts: DataFrame, stored_facts: DataFrame) -> int:
     return order_ids.groupBy("order_id").count().where(F.col("count") > 1).count()
 
 
-def _summarise(run: Transaction, tally: dict[str, int], conflicts: int) -> RunSummary:
-    return RunSummary(
-        run_id=None if conflicts else run.row_count("pipeline_runs") + 1,
-        received=tally["received"],
-        inserted=tally[INSERTED],
-        duplicates=tally[DUPLICATE],
-        rejected=tally[REJECTED],
-        fact_orders=run.row_count("fact_orders") + (0 if conflicts else tally[INSERTED]),
-        archived_events=run.row_count("raw_events") + (0 if conflicts else tally["archived"]),
-        conflicting_orders=conflicts,
+def _summaries(run: Transaction, archived: int, **lines: int) -> tuple[RunSummary, RunSummary]:
+    """The run's summary if it stores nothing, and if it commits."""
+    facts, events = run.row_count("fact_orders"), run.row_count("raw_events")
+    run_id = run.row_count("pipeline_runs") + 1
+    return (
+        RunSummary(None, **lines, fact_orders=facts, archived_events=events),
+        RunSummary(run_id, **lines, fact_orders=facts + lines["inserted"], archived_events=events + archived),
     )
+
+
+def _append_to_log(run: Transaction, summary: RunSummary, batch_no: int | None) -> None:
+    entry = {**asdict(summary), "batch_no": batch_no, "processed_at": datetime.now(timezone.utc).isoformat()}
+    run.append("pipeline_runs", records_frame(run.spark, [entry], WAREHOUSE_TABLES["pipeline_runs"]))

@@ -26,7 +26,7 @@ def _unusable(field: str, value: str | None = None) -> str:
     return f"WHEN {value or field} IS NULL THEN {problem}"
 
 
-def judged_lines(arrival_order: str = "seq") -> str:
+def classified_lines(arrival_order: str = "seq") -> str:
     """Every line with its typed fields, ``outcome``, first ``failure``, and whether it is ``archived``."""
     return f"""(
 WITH typed AS (
@@ -58,7 +58,7 @@ OUTCOME_COUNTS = """count(*) AS received, count(*) FILTER (outcome = 'inserted')
        count(*) FILTER (outcome = 'duplicate') AS duplicates, count(*) FILTER (outcome = 'rejected') AS rejected"""
 
 WAREHOUSE_LOAD = f"""
-WITH facts AS (SELECT {_FACT_ROW} FROM {judged_lines()} WHERE outcome = 'inserted')
+WITH facts AS (SELECT {_FACT_ROW} FROM {classified_lines()} WHERE outcome = 'inserted')
 SELECT * FROM facts WHERE (SELECT count(*) = count(DISTINCT order_id) FROM facts)
 """
 
@@ -66,32 +66,32 @@ WAREHOUSE_END_TO_END = f"""
 WITH facts AS (SELECT status, {cents("revenue")} AS revenue FROM ({WAREHOUSE_LOAD}))
 SELECT {OUTCOME_COUNTS}, (SELECT count(*) FROM facts) AS fact_orders,
        (SELECT {double(f"coalesce(sum({NET}), 0)")} FROM facts) AS net_revenue, EXISTS (FROM facts) AS checks_passed
-FROM {judged_lines()}
+FROM {classified_lines()}
 """
 
 # Holds as long as no run fails on a repeated order id.
 WAREHOUSE_INCREMENTAL_RUNS = f"""
 SELECT row_number() OVER (ORDER BY batch_no) AS run_id, *,
        (sum(inserted) OVER (ORDER BY batch_no))::BIGINT AS fact_orders
-FROM (SELECT batch_no, {OUTCOME_COUNTS} FROM {judged_lines("batch_no, seq")} GROUP BY batch_no)
+FROM (SELECT batch_no, {OUTCOME_COUNTS} FROM {classified_lines("batch_no, seq")} GROUP BY batch_no)
 """
 
-WAREHOUSE_LINE_OUTCOMES = f"SELECT seq, event_id, outcome, if(seen, NULL, failure) AS reason FROM {judged_lines()}"
+WAREHOUSE_LINE_OUTCOMES = f"SELECT seq, event_id, outcome, if(seen, NULL, failure) AS reason FROM {classified_lines()}"
 
 WAREHOUSE_REJECTION_RATES = f"""
 SELECT batch_no, failure AS reason, count(*) AS rejected, min(seq) AS first_seq, received,
        {ratio("100 * count(*)", "received")} AS rejected_pct
-FROM (SELECT *, count(*) OVER (PARTITION BY batch_no) AS received FROM {judged_lines()})
+FROM (SELECT *, count(*) OVER (PARTITION BY batch_no) AS received FROM {classified_lines()})
 WHERE outcome = 'rejected' GROUP BY batch_no, failure, received
 """
 
 WAREHOUSE_QUARANTINE = f"""
 SELECT coalesce(event_id, 'line-' || line_no) AS event_id, arg_max(failure, seq) AS reason,
        arg_max(line, seq) AS payload
-FROM {judged_lines()} WHERE outcome = 'rejected' GROUP BY 1
+FROM {classified_lines()} WHERE outcome = 'rejected' GROUP BY 1
 """
 
-WAREHOUSE_RAW_ARCHIVE = f"SELECT event_id, seq, ingested_at, line AS payload FROM {judged_lines()} WHERE archived"
+WAREHOUSE_RAW_ARCHIVE = f"SELECT event_id, seq, ingested_at, line AS payload FROM {classified_lines()} WHERE archived"
 
 
 def _upsert(stored: str, feed: str, key: str, first: str, second: str) -> str:

@@ -108,8 +108,8 @@ def valid_events(events: DataFrame, customers: DataFrame, products: DataFrame) -
 
 def first_claims(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The typed event that claims each id, as a fact row with its ``seq`` and whether it is ``valid``."""
-    judged = with_known_keys(events.where(claims_id()), customers, products).withColumn("valid", is_loadable())
-    typed = judged.withColumns(
+    checked = with_known_keys(events.where(claims_id()), customers, products).withColumn("valid", is_loadable())
+    typed = checked.withColumns(
         {
             "order_date": written_date(F.col("event_time")),
             "revenue": to_cents(F.col("revenue")),

@@ -1,4 +1,4 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables and comparing results. All rows are made up for the tests."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.cli import main
 from orderloom.sources.synthetic import Shop
-from tests.support import rows_of
+from tests.support import line, rows_of
 
 
 @pytest.fixture
@@ -37,6 +37,18 @@ def test_generated_files_pass_through_all_three_pipelines(run, tmp_path):
     assert len(run("tables", store=warehouse)[1]["tables"]) == 6
 
 
+def test_streamed_files_can_be_compacted(run, tmp_path):
+    folders = {"input": tmp_path / "input", "warehouse": tmp_path / "warehouse"}
+    run("generate", input=folders["input"], rows=1_000)
+    assert run("stream", **folders)[1]["fact_orders"] == 997
+
+    (folders["input"] / "events.jsonl" / "more.jsonl").write_text(line(1, customer_id="C0001", product_id="P001"))
+    expected = {"logged_runs": 2, "archived_events": 1_001, "fact_orders": 998, "failed_batches": []}
+    assert run("stream", **folders) == (0, expected)
+    assert len(run("compact", store=folders["warehouse"], table="fact_orders")[1]["fact_orders"]) == 1
+    assert run("stream", **folders) == (0, expected)
+
+
 def test_failures_set_the_exit_status(run, tmp_path):
     status, checks = run("check", warehouse=tmp_path / "empty", output=tmp_path)
     assert (status, checks["has_rows"]) == (1, False)

@@ -56,7 +56,7 @@ def test_readers_give_null_instead_of_failing(spark, configure, ansi, reader, re
     assert evaluate(spark, reader, list(expected)) == expected
 
 
-def test_the_sign_is_judged_before_rounding(spark):
+def test_the_sign_is_read_before_rounding(spark):
     expected = {
         "-0.001": True,
         " -5 ": True,

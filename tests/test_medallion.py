@@ -21,7 +21,7 @@ def events_of(spark, *events):
     return table(spark, "order_events", in_sequence(events))
 
 
-def test_silver_judges_each_order_by_its_first_event(spark, lake):
+def test_silver_decides_each_order_by_its_first_event(spark, lake):
     events = events_of(
         spark,
         event(1, revenue=0.0, status="pending", event_id=None),

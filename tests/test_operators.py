@@ -138,4 +138,4 @@ def test_partners_equal_those_from_counting_every_pair(spark, tile_width):
     ]
     memberships = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     rows = frame(spark, "basket bigint, item bigint", memberships)
-    assert rows_of(top_partners(rows, 3, tile_width), "item", "rank", "partner", "shared") == expected
+    assert rows_of(top_partners(rows, 3, 4, tile_width), "item", "rank", "partner", "shared") == expected
