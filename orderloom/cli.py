@@ -60,6 +60,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 
 def _all(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run, then check."""
+    if options.rows is not None:
+        Shop(options.rows).land(spark, options.input)
     folders = options.input, options.warehouse, options.output
     summary, report = commands.run_and_check(spark, *folders, _reports(spark, options))
     return {**asdict(summary), "checks": report.results}, summary.succeeded and report.passed
@@ -120,8 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     defaults = {"rows": Shop.orders, "customers": Shop.customers, "products": Shop.products, "seed": Shop.seed}
     for name, default in defaults.items():
         generate.add_argument(f"--{name}", type=int, default=default, help="default: %(default)s")
-    for name, action in {"run": _run, "all": _all}.items():
-        loader = command(name, action, "input", "warehouse", "output")
+    run = command("run", _run, "input", "warehouse", "output")
+    run_all = command("all", _all, "input", "warehouse", "output")
+    run_all.add_argument("--rows", type=int, help="first generate input files with so many orders")
+    for loader in (run, run_all):
         loader.add_argument("--sql-reports", help="folder of further reports, one Spark SQL file each")
     command("check", _check, "warehouse", "output")
     stream = command("stream", _stream, "input", "warehouse")

@@ -17,19 +17,20 @@ _BEFORE_ANY_ROW = -(2**63)
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable, tallies: Mapping[str, Column]) -> DataFrame:
-    content = F.struct(*[name for name in rows.columns if name not in keys])
+    # Structs compare by their first field, so the least or greatest of these is one whole row.
+    content = F.struct("seq", *[name for name in rows.columns if name not in (*keys, "seq")])
     named = [tally.alias(name) for name, tally in tallies.items()]
-    return rows.groupBy(*keys).agg(choose(content, "seq").alias("_row"), *named).select(*keys, "_row.*", *tallies)
+    return rows.groupBy(*keys).agg(choose(content).alias("_row"), *named).select(*keys, "_row.*", *tallies)
 
 
 def first_arrival(rows: DataFrame, *keys: str, **tallies: Column) -> DataFrame:
     """Each key's whole row with the lowest ``seq``, plus any ``tallies`` aggregated over all of the key's rows."""
-    return _one_per_key(rows, keys, F.min_by, tallies)
+    return _one_per_key(rows, keys, F.min, tallies)
 
 
 def last_arrival(rows: DataFrame, *keys: str, **tallies: Column) -> DataFrame:
-    """As :func:`first_arrival`, with the highest ``seq``."""
-    return _one_per_key(rows, keys, F.max_by, tallies)
+    """As :func:`first_arrival`, with the highest ``seq``. A null ``seq`` comes before all others."""
+    return _one_per_key(rows, keys, F.max, tallies)
 
 
 def contested_keys(

@@ -84,11 +84,9 @@ def load_dimension(feed: DataFrame, dimension: Dimension, store: TableStore) ->
     """Merge feed rows that come in any order. A key's ``last_seq`` is stored, so a stale row never wins."""
 
     def merge(change: Transaction, batch: DataFrame, batch_id: int) -> None:
-        keyed = dimension.typed(batch.dropna(subset=dimension.key))
-        sent = keyed.select(*dimension.columns, F.col("seq").alias("last_seq"))
-        rows = sent.unionByName(change.read(dimension.table), allowMissingColumns=True)
-        # Inside a struct, the null of a row that no feed has touched sorts first instead of being skipped.
-        latest = last_arrival(rows.withColumn("seq", F.struct("last_seq")), dimension.key)
-        change.replace(dimension.table, latest.drop("seq"))
+        sent = dimension.typed(batch.dropna(subset=dimension.key)).select("seq", *dimension.columns)
+        stored = change.read(dimension.table).withColumnRenamed("last_seq", "seq")
+        latest = last_arrival(sent.unionByName(stored, allowMissingColumns=True), dimension.key)
+        change.replace(dimension.table, latest.select(*dimension.columns, F.col("seq").alias("last_seq")))
 
     return commit_each_batch(feed, store, merge)

@@ -1,5 +1,6 @@
 """Every query that has a statement in its package's ``sql`` module gives exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,23 +8,34 @@ import pytest
 from tests.support import assert_same_rows, duck_over
 
 
-def _pairs():
-    for package in ("plans", "quality", "modelled", "medallion", "warehouse", "streaming"):
-        queries, statements = (import_module(f"orderloom.{package}.{module}") for module in ("queries", "sql"))
+def _statements():
+    for package in ("warehouse", "streaming", "medallion", "modelled", "quality", "plans"):
+        queries, sql = (import_module(f"orderloom.{package}.{module}") for module in ("queries", "sql"))
         for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+            if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper()):
+                yield query, getattr(sql, name.upper())
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_pairs()))
+STATEMENTS = dict(_statements())
 
 
-@each_query
-def test_on_sample_tables(spark, data_root, query, sql):
-    data_dir = f"{data_root}/sf0.001"
-    assert_same_rows(query(spark, data_dir).toArrow(), duck_over(data_dir), sql)
+@pytest.fixture(scope="module", params=["sample", "awkward_without_broadcasts", "empty"])
+def results(request, spark, data_root, odd_dir, empty_dir):
+    """The selected queries' results on one set of tables. They mostly wait for Spark, so several run at a time."""
+    session = spark.newSession()
+    data_dir = {"sample": f"{data_root}/sf0.001", "empty": empty_dir}.get(request.param, odd_dir)
+    if data_dir == odd_dir:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return data_dir, {query: pool.submit(_fetch, query, session, data_dir) for query in dict.fromkeys(selected)}
 
 
-@each_query
-def test_on_awkward_rows_without_broadcasts(spark, odd_dir, no_broadcast, query, sql):
-    assert_same_rows(query(spark, odd_dir).toArrow(), duck_over(odd_dir), sql)
+def _fetch(query, session, data_dir):
+    return query(session, data_dir).toArrow()
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(results, query):
+    data_dir, finished = results
+    assert_same_rows(finished[query].result(), duck_over(data_dir), STATEMENTS[query])

@@ -28,7 +28,7 @@ def test_an_arrival_is_kept_whole(spark):
     rows = frame(spark, "seq bigint, key string, value string", [(9, "a", "late"), (2, "a", None), (5, "b", "only")])
     assert rows_of(first_arrival(rows, "key", copies=F.count("*"))) == [("a", 2, None, 2), ("b", 5, "only", 1)]
     assert rows_of(last_arrival(rows, "key")) == [("a", 9, "late"), ("b", 5, "only")]
-    assert "partial_min_by" in plan_of(first_arrival(rows, "key"))
+    assert "partial_min" in plan_of(first_arrival(rows, "key"))
 
 
 def test_only_claims_and_history_take_a_key(spark):
