@@ -77,6 +77,19 @@ def relevant_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored
 
 
+def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows, at most one per ``key``, whose key the history lacks."""
+    return rows.join(relevant_keys(history, rows, key), key, "left_anti")
+
+
+def full_join(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A full join on a unique key. Spark would shuffle all of a large table for it, however few the changes."""
+    if fits_broadcast(stored) or not fits_broadcast(changes):
+        return stored.join(changes, key, "full")
+    kept = stored.join(F.broadcast(changes), key, "left")
+    return kept.unionByName(unseen(changes, stored, key), allowMissingColumns=True)
+
+
 def join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two aggregates on their grouping columns, where null is a group like any other."""
     renamed = {name: f"_right_{name}" for name in groups}

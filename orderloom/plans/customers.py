@@ -58,6 +58,7 @@ def movement(facts: DataFrame) -> DataFrame:
             F.count_if(F.col("away") > 1).alias("reactivated_customers"),
         )
     )
+    # This window sees one row per month.
     lapsed = F.lag("active_customers", default=0).over(Window.orderBy("month")) - F.col("retained_customers")
     return with_month_label(fill_gaps(monthly, [], "month").withColumn("lapsed_customers", lapsed))
 

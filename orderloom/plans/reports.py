@@ -96,6 +96,7 @@ def monthly_growth(facts: DataFrame) -> DataFrame:
     """Net revenue per month and its growth over the nearest earlier month with orders."""
     monthly = with_month_label(facts.groupBy(order_month()).agg(net_revenue()))
     growth = exact_percent(F.col("net_revenue") - F.col("previous"), F.col("previous"))
+    # The window sees one row per month.
     return (
         monthly.withColumn("previous", F.lag("net_revenue").over(Window.orderBy("month")))
         .select("month", "net_revenue", growth.alias("mom_growth_pct"))

@@ -15,7 +15,7 @@ from orderloom.functions.orders import (
     is_returned,
 )
 from orderloom.functions.times import DAY, HOUR, epoch_seconds, hour_label
-from orderloom.operators.joins import relevant_keys, with_known_keys
+from orderloom.operators.joins import relevant_keys, unseen, with_known_keys
 from orderloom.parallel import run_together
 from orderloom.plans.reports import sums
 from orderloom.schemas import WAREHOUSE_TABLES
@@ -23,7 +23,7 @@ from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import TableStore, Transaction
 from orderloom.streaming.sink import commit_each_batch
 from orderloom.warehouse import daily_report
-from orderloom.warehouse.increments import new_orders, unseen
+from orderloom.warehouse.increments import new_orders
 from orderloom.warehouse.validation import first_claims, only_valid
 
 SEEN_EVENTS, FEED_HEALTH, RETURN_MATCHES = "seen_events", "feed_health", "return_matches"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import contested_keys, first_arrival, flag_repeats
-from orderloom.operators.joins import lookup, measured, relevant_keys
+from orderloom.operators.joins import full_join, lookup, measured, relevant_keys, unseen
 from orderloom.operators.sizing import fits_broadcast
 from orderloom.parallel import run_together
 from orderloom.schemas import FACT_COLUMNS
@@ -17,11 +17,6 @@ _CORRECTABLE = ("event_id", "status", "revenue", "quantity")
 _FIXED = ("customer_id", "product_id", "order_date")
 
 
-def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows, at most one per ``key``, whose key the history lacks."""
-    return rows.join(relevant_keys(history, rows, key), key, "left_anti")
-
-
 def with_known_size(events: DataFrame, facts: DataFrame) -> DataFrame:
     """Store a batch that is to meet a large fact. If it proves small, the fact's keys need no shuffle."""
     return events if fits_broadcast(facts.select("order_id")) else keep(events)
@@ -107,4 +102,4 @@ def _merged(facts: DataFrame, events: DataFrame) -> DataFrame:
         "action": F.when(~is_stored, "inserted").when(is_changed, "updated").otherwise("kept"),
         "replaced_event_id": F.when(is_changed, F.col("event_id")),
     }
-    return facts.withColumn("stored", F.lit(True)).join(changes, "order_id", "full").withColumns(latest_state)
+    return full_join(facts.withColumn("stored", F.lit(True)), changes, "order_id").withColumns(latest_state)

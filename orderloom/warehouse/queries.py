@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import money_as_double
 from orderloom.operators.dedup import first_arrival
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import union_all, unseen
 from orderloom.operators.ranking import with_rank
 from orderloom.operators.sizing import use_all_cores
 from orderloom.parallel import run_together
@@ -195,6 +195,6 @@ def daily_sales_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.begin() as first_build:
         daily_report.add_orders(first_build, facts)
     with warehouse.begin() as refresh:
-        events = increments.unseen(_valid_events(spark, data_dir), facts, "event_id")
+        events = unseen(_valid_events(spark, data_dir), facts, "event_id")
         daily_report.add_orders(refresh, refresh.append("fact_orders", increments.new_orders(events, facts)))
     return money_as_double(daily_report.latest_restatement(warehouse.snapshot()))

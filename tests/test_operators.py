@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import top_partners
 from orderloom.operators.dedup import contested_keys, first_arrival, flag_repeats, last_arrival
-from orderloom.operators.joins import lookup, relevant_keys
+from orderloom.operators.joins import full_join, lookup, relevant_keys
 from orderloom.operators.quantiles import exact_quantiles
 from orderloom.operators.ranking import with_running_totals
 from orderloom.operators.timelines import as_of, fill_gaps
@@ -76,6 +76,15 @@ def test_a_small_batch_does_not_shuffle_a_long_history(spark, configure):
     assert rows_of(found) == [(99_998,), (99_999,)]
 
 
+def test_a_few_changes_are_joined_without_shuffling_the_table(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10000")
+    stored = spark.range(5_000).withColumn("old", F.lit(1))
+    changes = spark.range(4_998, 5_003).withColumn("new", F.lit(2))
+    found = full_join(stored, changes, "id")
+    assert "FullOuter" not in plan_of(found)
+    assert rows_of(found) == rows_of(stored.join(changes, "id", "full"))
+
+
 def test_running_totals_continue_across_tasks(spark, many_tasks):
     draw = random.Random(2)
     rows = [(number, draw.choice((5, draw.randrange(100)))) for number in range(500)]

@@ -122,6 +122,16 @@ def test_retrying_a_merge_does_not_roll_orders_back(warehouse, batch):
         ]
 
 
+def test_a_small_batch_merges_the_same_way_into_a_fact_too_large_to_broadcast(spark, configure, warehouse, batch):
+    with warehouse.begin() as change:
+        change.append("fact_orders", table(spark, "fact_orders", [fact(n, "2025-01-01") for n in range(100, 40_100)]))
+    configure("spark.sql.autoBroadcastJoinThreshold", "20000")
+    merged = increments.merge_corrections(warehouse.begin(), batch)
+    changed = rows_of(merged.where("action != 'kept'"), "order_id", "event_id", "order_date", "action")
+    assert changed == [("O1", "E4", date(2026, 1, 5), "updated"), ("O5", "E6", date(2026, 2, 5), "inserted")]
+    assert merged.count() == 40_003
+
+
 def test_late_orders_rewrite_only_their_months(spark, warehouse):
     def add(*orders):
         with warehouse.begin() as change:
