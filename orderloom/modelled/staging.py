@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,18 @@ def _ids(*names: str) -> list[Column]:
     return [F.col(name).cast("string") for name in names]
 
 
+def _read(rows: DataFrame, name: str, data_type: str, reader: Callable[[Column], Column]) -> Column:
+    """A column as it is if it already has the type, as in a warehouse table, and else read from its text."""
+    return F.col(name) if (name, data_type) in rows.dtypes else reader(F.col(name)).alias(name)
+
+
 def stage_orders(export: DataFrame) -> DataFrame:
     return export.select(
         *_ids("order_id", "event_id", "customer_id", "product_id"),
-        read_date(F.col("order_date")).alias("order_date"),
+        _read(export, "order_date", "date", read_date),
         F.lower(F.trim("status")).alias("order_status"),
-        read_money(F.col("revenue")).alias("revenue"),
-        read_integer(F.col("quantity")).alias("quantity"),
+        _read(export, "revenue", "decimal(18,2)", read_money),
+        _read(export, "quantity", "int", read_integer),
     )
 
 
@@ -49,7 +56,7 @@ def stage_customers(rows: DataFrame) -> DataFrame:
 
 
 def stage_products(rows: DataFrame) -> DataFrame:
-    unit_cost = read_money(F.col("unit_cost")).alias("unit_cost")
+    unit_cost = _read(rows, "unit_cost", "decimal(18,2)", read_money)
     return rows.select(*_ids("product_id"), F.trim("category").alias("category"), unit_cost)
 
 

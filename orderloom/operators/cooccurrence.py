@@ -69,10 +69,12 @@ def top_partners(memberships: DataFrame, limit: int, shares: int, tile_width: in
     pieces = memberships.groupBy("basket", F.floor(F.col("item") / tile_width).alias("tile")).agg(
         F.collect_set((F.col("item") % tile_width).cast("int")).alias("slots")
     )
-    share = F.pmod(F.xxhash64("basket"), F.lit(shares))
+    share = F.pmod(F.hash("basket"), F.lit(shares))
     best_per_tile = (
         pieces.join(pieces.withColumnsRenamed({"tile": "partner_tile", "slots": "partner_slots"}), "basket")
         .select("tile", "partner_tile", share.alias("share"), "slots", "partner_slots")
+        # Baskets are few bytes and much work, so Spark is not left to merge the shares by size.
+        .repartitionById(shares, "share")
         .groupBy("tile", "partner_tile", "share")
         .applyInArrow(multiply, "item long, partner_tile long, partner_slots array<int>, counts array<long>")
         .withColumn("strip", F.floor(F.col("item") / _ITEMS_PER_STRIP))
