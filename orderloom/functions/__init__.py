@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and stay inside generated code."""
+"""Column expressions. All are built from Spark's own functions, so none leaves the JVM."""

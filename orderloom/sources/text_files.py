@@ -58,4 +58,4 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`scan_lines` as a stream of the files that appear in a folder."""
-    return _lines(spark.readStream.options(**_READ_OPTIONS).text(folder))
+    return _lines(spark.readStream.options(**_READ_OPTIONS).text(Location(spark, folder).require()))

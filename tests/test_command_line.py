@@ -53,6 +53,7 @@ def test_failures_set_the_exit_status(run, tmp_path):
     status, checks = run("check", warehouse=tmp_path / "empty", output=tmp_path)
     assert (status, checks["has_rows"]) == (1, False)
     assert run("lake", root=tmp_path / "nowhere") == (2, None)
+    assert run("stream", input=tmp_path / "nowhere", warehouse=tmp_path / "empty") == (2, None)
 
 
 def test_generated_orders_have_the_intended_shape_however_they_are_split(spark, configure):

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,12 @@ def test_adopted_data_is_read_in_place(spark, store, tmp_path):
     assert store.snapshot().row_count("declared") == 6 and sorted(source.iterdir()) == files
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):
     shared = shared_folder(spark)
     with Scratch(spark) as neighbour:
