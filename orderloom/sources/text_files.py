@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.sizing import estimated_bytes, split_bytes
 from orderloom.sources.files import Location
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# About 100 MB of offsets, which is enough for 250 TB of text in splits of the default size.
+_MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def split_columns() -> list[Column]:
@@ -25,7 +28,7 @@ def in_file_order(scanned: DataFrame) -> DataFrame:
 def numbered(scanned: DataFrame) -> DataFrame:
     """Replace the split columns with a ``seq`` that counts rows from 1, at the cost of one counting pass.
 
-    Only one short row per split is sorted and broadcast, which is less than the file listing behind the scan.
+    Only one row per split is sorted, and four numbers of it are joined back, so the lines themselves stay in place.
     """
     rows = scanned.withColumns({"_split": F.xxhash64("file", "split_start"), "_row": F.monotonically_increasing_id()})
     sizes = rows.groupBy("file", "split_start", "_split").agg(
@@ -37,9 +40,9 @@ def numbered(scanned: DataFrame) -> DataFrame:
     seq = F.when(place.between(1, F.col("_size")), F.col("_before") + place).otherwise(
         F.raise_error("the files were split differently between counting and reading them")
     )
-    return rows.join(F.broadcast(splits), "_split", "left").select(
-        seq.alias("seq"), *scanned.drop("file", "split_start").columns
-    )
+    if estimated_bytes(scanned) <= _MAX_BROADCAST_SPLITS * split_bytes(scanned.sparkSession):
+        splits = F.broadcast(splits)
+    return rows.join(splits, "_split", "left").select(seq.alias("seq"), *scanned.drop("file", "split_start").columns)
 
 
 def _lines(text: DataFrame) -> DataFrame:
