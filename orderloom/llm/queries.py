@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm import mixing
+from orderloom.llm.decontamination import find_contamination
+from orderloom.llm.frames import only_documents
 from orderloom.llm.jaccard_join import jaccard_join
+from orderloom.llm.kneser_ney import KneserNeyModel
+from orderloom.llm.licences import scan_licences
+from orderloom.llm.neighbours import nearest_neighbours
+from orderloom.llm.perplexity import classify_quality
 from orderloom.llm.suffix_dedup import remove_repeated_passages
 from orderloom.llm.tables import read_corpus_table
+from orderloom.llm.toxicity import score_toxicity, train_toxicity
+from orderloom.llm.url_filter import UrlRule, filter_urls
+from orderloom.operators.sizing import use_all_cores
+
+SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels the toxicity model never sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states or quotes."""
+    return scan_licences(use_all_cores(read_corpus_table(spark, data_dir)))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +44,50 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5).orderBy("query_id", "rank")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document by a mix as large as the corpus, whose sources weigh 1, 2 and 3 in turn."""
+    sized = mixing.sized_documents(use_all_cores(read_corpus_table(spark, data_dir)))
+    targets = mixing.source_targets(sized, mixing.cycled_weights(sized, SOURCE_WEIGHTS), budget=1.0, max_epochs=3)
+    return mixing.taken_words(sized, targets, mixing.schedule_mix(sized, targets))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all those labelled as good, and whether its language keeps it."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    return classify_quality(docs, KneserNeyModel.train(only_documents(use_all_cores(docs), labels.where("quality = 1"))))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the longest of ``URL_RULES`` that fits, or else by the models that they teach."""
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word runs of the benchmark, with a digest of the items."""
+    docs, benchmark = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(use_all_cores(docs), benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of the documents that are not held out."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scores = score_toxicity(docs, train_toxicity(docs, labels.where(~is_held_out())))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "worst_term")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to 50-byte strings of earlier ones, with a digest of what stays."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir), min_bytes=50).select(
