@@ -42,8 +42,8 @@ def nearest_neighbours(
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, ties go
-    to the smaller id, and with fewer than ``k`` candidates it gets them all. At most ``sample_rows`` vectors reach
-    the driver, to fit the centroids. A tile holds about ``tile_rows`` vectors and as many queries.
+    to the smaller id, and with fewer than ``k`` candidates it gets them all. At most ``sample_rows`` vectors are
+    collected, to fit the centroids. A tile holds about ``tile_rows`` vectors and as many queries.
 
     A row takes no part if its id is null, or its vector is null, zero, not of the most common length, or holds a null
     or a non-finite number. A repeated candidate is found once, and queries that share an id get the best

@@ -28,26 +28,23 @@ _SLAB_BYTES = 16 << 20
 _PERPLEXITY_STEPS = 10_000
 
 
-def classify_quality(docs: DataFrame, model: KneserNeyModel, keep_share: float = 0.9) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, model: KneserNeyModel, quantile: float = 0.5, tolerance: float = 1.5
+) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, and ``keep`` if it is not above it.
 
-    The threshold is the exact ``keep_share`` quantile of all that language's perplexities, rounded up to four
-    decimals, so documents that tie with it are all kept. Null is a language like any other. See :func:`perplexities`
-    for other odd rows.
+    The threshold is ``tolerance`` times the exact ``quantile`` of all that language's perplexities, rounded up to four
+    decimals. A tolerance of 1 keeps a fixed share, with all its ties; a larger one drops nothing from a language that
+    is clean throughout. Null is a language like any other. See :func:`perplexities` for other odd rows.
     """
-    if not 0 < keep_share <= 1:
-        raise ValueError("keep_share must be above 0 and at most 1")
-    scored = keep(perplexities(docs, model, carry=["lang"])).withColumns(
-        {"language": group_key("lang"), "step": F.ceil(F.col("perplexity") * _PERPLEXITY_STEPS)}
-    )
-    fractions = {"limit": Fraction(keep_share).limit_denominator()}
-    limits = keep(exact_quantiles(scored.groupBy("language", "step").count(), ["language"], "step", fractions))
+    if not 0 < quantile <= 1:
+        raise ValueError("quantile must be above 0 and at most 1")
+    scored = keep(perplexities(docs, model, carry=["lang"])).withColumn("language", group_key("lang"))
+    histogram = scored.groupBy("language", F.ceil(F.col("perplexity") * _PERPLEXITY_STEPS).alias("step")).count()
+    limits = keep(exact_quantiles(histogram, ["language"], "step", {"usual": Fraction(quantile).limit_denominator()}))
+    threshold = F.col("usual") / _PERPLEXITY_STEPS * tolerance
     return lookup(scored, limits, "language", spread_by=["doc_id"]).select(
-        "doc_id",
-        "lang",
-        "perplexity",
-        (F.col("limit") / _PERPLEXITY_STEPS).alias("threshold"),
-        (F.col("step") <= F.col("limit")).alias("keep"),
+        "doc_id", "lang", "perplexity", threshold.alias("threshold"), (F.col("perplexity") <= threshold).alias("keep")
     )
 
 

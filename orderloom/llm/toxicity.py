@@ -1,12 +1,14 @@
 """Score toxicity with a multiple-instance support vector machine over a subsequence string kernel.
 
-A sentence is a bag of terms and is as toxic as its worst; a text is as toxic as its worst sentence. One insult thus
-counts the same in a line and in a book. Labels may be given for sentences or for whole texts:
+A sentence is a bag of terms and is as toxic as its worst, so an insult counts the same in a line and in a book. Labels
+may be given for sentences or for whole texts:
 
 1. All sentences of a clean text are clean. The toxic sentences of a toxic text are those with a term that occurs
    significantly more in toxic texts, or failing that, the one with its most telling term.
 2. The machine learns from each toxic sentence's worst term, also with a character inserted, against the clean terms
    that it gets most wrong. Those are mined by Spark from all clean sentences, and the two steps alternate.
+3. A text's two highest margins are calibrated into a probability. Unless the labels show that one stray hit is
+   harmless, the highest decides.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +42,16 @@ _TERMS_PER_SENTENCE = 4
 _HARD_NEGATIVES = 4000
 _FITS = 4
 _COST = 2.0
-_INSERTION_COST = 0.5
+_INSERTION_COST = 4.0
 _REMEMBERED_TERMS = 500_000
-_LOG_ODDS_PER_MARGIN = 3.0
+# The weights of the highest margin, the second highest and a constant, before any label is seen.
+_PRIOR_WEIGHTS = np.array([6.0, 0.0, 0.0])
+_CALIBRATION_STEPS = 300
+
+
+class ToxicityModel(NamedTuple):
+    machine: KernelMachine
+    weights: list[float]
 
 
 class _Terms:
@@ -80,11 +90,11 @@ class _Terms:
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_landmarks: int = 384
-) -> KernelMachine:
+) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` mark, 0 or 1, in ``labels``.
 
-    At most ``max_examples`` labelled texts are used, chosen by hash, and the driver sees no more toxic sentences than
-    that. Null labels are ignored, and of conflicting ones toxic wins. Without toxic examples nothing is toxic.
+    At most ``max_examples`` labelled texts are used, chosen by hash, and no more sentences or margins than that are
+    collected. Null labels are ignored, and of conflicting ones toxic wins. Without toxic examples nothing is toxic.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     chosen = hash_sample(marks.agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
@@ -94,38 +104,63 @@ def train_toxicity(
         totals = (F.sum(name).alias(name) for name in ("toxic", "clean"))
         counts = scratch.keep(counts.groupBy("term", "is_stem").agg(*totals))
         sentences = _toxic_sentences(examples, counts, max_examples)
-        return _fit(sentences, use_all_cores(counts.where("clean > 0 AND NOT is_stem")), n_landmarks)
+        machine = _fit(sentences, use_all_cores(counts.where("clean > 0 AND NOT is_stem")), n_landmarks)
+        margins = _worst_terms(examples, machine).select("toxic", "highest", "second").limit(max_examples)
+        return ToxicityModel(machine, _calibrate(margins.toArrow()))
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and the ``worst_term``.
 
     Every text is scored whole, where it is read. One that is null or has no terms scores as a term unlike any insult
     does, and has no worst term; among equally bad terms the first is named. Every row gets a result, whatever its id,
     and other columns are ignored.
     """
+    highest, second, constant = model.weights
+    probability = 1 / (1 + F.exp(-(F.col("highest") * highest + F.col("second") * second + constant)))
+    return _worst_terms(use_all_cores(_texts(docs)), model.machine).select(
+        "doc_id",
+        probability.alias("score"),
+        (probability >= 0.5).cast("int").alias("predicted"),
+        F.make_valid_utf8(F.col("term").cast("string")).alias("worst_term"),
+    )
+
+
+def _worst_terms(texts: DataFrame, machine: KernelMachine) -> DataFrame:
+    """Replace ``text`` with its worst ``term`` and the ``highest`` and ``second`` margin of its terms.
+
+    A task remembers the margins of the terms that it has met first, as those are the commonest.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_margins = pa.array([], pa.binary()), np.empty(0)
         for batch in small_batches(batches):
             terms = _Terms(batch["text"])
             encoded = pa.concat_arrays([known, terms.vocabulary]).dictionary_encode()
-            margins = np.append(known_margins, machine.margins(Texts.of(encoded.dictionary[len(known) :])))
+            margins = np.append(known_margins, machine.margins(Texts.of(encoded.dictionary[len(known) :]))).round(3)
             own = margins[encoded.indices.to_numpy()[len(known) :]][terms.numbers]
             known, known_margins = encoded.dictionary[:_REMEMBERED_TERMS], margins[:_REMEMBERED_TERMS]
-            worst = [start + own[start:end].argmax() if start < end else None for start, end in pairwise(terms.offsets)]
-            worst = pa.array(worst, pa.int64())
-            columns = [batch["doc_id"], pc.take(own, worst), terms.vocabulary.take(pc.take(terms.numbers, worst))]
-            yield pa.record_batch(columns, ["doc_id", "margin", "term"])
-
-    scored = use_all_cores(_texts(docs)).mapInArrow(score, "doc_id long, margin double, term binary")
-    probability = 1 / (1 + F.exp(-_LOG_ODDS_PER_MARGIN * F.round(F.coalesce("margin", F.lit(BIAS)), 3)))
-    return scored.select(
-        "doc_id",
-        probability.alias("score"),
-        (probability >= 0.5).cast("int").alias("predicted"),
-        F.make_valid_utf8(F.col("term").cast("string")).alias("worst_term"),
-    )
+            worst, top = [None] * len(batch), np.full((2, len(batch)), BIAS)
+            for row, (start, end) in enumerate(pairwise(terms.offsets)):
+                if start < end:
+                    worst[row] = terms.numbers[start + own[start:end].argmax()]
+                    top[:, row] = np.partition(np.append(own[start:end], BIAS), -2)[-2:]
+            found = {"term": terms.vocabulary.take(pa.array(worst, pa.int32())), "highest": top[1], "second": top[0]}
+            yield pa.record_batch({name: batch[name] for name in batch.column_names if name != "text"} | found)
+
+    others = texts.drop("text").schema.toNullable().toDDL()
+    return texts.mapInArrow(score, f"{others}, term binary, highest double, second double")
+
+
+def _calibrate(margins: pa.Table) -> list[float]:
+    """Logistic regression, drawn toward the prior weights. Steps by a bound on the curvature never overshoot."""
+    inputs = np.column_stack([margins["highest"], margins["second"], np.ones(len(margins))])
+    outcomes, weights = np.asarray(margins["toxic"], float), _PRIOR_WEIGHTS
+    step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(3))
+    for _ in range(_CALIBRATION_STEPS):
+        probabilities = (1 + np.tanh(inputs @ weights / 2)) / 2
+        weights = weights + step @ (inputs.T @ (outcomes - probabilities) + _PRIOR_WEIGHTS - weights)
+    return weights.round(3).tolist()
 
 
 def _texts(docs: DataFrame) -> DataFrame:
