@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, relevant_keys
+from orderloom.operators.sizing import unshuffled_if_tiny
 
 _BEFORE_ANY_ROW = -(2**63)
 
@@ -45,7 +46,7 @@ def contested_keys(
     if history is not None:
         stored = relevant_keys(history, rows, key).withColumn("taken", F.lit(_BEFORE_ANY_ROW))
         arrivals = arrivals.unionByName(stored, allowMissingColumns=True)
-    spans = arrivals.groupBy(key).agg(F.min("taken").alias("taken"), F.max("seq").alias("latest"))
+    spans = unshuffled_if_tiny(arrivals).groupBy(key).agg(F.min("taken").alias("taken"), F.max("seq").alias("latest"))
     return spans.where(F.col("latest") > F.col("taken")).drop("latest")
 
 

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizing import fits_broadcast
+from orderloom.operators.bloom import might_hold
+from orderloom.operators.sizing import estimated_bytes, fits_broadcast, unshuffled_if_tiny
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import Scratch
 
-_HOT_KEYS = 200
 _SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys in a probe of the rows. They only steer the salting, never the result."""
-    counts = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
+def _salt_count(rows: DataFrame, key: str, salts: int) -> Column:
+    """A key's share of the salts, from its share of a probe of the rows. It only steers the salting, never the result."""
+    counts = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).rollup(key).count()
+    counts = dict(counts.orderBy(F.desc("count"), key).take(salts + 1))
+    total, keys_by_need = counts.pop(None, 0), defaultdict(list)
+    for value, count in counts.items():
+        keys_by_need[1 << (count * salts // total).bit_length()].append(value)
+    needs = [F.when(F.col(key).isin(values), need) for need, values in keys_by_need.items() if need > 1]
+    return F.coalesce(*needs, F.lit(1))
 
 
 def lookup(
@@ -33,17 +39,18 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table with one row per key, by any join type that keeps no unmatched table rows.
 
-    A small table is broadcast. Otherwise rows with a hot or null key are salted over all tasks, and only the hot
-    keys' table rows are copied to meet them. Finding those keys reads the rows once more, or a cheaper ``probe``
-    with the same keys. ``spread_by`` names columns that split a hot key even if it starts out in few partitions.
+    A small table is broadcast. Otherwise a key with more than a fraction of one task's rows is salted over as many
+    tasks as it needs, and only such keys' table rows are copied to meet them. Finding those keys reads the rows once
+    more, or a cheaper ``probe`` with the same keys. ``spread_by`` names columns that split a hot key even if it
+    starts out in few partitions.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    hot = F.col(key).isin(_hot_keys(rows if probe is None else probe, key))
+    count = F.when(F.col(key).isNull(), salts).otherwise(_salt_count(rows if probe is None else probe, key, salts))
     # The input partition is the same when a task is retried, and it separates even identical rows.
-    salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), count)
+    table, every_salt = table.where(F.col(key).isNotNull()), F.explode(F.sequence(F.lit(0), count - 1))
     return rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
@@ -61,20 +68,29 @@ def with_known_keys(rows: DataFrame, customers: DataFrame, products: DataFrame)
     """Add ``known_customer`` and ``known_product``. Null is unknown, and repeated dimension keys multiply nothing."""
     flagged, spread_by = rows, ["seq"] if "seq" in rows.columns else []
     for name, dimension in {"customer": customers, "product": products}.items():
-        known = relevant_keys(dimension, rows, f"{name}_id").distinct().withColumn(f"known_{name}", F.lit(True))
+        known = unshuffled_if_tiny(relevant_keys(dimension, rows, f"{name}_id")).distinct()
+        known = known.withColumn(f"known_{name}", F.lit(True))
         flagged = lookup(flagged, known, f"{name}_id", probe=rows, spread_by=spread_by)
     return flagged.fillna(False, ["known_customer", "known_product"])
 
 
 def relevant_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The keys of a long history or a large dimension, including at least those that a new batch has.
+    """The keys of :func:`relevant_rows`."""
+    return relevant_rows(history.select(key), batch, key)
 
-    When the batch's keys can be broadcast, the history is filtered while it is scanned and is never shuffled.
+
+def relevant_rows(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history or a large dimension, including at least those whose key a new batch has.
+
+    The history is filtered while it is scanned, so that a later shuffle follows the size of the batch: by the batch's
+    keys if they can be broadcast, and else by a Bloom filter of them.
     """
-    stored = history.select(key).dropna()
-    if not fits_broadcast(stored) and fits_broadcast(wanted := batch.select(key)):
+    stored, wanted = history.dropna(subset=key), batch.select(key)
+    if fits_broadcast(stored):
+        return stored
+    if fits_broadcast(wanted):
         return stored.join(F.broadcast(wanted), key, "left_semi")
-    return stored
+    return stored.where(might_hold(wanted, key)) if estimated_bytes(stored) > estimated_bytes(wanted) else stored
 
 
 def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from orderloom.session import shuffle_partitions
 
 _MIN_TASK_BYTES = 128 * 1024
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
+_TINY_BYTES = 1024 * 1024
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -37,3 +38,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     is_small = 2 * _MIN_TASK_BYTES <= size < cores * _SMALL_BYTES_PER_CORE
     return rows.repartition(min(cores, size // _MIN_TASK_BYTES)) if is_small else rows
+
+
+def unshuffled_if_tiny(rows: DataFrame) -> DataFrame:
+    """Before grouping, leave a megabyte or less to one task, which spares a shuffle. Anything larger is left alone."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= _TINY_BYTES and fits_broadcast(rows) else rows
