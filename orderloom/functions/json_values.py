@@ -1,47 +1,53 @@
-"""Strict JSON parsing that keeps each value's JSON type, so that ``12.5`` and ``"12.5"`` stay apart."""
+"""Strict JSON parsing that keeps each value's JSON type and spelling, so that ``12.5`` and ``"12.5"`` stay apart.
+
+Spark can read any JSON value as text, but then forgets its type and respells its numbers. Values are therefore tagged
+before parsing: the string ``x`` becomes the string ``$x``, and the number ``1e2`` the string ``1e2$``.
+"""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "__end_of_line__"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# No sender can know this name, and so none can pass off a part of a line as the whole.
+_END = f"end_{secrets.token_hex(12)}"
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
-def _with_elements(frame: DataFrame, text: Column, element_type: str) -> DataFrame:
-    """Parse ``[text, {end marker}]`` into ``_elements``.
+def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
+    """Add ``json``: the tagged ``line`` as ``object_type``, or null unless it is exactly one JSON object.
 
-    Spark's parser ignores whatever follows the first value. It only reaches the marker as the second element if
-    the text is exactly one value. Generating the column keeps later filters from being rewritten into a parse each.
+    Spark's parser ignores whatever follows the first value, so it is given ``[line, {end marker}]`` and must find the
+    marker second. Generating the column keeps later filters from being rewritten into a parse each.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    return frame.withColumn("_elements", F.explode(F.array(F.from_json(wrapped, f"array<{element_type}>", _STRICT))))
+    tagged = F.regexp_replace("line", rf'"({_IN_STRING})"|({_NUMBER})(?!\s*+:)', r'"$2\$$1"')
+    wrapped = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END}":""}}]'))
+    parsed = lines.withColumn("json", F.explode(F.array(F.from_json(wrapped, f"array<{object_type}>", _STRICT))))
+    is_one_object = (F.size("json") == 2) & F.get("json", 1)[_END].isNotNull()
+    return parsed.withColumn("json", F.when(is_one_object, F.get("json", 0)))
 
 
-def _sole_object() -> Column:
-    elements = F.col("_elements")
-    return F.when((F.size(elements) == 2) & F.get(elements, 1)[_END].isNotNull(), F.get(elements, 0))
+def with_json_object(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``json``, which is null unless ``line`` is one JSON object. Take its ``fields`` with :func:`json_field`."""
+    members = ", ".join(f"`${name}`: string" for name in fields)
+    return _with_object(lines, f"struct<{members}, {_END}: string>")
 
 
-def with_json_object(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``json``: the top-level ``fields`` of ``line`` as variants, or null unless the line is one JSON object."""
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    parsed = _with_elements(lines, F.col("line"), f"struct<{members}, {_END}: boolean>")
-    return parsed.withColumn("json", _sole_object()).drop("_elements")
+def json_field(name: str) -> Column:
+    """A top-level field as a tagged value for the functions below; null if it is absent or JSON null."""
+    return F.col("json")[f"${name}"]
 
 
 def explode_field_types(lines: DataFrame) -> DataFrame:
     """One row per top-level ``field_name`` of each JSON object ``line``, with the ``json_type`` of its last value."""
-    # Values are read as raw text, and a leading '$' tells the strings from the rest.
-    tagged = F.regexp_replace("line", _STRING_LITERAL, r'"\$$1"')
-    objects = _with_elements(lines, tagged, "map<string, string>").withColumn("_object", _sole_object())
-    named = objects.withColumn("_names", F.map_keys("_object"))
+    named = _with_object(lines, "map<string, string>").withColumn("_names", F.map_keys("json"))
     named = named.withColumn("_repeats", F.size(F.array_distinct("_names")) < F.size("_names"))
-    members = named.select("*", F.posexplode("_object").alias("_index", "_name", "_value"))
+    members = named.select("*", F.posexplode("json").alias("_index", "_name", "_value"))
     later_names = F.slice("_names", F.col("_index") + 2, F.size("_names"))
     lead = F.substring("_value", 1, 1)
     json_type = (
@@ -53,32 +59,44 @@ def explode_field_types(lines: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     return members.where(~(F.col("_repeats") & F.array_contains(later_names, F.col("_name")))).select(
-        *lines.columns, F.substr("_name", F.lit(2)).alias("field_name"), json_type.alias("json_type")
+        *lines.columns, json_string(F.col("_name")).alias("field_name"), json_type.alias("json_type")
     )
 
 
-def is_given(value: Column) -> Column:
-    """Whether a field is present and not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def json_string(value: Column) -> Column:
+    """The value if it is a JSON string, else null."""
+    return F.when(value.startswith("$"), F.substr(value, F.lit(2)))
 
 
 def json_text(value: Column) -> Column:
-    """A string unchanged, null for null, and any other value as JSON text, respelt: 2.0 becomes 2."""
-    return value.try_cast("string")
+    """A string unchanged, and any other value as JSON text without spaces. Numbers and keys stay as they were written."""
+    untagged = F.regexp_replace(value, rf'(")\$({_IN_STRING}")|"?({_NUMBER})\$"?', "$1$2$3")
+    return F.coalesce(json_string(value), untagged)
 
 
-def json_string(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", json_text(value))
+def json_number(value: Column) -> Column:
+    """The value as text to cast if it is a JSON number, else null. One with an exponent has a double's precision."""
+    written = _written_number(value)
+    return F.when(_has_exponent(value), written.try_cast("double").cast("string")).otherwise(written)
 
 
-def json_number(value: Column) -> Column:
-    """The variant if it is a JSON number, else null; cast it to the type needed."""
-    return F.when(F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"), value)
+def json_whole_part(value: Column) -> Column:
+    """A JSON number cut toward zero if that fits 64 bits, else null."""
+    written = _written_number(value)
+    approximate = written.try_cast("double")
+    fitting = F.when(F.abs(approximate) < 2.0**63, approximate.try_cast("bigint"))
+    return F.when(_has_exponent(value), fitting).otherwise(F.substring_index(written, ".", 1).try_cast("bigint"))
 
 
 def json_whole_number(value: Column) -> Column:
     """The value if it is a whole JSON number (2.0 counts) that fits 64 bits, else null."""
-    kind = F.schema_of_variant(value)
-    whole = (kind == "BIGINT") | kind.like("DECIMAL(%,0)") | ((kind == "DOUBLE") & (value.try_cast("double") % 1 == 0))
-    return F.when(whole, value.try_cast("bigint"))
+    has_fraction = F.when(_has_exponent(value), _written_number(value).try_cast("double") % 1 != 0)
+    return F.when(~has_fraction.otherwise(value.rlike(r"\.0*[1-9]")), json_whole_part(value))
+
+
+def _written_number(value: Column) -> Column:
+    return F.when(value.endswith("$") & ~value.startswith("$"), F.substring_index(value, "$", 1))
+
+
+def _has_exponent(value: Column) -> Column:
+    return value.contains("e") | value.contains("E")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import json_number, json_string, json_text, json_whole_number, with_json_object
+from orderloom.functions.json_values import (
+    json_field,
+    json_number,
+    json_string,
+    json_text,
+    json_whole_number,
+    json_whole_part,
+    with_json_object,
+)
 from orderloom.functions.text import read_double, read_integer
 from orderloom.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS
 
 _KEY_FIELDS = ("order_id", "customer_id", "product_id")
 
 
-def event_field(name: str) -> Column:
-    """A field of the ``json`` column that :func:`with_json_object` adds."""
-    return F.col("json")[name]
-
-
 def _non_blank_objects(lines: DataFrame) -> DataFrame:
     return with_json_object(lines.where(F.col("line").rlike(r"[^ \t]")), EVENT_FIELDS)
 
@@ -33,9 +36,9 @@ def declared_events(lines: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.select(
         "seq",
         malformed.alias("malformed"),
-        *[json_string(event_field(name)).alias(name) for name in EVENT_TEXT_FIELDS],
-        json_number(event_field("revenue")).try_cast("double").alias("revenue"),
-        json_whole_number(event_field("quantity")).alias("quantity"),
+        *[json_string(json_field(name)).alias(name) for name in EVENT_TEXT_FIELDS],
+        json_number(json_field("revenue")).try_cast("double").alias("revenue"),
+        json_whole_number(json_field("quantity")).alias("quantity"),
     )
 
 
@@ -44,14 +47,12 @@ def coerced_events(lines: DataFrame) -> DataFrame:
 
     Keys must be strings. Any other text field that is not a string keeps its JSON text.
     """
-    revenue, quantity = event_field("revenue"), event_field("quantity")
+    revenue, quantity = json_field("revenue"), json_field("quantity")
     readers = {name: json_string if name in _KEY_FIELDS else json_text for name in EVENT_TEXT_FIELDS}
     return _non_blank_objects(lines).select(
         "seq",
         F.col("json").isNull().alias("malformed"),
-        *[read(event_field(name)).alias(name) for name, read in readers.items()],
+        *[read(json_field(name)).alias(name) for name, read in readers.items()],
         F.coalesce(json_number(revenue).try_cast("double"), read_double(json_string(revenue))).alias("revenue"),
-        F.coalesce(json_number(quantity).try_cast("bigint"), read_integer(json_string(quantity), "bigint")).alias(
-            "quantity"
-        ),
+        F.coalesce(json_whole_part(quantity), read_integer(json_string(quantity), "bigint")).alias("quantity"),
     )

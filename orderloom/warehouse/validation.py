@@ -11,14 +11,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import is_given, json_number, json_string, json_whole_number, with_json_object
+from orderloom.functions.json_values import json_field, json_number, json_string, json_whole_number, with_json_object
 from orderloom.functions.money import to_cents
 from orderloom.functions.orders import has_valid_quantity, has_valid_revenue, has_valid_status
 from orderloom.functions.times import written_date
 from orderloom.operators.dedup import contested_keys, first_arrival, flag_repeats
 from orderloom.operators.joins import measured, with_known_keys
 from orderloom.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS, FACT_COLUMNS
-from orderloom.sources.events import event_field
 from orderloom.sources.scratch import Scratch
 
 INSERTED, DUPLICATE, REJECTED = "inserted", "duplicate", "rejected"
@@ -39,14 +38,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 @cache
 def _parsed_columns() -> tuple[Column, ...]:
-    revenue = json_number(event_field("revenue"))
+    revenue = json_number(json_field("revenue"))
     return (
-        *[json_string(event_field(name)).alias(name) for name in EVENT_TEXT_FIELDS if name != "event_time"],
-        written_date(json_string(event_field("event_time"))).alias("order_date"),
+        *[json_string(json_field(name)).alias(name) for name in EVENT_TEXT_FIELDS if name != "event_time"],
+        written_date(json_string(json_field("event_time"))).alias("order_date"),
         to_cents(revenue).alias("revenue"),
-        json_whole_number(event_field("quantity")).try_cast("int").alias("quantity"),
+        json_whole_number(json_field("quantity")).try_cast("int").alias("quantity"),
         F.col("json").isNull().alias("malformed"),
-        F.struct(*[is_given(event_field(name)).alias(name) for name in EVENT_FIELDS]).alias("given"),
+        F.struct(*[json_field(name).isNotNull().alias(name) for name in EVENT_FIELDS]).alias("given"),
         (revenue.try_cast("double") < 0).alias("negative_revenue"),
     )
 
