@@ -1,85 +1,59 @@
-"""Exact co-occurrence counts as a tiled matrix product.
+"""Exact co-occurrence counts, whose work follows the pairs that exist and not the size of the catalogue.
 
-With A the basket-by-item matrix of ones, the counts are AᵀA. Listing each basket's item pairs would turn one large
-basket into millions of rows. Instead items are cut into tiles, each task multiplies its share of the baskets into
-one tile of AᵀA, and the shares are added up row by row. No task holds more than one tile, and no basket is cut short.
+A basket's pairs are generated inside a task and counted there before the shuffle. A large basket is cut into chunks,
+and each pair of its chunks goes to a task of its own. No basket is cut short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TILE_WIDTH = 2048
-_BASKETS_PER_PRODUCT = 512
-_ITEMS_PER_STRIP = 8
+from orderloom.operators.joins import lookup
+from orderloom.operators.sizing import task_count
+from orderloom.sources.scratch import keep
+
+CHUNK_ITEMS = 512
 
 
-def top_partners(memberships: DataFrame, limit: int, shares: int, tile_width: int = TILE_WIDTH) -> DataFrame:
+def top_partners(memberships: DataFrame, limit: int, min_shared: int = 1, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """Each item's ``limit`` partners with the most ``shared`` baskets, by ``rank``; ties go to the lower number.
 
-    ``memberships`` has a ``basket`` and an ``item`` numbered from 0 without gaps. Repeated rows count once.
-    The baskets are multiplied in as many ``shares`` as there should be tasks per tile.
+    ``memberships`` has a ``basket`` and a whole-numbered ``item``. Repeated rows count once, and pairs that share
+    fewer than ``min_shared`` baskets are left out.
     """
+    members = keep(memberships.select("basket", (F.col("item") * 2).alias("code")).distinct())
+    large = keep(members.groupBy("basket").count().where(F.col("count") > chunk_items))
+    if min_shared > 1 and (largest := large.orderBy(F.desc("count"), "basket").first()):
+        members = _without_basket(members, largest["basket"])
+
+    pairs = _chunk_pairs(members, large, chunk_items, task_count(memberships))
+    pairs = pairs.select(F.explode("codes").alias("low"), "others").select("low", F.explode("others").alias("high"))
+    counts = pairs.where("low < high").groupBy("low", "high").count().withColumn("shared", F.expr("count + (low & high & 1)"))
+    both_ways = F.expr("stack(2, shiftright(low, 1), shiftright(high, 1), shiftright(high, 1), shiftright(low, 1))")
+    partners = counts.where(F.col("shared") >= min_shared).select(both_ways.alias("item", "partner"), "shared")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("shared"), "partner"))
+    return partners.withColumn("rank", rank).where(F.col("rank") <= limit)
 
-    # The task functions are nested so that Spark sends them by value, and executors need not have this package.
-    def indicator(baskets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        slots, columns = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(baskets), len(slots)), np.float32)
-        matrix[np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy()), columns] = 1
-        return slots, matrix
-
-    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((tile_width, tile_width), np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), _BASKETS_PER_PRODUCT):
-                chunk = batch.slice(start, _BASKETS_PER_PRODUCT)
-                (rows, left), (columns, right) = indicator(chunk["slots"]), indicator(chunk["partner_slots"])
-                counts[np.ix_(rows, columns)] += (left.T @ right).astype(np.int64)
-        rows, columns = np.nonzero(counts)
-        used, starts = np.unique(rows, return_index=True)
-        offsets = np.append(starts, len(rows)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "item": used + key[0].as_py() * tile_width,
-                "partner_tile": np.full(len(used), key[1].as_py()),
-                "partner_slots": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
-                "counts": pa.ListArray.from_arrays(offsets, counts[rows, columns]),
-            }
-        )
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = key[0].as_py() * _ITEMS_PER_STRIP + np.arange(_ITEMS_PER_STRIP)
-        partners = key[1].as_py() * tile_width + np.arange(tile_width)
-        counts = np.zeros((len(items), len(partners)), np.int64)
-        for batch in batches:
-            rows = np.repeat(batch["item"].to_numpy() - items[0], batch["counts"].value_lengths().to_numpy())
-            np.add.at(counts, (rows, batch["partner_slots"].flatten().to_numpy()), batch["counts"].flatten().to_numpy())
-        counts[items[:, None] == partners] = 0
-        best = np.argsort(-counts, axis=1, kind="stable")[:, :limit]
-        shared = np.take_along_axis(counts, best, axis=1)
-        yield pa.record_batch(
-            {"item": np.repeat(items, best.shape[1]), "partner": partners[best].ravel(), "shared": shared.ravel()}
-        )
+def _without_basket(members: DataFrame, basket: object) -> DataFrame:
+    """Replace one basket with a mark, the lowest bit of the code, on its items in all the others.
 
-    pieces = memberships.groupBy("basket", F.floor(F.col("item") / tile_width).alias("tile")).agg(
-        F.collect_set((F.col("item") % tile_width).cast("int")).alias("slots")
-    )
-    share = F.pmod(F.hash("basket"), F.lit(shares))
-    best_per_tile = (
-        pieces.join(pieces.withColumnsRenamed({"tile": "partner_tile", "slots": "partner_slots"}), "basket")
-        .select("tile", "partner_tile", share.alias("share"), "slots", "partner_slots")
-        # Baskets are few bytes and much work, so Spark is not left to merge the shares by size.
-        .repartitionById(shares, "share")
-        .groupBy("tile", "partner_tile", "share")
-        .applyInArrow(multiply, "item long, partner_tile long, partner_slots array<int>, counts array<long>")
-        .withColumn("strip", F.floor(F.col("item") / _ITEMS_PER_STRIP))
-        .groupBy("strip", "partner_tile")
-        .applyInArrow(add_up, "item long, partner long, shared long")
-    )
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("shared"), "partner"))
-    return best_per_tile.where(F.col("shared") > 0).withColumn("rank", rank).where(F.col("rank") <= limit)
+    A pair that two baskets share is also in another one, where its two marks count for this basket. So the pairs of
+    the largest basket, such as a walk-in account's, are never generated.
+    """
+    is_own = F.col("basket") == basket
+    marked = lookup(members.where(~is_own), members.where(is_own).select("code", F.lit(1).alias("mark")), "code")
+    return marked.select("basket", (F.col("code") + F.coalesce("mark", F.lit(0))).alias("code"))
+
+
+def _chunk_pairs(members: DataFrame, large: DataFrame, chunk_items: int, tasks: int) -> DataFrame:
+    """The ``codes`` of each chunk of a basket with the ``others`` of each of its chunks. Most baskets are one chunk."""
+    chunks = F.coalesce(F.ceil(F.col("count") / chunk_items).cast("int"), F.lit(1))
+    sized = lookup(members, large, "basket", spread_by=["code"]).withColumn("chunks", chunks)
+    pieces = sized.groupBy("basket", "chunks", F.pmod(F.hash("code"), "chunks").alias("own"))
+    sent = pieces.agg(F.collect_list("code").alias("codes")).withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
+    mirrored = sent.selectExpr("basket", "other AS own", "own AS other", "codes AS others")
+    # Chunks are few bytes and much work, so Spark is not left to merge their partitions by size.
+    keys = ["basket", "own", "other"]
+    return sent.repartition(tasks, *keys).join(mirrored.repartition(tasks, *keys).hint("shuffle_hash"), keys)

@@ -11,7 +11,6 @@ from orderloom.operators.cooccurrence import top_partners
 from orderloom.operators.joins import kept_for_lookup, lookup
 from orderloom.operators.quantiles import MEDIAN, exact_quantiles
 from orderloom.operators.ranking import with_rank
-from orderloom.operators.sizing import task_count
 from orderloom.plans.reports import net_revenue, order_count, order_month, with_month_label
 from orderloom.sources.scratch import keep
 
@@ -33,7 +32,7 @@ def bought_together(facts: DataFrame, limit: int = 5, min_shared: int = 2) -> Da
     catalogue = keep(with_rank(buyer_counts, ["product_id"], "item").withColumn("item", F.col("item") - 1))
     others = catalogue.toDF("other_product_id", "other_buyers", "partner")
     baskets = lookup(purchases, catalogue, "product_id", "inner").select(F.col("customer_id").alias("basket"), "item")
-    partners = top_partners(baskets, limit, task_count(purchases)).where(F.col("shared") >= min_shared)
+    partners = top_partners(baskets, limit, min_shared)
     all_buyers = purchases.agg(F.count_distinct("customer_id").cast("double")).scalar()
     lift = F.col("shared") * all_buyers / (F.col("buyers").cast("double") * F.col("other_buyers"))
     return (

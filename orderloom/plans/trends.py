@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup
 from orderloom.operators.timelines import fill_gaps
 from orderloom.plans.reports import net_revenue, order_count
+from orderloom.sources.scratch import keep
 
 BASELINE_WEEKS = 8
 ALERT_FACTOR = 2
@@ -21,9 +22,9 @@ def daily_category_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def rolling_totals(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's net revenue for every day, with 7-day, 28-day and month-to-date totals."""
-    matched = lookup(facts, products.select("product_id"), "product_id", "left_semi")
-    span = matched.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))).scalar()
-    days = fill_gaps(daily_category_revenue(facts, products), ["category"], "order_date", span["first"], span["last"])
+    totals = keep(daily_category_revenue(facts, products))
+    span = totals.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))).scalar()
+    days = fill_gaps(totals, ["category"], "order_date", span["first"], span["last"])
     by_day = Window.partitionBy("category").orderBy("order_date")
     in_month = Window.partitionBy("category", F.trunc("order_date", "month")).orderBy("order_date")
     return days.withColumns(

@@ -135,16 +135,31 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(members.values()) == [[-3, -2, -1], list(range(1_000)), list(range(5_000, 5_500))]
 
 
-@pytest.mark.parametrize("tile_width", [32, 2_048])
-def test_partners_equal_those_from_counting_every_pair(spark, tile_width):
+@pytest.mark.parametrize(("min_shared", "chunk_items"), [(1, 32), (1, 512), (2, 16), (14, 16)])
+def test_partners_equal_those_from_counting_every_pair(spark, min_shared, chunk_items):
     draw = random.Random(5)
-    baskets = [range(90), *[draw.choices(range(90), k=draw.randrange(1, 9)) for _ in range(2_500)]]
+    baskets = [range(80), range(30, 90), *[draw.choices(range(90), k=draw.randrange(1, 9)) for _ in range(2_500)]]
     shared = Counter(pair for basket in baskets for pair in permutations(set(basket), 2))
     expected = [
         (item, rank, partner, shared[item, partner])
         for item in range(90)
         for rank, partner in enumerate(sorted(range(90), key=lambda other: (-shared[item, other], other))[:3], 1)
+        if shared[item, partner] >= min_shared
     ]
     memberships = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     rows = frame(spark, "basket bigint, item bigint", memberships)
-    assert rows_of(top_partners(rows, 3, 4, tile_width), "item", "rank", "partner", "shared") == expected
+    assert rows_of(top_partners(rows, 3, min_shared, chunk_items), "item", "rank", "partner", "shared") == expected
+
+
+def test_the_pairs_of_the_largest_basket_are_never_generated(spark):
+    # Its 45 billion pairs would take hours.
+    walk_in = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
+    rows = walk_in.union(frame(spark, "basket bigint, item bigint", [(1, 5), (1, 9), (1, -1)]))
+    assert rows_of(top_partners(rows, 3, min_shared=2)) == [(5, 9, 2, 1), (9, 5, 2, 1)]
+
+
+def test_without_broadcasts_a_long_history_is_thinned_out_before_any_shuffle(spark, no_broadcast):
+    history = spark.range(200_000).selectExpr("concat('E', id) AS event_id")
+    batch = spark.range(199_000, 202_000).selectExpr("concat('E', id) AS event_id")
+    found = {key for (key,) in relevant_keys(history, batch, "event_id").collect()}
+    assert found >= {f"E{number}" for number in range(199_000, 200_000)} and len(found) < 1_100
