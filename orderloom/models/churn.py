@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_returned
-from orderloom.models.features import logistic
+from orderloom.models.features import logistic, logit, shrunk_mean
+from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import keep
 
 HORIZON_DAYS = 90
-_TRAINING_PERIODS = 2
-_MIN_EXAMPLES = 20
-_MAIN_SEGMENTS = 12
+_SEGMENT_STRENGTH = 50
 
 
 def customer_snapshots(facts: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -49,34 +48,44 @@ def _orders_per_day() -> Column:
     return F.col("orders") / (F.col("tenure_days") + HORIZON_DAYS)
 
 
-def _features(segments: Sequence[str]) -> list[Column]:
+def _features() -> list[Column]:
     counts = ("recency_days", "tenure_days", "orders", "recent_orders", "season_orders")
     return [
         *map(F.log1p, counts),
         F.sqrt("recency_days"),
         F.log1p(_orders_per_day() * F.col("recency_days")),
         F.col("returns") / (F.col("orders") + 1),
-        *[F.col("segment").eqNullSafe(segment).cast("double") for segment in segments],
+        logit(F.col("segment_rate")),
     ]
 
 
-def _fit(examples: DataFrame) -> Column:
-    """The probability of churn as an expression over a snapshot's columns, so that scoring is a projection."""
-    if min(examples.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()) < _MIN_EXAMPLES:
-        # With too little history to learn from, assume that each customer keeps ordering at random at their own pace.
-        return F.exp(-_orders_per_day() * HORIZON_DAYS)
-    sizes = examples.dropna(subset="segment").groupBy("segment").count().where(F.col("count") >= _MIN_EXAMPLES)
-    features = _features([row["segment"] for row in sizes.orderBy(F.desc("count"), "segment").take(_MAIN_SEGMENTS)])
-    label = F.col("churned").cast("double").alias("label")
+def _fit(examples: DataFrame, churned: int, count: int) -> Column:
+    """The probability of churn as an expression over a snapshot's columns, so that scoring is a projection.
+
+    The fewer the examples, the stronger the penalty. If all have one outcome, only their smoothed rate can be learnt.
+    """
+    if churned in (0, count):
+        return F.lit((churned + 1) / (count + 2))
+    features, label = _features(), F.col("churned").cast("double").alias("label")
     training = examples.select(array_to_vector(F.array(*features)).alias("features"), label)
-    model = LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.003 + 2 / count, maxIter=50, tol=1e-4).fit(training)
     return logistic(sum(map(mul, features, model.coefficients.toArray().tolist()), F.lit(model.intercept)))
 
 
-def churn_risk(facts: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """Score everyone who had ordered by the cutoff. ``churned`` tells what happened next, and is never learnt from."""
-    days = [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(_TRAINING_PERIODS + 1)]
+def churn_risk(facts: DataFrame, customers: DataFrame, cutoff: date, training_periods: int = 2) -> DataFrame:
+    """Score everyone who had ordered by the cutoff. ``churned`` tells what happened next, and is never learnt from.
+
+    The labels come from the last ``training_periods`` periods of 90 days that end by the cutoff. The features cover
+    all earlier orders, and each segment's churn rate, shrunk toward that of all.
+    """
+    days = [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(training_periods + 1)]
     segments = customers.select("customer_id", "segment")
-    snapshots = keep(customer_snapshots(facts, days).join(segments, "customer_id", "left"))
-    probability = _fit(snapshots.where(F.col("as_of") < cutoff)).alias("churn_probability")
-    return snapshots.where(F.col("as_of") == cutoff).select("customer_id", "recency_days", "churned", probability)
+    snapshots = keep(customer_snapshots(facts, days).join(segments, "customer_id", "left").fillna({"segment": ""}))
+    is_example, outcomes = F.col("as_of") < cutoff, (F.count_if("churned"), F.count("*"))
+    churned, count = snapshots.where(is_example).agg(*outcomes).first()
+    base_rate = (churned + 1) / (count + 2)
+    rate = shrunk_mean(*outcomes, base_rate, _SEGMENT_STRENGTH).alias("segment_rate")
+    rates = keep(snapshots.where(is_example).groupBy("segment").agg(rate))
+    snapshots = lookup(snapshots, rates, "segment").fillna({"segment_rate": base_rate})
+    probability = _fit(snapshots.where(is_example), churned, count).alias("churn_probability")
+    return snapshots.where(~is_example).select("customer_id", "recency_days", "churned", probability)

@@ -1,12 +1,13 @@
 """Daily net revenue per category for the weeks ahead.
 
 A forecast is the category's recent level, times the weekday's factor, times the season's. One category's days are
-too noisy to show weekdays and seasons, so both are learnt from all categories together.
+too noisy to show weekdays and seasons, so both are learnt from all categories together. All history counts: older
+days only weigh less, and the season fades in as earlier years give evidence for it.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,50 +19,57 @@ from orderloom.plans.trends import daily_category_revenue
 HORIZON_DAYS = 28
 _WEEK = 7
 # A year of whole weeks, so that a day and the one a year before it share their weekday.
-_YEAR = 52 * _WEEK
-_LEVEL_DAYS = 8 * _WEEK
-_SHARE_DAYS = 26 * _WEEK
+_WEEKS_PER_YEAR = 52
+_LEVEL_HALF_LIFE_WEEKS = 3
+_SHARE_HALF_LIFE_DAYS = 91
 
 
 def _volume_profile(facts: DataFrame, cutoff: date, horizon: int) -> tuple[list[float], float]:
-    """The expected orders of each day ahead, and the orders of the days that the categories' shares come from."""
-    span = _YEAR + _LEVEL_DAYS
+    """The expected orders of each day ahead, and all orders so far under the weights of the categories' shares."""
     age = F.datediff(F.lit(cutoff), "order_date").alias("age")
-    daily = dict(facts.select(age).where(F.col("age").between(0, span - 1)).groupBy("age").count().collect())
-    weeks = max(daily, default=0) // _WEEK + 1
-    orders = np.array([daily.get(age, 0) for age in reversed(range(weeks * _WEEK))], float)
+    daily = dict(facts.select(age).where(F.col("age") >= 0).groupBy("age").count().collect())
+    ages = np.arange((max(daily, default=0) // _WEEK + 1) * _WEEK)[::-1]
+    orders = np.array([daily.get(age, 0) for age in ages], float)
 
-    by_week = orders.reshape(weeks, _WEEK)
+    by_week = orders.reshape(-1, _WEEK)
     # Promotions are clipped, or one of them would pass for a strong weekday.
     usual = np.minimum(by_week, 3 * np.median(by_week, axis=1, keepdims=True) + 3)
-    weekday = (usual.sum(axis=0) + 1) / (usual.sum(axis=0) + 1).mean()
-    expected = usual.ravel()[-_LEVEL_DAYS:].mean() * np.resize(weekday, horizon)
-    if len(orders) == span:
-        expected *= _season(usual.mean(axis=1), horizon)
-    return expected.tolist(), float(orders[-_SHARE_DAYS:].sum())
+    weekday, weekly = (usual.sum(axis=0) + 1) / (usual.sum(axis=0) + 1).mean(), usual.mean(axis=1)
+    level = np.average(weekly, weights=_level_weights(len(weekly)))
+    expected = level * np.resize(weekday, horizon) * _season(weekly, horizon)
+    return expected.tolist(), float(orders @ 0.5 ** (ages / _SHARE_HALF_LIFE_DAYS))
+
+
+def _level_weights(weeks: int) -> np.ndarray:
+    return 0.5 ** (np.arange(weeks)[::-1] / _LEVEL_HALF_LIFE_WEEKS)
 
 
 def _season(weekly: np.ndarray, horizon: int) -> np.ndarray:
-    """How the weeks ahead compared with the level period a year ago, as far as that was more than chance."""
-    level_weeks = _LEVEL_DAYS // _WEEK
-    before = weekly[:level_weeks].mean()
-    if before == 0:
-        return np.ones(horizon)
-    change = np.repeat(weekly[level_weeks:], _WEEK)[:horizon] / before - 1
-    noise = 4 / (before * _WEEK)
+    """How the weeks ahead compared with the level in all earlier years, as far as that was more than chance.
+
+    A year counts by the weight of the weeks that lead up to its anniversary, so a first one comes in gradually.
+    """
+    weeks_ahead = np.arange(horizon) // _WEEK % _WEEKS_PER_YEAR
+    # One imagined week without a season.
+    before = after = weekly.mean() + 1
+    for anniversary in range(len(weekly) - _WEEKS_PER_YEAR, 0, -_WEEKS_PER_YEAR):
+        weights = _level_weights(anniversary)
+        before = before + weights @ weekly[:anniversary]
+        after = after + weights.sum() * weekly[anniversary + weeks_ahead]
+    change, noise = after / before - 1, 4 / (before * _WEEK)
     return 1 + change * change**2 / (change**2 + noise)
 
 
 def forecast_revenue(facts: DataFrame, products: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the days after the cutoff from orders up to it, beside what the facts hold for those days."""
-    expected_orders, recent_orders = _volume_profile(facts, cutoff, horizon)
+    expected_orders, weighted_orders = _volume_profile(facts, cutoff, horizon)
     days = daily_category_revenue(facts, products)
-    is_recent = F.col("order_date") > cutoff - timedelta(days=_SHARE_DAYS)
-    recent_revenue = F.sum(F.when(is_recent, F.col("net_revenue")).otherwise(0)).cast("double")
+    weight = F.pow(0.5, F.datediff(F.lit(cutoff), "order_date") / _SHARE_HALF_LIFE_DAYS)
+    weighted_revenue = F.sum(F.col("net_revenue") * weight)
     forecast = (
         days.where(F.col("order_date") <= cutoff)
         .groupBy("category")
-        .agg((recent_revenue / max(recent_orders, 1)).alias("share"))
+        .agg((weighted_revenue / max(weighted_orders, 1)).alias("share"))
         .select("category", "share", F.posexplode(F.lit(expected_orders)).alias("step", "orders"))
         .withColumn("order_date", F.date_add(F.lit(cutoff), F.col("step") + 1))
     )
