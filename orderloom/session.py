@@ -35,7 +35,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def stateful_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A sibling session for a stream whose state outgrows memory. Its first start fixes the ``partitions`` for good."""
     session = spark.newSession()
-    for key, value in {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    # A new session has only the settings of the application's start, and so no storage credentials given since.
+    made_since = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**made_since, **_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}.items():
         session.conf.set(key, value)
     return session
 

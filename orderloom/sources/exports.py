@@ -1,26 +1,62 @@
-"""Single files for people and other tools: finished reports as CSV, and run records as JSON."""
+"""Files at fixed paths for people and other tools: reports as CSV, run records as JSON, and whole folders."""
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.sizing import estimated_bytes, split_bytes
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.files import Location
 from orderloom.sources.scratch import Scratch
 
 
+class StagedFolder(Location):
+    """A new folder that is written out of sight and then takes the place of ``<root>/<name>``.
+
+    Nothing is deleted. What it replaces is kept under ``<root>/_replaced``, for the owner to restore or expire.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        root, version = root.rstrip("/"), uuid.uuid4().hex
+        super().__init__(spark, f"{root}/_staged/{version}")
+        self.target = Location(spark, f"{root}/{name}")
+        self._replaced = Location(spark, f"{root}/_replaced/{version}/{name}")
+
+    def move_into_place(self) -> None:
+        if self.target.exists():
+            self.target.rename_to(self._replaced)
+        self.rename_to(self.target)
+
+
 def export_csv(report: DataFrame, path: str) -> None:
     """Write an aggregated report as one CSV file in its sort order. Only its finished rows meet in one task."""
+    _write_one_file(report.withColumn("_place", F.monotonically_increasing_id()), path)
+
+
+def export_csv_of_any_size(report: DataFrame, path: str) -> None:
+    """As :func:`export_csv`, except that a result too large for one task becomes a folder of parts in its order."""
     spark = report.sparkSession
-    ordered = report.withColumn("_place", F.monotonically_increasing_id()).coalesce(1).sortWithinPartitions("_place")
+    staged = StagedFolder(spark, *path.rsplit("/", 1))
+    with Scratch(spark) as scratch:
+        placed = scratch.keep(report.withColumn("_place", F.monotonically_increasing_id()))
+        if estimated_bytes(placed) <= split_bytes(spark):
+            _write_one_file(placed, staged.path)
+        else:
+            write_csv(placed.orderBy("_place").drop("_place"), staged.path)
+    staged.move_into_place()
+
+
+def _write_one_file(placed: DataFrame, path: str) -> None:
+    spark = placed.sparkSession
     with Scratch(spark) as scratch:
         folder = f"{scratch.root}/report"
-        write_csv(ordered.drop("_place"), folder)
+        write_csv(placed.coalesce(1).sortWithinPartitions("_place").drop("_place"), folder)
         (part,) = Location(spark, folder).names("part-*")
         Location(spark, f"{folder}/{part}").copy_to(Location(spark, path))
 

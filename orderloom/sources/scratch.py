@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from orderloom.sources.files import OwnFolder
 from orderloom.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the working files of all jobs in the block when it ends. Write or collect their results inside it."""
+    with ExitStack() as folders:
+        folders.callback(_SCOPE.reset, _SCOPE.set(folders))
+        yield
+
+
 class Scratch:
-    """A new folder of working files. It lasts until its ``with`` block ends, or else until the application does."""
+    """A new folder of working files. It lasts as long as its ``with`` block, its scope, or else the application."""
 
     def __init__(self, spark: SparkSession):
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/orderloom-{uuid.uuid4().hex}")
         self.root = self._folder.path
+        if scope := _SCOPE.get():
+            scope.push(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -46,7 +60,7 @@ class Scratch:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An empty shared folder that lasts as long as the application."""
+    """An empty shared folder that lasts as long as the application, or the :func:`scratch_scope`."""
     return Scratch(spark).root
 
 

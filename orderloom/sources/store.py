@@ -9,17 +9,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.dedup import last_arrival
 from orderloom.sources.files import Location, MissingDataset
 from orderloom.sources.tables import records_frame, write_parquet
 
-_PERIOD_WRITERS = 8
-
 
 class ConcurrentCommit(RuntimeError):
     """Another writer committed first; the job can be run again."""
@@ -75,8 +74,14 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, periods: Sequence[str] | None = None) -> DataFrame:
+    def read(self, name: str, periods: Collection[str | None] | None = None) -> DataFrame:
         """A table, or only some of its ``periods``."""
+        if self._keys(name):
+            return self._latest(name).drop(*self._tables[name]["hidden"])
+        return self.history(name, periods)
+
+    def history(self, name: str, periods: Collection[str | None] | None = None) -> DataFrame:
+        """As :meth:`read`, but with all the rows and columns that upserts have added since the last compaction."""
         if self.has(name):
             parts = [part for part in self._parts(name) if periods is None or part.get("period") in periods]
             return self._scan(parts, self._tables[name]["schema"])
@@ -84,10 +89,18 @@ class Snapshot:
             return self._scan([], self.store.schemas[name])
         raise MissingDataset(f"no table {name} has been published under {self.store.root}")
 
+    def periods(self, name: str) -> set[str | None]:
+        """The periods that a table is stored by. ``None`` stands for rows that were written without one."""
+        return {part.get("period") for part in self._parts(name)}
+
+    def written_rows(self, name: str) -> list[int | None]:
+        """The rows of each write that makes up a table, where they were counted."""
+        return [part.get("rows") for part in self._parts(name)]
+
     def row_count(self, name: str) -> int:
-        """A table's rows, from the counts taken while writing where there are any."""
-        counts = [part.get("rows") for part in self._parts(name)]
-        return self.read(name).count() if None in counts else sum(counts)
+        """A table's rows, from the counts taken while writing where those tell."""
+        counts = self.written_rows(name)
+        return self.read(name).count() if None in counts or self._keys(name) else sum(counts)
 
     def folders(self, name: str) -> list[str]:
         """Where a table's Parquet files are, for other tools to read."""
@@ -104,6 +117,14 @@ class Snapshot:
         finished = [f"{table}/{write}" for table, write in writes if int(write[1:].split("-")[0]) <= self.version]
         return [f"{self.store.root}/{folder}" for folder in finished if folder not in used]
 
+    def _keys(self, name: str) -> list[str]:
+        return self._tables.get(name, {}).get("keys", [])
+
+    def _latest(self, name: str) -> DataFrame:
+        rows = self.history(name)
+        ordered = rows.withColumn("seq", F.struct(*self._tables[name]["order"]))
+        return last_arrival(ordered, *self._keys(name)).select(*rows.columns)
+
     def _parts(self, name: str) -> list[dict[str, Any]]:
         return self._tables[name]["parts"] if self.has(name) else []
 
@@ -141,19 +162,36 @@ class Transaction(Snapshot):
         """As :meth:`append`, in place of all earlier rows."""
         return self._write(name, frame, [], audit_columns)
 
-    def replace_periods(self, name: str, frame: DataFrame, period: Column) -> None:
-        """Replace the periods of a report, such as months, that ``frame`` has rows for. The others' files stay."""
+    def upsert(
+        self, name: str, frame: DataFrame, keys: Sequence[str], order: Sequence[str], hidden: Sequence[str] = ()
+    ) -> None:
+        """Append rows, of which readers see each key's last by ``order``, without the ``hidden`` columns."""
+        self.append(name, frame)
+        self._tables[name] |= {"keys": list(keys), "order": list(order), "hidden": list(hidden)}
+
+    def replace_periods(
+        self, name: str, frame: DataFrame, period: Column, audit_columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace the periods, such as months, that ``frame`` has rows for, and any rows stored without a period.
+
+        The other periods' files stay. Spark splits a large period between many tasks. Returns the rows as stored.
+        """
         folder = self._new_folder(name)
         path = f"{self.store.root}/{folder}"
-        write_parquet(frame.withColumn("period", period).repartition(_PERIOD_WRITERS, "period"), path, "period")
+        write_parquet(frame.withColumn("period", period).hint("rebalance", "period"), path, "period")
         periods = [child.removeprefix("period=") for child in Location(self.spark, path).names("period=*")]
-        kept = [part for part in self._parts(name) if part.get("period") not in periods]
+        kept = [part for part in self._parts(name) if part.get("period") not in (None, *periods)]
         written = [{"folder": f"{folder}/period={value}", "period": value} for value in periods]
-        self._tables[name] = {"schema": _ddl(frame), "parts": kept + written}
+        self._tables[name] = {"schema": _ddl(frame, audit_columns), "parts": kept + written}
+        return self.spark.read.schema(_ddl(frame)).parquet(path, recursiveFileLookup=True)
 
     def compact(self, name: str) -> None:
-        """Rewrite the many small files of a table's appends as evenly sized ones. Periods need no such care."""
-        if not any("period" in part for part in self._parts(name)):
+        """Rewrite a table's many small files as even ones, without rows that upserts replaced. Periods need no such care."""
+        if self._keys(name):
+            table = self._tables[name]
+            self.replace(name, self._latest(name))
+            self._tables[name] = table | self._tables[name]
+        elif self.periods(name) <= {None}:
             self.replace(name, self.read(name).hint("rebalance"))
 
     def adopt(self, name: str, path: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.parallel import run_together
 from orderloom.plans import reports
-from orderloom.sources.exports import export_csv
+from orderloom.sources.exports import export_csv, export_csv_of_any_size
 from orderloom.sources.files import Location
 from orderloom.sources.tables import Star
 
@@ -37,8 +37,12 @@ def _run_sql(text: str, star: Star) -> DataFrame:
 
 
 def export_reports(star: Star, output_dir: str, registry: Mapping[str, Report] = REPORTS) -> dict[str, str]:
-    """Start each report in name order, write it to ``<name>.csv``, and return the files by report name."""
+    """Start each report in name order, write it to ``<name>.csv``, and return the paths by report name.
+
+    The built-in reports have a row per day, month or label. Any other may be as large as the fact.
+    """
     paths = {name: f"{output_dir}/{name}.csv" for name in sorted(registry)}
-    exports = [partial(export_csv, registry[name](star), path) for name, path in paths.items()]
+    writers = {name: export_csv if registry[name] in REPORTS.values() else export_csv_of_any_size for name in paths}
+    exports = [partial(writers[name], registry[name](star), path) for name, path in paths.items()]
     run_together(star.orders.sparkSession, *exports)
     return paths

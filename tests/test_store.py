@@ -4,8 +4,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.parallel import run_together
+from orderloom.sources.exports import export_csv_of_any_size
 from orderloom.sources.files import MissingDataset
-from orderloom.sources.scratch import Scratch, shared_folder
+from orderloom.sources.scratch import Scratch, new_folder, scratch_scope, shared_folder
 from orderloom.sources.store import ConcurrentCommit, TableStore
 from tests.support import frame, rows_of
 
@@ -94,3 +96,21 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):
             assert scratch.root.startswith(f"{shared}/") and scratch.keep(spark.range(3)).count() == 3
         assert not Path(scratch.root.removeprefix("file:")).exists()
         assert Path(neighbour.root.removeprefix("file:")).exists()
+
+
+def test_a_scope_removes_the_working_files_of_its_jobs_and_no_others(spark):
+    before = new_folder(spark)
+    with scratch_scope():
+        inside = [new_folder(spark), *run_together(spark, lambda: new_folder(spark))]
+    exist = [Path(folder.removeprefix("file:")).exists() for folder in (before, *inside, new_folder(spark))]
+    assert exist == [True, False, False, True]
+
+
+def test_a_report_too_large_for_one_task_is_exported_in_ordered_parts(spark, configure, tmp_path):
+    export_csv_of_any_size(spark.range(2), f"{tmp_path}/report.csv")
+    assert (tmp_path / "report.csv").read_text() == "id\n0\n1\n"
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    export_csv_of_any_size(spark.range(3000), f"{tmp_path}/report.csv")
+    parts = [part.read_text().split()[1:] for part in sorted((tmp_path / "report.csv").glob("*.csv"))]
+    assert len(parts) > 1 and sum(parts, []) == list(map(str, range(3000)))
