@@ -24,6 +24,7 @@ _STAR_TABLES = {
 INPUT_TABLES = {
     "order_events": ORDER_EVENTS,
     "event_lines": "seq bigint, batch_no int, line string",
+    "partner_lines": "seq bigint, batch_no int, line string",
     "order_export": ", ".join(f"{name} string" for name in FACT_COLUMNS),
     "customer_feed": CUSTOMER_FEED,
     "product_feed": "seq bigint, delivered_on date, product_id string, category string, unit_cost string",

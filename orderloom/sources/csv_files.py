@@ -1,62 +1,175 @@
-"""Header CSV files as in RFC 4180: quotes are doubled, and quoted fields may hold commas and line breaks."""
+"""Header CSV files, with one grammar however large they are and however they are split between tasks.
+
+A field that starts with a quote runs to the closing quote, doubles the quotes inside it, and may hold commas and line
+breaks. Anywhere else a quote is a plain character. Each record ends in LF or CRLF, and blank lines between records are
+skipped. An empty field is null, while a quoted empty field is empty text. A record with the wrong number of fields, or
+a quote that is never closed, fails the read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizing import estimated_bytes, split_bytes
-from orderloom.sources.files import Location
-from orderloom.sources.text_files import in_file_order, split_columns
+from orderloom.operators.sizing import task_count, unshuffled_if_tiny
+from orderloom.sources.scratch import keep
+from orderloom.sources.text_files import scan_raw_lines, without_carriage_return
 
-_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# With a non-character as the null marker, an empty field is null while a quoted empty field stays empty text.
-_READ_OPTIONS = {"nullValue": "\uffff", "enforceSchema": "false", "recursiveFileLookup": "true"}
+_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
+_POSITION = ("file", "split_start", "row")
 
 
 class MissingColumns(ValueError):
-    """A file's header lacks columns that the job needs."""
-
-
-def _has_large_files(rows: DataFrame) -> bool:
-    size, limit = estimated_bytes(rows), split_bytes(rows.sparkSession)
-    return size > limit and size > limit * len(rows.inputFiles())
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside quotes. Only files without such lines can be split between tasks."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return not lines.where((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1).isEmpty()
-
-
-def _scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    reader = spark.read.options(**_DIALECT, **_READ_OPTIONS)
-    rows = reader.csv(Location(spark, path).require(), multiLine=True)
-    if _has_large_files(rows) and not _has_quoted_line_breaks(spark, path):
-        rows = reader.csv(path, multiLine=False)
-    missing = [name for name in columns if name not in rows.columns]
-    if missing:
-        raise MissingColumns(f"{path} has no column {', '.join(missing)}; its header is {rows.columns}")
-    return rows
+    """A file's header lacks columns that the job needs, or differs from that of another file of the dataset."""
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """The named columns, or all, as text. Files of one dataset that disagree on the header fail the read."""
-    return _scan(spark, path, columns).select(*columns or ["*"])
+    """The named columns, or all, as text. Every file must start with the same one-line header."""
+    return _read(spark, path, columns)
 
 
 def read_csv_in_order(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """:func:`read_csv` with a ``seq`` that sorts in file order."""
-    return in_file_order(_scan(spark, path, columns).select(*columns, *split_columns()))
+    return _read(spark, path, columns, F.struct(*_POSITION).alias("seq"))
 
 
 def empty_as_null(rows: DataFrame) -> DataFrame:
     """For senders that quote every field, so that quoted emptiness means nothing."""
-    return rows.select(*[F.nullif(F.col(name), F.lit("")).alias(name) for name in rows.columns])
+    places = rows.toDF(*map(str, range(len(rows.columns))))
+    return places.select(*[F.nullif(place, F.lit("")) for place in places.columns]).toDF(*rows.columns)
 
 
 def write_csv(frame: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write a new folder of UTF-8 files, each with a header. Null is an empty field."""
-    frame.write.options(**_DIALECT, lineSep=line_end).csv(path)
+    """Write a new folder of UTF-8 files, each with a header. Null is an empty field.
+
+    With LF the files keep the frame's order. Spark's writer would put any other line end inside values too, so such
+    records are rendered here, and shuffled to join their file's header.
+    """
+    if line_end == "\n":
+        frame.write.options(**_WRITE_OPTIONS).csv(path)
+        return
+    files, record = task_count(frame), _record(frame[name].cast("string") for name in frame.columns)
+    headers = frame.sparkSession.range(files).select(F.col("id").cast("int"), F.lit(-1), _record(map(F.lit, frame.columns)))
+    records = frame.select(F.spark_partition_id() % files, F.monotonically_increasing_id(), record)
+    lines = headers.union(records).toDF("file", "place", "line").repartitionById(files, "file")
+    lines.sortWithinPartitions("place").select("line").write.options(lineSep=line_end, maxRecordsPerFile=0).text(path)
+
+
+def _record(values: Iterable[Column]) -> Column:
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(value.rlike(r'[",\r\n]|\A\z'), quoted), value, F.lit(""))
+
+    return F.concat_ws(",", *map(field, values))
+
+
+def _read(spark: SparkSession, path: str, columns: Sequence[str], *more: Column) -> DataFrame:
+    lines, line = scan_raw_lines(spark, path), F.col("line")
+    first = lines.where((F.col("split_start") == 0) & _is_filled(line)).select(without_carriage_return(line)).first()
+    header = first[0] if first else ""
+    names = next(csv.reader([header]))
+    if missing := [name for name in columns if name not in names]:
+        raise MissingColumns(f"{path} has no column {', '.join(missing)}; its header is {names}")
+
+    records = _records(lines.withColumn("row", F.monotonically_increasing_id()), header)
+    # Generating the column makes Spark split each record once, whatever is asked of it later.
+    parsed = records.withColumn("fields", F.explode(F.array(_fields(without_carriage_return(line)))))
+    problem = F.concat(F.lit(f"a CSV record lacks or exceeds the {len(names)} fields of "), "file", F.lit(": "), line)
+    checked = parsed.where(F.assert_true(F.size("fields") == len(names), F.left(problem, F.lit(1000))).isNull())
+    return checked.select(*[_value(F.get("fields", names.index(name))).alias(name) for name in columns or names], *more)
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"[^ \t\r]")
+
+
+def _ends_in_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
+def _fields(record: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _value(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+def _records(lines: DataFrame, header: str) -> DataFrame:
+    """The records after each file's header, as ``line``. Where every line is one already, they stay where they are."""
+    line = F.col("line")
+    is_header, filled = without_carriage_return(line) == header, lines.where(_is_filled(line))
+    files = unshuffled_if_tiny(filled).groupBy("file")
+    surveyed = files.agg(
+        F.min_by(is_header, F.when(F.col("split_start") == 0, F.col("row"))).alias("conforms"),
+        ((F.count_if(is_header) == 1) & ~F.bool_or(_ends_in_quotes(line))).alias("plain"),
+    )
+    worst = surveyed.orderBy(F.asc_nulls_last("conforms"), "plain").first()
+    if worst and worst.conforms is False:
+        raise MissingColumns(f"the CSV header does not conform to {header!r} in {worst.file}")
+    return filled.where(~is_header) if not worst or worst.plain else _joined_lines(lines)
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, with a task for each split of a file.
+
+    A split does not know whether it starts inside quotes. It works out both cases, and one row per split then settles
+    which holds. Only the pieces of records that cross from one split into another meet in their file's task.
+    """
+    line, split = F.col("line"), ["file", "split_start"]
+    in_split, in_file = Window.partitionBy(*split).orderBy("row"), Window.partitionBy("file").orderBy("split_start")
+    cases = {"if_closed": _ends_in_quotes(line), "if_open": _ends_in_quotes(F.concat(F.lit('"'), line))}
+    lines = unshuffled_if_tiny(keep(_chained(unshuffled_if_tiny(lines).withColumns(cases), in_split)))
+
+    first_filled = F.min(F.when(_is_filled(line), F.col("row"))).alias("first_filled")
+    splits = lines.groupBy(*split).agg(*[F.max_by(case, "row").alias(case) for case in cases], first_filled)
+    splits = _chained(splits, in_file).select(
+        *split,
+        F.lag("if_closed", 1, False).over(in_file).alias("starts_open"),
+        F.when(F.count("first_filled").over(in_file) == 1, F.col("first_filled")).alias("header_row"),
+    )
+    pieces = (
+        lines.join(splits, split)
+        .withColumn("open", F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed")))
+        .withColumn("continues", F.coalesce(F.lag("open").over(in_split), "starts_open"))
+        .where(~F.col("row").eqNullSafe(F.col("header_row")))
+    )
+    is_whole = ~F.col("open") & ~F.col("continues")
+    within_splits = _glued(pieces.where(~is_whole), split)
+    across_splits = _glued(within_splits.where(~is_whole), ["file"])
+    closed = F.assert_true(is_whole, F.concat(F.lit("a quote is never closed in "), "file")).isNull()
+    parts = pieces.where(is_whole & _is_filled(line)), within_splits.where(is_whole), across_splits.where(closed)
+    single, short, long = (part.select(*_POSITION, "line") for part in parts)
+    return single.union(short).union(long)
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn whether a step ends inside quotes, ``if_closed`` and ``if_open`` before it, into the same for all so far.
+
+    A step keeps the state, flips it or sets it. The state is thus the last one set, flipped as often as it was since.
+    """
+    flipped = F.count_if(F.col("if_closed") & ~F.col("if_open")).over(order) % 2 == 1
+    sets_to = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") != F.col("flipped"))
+    chain = steps.withColumn("flipped", flipped).withColumn("set", F.last(sets_to, ignorenulls=True).over(order))
+    before = {"if_closed": False, "if_open": True}
+    after = {case: F.coalesce("set", F.lit(state)) != F.col("flipped") for case, state in before.items()}
+    return chain.withColumns(after).drop("flipped", "set")
+
+
+def _glued(pieces: DataFrame, within: list[str]) -> DataFrame:
+    """Append each piece that ``continues`` a record to the one before it."""
+    record = F.count_if(~F.col("continues")).over(Window.partitionBy(*within).orderBy("split_start", "row"))
+    parts = F.sort_array(F.collect_list(F.struct("split_start", "row", "continues", "open", "line"))).alias("parts")
+    records = pieces.withColumn("record", record).groupBy(*within, "record").agg(parts)
+    start = [F.col("parts")[0][name].alias(name) for name in ("split_start", "row", "continues")]
+    line = F.array_join("parts.line", "\n").alias("line")
+    return records.select("file", *start, F.element_at("parts.open", -1).alias("open"), line)

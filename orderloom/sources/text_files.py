@@ -1,64 +1,110 @@
-"""Text files read in parallel without losing their order. Files count in the order of their paths."""
+"""Text files read in parallel without losing their order.
+
+Files count in the order of their paths, and in a stream in the order of their arrival. No more than a row per file or per
+split of a file is ever collected, a list that Spark itself needs to plan the scan.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from collections import Counter, defaultdict
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizing import estimated_bytes, split_bytes
+from orderloom.operators.sizing import fits_broadcast, unshuffled_if_tiny
 from orderloom.sources.files import Location
+from orderloom.sources.scratch import Scratch
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-# About 100 MB of offsets, which is enough for 250 TB of text in splits of the default size.
-_MAX_BROADCAST_SPLITS = 2_000_000
+_SCHEME = "^[a-zA-Z0-9+.-]+:/+"
+# The numbered parts that one Spark job writes share the job's id.
+_PART_FILE = re.compile(r"/part-[0-9]+-([0-9a-f-]{36})[^/]*$")
+_MAX_INLINED_KEYS = 32
 
 
-def split_columns() -> list[Column]:
-    """``file`` and ``split_start``: which piece of which file a scanned row came from."""
-    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split_start")]
+def without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def in_file_order(scanned: DataFrame) -> DataFrame:
-    """Replace the split columns with a ``seq`` that sorts in file order. It costs no pass and no shuffle."""
-    position = F.struct("file", "split_start", F.monotonically_increasing_id().alias("row"))
-    return scanned.withColumn("seq", position).drop("file", "split_start")
+def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of a file or folder up to its LF, with the ``file`` and ``split_start`` that it came from."""
+    return _with_origin(spark.read.options(**_READ_OPTIONS).text(Location(spark, path).require()))
 
 
-def numbered(scanned: DataFrame) -> DataFrame:
-    """Replace the split columns with a ``seq`` that counts rows from 1, at the cost of one counting pass.
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`scan_raw_lines` where a line may also end in CRLF."""
+    return scan_raw_lines(spark, path).withColumn("line", without_carriage_return(F.col("line")))
+
 
-    Only one row per split is sorted, and four numbers of it are joined back, so the lines themselves stay in place.
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """:func:`scan_lines` as a stream of the files that appear in a folder, with the time that each ``arrived``.
+
+    A batch takes the ``max_files`` earliest files, and leaves the rest to the next.
     """
-    rows = scanned.withColumns({"_split": F.xxhash64("file", "split_start"), "_row": F.monotonically_increasing_id()})
-    sizes = rows.groupBy("file", "split_start", "_split").agg(
-        F.min("_row").alias("_first"), F.count("*").alias("_size")
-    )
-    before = F.sum("_size").over(Window.orderBy("file", "split_start")) - F.col("_size")
-    splits = sizes.coalesce(1).select("_split", "_first", "_size", before.alias("_before"))
-    place = F.col("_row") - F.col("_first") + 1
-    seq = F.when(place.between(1, F.col("_size")), F.col("_before") + place).otherwise(
-        F.raise_error("the files were split differently between counting and reading them")
-    )
-    if estimated_bytes(scanned) <= _MAX_BROADCAST_SPLITS * split_bytes(scanned.sparkSession):
-        splits = F.broadcast(splits)
-    return rows.join(splits, "_split", "left").select(seq.alias("seq"), *scanned.drop("file", "split_start").columns)
-
-
-def _lines(text: DataFrame) -> DataFrame:
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(line.alias("line"), *split_columns())
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    text = spark.readStream.options(**_READ_OPTIONS, **limit).text(Location(spark, folder).require())
+    lines = _with_origin(text, F.unix_micros("_metadata.file_modification_time").alias("arrived"))
+    return lines.withColumn("line", without_carriage_return(F.col("line")))
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of a file or folder, blank ones too, without its LF or CRLF and with its split columns."""
-    # Left unset, split sizes follow the number of executors, which may change between two scans.
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    return _lines(spark.read.options(**_READ_OPTIONS).text(Location(spark, path).require()))
+def _with_origin(text: DataFrame, *more: Column) -> DataFrame:
+    file, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return text.select(F.col("value").alias("line"), file.alias("file"), split_start.alias("split_start"), *more)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`scan_lines` as a stream of the files that appear in a folder."""
-    return _lines(spark.readStream.options(**_READ_OPTIONS).text(Location(spark, folder).require()))
+def in_file_order(scanned: DataFrame) -> DataFrame:
+    """Replace ``file`` and ``split_start`` with a ``seq`` of three numbers that sorts in file order, in the same pass."""
+    files = sorted(re.sub(_SCHEME, "", file) for file in scanned.inputFiles())
+    rows = scanned.withColumn("_row", F.monotonically_increasing_id())
+    path = F.btrim(F.substr("file", F.instr("file", ":") + 1), F.lit("/"))
+    ranked = _with_values(rows, path, {file: {"_rank": rank} for rank, file in enumerate(files or [""])})
+    position = F.struct(F.col("_rank").alias("file"), "split_start", F.col("_row").alias("row"))
+    return ranked.withColumn("seq", position).drop("file", "split_start", "_rank", "_row")
+
+
+def numbered(scanned: DataFrame) -> DataFrame:
+    """Replace ``file`` and ``split_start`` with a ``seq`` that counts the rows from 1."""
+    return numbered_by_source(scanned, Scratch(scanned.sparkSession)).drop("source", "line_no")
+
+
+def numbered_by_source(scanned: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store a scan, or one row made from each of its lines, and add ``seq``, ``source`` and ``line_no``.
+
+    ``seq`` counts all rows from 1, and ``line_no`` those of one source: a file, or all parts that one Spark job wrote.
+    Such parts finish in any order, so they arrive together with the last and keep the order of their paths. The text
+    is read once, and no row is shuffled.
+    """
+    is_stream, origin = "arrived" in scanned.columns, ["file", "split_start", "arrived"]
+    marked = scanned if is_stream else scanned.withColumn("arrived", F.lit(0))
+    split = F.xxhash64("file", "split_start")
+    rows = scratch.keep(marked.withColumns({"_split": split, "_row": F.monotonically_increasing_id()}))
+    counted = unshuffled_if_tiny(rows.select(*origin, "_split", "_row")).groupBy(*origin, "_split")
+    splits = counted.agg(F.min("_row").alias("first"), F.count("*").alias("size")).collect()
+
+    sources, arrivals = {row.file: _PART_FILE.sub(r"/part-*-\1*", row.file) for row in splits}, defaultdict(int)
+    for row in splits:
+        arrivals[sources[row.file]] = max(arrivals[sources[row.file]], row.arrived)
+    shifts, before, in_source = {}, 0, Counter()
+    for row in sorted(splits, key=lambda row: (arrivals[sources[row.file]], row.file, row.split_start)):
+        source, shift = sources[row.file], 1 - row.first
+        shifts[row["_split"]] = {"source": source, "seq": before + shift, "line_no": in_source[source] + shift}
+        before += row.size
+        in_source[source] += row.size
+
+    shifted = _with_values(rows, F.col("_split"), shifts or {0: {"source": "", "seq": 0, "line_no": 0}})
+    seq, line_no = ((F.col("_row") + F.col(name)).alias(name) for name in ("seq", "line_no"))
+    return shifted.select(seq, *[name for name in scanned.columns if name not in origin], "source", line_no)
+
+
+def _with_values(rows: DataFrame, key: Column, values: Mapping[str | int, Mapping]) -> DataFrame:
+    """Add the columns that ``values`` has for each row's key. A few keys need no join."""
+    if len(values) <= _MAX_INLINED_KEYS:
+        names = next(iter(values.values()))
+        cases = {name: [F.when(key == known, record[name]) for known, record in values.items()] for name in names}
+        return rows.withColumns({name: F.coalesce(*found) for name, found in cases.items()})
+    records = pa.Table.from_pylist([{"_key": known, **record} for known, record in values.items()])
+    table = rows.sparkSession.createDataFrame(records)
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, key == F.col("_key"), "left").drop("_key")

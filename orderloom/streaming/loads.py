@@ -20,13 +20,14 @@ from orderloom.sources.landing import Delivery
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import TableStore, Transaction
 from orderloom.sources.tables import records_frame
-from orderloom.sources.text_files import numbered, stream_lines
+from orderloom.sources.text_files import stream_lines
 from orderloom.streaming.sink import BatchRefused, commit_each_batch
 from orderloom.warehouse.dimensions import Dimension
 from orderloom.warehouse.load import export_summary, stage_run
 
 REJECTED_ORDERS, BATCH_COUNTS = "rejected_orders", "batch_counts"
 _FAILED_BATCHES = "_failed_batches"
+_MAX_APPENDS = 500
 SILVER_TABLES = {
     CLEAN_ORDERS: (
         "order_id string, event_id string, customer_id string, product_id string, "
@@ -37,20 +38,22 @@ SILVER_TABLES = {
 }
 
 
-def load_warehouse(warehouse: TableStore, inputs: Delivery) -> DataStreamWriter:
-    """Load the JSON-lines files that appear in ``inputs.events``, one warehouse run per batch.
+def load_warehouse(warehouse: TableStore, inputs: Delivery, max_files: int | None = None) -> DataStreamWriter:
+    """Load the JSON-lines files that appear in ``inputs.events`` in order of arrival, one warehouse run per batch.
 
-    A batch that would store an order twice commits nothing and leaves its summary under ``_failed_batches``. Its
-    files can be repaired and loaded as a delivery, since loading skips what is already archived.
+    A batch takes at most ``max_files`` files and leaves the others to the next. One that would store an order twice
+    commits nothing, and leaves its summary and the list of its files under ``_failed_batches``. Those can be repaired
+    and loaded as a delivery, since loading skips what is already archived.
     """
 
     def load(run: Transaction, lines: DataFrame, batch_id: int) -> None:
-        summary = stage_run(run, numbered(lines), inputs, batch_no=batch_id)
+        summary = stage_run(run, lines, inputs, batch_no=batch_id)
         if not summary.succeeded:
-            export_summary(warehouse.spark, summary, f"{warehouse.root}/{_FAILED_BATCHES}/{batch_id}.json")
+            files = sorted(row["file"] for row in lines.select("file").distinct().collect())
+            export_summary(warehouse.spark, summary, f"{warehouse.root}/{_FAILED_BATCHES}/{batch_id}.json", files=files)
             raise BatchRefused
 
-    return commit_each_batch(stream_lines(warehouse.spark, inputs.events), warehouse, load)
+    return commit_each_batch(stream_lines(warehouse.spark, inputs.events, max_files), warehouse, load)
 
 
 def failed_batches(warehouse: TableStore) -> list[str]:
@@ -81,12 +84,17 @@ def load_silver(events: DataFrame, customers: DataFrame, products: DataFrame, si
 
 
 def load_dimension(feed: DataFrame, dimension: Dimension, store: TableStore) -> DataStreamWriter:
-    """Merge feed rows that come in any order. A key's ``last_seq`` is stored, so a stale row never wins."""
+    """Merge feed rows that come in any order. A key's ``last_seq`` is stored, so a stale row never wins.
+
+    A batch appends only its own rows. The table is compacted once those outnumber the rest, or are many files.
+    """
 
     def merge(change: Transaction, batch: DataFrame, batch_id: int) -> None:
-        sent = dimension.typed(batch.dropna(subset=dimension.key)).select("seq", *dimension.columns)
-        stored = change.read(dimension.table).withColumnRenamed("last_seq", "seq")
-        latest = last_arrival(sent.unionByName(stored, allowMissingColumns=True), dimension.key)
-        change.replace(dimension.table, latest.select(*dimension.columns, F.col("seq").alias("last_seq")))
+        latest = last_arrival(dimension.typed(batch.dropna(subset=dimension.key)), dimension.key)
+        sent = latest.select(*dimension.columns, F.col("seq").alias("last_seq"))
+        change.upsert(dimension.table, sent, [dimension.key], ["last_seq"])
+        compacted, *appended = change.written_rows(dimension.table)
+        if sum(appended) > (compacted or 0) or len(appended) >= _MAX_APPENDS:
+            change.compact(dimension.table)
 
     return commit_each_batch(feed, store, merge)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import month_label, month_number
 from orderloom.operators.dedup import contested_keys, first_arrival, flag_repeats
-from orderloom.operators.joins import full_join, lookup, measured, relevant_keys, unseen
+from orderloom.operators.joins import full_join, lookup, measured, relevant_keys, relevant_rows, unseen
 from orderloom.operators.sizing import fits_broadcast
 from orderloom.parallel import run_together
 from orderloom.schemas import FACT_COLUMNS
@@ -69,10 +70,11 @@ def append_new_events(change: Transaction, events: DataFrame) -> DataFrame:
 
 
 def merge_corrections(change: Transaction, events: DataFrame) -> DataFrame:
-    """Rewrite the fact so that each order shows its latest event. Returns it with each row's ``action``.
+    """Make each order show its latest event, and return the whole fact with each row's ``action``.
 
-    An order keeps its first customer, product and date. Event ids that leave the fact are remembered in
-    ``superseded_events``; otherwise a retry would take them for new and roll the order back.
+    An order keeps its first customer, product and date. The fact is therefore stored by order month, and only the
+    months with a change, or with rows appended since the last merge, are rewritten. Event ids that leave the fact are
+    remembered in ``superseded_events``; otherwise a retry would take them for new and roll the order back.
     """
     facts = change.read("fact_orders")
     applied = facts.select("event_id")
@@ -81,12 +83,30 @@ def merge_corrections(change: Transaction, events: DataFrame) -> DataFrame:
     with Scratch(change.spark) as scratch:
         fresh = scratch.keep(unseen(events, applied, "event_id"))
         audit = ["action", "replaced_event_id", "applied_events"]
-        written = change.replace("fact_orders", _merged(facts, fresh).select(*FACT_COLUMNS, *audit), audit)
+        untouched = _untouched_months(change, fresh)
+        merged = _merged(change.read("fact_orders", change.periods("fact_orders") - untouched), fresh)
+        written = change.replace_periods("fact_orders", merged.select(*FACT_COLUMNS, *audit), _month(), audit)
         winners = written.where(F.col("applied_events") > 1).select("order_id", F.col("event_id").alias("winner"))
         rivals = lookup(fresh, measured(winners, scratch), "order_id", "inner", spread_by=["seq"])
         overtaken = rivals.where(F.col("event_id") != F.col("winner")).select("event_id")
         change.append("superseded_events", overtaken.union(written.select("replaced_event_id").dropna()))
-    return written.select(*FACT_COLUMNS, "action")
+    kept = change.read("fact_orders", untouched).withColumn("action", F.lit("kept"))
+    return written.select(*FACT_COLUMNS, "action").unionByName(kept)
+
+
+def _month() -> Column:
+    return F.coalesce(month_label(month_number(F.col("order_date"))), F.lit("undated"))
+
+
+def _untouched_months(change: Transaction, events: DataFrame) -> set[str]:
+    """The stored months that no corrected order, no new order and no row without a month falls in."""
+    if not (months := change.periods("fact_orders") - {None}):
+        return months
+    firsts = events.groupBy("order_id").agg(F.min_by("order_date", "seq").alias("event_date"))
+    stored = relevant_rows(change.read("fact_orders").select("order_id", "order_date"), events, "order_id")
+    changed = firsts.join(stored, "order_id", "left").select(F.coalesce("order_date", "event_date").alias("order_date"))
+    days = changed.union(change.read("fact_orders", [None]).select("order_date")).distinct()
+    return months - {month for (month,) in days.select(_month()).distinct().collect()}
 
 
 def _merged(facts: DataFrame, events: DataFrame) -> DataFrame:

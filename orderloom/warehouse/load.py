@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import measured, relevant_keys
-from orderloom.operators.upsert import upsert
+from orderloom.operators.sizing import unshuffled_if_tiny
 from orderloom.parallel import run_together
 from orderloom.schemas import FACT_COLUMNS, WAREHOUSE_TABLES
 from orderloom.sources.exports import export_json
@@ -18,12 +18,14 @@ from orderloom.sources.landing import Delivery
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Snapshot, TableStore, Transaction
 from orderloom.sources.tables import Star, records_frame
-from orderloom.sources.text_files import numbered, scan_lines
+from orderloom.sources.text_files import numbered_by_source, scan_lines
 from orderloom.warehouse.dimensions import CUSTOMERS, PRODUCTS
 from orderloom.warehouse.validation import DUPLICATE, INSERTED, REJECTED, classify_lines, parse_lines
 
 log = logging.getLogger(__name__)
 
+COUNTED_TABLES = {"logged_runs": "pipeline_runs", "archived_events": "raw_events", "fact_orders": "fact_orders"}
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -42,6 +44,10 @@ class RunSummary:
     def succeeded(self) -> bool:
         return self.conflicting_orders == 0
 
+    @property
+    def status(self) -> str:
+        return "succeeded" if self.succeeded else "failed"
+
 
 def open_warehouse(spark: SparkSession, root: str) -> TableStore:
     """The warehouse under a folder. Its tables exist, empty, before the first run."""
@@ -54,8 +60,7 @@ def star_of(warehouse: Snapshot) -> Star:
 
 def stored_counts(warehouse: Snapshot) -> DataFrame:
     """What readers see: the logged runs, archived events and facts, counted from the tables themselves."""
-    tables = {"logged_runs": "pipeline_runs", "archived_events": "raw_events", "fact_orders": "fact_orders"}
-    counts = [warehouse.read(table).agg(F.count("*")).scalar().alias(name) for name, table in tables.items()]
+    counts = [warehouse.read(table).agg(F.count("*")).scalar().alias(name) for name, table in COUNTED_TABLES.items()]
     return warehouse.spark.range(1, numPartitions=1).select(*counts)
 
 
@@ -64,7 +69,7 @@ def load_delivery(
 ) -> RunSummary:
     """Load a delivery as one run, and write ``run_summary.json`` to ``output_dir`` whether or not it succeeds."""
     run = warehouse.begin()
-    summary = stage_run(run, numbered(scan_lines(warehouse.spark, delivery.events)), delivery, batch_no)
+    summary = stage_run(run, scan_lines(warehouse.spark, delivery.events), delivery, batch_no)
     if summary.succeeded:
         run.commit()
     if output_dir:
@@ -72,20 +77,20 @@ def load_delivery(
     return summary
 
 
-def export_summary(spark: SparkSession, summary: RunSummary, path: str) -> None:
-    export_json(spark, {"status": "succeeded" if summary.succeeded else "failed", **asdict(summary)}, path)
+def export_summary(spark: SparkSession, summary: RunSummary, path: str, **details: object) -> None:
+    export_json(spark, {"status": summary.status, **asdict(summary), **details}, path)
 
 
 def stage_run(run: Transaction, lines: DataFrame, delivery: Delivery, batch_no: int | None = None) -> RunSummary:
-    """Write a run for numbered ``lines`` and the delivery's dimension files, for the caller to commit if it succeeds.
+    """Write a run for scanned ``lines`` and the delivery's dimension files, for the caller to commit if it succeeds.
 
-    Lines are parsed once. They are then classified without their text, which is fetched again by line number.
+    Lines are read and parsed once. They are then classified without their text, which is fetched again by line number.
     """
     spark = run.spark
     with Scratch(spark) as scratch:
         parsed, _, _ = run_together(
             spark,
-            lambda: scratch.keep(parse_lines(lines)),
+            lambda: numbered_by_source(parse_lines(lines), scratch),
             lambda: CUSTOMERS.merge_files(run, delivery.customers),
             lambda: PRODUCTS.merge_files(run, delivery.products),
         )
@@ -95,7 +100,7 @@ def stage_run(run: Transaction, lines: DataFrame, delivery: Delivery, batch_no:
         facts = verdicts.where(F.col("outcome") == INSERTED).select(*FACT_COLUMNS)
         others = measured(verdicts.where(F.col("outcome") != INSERTED).select("seq", "archived", "reason"), scratch)
         first_seen = parsed.join(others.where(~F.col("archived")), "seq", "left_anti")
-        rejects = parsed.join(others.dropna(subset="reason"), "seq").withColumn("line_no", F.col("seq"))
+        rejects = parsed.join(others.dropna(subset="reason"), "seq")
 
         unstored, summary = _summaries(run, **tally.get)
         conflicts, *_ = run_together(
@@ -119,10 +124,22 @@ def archive(run: Transaction, first_seen: DataFrame) -> None:
 
 
 def quarantine(run: Transaction, rejects: DataFrame) -> None:
-    """File rejected lines under their event id, or else under their ``line_no``. A key's latest line wins."""
-    key = F.coalesce("event_id", F.concat(F.lit("line-"), F.col("line_no").cast("string")))
-    filed = rejects.select("seq", key.alias("event_id"), "reason", F.col("line").alias("payload"))
-    run.replace("rejected_events", upsert(run.read("rejected_events"), filed, "event_id").drop("action"))
+    """File rejected lines under their event id, or else under their ``line_no``. A key's latest line wins.
+
+    A line without an id is only replaced by the same text from the same ``source``, that is, by a replay. A run writes
+    just its own rejects; the table's ``history`` has them all, with their sources.
+    """
+    source = F.col("source") if "source" in rejects.columns else F.lit(None).cast("string")
+    filed = rejects.select(
+        F.coalesce("event_id", F.concat(F.lit("line-"), F.col("line_no").cast("string"))).alias("event_id"),
+        "reason",
+        F.col("line").alias("payload"),
+        source.alias("source"),
+        F.when(F.col("event_id").isNull(), F.sha2(F.concat(source, F.lit("\n"), "line"), 256)).alias("line_key"),
+        F.lit(run.version).alias("version"),
+        F.col("seq").alias("place"),
+    )
+    run.upsert("rejected_events", filed, ["event_id", "line_key"], ["version", "place"], hidden=filed.columns[3:])
 
 
 def _counters() -> list[Column]:
@@ -133,7 +150,7 @@ def _counters() -> list[Column]:
 
 def _count_conflicts(new_facts: DataFrame, stored_facts: DataFrame) -> int:
     order_ids = new_facts.select("order_id").unionByName(relevant_keys(stored_facts, new_facts, "order_id"))
-    return order_ids.groupBy("order_id").count().where(F.col("count") > 1).count()
+    return unshuffled_if_tiny(order_ids).groupBy("order_id").count().where(F.col("count") > 1).count()
 
 
 def _summaries(run: Transaction, archived: int, **lines: int) -> tuple[RunSummary, RunSummary]:

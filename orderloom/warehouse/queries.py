@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
 
@@ -20,11 +21,11 @@ from orderloom.sources.landing import Delivery, land_batches, land_delivery, lan
 from orderloom.sources.scratch import keep, new_folder
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_star, read_table, read_tables, records_frame, table_path
-from orderloom.warehouse import commands, daily_report, increments
+from orderloom.warehouse import commands, daily_report, increments, ledger
 from orderloom.warehouse.checks import check_orders, rejection_rates
 from orderloom.warehouse.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from orderloom.warehouse.export import export_reports
-from orderloom.warehouse.load import archive, load_delivery, open_warehouse, quarantine
+from orderloom.warehouse.load import COUNTED_TABLES, RunSummary, archive, load_delivery, open_warehouse, quarantine
 from orderloom.warehouse.validation import claims_id, classify_lines, parse_lines, valid_events
 
 INCOMING_TABLES = ("event_lines", "customer_feed", "product_feed")
@@ -70,20 +71,36 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each ``batch_no`` as a run of its own, and return the run log."""
-    lines, customers, products = read_tables(spark, data_dir, *INCOMING_TABLES)
-    folder = new_folder(spark)
-    inputs = Delivery.in_folder(f"{folder}/input")
+def _load_batches(warehouse: TableStore, data_dir: str, table: str) -> Iterator[tuple[int, RunSummary]]:
+    """Land a table of lines, and attempt a run for each ``batch_no`` in turn."""
+    spark = warehouse.spark
+    lines, customers, products = read_tables(spark, data_dir, table, "customer_feed", "product_feed")
+    inputs = Delivery.in_folder(new_folder(spark))
     batches, _ = run_together(
         spark, lambda: land_batches(lines, inputs.events), lambda: land_dimensions(customers, products, inputs)
     )
-    warehouse = open_warehouse(spark, f"{folder}/warehouse")
     for batch_no, events in batches.items():
-        load_delivery(warehouse, Delivery(events, inputs.customers, inputs.products), batch_no=batch_no)
+        yield batch_no, load_delivery(warehouse, Delivery(events, inputs.customers, inputs.products), batch_no=batch_no)
+
+
+def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each ``batch_no`` as a run of its own, and return the run log."""
+    warehouse = open_warehouse(spark, new_folder(spark))
+    list(_load_batches(warehouse, data_dir, "event_lines"))
     return warehouse.read("pipeline_runs").drop("processed_at", "archived_events").orderBy("run_id")
 
 
+def warehouse_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a partner's deliveries, of which some repeat an order, and tell what the warehouse holds after each."""
+    warehouse, attempts = open_warehouse(spark, new_folder(spark)), []
+    for batch_no, summary in _load_batches(warehouse, data_dir, "partner_lines"):
+        stored, status = warehouse.snapshot(), "committed" if summary.succeeded else "failed"
+        counts = {name: stored.row_count(table) for name, table in COUNTED_TABLES.items()}
+        attempts.append({**asdict(summary), **counts, "batch_no": batch_no, "status": status})
+    numbers = ", ".join(f"{name} bigint" for name in ("received", "conflicting_orders", *COUNTED_TABLES))
+    return records_frame(spark, attempts, f"batch_no int, status string, {numbers}")
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, customers, products = read_tables(spark, data_dir, *INCOMING_TABLES)
     parsed = keep(parse_lines(use_all_cores(lines)).drop("batch_no", "line"))
@@ -188,6 +205,13 @@ def merge_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(merged)
 
 
+def revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book the stored orders and the later events as signed entries, and return the stored ledger."""
+    with warehouse_over(spark, data_dir, "fact_orders").begin() as change:
+        entries = ledger.book_revenue(change, _valid_events(spark, data_dir))
+    return money_as_double(entries)
+
+
 def daily_sales_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily report, add the new and late orders to it, and tell which days were restated."""
     warehouse = warehouse_over(spark, data_dir, "fact_orders")

@@ -192,6 +192,19 @@ SELECT order_id, last(event_id ORDER BY step) AS event_id, first(customer_id ORD
 FROM states GROUP BY order_id
 """
 
+REVENUE_LEDGER = f"""
+WITH states AS (
+    SELECT *, if(status = 'completed', revenue, 0) AS balance
+    FROM (SELECT * FROM fact_orders UNION ALL BY NAME SELECT * FROM {_NEW_EVENTS})
+), changes AS (
+    SELECT *, balance - lag(balance, 1, 0) OVER so_far AS amount, max(order_date) OVER so_far AS posted_on
+    FROM states WINDOW so_far AS (PARTITION BY order_id ORDER BY seq NULLS FIRST)
+)
+SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY seq NULLS FIRST) AS entry_no, event_id, status,
+       posted_on, {double("amount")} AS amount, {double("balance")} AS balance
+FROM changes WHERE changes.amount <> 0
+"""
+
 DAILY_SALES_LATE_REFRESH = f"""
 SELECT order_date, count(*) AS orders, count(seq) AS added_orders, {double(f"sum({NET})")} AS net_revenue,
        CASE count(seq) WHEN 0 THEN 'kept' WHEN count(*) THEN 'new' ELSE 'restated' END AS state

@@ -1,9 +1,13 @@
+import csv
 import gzip
+import io
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom.functions import json_values
 from orderloom.sources.csv_files import MissingColumns, read_csv, read_csv_in_order, write_csv
 from orderloom.sources.events import coerced_events, declared_events
 from orderloom.sources.files import MissingDataset
@@ -30,6 +34,16 @@ def test_lines_keep_their_numbers_across_files_and_splits(spark, configure, tmp_
     assert [row["line"] for row in in_file_order(scanned).orderBy("seq").collect()] == texts
 
 
+def test_many_files_keep_their_order_without_a_path_in_each_row_or_a_change_of_settings(spark, tmp_path):
+    settings = spark.conf.getAll
+    for number in range(40):
+        (tmp_path / f"día {number:02d}%.txt").write_text(f"{number}a\n{number}b\n")
+    texts, scanned = [f"{number}{half}" for number in range(40) for half in "ab"], scan_lines(spark, str(tmp_path))
+    assert rows_of(numbered(scanned)) == list(enumerate(texts, 1))
+    assert rows_of(in_file_order(scanned), "seq.file", "line") == [(int(text[:-1]), text) for text in texts]
+    assert spark.conf.getAll == settings
+
+
 def test_landing_turns_seq_into_file_order(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(seq * 37 % 101, (2, 10)[seq % 2], f"line {seq}") for seq in range(101)]
@@ -60,14 +74,53 @@ def test_csv_columns_are_picked_by_name_in_file_order(spark, tmp_path):
     assert found.collect() == [("b", "late"), ("a", "later")]
 
 
-@pytest.mark.parametrize(("label", "is_split"), [('one "line", quoted', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_that_could_cut_a_record(spark, configure, tmp_path, label, is_split):
+@pytest.fixture(params=["whole", "split"])
+def any_split_size(request, configure):
+    if request.param == "split":
+        configure("spark.sql.files.maxPartitionBytes", "400")
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.mark.parametrize("label", ['one "line", quoted', "two\nlines"])
+def test_a_large_csv_file_is_read_by_several_tasks(spark, configure, no_broadcast, tmp_path, label):
     configure("spark.sql.files.maxPartitionBytes", "500")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(str(number), (label, "", None)[number % 3]) for number in range(300)]
     write_csv(frame(spark, "key string, label string", rows).coalesce(1), f"{tmp_path}/rows", "\r\n")
-    found = read_csv_in_order(spark, f"{tmp_path}/rows", ["key", "label"])
-    assert found.orderBy("seq").drop("seq").collect() == rows
-    assert (found.select("seq.split_start").distinct().count() > 1) == is_split
+    found = read_csv_in_order(spark, f"{tmp_path}/rows", ["key", "label"]).withColumn("task", F.spark_partition_id())
+    found = rows_of(found, "seq", "task", "key", "label")
+    assert [row[2:] for row in found] == rows
+    assert len({row[1] for row in found}) > 1
+
+
+def test_csv_has_one_grammar_at_every_split_size(spark, any_split_size, tmp_path):
+    good = [(f"C{number}", "Coast", "Trade") for number in range(100)]
+    crlf_rows, lf_rows = ("".join(f"{','.join(row)}{end}" for row in good) for end in ("\r\n", "\n"))
+    (tmp_path / "a.csv").write_bytes(f"id,region,segment\r\n{lf_rows}".encode())
+    (tmp_path / "b.csv").write_bytes(f"id,region,segment\n{crlf_rows}   \n".encode())
+    assert rows_of(read_csv(spark, str(tmp_path))) == sorted(good * 2)
+
+    (tmp_path / "c.csv").write_bytes('\nid,region,segment\n27" a,"x\ny",5" b\nid,region,segment\n\uffff,,""'.encode())
+    awkward = [('27" a', "x\ny", '5" b'), ("id", "region", "segment"), ("\uffff", None, "")]
+    assert rows_of(read_csv(spark, str(tmp_path))) == sorted(good * 2 + awkward)
+
+
+def test_csv_records_may_span_many_splits(spark, any_split_size, tmp_path):
+    draw, text = random.Random(1), io.StringIO()
+    values = ["".join(draw.choices('""\n\n,\r x', k=draw.choice((1, 2, 3, 9)))) for _ in range(400)]
+    rows = [*zip(values[::2], values[1::2]), ("plain,line\n" * 150, "\n"), ("last", "row")]
+    csv.writer(text).writerows([("a", "b"), *rows])
+    (tmp_path / "rows.csv").write_bytes(text.getvalue().encode())
+    assert [row[1:] for row in rows_of(read_csv_in_order(spark, str(tmp_path), ["a", "b"]), "seq", "a", "b")] == rows
+
+
+@pytest.mark.parametrize(
+    ("damage", "message"), [("1\n", "the 2 fields"), ("1,2,3\n", "the 2 fields"), ('1,"open\n', "never closed")]
+)
+def test_a_damaged_csv_record_fails_the_read(spark, any_split_size, tmp_path, damage, message):
+    (tmp_path / "rows.csv").write_text("a,b\n" + "1,2\n" * 150 + damage + "3,4\n" * 150)
+    with pytest.raises(PySparkException, match=message):
+        read_csv(spark, str(tmp_path), ["a"]).count()
 
 
 def test_csv_problems_are_named(spark, tmp_path):
@@ -85,6 +138,8 @@ def test_only_one_whole_json_object_is_an_event(spark):
     # The damaged lines are made up for the test.
     damaged = [line(1)[:-1], line(1) + " x", line(1) * 2, f"{line(1)},{line(1)}", line(1) + "]", f"[{line(1)}]"]
     damaged += ["null", "42", '"text"', "{'event_id': 'E1'}", '{"event_id": "E1",}', '{"event_id": "E1", "x": NaN}']
+    damaged += [f'{line(1)},{{"{name}":""}}] junk' for name in ("__end_of_line__", json_values._END)]
+    damaged += ["{1: 2}", '{"a": 01}', '{"a": 1.}', '{"a": -}', '{"a": 1e}', '{"a": "b 12}']
     found = rows_of(
         declared_events(lines_of(spark, ["", " \t", f" {line(1)}\t", "{}", *damaged])), "seq", "malformed", "event_id"
     )
@@ -111,6 +166,20 @@ def test_loose_events_are_coerced(spark):
     assert found == [(1, "O1", "7", 12.5, 2), (2, None, "[true]", None, None)]
 
 
+def test_values_that_are_not_strings_keep_their_json_text(spark):
+    values = ['{"a":1,"a":2}', '{"x":{"b":1,"b":2},"status":"inner"}', "1e400", "2.0", "1e2", "-0", '["$1\\"",null,3]']
+    texts = [f'{{"order_id": "O1", "status": {value}, "event_id": "12$"}}' for value in values]
+    found = rows_of(coerced_events(lines_of(spark, texts)), "seq", "status", "event_id")
+    assert found == [(seq, value, "12$") for seq, value in enumerate(values, 1)]
+
+
+def test_a_quantity_must_fit_64_bits_however_it_is_written(spark):
+    cases = {"9223372036854775807": 2**63 - 1, "9223372036854775808e0": None, "-9223372036854775808.0": -(2**63)}
+    cases |= {"25e-1": None, "2.5E1": 25, "1e400": None, "1.0000000000000000001": None}
+    found = rows_of(declared_events(lines_of(spark, [f'{{"quantity": {text}}}' for text in cases])), "seq", "quantity")
+    assert found == list(enumerate(cases.values(), 1))
+
+
 def test_strict_reading_names_the_malformed_line(spark):
     assert declared_events(lines_of(spark, [line(1), ""]), strict=True).count() == 1
     with pytest.raises(PySparkException, match="malformed JSON at line 3"):

@@ -1,10 +1,14 @@
+import json
+import os
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderloom.medallion.silver import CLEAN_ORDERS
 from orderloom.schemas import CUSTOMER_FEED, ORDER_EVENTS
+from orderloom.session import stateful_session
 from orderloom.sources.store import TableStore, Transaction
 from orderloom.streaming import loads, reports
 from orderloom.streaming.backfill import stream_table
@@ -99,6 +103,13 @@ def test_a_stale_delivery_never_overwrites_a_newer_one(spark, store, feed):
     ]
 
 
+def test_a_batch_of_dimension_changes_writes_only_its_own_rows(spark, store, feed):
+    store.publish(CUSTOMERS.table, dimensions(spark)[0])
+    feed(lambda rows: loads.load_dimension(rows, CUSTOMERS, store), [[(1, None, "C1", "Vale", "Trade")]], CUSTOMER_FEED)
+    assert store.snapshot().written_rows(CUSTOMERS.table) == [2, 1]
+    assert rows_of(store.read(CUSTOMERS.table), "region") == [("Lakes",), ("Vale",)]
+
+
 def test_the_warehouse_stream_sets_a_conflicting_batch_aside(spark, tmp_path):
     inbox, warehouse = tmp_path / "inbox", open_warehouse(spark, f"{tmp_path}/warehouse")
     inbox.mkdir()
@@ -110,3 +121,26 @@ def test_the_warehouse_stream_sets_a_conflicting_batch_aside(spark, tmp_path):
     assert rows_of(warehouse.read("fact_orders"), "order_id") == [("O1",), ("O4",)]
     assert rows_of(warehouse.read("pipeline_runs"), "run_id", "batch_no", "duplicates") == [(1, 0, 0), (2, 2, 1)]
     assert [path.rsplit("/", 1)[1] for path in loads.failed_batches(warehouse)] == ["1.json"]
+    refused = json.loads(Path(loads.failed_batches(warehouse)[0]).read_text())
+    assert [file.rsplit("/", 1)[1] for file in refused["files"]] == ["1.jsonl"]
+
+
+@pytest.mark.parametrize(("max_files", "runs"), [(None, 1), (1, 2)])
+def test_files_count_in_order_of_arrival_whatever_the_batch_size(spark, tmp_path, max_files, runs):
+    inbox, warehouse = tmp_path / "inbox", open_warehouse(spark, f"{tmp_path}/warehouse")
+    inbox.mkdir()
+    for arrival, (name, revenue) in enumerate({"9.jsonl": 10, "10.jsonl": 99}.items(), 1):
+        (inbox / name).write_text(f"broken {name}\n{line(1, revenue=revenue)}\n")
+        os.utime(inbox / name, (arrival, arrival))
+    run_once(loads.load_warehouse(warehouse, replace(write_delivery(tmp_path / "in", []), events=str(inbox)), max_files))
+    assert warehouse.snapshot().row_count("pipeline_runs") == runs
+    assert rows_of(warehouse.read("fact_orders"), "revenue") == [(10,)]
+    rejected = rows_of(warehouse.read("rejected_events"), "event_id", "payload")
+    assert rejected == [("line-1", "broken 10.jsonl"), ("line-1", "broken 9.jsonl")]
+
+
+def test_a_stateful_session_has_the_settings_made_at_run_time(spark, configure):
+    configure("fs.example.access.key", "made up for the test")
+    session = stateful_session(spark, 3)
+    assert session.conf.get("fs.example.access.key") == "made up for the test"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -3,16 +3,18 @@ import json
 from dataclasses import astuple
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from orderloom.sources.tables import Star
-from orderloom.sources.text_files import numbered, scan_lines
-from orderloom.warehouse import daily_report, increments
+from orderloom.sources.text_files import scan_lines
+from orderloom.warehouse import daily_report, increments, ledger, queries
 from orderloom.warehouse.checks import check_orders
 from orderloom.warehouse.export import export_reports
 from orderloom.warehouse.load import load_delivery, open_warehouse, stage_run, stored_counts
 from orderloom.warehouse.validation import classify_lines, parse_lines, valid_events
+from tests.odd_tables import write_tables
 from tests.support import ABSENT, dimensions, event, fact, frame, in_sequence, line, rows_of, table, write_delivery
 
 
@@ -43,6 +45,7 @@ def test_each_line_gets_its_first_failure(spark):
         (line(14, product_id="P9", order_id=ABSENT), "unknown product"),
         (line(15, order_id=None, event_time="soon"), "missing field: order_id"),
         (line(16, event_time="2026-02-30T00:00:00"), "invalid type: event_time"),
+        (line(17, status=ABSENT)[:-1] + ', "status": {"a": 1, "a": 2}}', "invalid type: status"),
         ("", "malformed json"),
     ]
     lines = frame(spark, "seq bigint, line string", enumerate(text for text, _ in cases))
@@ -80,9 +83,35 @@ def test_a_repeated_order_fails_its_run_and_no_other(warehouse, tmp_path):
     assert rows_of(warehouse.read("dim_product"), "unit_cost") == [(None,), (Decimal("12.50"),)]
 
 
+def test_deliveries_after_a_failed_one_load_as_if_it_never_came(spark, tmp_path):
+    day, lines = date(2026, 1, 1), [(1, line(1)), (2, line(2, order_id="O1")), (2, line(3)), (3, line(3)), (3, "{")]
+    tables = {
+        "partner_lines": [(seq, *row) for seq, row in enumerate(lines)],
+        "customer_feed": [(1, day, "C1", None, None)],
+        "product_feed": [(1, day, "P1", None, None)],
+    }
+    assert rows_of(queries.warehouse_failed_run(spark, write_tables(tmp_path, tables))) == [
+        (1, "committed", 1, 0, 1, 1, 1),
+        (2, "failed", 2, 1, 1, 1, 1),
+        (3, "committed", 2, 0, 2, 2, 2),
+    ]
+
+
+def test_a_run_writes_only_its_own_rejects_and_replaces_no_other_line(warehouse, tmp_path):
+    load_delivery(warehouse, write_delivery(tmp_path / "in", ["first", line(1, ingested_at=None)]))
+    load_delivery(warehouse, write_delivery(tmp_path / "in", ["second", line(1, quantity=0), "third"]))
+    assert warehouse.snapshot().written_rows("rejected_events") == [2, 3]
+    expected = [("E1", line(1, quantity=0)), ("line-1", "first"), ("line-1", "second"), ("line-3", "third")]
+    assert rows_of(warehouse.read("rejected_events"), "event_id", "payload") == expected
+    with warehouse.begin() as change:
+        change.compact("rejected_events")
+    assert change.written_rows("rejected_events") == [4]
+    assert rows_of(warehouse.read("rejected_events"), "event_id", "payload") == expected
+
+
 def test_a_run_that_stops_before_its_commit_leaves_no_trace(spark, warehouse, tmp_path):
     delivery = write_delivery(tmp_path / "in", [line(1), line(2, status="lost")])
-    stage_run(warehouse.begin(), numbered(scan_lines(spark, delivery.events)), delivery)
+    stage_run(warehouse.begin(), scan_lines(spark, delivery.events), delivery)
     assert list((tmp_path / "warehouse" / "fact_orders").rglob("*.parquet"))
     assert rows_of(stored_counts(warehouse.snapshot())) == [(0, 0, 0)]
     load_delivery(warehouse, delivery)
@@ -132,6 +161,44 @@ def test_a_small_batch_merges_the_same_way_into_a_fact_too_large_to_broadcast(sp
     assert merged.count() == 40_003
 
 
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, warehouse, batch):
+    with warehouse.begin() as change:
+        increments.merge_corrections(change, batch)
+    january, february = change.folders("fact_orders")
+    refund = table(spark, "order_events", in_sequence([event(7, order_id="O2", event_time="2026-01-31T00:00:00Z")]))
+    with warehouse.begin() as change:
+        merged = increments.merge_corrections(change, valid_events(refund, *dimensions(spark)))
+    assert rows_of(merged, "order_id", "action") == [("O1", "kept"), ("O2", "updated"), ("O5", "kept")]
+    assert january in change.folders("fact_orders") and february not in change.folders("fact_orders")
+
+    with warehouse.begin() as change:
+        change.append("fact_orders", table(spark, "fact_orders", [fact(8, "2026-01-09")]))
+        increments.merge_corrections(change, batch)
+    assert rows_of(warehouse.read("fact_orders"), "event_id") == [("E4",), ("E6",), ("E7",), ("E8",)]
+
+
+def test_a_large_month_is_written_by_many_tasks(spark, configure, warehouse, batch):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with warehouse.begin() as change:
+        change.append("fact_orders", table(spark, "fact_orders", [fact(n, "2025-01-01") for n in range(100, 40_100)]))
+        increments.merge_corrections(change, batch)
+    assert len(list(Path(change.folders("fact_orders")[0]).glob("*.parquet"))) > 1
+
+
+def test_the_ledger_reverses_a_sale_once_even_if_its_order_spans_many_tasks(spark, configure, warehouse):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    warehouse.publish("fact_orders", table(spark, "fact_orders", [fact(0, "2026-05-01"), fact(99, "2026-01-01")]))
+    statuses = ["returned", "returned", "cancelled", "completed", "completed"] * 8
+    events = in_sequence(event(number, order_id="O0", status=status) for number, status in enumerate(statuses, 1))
+    entries = ledger.book_revenue(warehouse.begin(), valid_events(table(spark, "order_events", events), *dimensions(spark)))
+    changes = [("E0", 10)] + [(f"E{5 * turn + step}", amount) for turn in range(8) for step, amount in ((1, -50), (4, 50))]
+    changes[1] = ("E1", -10)
+    assert rows_of(entries.where("order_id = 'O0'"), "entry_no", "event_id", "amount", "posted_on") == [
+        (number, *change, date(2026, 5, 1)) for number, change in enumerate(changes, 1)
+    ]
+
+
 def test_late_orders_rewrite_only_their_months(spark, warehouse):
     def add(*orders):
         with warehouse.begin() as change:
