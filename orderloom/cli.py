@@ -11,8 +11,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from orderloom.medallion.export import export_lake
 from orderloom.medallion.job import run_lake
+from orderloom.medallion.lake import Lake
 from orderloom.modelled.build import build_models, read_exports
+from orderloom.modelled.seeds import load_seeds
 from orderloom.session import build_session
 from orderloom.sources.csv_files import MissingColumns
 from orderloom.sources.files import MissingDataset
@@ -31,6 +34,8 @@ _FOLDERS = {
     "warehouse": "folder of the warehouse's tables",
     "output": "folder for the CSV reports and JSON records",
     "root": "lake root, with the input files under bronze",
+    "target": "folder to hold silver/<name>.parquet and gold/<name>.parquet",
+    "seeds": "folder with a <name>.csv file or folder per table",
     "models": "folder of the modelled tables",
     "store": "folder of a warehouse, a lake layer or the modelled tables",
 }
@@ -72,7 +77,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     warehouse = open_warehouse(spark, options.warehouse)
     failed_before = failed_batches(warehouse)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    load_warehouse(warehouse, Delivery.in_folder(options.input)).trigger(**trigger).start().awaitTermination()
+    writer = load_warehouse(warehouse, Delivery.in_folder(options.input), options.max_files)
+    writer.trigger(**trigger).start().awaitTermination()
     failed = [name for name in failed_batches(warehouse) if name not in failed_before]
     return {**stored_counts(warehouse.snapshot()).first().asDict(), "failed_batches": failed}, not failed
 
@@ -83,6 +89,17 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return {"silver": asdict(counts), "gold": {**asdict(gate), "refusal": gate.refusal}}, not gate.refusal
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Copy the published Silver and Gold datasets to fixed Parquet paths."""
+    return {"exported": export_lake(Lake(spark, options.root), options.target)}, True
+
+
+def _seed(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Load each CSV dataset of a folder into a table with inferred types."""
+    store = TableStore(spark, options.store)
+    return {name: dict(store.read(name).dtypes) for name in load_seeds(store, options.seeds)}, True
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Rebuild and test the staging views, the sales fact and the marts."""
     if options.exports:
@@ -130,7 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "warehouse", "output")
     stream = command("stream", _stream, "input", "warehouse")
     stream.add_argument("--every", help="keep running, and look for files at an interval such as '1 minute'")
+    stream.add_argument("--max-files", type=int, help="files per batch; the others wait for the next")
     command("lake", _lake, "root")
+    command("export", _export, "root", "target")
+    command("seed", _seed, "seeds", "store")
     source = command("build", _build, "models").add_mutually_exclusive_group(required=True)
     source.add_argument("--warehouse", help=_FOLDERS["warehouse"])
     source.add_argument("--exports", help="folder with fact_orders.csv, dim_customer.csv and dim_product.csv")

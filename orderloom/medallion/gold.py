@@ -9,7 +9,7 @@ from decimal import Decimal
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import to_cents
@@ -17,7 +17,8 @@ from orderloom.functions.text import read_money
 from orderloom.functions.times import written_date
 from orderloom.medallion.lake import Lake
 from orderloom.medallion.silver import CLEAN_ORDERS
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, union_all
+from orderloom.operators.sizing import unshuffled_if_tiny
 from orderloom.parallel import run_together
 from orderloom.plans.sales import sales_fact, with_costs
 from orderloom.quality.reconciliation import reconcile
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 FACT = "fct_sales"
 SILVER_VERSION_NOTE = "silver_version"
+_ATTRIBUTES = ("region", "customer_segment", "category", "unit_cost")
 
 
 def _typed(silver: Star) -> Star:
@@ -134,17 +136,40 @@ def check_rows(silver: Star) -> GateReport:
     return GateReport(silver_rows, gold_rows, gold_rows - order_ids, gold_rows - complete_rows, unreadable_times)
 
 
+def _has_repeated_keys(silver: Star) -> bool:
+    keys = silver.customers.select("customer_id"), silver.products.select("product_id")
+    counts = [unshuffled_if_tiny(own.dropna().toDF("key")).groupBy("key").count() for own in keys]
+    return any(count and count > 1 for (count,) in union_all(own.agg(F.max("count")) for own in counts).collect())
+
+
+def _stage_fact(build: Transaction, silver: Star) -> tuple[DataFrame, GateReport]:
+    """Write the fact, and take the gate's counts during that write or from one stored column."""
+    observed, complete = Observation(), reduce(and_, [F.col(name).isNotNull() for name in _ATTRIBUTES])
+    rows = sales_fact(_typed(silver), "event_time").observe(
+        observed,
+        F.count_if(~complete).alias("missing_attributes"),
+        (F.count("event_time") - F.count("order_date")).alias("unreadable_times"),
+    )
+    fact = build.replace(FACT, rows.drop("event_time"))
+    order_ids, gold_rows = fact.select("order_id").dropna().distinct(), build.row_count(FACT)
+    silver_rows, orders = run_together(build.spark, silver.orders.count, order_ids.count)
+    return fact, GateReport(silver_rows, gold_rows, gold_rows - orders, **observed.get)
+
+
 def stage_gold(build: Transaction, silver: Star) -> GateReport:
-    """Run the gate, writing the fact and the marts if the row checks pass. The commit is left to the caller."""
-    report = check_rows(silver)
+    """Run the gate, writing the fact and, if the row checks pass, the marts. The commit is left to the caller.
+
+    Orders meet the dimensions once. Only if a dimension repeats a key are the rows counted before they are built.
+    """
+    if _has_repeated_keys(silver) and (report := check_rows(silver)).first_failure:
+        return report
+    fact, report = _stage_fact(build, silver)
     if report.first_failure:
         return report
-    fact = build.replace(FACT, gold_fact(silver))
     marts = run_together(build.spark, *[partial(build.replace, name, mart(fact)) for name, mart in MARTS.items()])
     totals = reconcile(fact, dict(zip(MARTS, marts))).collect()
     return replace(
         report,
-        gold_rows=build.row_count(FACT),
         marts_checked=len(totals),
         unreconciled_marts=tuple(sorted(row["mart_name"] for row in totals if row["failed"])),
         revenue=totals[0]["fact"]["total_revenue"],

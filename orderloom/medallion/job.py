@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import to_cents
+from orderloom.medallion.export import EXPORTS
 from orderloom.medallion.gold import FACT, MARTS, SILVER_VERSION_NOTE, GateReport, publish_gold
 from orderloom.medallion.lake import Lake
 from orderloom.medallion.silver import CLEAN_ORDERS, SilverCounts, publish_silver_from_lines
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import stack, union_all
+from orderloom.sources.files import Location
 from orderloom.sources.landing import Delivery
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import records_frame
 from orderloom.sources.text_files import in_file_order, scan_lines
 
-_SUMMARY = (
-    "dataset string, published boolean, from_run int, row_count bigint, "
-    "total_revenue decimal(38,2), estimated_profit decimal(38,2)"
-)
+_TOTALS = "row_count bigint, total_revenue decimal(38,2), estimated_profit decimal(38,2)"
 
 
 def run_lake(spark: SparkSession, root: str, bronze: Delivery | None = None) -> tuple[SilverCounts, GateReport]:
@@ -39,15 +38,28 @@ def published_datasets(lake: Lake) -> DataFrame:
     )
 
 
+def exported_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, revenue and profit of all that a plain reader finds at each exported ``path``; null if nothing is there."""
+
+    def found(path: str) -> DataFrame | None:
+        return spark.read.parquet(path) if Location(spark, path).exists() else None
+
+    return stack("path", {path: _totals(spark, name, found(f"{root}/{path}")) for path, (_, name) in EXPORTS.items()})
+
+
 def _summary(layer: Snapshot, name: str, run: int | None) -> DataFrame:
-    if not layer.has(name):
-        return records_frame(layer.spark, [{"dataset": name, "published": False}], _SUMMARY)
+    published = layer.has(name)
+    from_run = F.lit(run if published else None).cast("int").alias("from_run")
+    totals = _totals(layer.spark, name, layer.read(name) if published else None)
+    return totals.select(F.lit(name).alias("dataset"), F.lit(published).alias("published"), from_run, "*")
+
+
+def _totals(spark: SparkSession, name: str, rows: DataFrame | None) -> DataFrame:
+    if rows is None:
+        return records_frame(spark, [{}], _TOTALS)
     revenue = F.col("total_revenue") if name in MARTS else to_cents(F.col("revenue"))
     profit = F.lit(None) if name == CLEAN_ORDERS else F.sum("estimated_profit")
-    return layer.read(name).agg(
-        F.lit(name).alias("dataset"),
-        F.lit(True).alias("published"),
-        F.lit(run).alias("from_run"),
+    return rows.agg(
         F.count("*").alias("row_count"),
         F.coalesce(F.sum(revenue), F.lit(0)).alias("total_revenue"),
         profit.alias("estimated_profit"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import money_as_double
 from orderloom.medallion import gold, quarantine, silver
-from orderloom.medallion.job import published_datasets, run_lake
+from orderloom.medallion.export import export_lake
+from orderloom.medallion.job import exported_datasets, published_datasets, run_lake
 from orderloom.medallion.lake import Lake, preview
 from orderloom.operators.joins import kept_for_lookup, stack
 from orderloom.operators.sizing import use_all_cores
@@ -18,10 +19,11 @@ from orderloom.parallel import run_together
 from orderloom.schemas import CUSTOMER_COLUMNS
 from orderloom.sources.csv_files import empty_as_null, write_csv
 from orderloom.sources.events import declared_events
-from orderloom.sources.landing import as_json_lines, land_batches, land_delivery, land_lines
+from orderloom.sources.landing import Delivery, as_json_lines, land_batches, land_delivery, land_dimensions, land_lines
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import Star, read_star, read_table, read_tables, records_frame
 from orderloom.sources.text_files import numbered, scan_lines
+from orderloom.warehouse.dimensions import CUSTOMERS, PRODUCTS
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -151,3 +153,18 @@ def medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = landed_lake(spark, data_dir)
     run_lake(spark, lake.root)
     return money_as_double(published_datasets(lake).drop("from_run"))
+
+
+def lake_export_fixed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lake job, and again with dimensions refreshed from the feeds. Returns what the exports then hold."""
+    lake, target = landed_lake(spark, data_dir), new_folder(spark)
+    refreshed = replace(Delivery.in_folder(lake.path("bronze", "refreshed")), events=lake.bronze.events)
+    land_dimensions(
+        CUSTOMERS.refreshed(*read_tables(spark, data_dir, "dim_customer", "customer_feed")),
+        PRODUCTS.refreshed(*read_tables(spark, data_dir, "dim_product", "product_feed")),
+        refreshed,
+    )
+    for bronze in (lake.bronze, refreshed):
+        run_lake(spark, lake.root, bronze)
+        export_lake(lake, target)
+    return money_as_double(exported_datasets(spark, target))

@@ -49,15 +49,15 @@ WHERE {VALID_REVENUE} AND {VALID_QUANTITY} AND {known("customer_id", customers)}
 SILVER_ORDERS = clean_orders()
 
 
-def _respelt(field: str) -> str:
-    """A field's JSON text with numbers spelt as Spark spells them: 2.0 as 2, and 1e30 as 1.0E30."""
-    number = rf"regexp_replace(regexp_replace({json_text(field)}, '\.0$', ''), '^(-?[0-9])e', '\1.0e')"
-    return f"if({json_number(field)} IS NULL, {json_text(field)}, upper({number})) AS {field}"
+def _as_written(field: str) -> str:
+    """A field's JSON text. DuckDB would respell a number, so that is taken from the line itself."""
+    number = rf"""regexp_extract(doc, '"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    return f"if({json_number(field)} IS NULL, {json_text(field)}, {number}) AS {field}"
 
 
 SILVER_FROM_JSON_LINES = clean_orders(f"""(
     SELECT seq, {json_strings("order_id", "customer_id", "product_id")},
-           {", ".join(map(_respelt, ("event_id", "event_time", "ingested_at", "status")))},
+           {", ".join(map(_as_written, ("event_id", "event_time", "ingested_at", "status")))},
            coalesce({json_number("revenue")}, TRY_CAST({json_string("revenue")} AS DOUBLE)) AS revenue,
            coalesce(trunc({json_number("quantity")}), {integer(json_string("quantity"), "BIGINT")}) AS quantity
     FROM {OBJECT_LINES}
@@ -163,3 +163,23 @@ FROM datasets
 
 
 MEDALLION_JOB = lake_run("dim_customer", "dim_product")
+
+
+def _refreshed(stored: str, feed: str, key: str, complete: str) -> str:
+    return f"""(
+    SELECT * EXCLUDE (seq, delivered_on) FROM (FROM {stored} UNION ALL BY NAME FROM {feed} WHERE {key} <> '' AND {complete})
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC NULLS LAST) = 1
+)"""
+
+
+_REFRESHED_RUN = lake_run(
+    _refreshed("dim_customer", "customer_feed", "customer_id", "region <> '' AND segment <> ''"),
+    _refreshed("dim_product", TYPED_PRODUCT_FEED, "product_id", "category <> '' AND unit_cost IS NOT NULL"),
+)
+
+LAKE_EXPORT_FIXED_PATHS = f"""
+SELECT if(dataset = 'clean_orders', 'silver/', 'gold/') || dataset || '.parquet' AS path, row_count, total_revenue,
+       estimated_profit
+FROM (SELECT 1 AS run, * FROM ({MEDALLION_JOB}) UNION ALL SELECT 2, * FROM ({_REFRESHED_RUN}))
+QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY published DESC, run DESC) = 1
+"""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.money import money_as_double
-from orderloom.modelled import build, marts, staging
+from orderloom.modelled import build, marts, seeds, staging
 from orderloom.plans.sales import sales_fact, with_costs
 from orderloom.quality.data_tests import run_tests
 from orderloom.sources.scratch import new_folder
@@ -13,6 +14,16 @@ from orderloom.sources.store import TableStore
 from orderloom.sources.tables import Star, read_star, read_table, read_tables
 
 
+def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored star as CSV, load the files with inferred types, and return the loaded orders."""
+    folder, store = new_folder(spark), TableStore(spark, new_folder(spark))
+    build.write_exports(read_star(spark, data_dir), folder)
+    seeds.load_seeds(store, folder)
+    # Ids that look like numbers, and columns without any value, are still presented in the orders' usual types.
+    orders, types = store.read("fact_orders"), {"order_date": "date", "revenue": "double", "quantity": "bigint"}
+    return orders.select(*[F.col(name).cast(types.get(name, "string")) for name in orders.columns])
+
+
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order export with lenient types and a normalised status, as the view ``stg_orders``."""
     export = read_table(spark, data_dir, "order_export")

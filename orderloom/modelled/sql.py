@@ -8,6 +8,12 @@ _ORDERS = f"""(
     FROM order_export
 )"""
 
+CSV_READ_INFERRED = f"""
+SELECT nullif(COLUMNS('_id$'), ''), order_date, nullif(status, '') AS status, {double("revenue")} AS revenue,
+       quantity::BIGINT AS quantity
+FROM fact_orders
+"""
+
 STG_ORDERS = f"SELECT * REPLACE ({double('revenue')} AS revenue) FROM {_ORDERS}"
 
 STG_CUSTOMERS = """

@@ -32,7 +32,10 @@ def with_costs(orders: DataFrame, products: DataFrame, probe: DataFrame | None =
     return priced.withColumns({"total_cost": total_cost(), "estimated_profit": estimated_profit()})
 
 
-def sales_fact(star: Star) -> DataFrame:
-    """Orders with their customer's and product's attributes, cost and profit. Orphans stay, with nulls."""
+def sales_fact(star: Star, *more: str) -> DataFrame:
+    """Orders with their customer's and product's attributes, cost and profit, and ``more`` of their own columns.
+
+    Orphans stay, with nulls.
+    """
     attributed = lookup(star.orders, star.customers, "customer_id")
-    return with_costs(attributed, star.products, probe=star.orders).select(*SALES_COLUMNS)
+    return with_costs(attributed, star.products, probe=star.orders).select(*SALES_COLUMNS, *more)

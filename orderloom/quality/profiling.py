@@ -66,11 +66,11 @@ def infer_column_types(rows: DataFrame) -> DataFrame:
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Text rows, such as a CSV file's, with every column cast to its inferred type."""
-    types = dict(infer_column_types(rows).select("column_name", "inferred_type").collect())
-    return rows.withColumns(
-        {name: F.trim(rows[name]).try_cast(kind) for name, kind in types.items() if kind != "string"}
-    )
+    """Text rows, such as a CSV file's, with every column cast to its inferred type. Columns may have any names."""
+    places = rows.toDF(*map(str, range(len(rows.columns))))
+    types = dict(infer_column_types(places).select("column_name", "inferred_type").collect())
+    typed = {place: F.trim(place).try_cast(kind) for place, kind in types.items() if kind != "string"}
+    return places.withColumns(typed).toDF(*rows.columns)
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

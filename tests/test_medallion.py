@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.medallion import gold, quarantine, queries, silver
+from orderloom.medallion.export import EXPORTS, export_lake
 from orderloom.medallion.job import published_datasets, run_lake
 from orderloom.medallion.lake import Lake
 from orderloom.sources.files import MissingDataset
@@ -89,8 +90,38 @@ def test_gold_needs_silver(spark, lake):
         ([event(1, event_time=None)], None),
     ],
 )
-def test_the_gate_names_what_is_wrong_with_the_rows(spark, orders, refusal):
-    assert gold.check_rows(Star(silver.as_orders(events_of(spark, *orders)), *dimensions(spark))).refusal == refusal
+def test_the_gate_names_what_is_wrong_with_the_rows(spark, lake, monkeypatch, orders, refusal):
+    star = Star(silver.as_orders(events_of(spark, *orders)), *dimensions(spark))
+    assert gold.check_rows(star).refusal == refusal
+    # With unique dimension keys, the one join that builds the fact finds the same.
+    monkeypatch.delattr(gold, "check_rows")
+    assert gold.stage_gold(lake.gold.begin(), star).refusal == refusal
+
+
+def test_gold_marts_are_sorted_by_day_or_by_falling_revenue(spark):
+    orders = [event(1, event_time=None), event(2), event(3, event_time="2026-01-01T00:00:00Z")]
+    orders.append(event(4, customer_id="C2", product_id="P2", revenue=150.01))
+    fact = gold.gold_fact(Star(silver.as_orders(events_of(spark, *orders)), *dimensions(spark)))
+    assert [[str(row[0]) for row in mart(fact).collect()] for mart in gold.MARTS.values()] == [
+        ["2026-01-01", "2026-04-01", "None"],
+        ["Toys", "Tools"],
+        ["Household", "Trade"],
+    ]
+
+
+def test_the_export_holds_only_the_latest_published_version(spark, lake, tmp_path):
+    def publish(*orders):
+        silver.publish_silver(lake.silver, events_of(spark, *orders), *dimensions(spark))
+        gold.publish_gold(lake, *dimensions(spark))
+        return export_lake(lake, f"file:{tmp_path}/out")
+
+    def exported(path):
+        return pq.read_table(tmp_path / "out" / path)["order_id"].to_pylist()
+
+    assert publish(event(1)) == publish(event(2)) == list(EXPORTS)
+    assert export_lake(lake, f"file:{tmp_path}/out") == []
+    assert publish(event(3, event_time="soon")) == ["silver/clean_orders.parquet"]
+    assert (exported("silver/clean_orders.parquet"), exported("gold/fct_sales.parquet")) == (["O3"], ["O2"])
 
 
 def test_the_gate_catches_a_mart_that_is_one_cent_off(spark, lake, monkeypatch):
