@@ -257,7 +257,8 @@ def _candidate_cells(cells: DataFrame) -> DataFrame:
     block = ["shingle", "clan", "size", "band"]
     blocks = postings.groupBy(*block).agg(F.max("reach").alias("best_reach"))
     probes = postings.select("shingle", F.struct("cell", "clan", "size", "reach").alias("probe"))
-    opened = probes.join(blocks, "shingle").where("probe.clan < clan AND size <= probe.reach AND probe.size <= best_reach")
+    listed = probes.join(blocks, "shingle").where("probe.clan < clan")
+    opened = listed.where("size <= probe.reach AND probe.size <= best_reach")
     met = opened.join(postings, block).where("probe.size <= reach")
     return met.select(F.col("probe.cell").alias("left_cell"), F.col("cell").alias("right_cell")).distinct()
 

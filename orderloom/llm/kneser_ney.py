@@ -27,7 +27,7 @@ _GRAMS_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``contexts`` has a row per ``context``: the discounted ``shares`` of its n-grams and the ``backoff`` left over."""
+    """``contexts`` has a row per ``context``: the discounted ``shares`` of its n-grams and the ``backoff`` left."""
 
     order: int
     contexts: DataFrame
@@ -48,12 +48,13 @@ class KneserNeyModel:
                 F.sum("count").alias("total"),
                 F.collect_list(F.struct("gram", (F.col("count") - discount).alias("left"))).alias("grams"),
             )
-            shares = F.transform_values(F.map_from_entries(F.sort_array("grams")), lambda _, left: left / F.col("total"))
+            discounted = F.map_from_entries(F.sort_array("grams"))
+            shares = F.transform_values(discounted, lambda _, left: left / F.col("total"))
             backoff = F.aggregate(F.map_values("shares"), F.lit(1.0), lambda rest, share: rest - share)
             return cls(order, keep(sums.select("context", shares.alias("shares")).withColumn("backoff", backoff)))
 
     def with_log_probabilities(self, grams: DataFrame) -> DataFrame:
-        """Add ``log_probability`` of the last byte to rows with a distinct full-length ``gram``, by joining all orders."""
+        """Add the last byte's ``log_probability`` to rows with a distinct full-length ``gram``, in one join."""
         asked = grams.select("*", _endings("gram", self.order)).select("*", _context("ending"))
         # Short contexts are hot, and are as hot among the endings of the model's own.
         probe = self.contexts.select(_endings("context", self.order)).select(F.col("ending").alias("context"))

@@ -149,6 +149,7 @@ def _with_total_before(rows: DataFrame, group: list[str], order: list[str], amou
     band = [*group, "band"]
     rows = rows.withColumn("band", F.floor(F.col(order[0]) * _BANDS_PER_TASK * shuffle_partitions(rows.sparkSession)))
     through = F.sum("total").over(Window.partitionBy(*group).orderBy("band"))
-    bands = rows.groupBy(*band).agg(F.sum(amount).alias("total")).select(*band, (through - F.col("total")).alias("before"))
+    totals = rows.groupBy(*band).agg(F.sum(amount).alias("total"))
+    bands = totals.select(*band, (through - F.col("total")).alias("before"))
     within = F.sum(amount).over(Window.partitionBy(*band).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return rows.join(bands, band).withColumn("before", F.col("before") + within - amount)

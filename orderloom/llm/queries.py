@@ -60,11 +60,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all those labelled as good, and whether its language keeps it."""
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
-    return classify_quality(docs, KneserNeyModel.train(only_documents(use_all_cores(docs), labels.where("quality = 1"))))
+    trusted = only_documents(use_all_cores(docs), labels.where("quality = 1"))
+    return classify_quality(docs, KneserNeyModel.train(trusted))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by the longest of ``URL_RULES`` that fits, or else by the models that they teach."""
+    """Whether each page is allowed: by the longest of ``URL_RULES`` that fits, or else by the models they teach."""
     return filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 

@@ -77,7 +77,8 @@ class KernelMachine:
         for _ in range(_NEWTON_STEPS):
             support = shortfalls(weights) > 0
             weighted = features[support].T * costs[support].astype(np.float32)
-            best = np.linalg.solve(weighted @ features[support] + np.eye(len(weights)), weighted @ (signs[support] - BIAS))
+            curvature = weighted @ features[support] + np.eye(len(weights))
+            best = np.linalg.solve(curvature, weighted @ (signs[support] - BIAS))
             trials = [(weights + (best - weights) / 2**halving).astype(np.float32) for halving in range(6)]
             weights = min(trials, key=lambda trial: costs @ shortfalls(trial) ** 2 + trial @ trial)
         return cls(landmarks, nystroem @ weights)

@@ -176,8 +176,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_stem, (names, numbers) in kinds.items():
             pairs = np.sort(texts << 32 | np.asarray(numbers))
             holders, held = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
-            toxic, clean = (np.bincount(held[is_toxic[holders] == mark], minlength=len(names)) for mark in (True, False))
-            yield pa.record_batch({"term": names, "is_stem": np.full(len(names), is_stem), "toxic": toxic, "clean": clean})
+            by_label = {"toxic": held[is_toxic[holders]], "clean": held[~is_toxic[holders]]}
+            counts = {label: np.bincount(own, minlength=len(names)) for label, own in by_label.items()}
+            yield pa.record_batch({"term": names, "is_stem": np.full(len(names), is_stem), **counts})
 
 
 def _toxic_sentences(examples: DataFrame, counts: DataFrame, limit: int) -> dict[tuple[bytes, ...], int]:
@@ -230,7 +231,7 @@ def _fit(sentences: dict[tuple[bytes, ...], int], clean_terms: DataFrame, n_land
     return machine
 
 
-def _examples(positives: Counter, negatives: dict[bytes, int], varied: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def _examples(positives: Counter, negatives: dict[bytes, int], varied: int) -> tuple[list, np.ndarray, np.ndarray]:
     """Terms, signs and costs. The ``varied`` commonest insults also come with a character inserted at each place."""
     rows = [(term, _COST * count) for term, count in positives.items()]
     rows += [(term, -_COST * count) for term, count in negatives.items()]

@@ -108,7 +108,8 @@ def _log_ratios(grams: DataFrame, max_context: int, min_context_count: int, scra
     """Per distinct gram, how much likelier its last character is in a blocked URL. Decimals add up in any order."""
     learnt = [F.count_if((F.col("label") == verdict) & ~F.col("held_out")).alias(verdict) for verdict in VERDICTS]
     endings = F.array(*[F.right("gram", F.lit(context + 1)) for context in range(max_context + 1)])
-    counted = scratch.keep(grams.groupBy("gram").agg(*learnt)).select("*", F.posexplode(endings).alias("order", "ending"))
+    distinct = scratch.keep(grams.groupBy("gram").agg(*learnt))
+    counted = distinct.select("*", F.posexplode(endings).alias("order", "ending"))
 
     # A context has at most one row per character of the alphabet.
     context = Window.partitionBy(F.left("ending", F.length("ending") - 1))

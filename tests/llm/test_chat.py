@@ -31,8 +31,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
         (2, "rating", None, "good"),
     ]
     log = [(7, seq, *event) for seq, event in enumerate(events)]
-    redelivered = log[5:8]
-    assert rows_of(fold_events(log_of(spark, log + redelivered))) == [(7, 1, "user", "Hello"), (7, 2, "assistant", "Hi!!")]
+    with_redeliveries = log_of(spark, log + log[5:8])
+    assert rows_of(fold_events(with_redeliveries)) == [(7, 1, "user", "Hello"), (7, 2, "assistant", "Hi!!")]
     assert rows_of(format_conversations(log_of(spark, log))) == [
         (7, 0, "<turn>user<text>Hello</turn>\n<turn>assistant<text>Hi!!</turn>\n", [(50, 4)])
     ]
@@ -50,9 +50,9 @@ def test_any_roles_and_texts_can_be_read_back(spark, template):
     pieces = [template.start, template.body, template.end, "<", "/turn>", "&", "lt;", "amp;", "\\", "\n", "é📦", " "]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(8))) for _ in range(3000)] + ["long " * 200_000]
     turns = [(rng.choice(["user", "assistant", "assistant", rng.choice(texts[:99])]), text) for text in texts]
-    rendered = format_conversations(log_of(spark, [(1, n, n, "message", *turn) for n, turn in enumerate(turns)]), template)
-    formatted = F.col("formatted")
-    parsed, masked = rendered.select(template.parse(formatted), template.masked_texts(formatted, F.col("loss_spans"))).first()
+    log = log_of(spark, [(1, number, number, "message", *turn) for number, turn in enumerate(turns)])
+    read_back = template.parse(F.col("formatted")), template.masked_texts(F.col("formatted"), F.col("loss_spans"))
+    parsed, masked = format_conversations(log, template).select(*read_back).first()
     assert parsed == turns
     assert masked == [text for role, text in turns if role == "assistant"]
 

@@ -32,7 +32,8 @@ def brute_force(rows, items, width):
 
 
 def search(spark, rows, items, *options):
-    return rows_of(find_contamination(documents(spark, rows), frame(spark, "item_id bigint, text string", items), *options))
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    return rows_of(find_contamination(documents(spark, rows), benchmark, *options))
 
 
 @pytest.mark.parametrize(("width", "shard_bytes"), [(10, 1 << 20), (3, 1500)])

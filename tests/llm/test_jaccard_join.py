@@ -55,9 +55,9 @@ def test_components_are_the_same_without_link_counts_or_broadcasts(spark, no_bro
 
 def test_odd_rows(spark):
     long_text = words(random.Random(0), 100_000)
-    rows = [(1, None), (2, ""), (3, " \t\n"), (None, "a b"), (4, "A\vb"), (5, " a  B\r"), (6, "a b c"), (7, "É"), (8, "é")]
-    rows += [(9, "x y"), (9, "x y"), (10, "a b"), (11, "a b\0"), (12, " ".join(long_text))]
-    rows += [(13, " ".join(long_text[500:]))]
+    rows = [(1, None), (2, ""), (3, " \t\n"), (None, "a b"), (4, "A\vb"), (5, " a  B\r"), (6, "a b c")]
+    rows += [(7, "É"), (8, "é"), (9, "x y"), (9, "x y"), (10, "a\u00a0b"), (11, "a b\0")]
+    rows += [(12, " ".join(long_text)), (13, " ".join(long_text[500:]))]
     assert rows_of(jaccard_join(documents(spark, rows), 4, 0.85)) == brute_force(rows, 4, 0.85)
 
 

@@ -42,7 +42,8 @@ def test_a_hot_list_and_many_queries_are_split_into_tiles(spark, no_broadcast):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 0, 0]]
-    rows = table_of([1, 2, 2, 3, 4, None, *range(10, 17)], [[1, 0], [0, 2], [0, 2], [0, -1e30], [-1, 0], [1, 0], *unusable])
+    usable = [[1, 0], [0, 2], [0, 2], [0, -1e30], [-1, 0], [1, 0]]
+    rows = table_of([1, 2, 2, 3, 4, None, *range(10, 17)], usable + unusable)
     rows = with_clashing_columns(spark.createDataFrame(rows))
     found = nearest_neighbours(rows, rows.where("vec_id = 1 OR vec_id >= 10 OR vec_id IS NULL"))
     assert rows_of(found) == [(1, 1, 2, 0), (1, 2, 3, 0), (1, 3, 4, -1)]

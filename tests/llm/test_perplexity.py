@@ -72,5 +72,6 @@ def test_empty_tables(spark):
 
 def test_good_documents_stay_and_most_poor_ones_go(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
-    outcomes = Counter(rows_of(document_quality(spark, f"{data_root}/sf0.01").join(labels, "doc_id"), "quality", "keep"))
+    judged = document_quality(spark, f"{data_root}/sf0.01").join(labels, "doc_id")
+    outcomes = Counter(rows_of(judged, "quality", "keep"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, False] > 3 * outcomes[0, True]

@@ -20,7 +20,8 @@ NEUTRAL = "you are a the such what idea idiom morning more student studio worth
 
 def train(spark, rows, **options):
     labels = frame(spark, "doc_id bigint, toxic int", [(number, label) for number, (_, label) in enumerate(rows)])
-    return train_toxicity(documents(spark, enumerate(text for text, _ in rows)), with_clashing_columns(labels), **options)
+    docs = documents(spark, enumerate(text for text, _ in rows))
+    return train_toxicity(docs, with_clashing_columns(labels), **options)
 
 
 @pytest.fixture(scope="module")

@@ -64,7 +64,8 @@ def test_scores_equal_plain_markov_models_and_carry_over_to_unruled_urls(spark,
     topics = {"allow": ["garden", "library", "school", "news"], "block": ["casino", "pills", "free-bets", "win"]}
     truth = {}
     for verdict, ending in [("allow", "good"), ("block", "bad")] * 150 + [("allow", "org"), ("block", "org")] * 30:
-        truth["http://{}.{}/{}/{}".format(rng.choice(topics[verdict]), ending, *rng.choices(topics[verdict], k=2))] = verdict
+        host, folder, page = rng.choices(topics[verdict], k=3)
+        truth[f"http://{host}.{ending}/{folder}/{page}"] = verdict
     urls, rules = list(truth), [UrlRule("allow", "good"), UrlRule("block", "bad")]
     pages = pages_of(spark, enumerate(urls))
     found = rows_of(filter_urls(pages, rules, 3, 2), "page_id", "verdict", "score")
