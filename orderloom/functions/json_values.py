@@ -69,7 +69,7 @@ def json_string(value: Column) -> Column:
 
 
 def json_text(value: Column) -> Column:
-    """A string unchanged, and any other value as JSON text without spaces. Numbers and keys stay as they were written."""
+    """A string unchanged, and any other value as JSON text without spaces. Numbers and keys stay as written."""
     untagged = F.regexp_replace(value, rf'(")\$({_IN_STRING}")|"?({_NUMBER})\$"?', "$1$2$3")
     return F.coalesce(json_string(value), untagged)
 

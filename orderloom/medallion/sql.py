@@ -167,7 +167,8 @@ MEDALLION_JOB = lake_run("dim_customer", "dim_product")
 
 def _refreshed(stored: str, feed: str, key: str, complete: str) -> str:
     return f"""(
-    SELECT * EXCLUDE (seq, delivered_on) FROM (FROM {stored} UNION ALL BY NAME FROM {feed} WHERE {key} <> '' AND {complete})
+    SELECT * EXCLUDE (seq, delivered_on)
+    FROM (FROM {stored} UNION ALL BY NAME FROM {feed} WHERE {key} <> '' AND {complete})
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC NULLS LAST) = 1
 )"""
 

@@ -29,7 +29,8 @@ def top_partners(memberships: DataFrame, limit: int, min_shared: int = 1, chunk_
 
     pairs = _chunk_pairs(members, large, chunk_items, task_count(memberships))
     pairs = pairs.select(F.explode("codes").alias("low"), "others").select("low", F.explode("others").alias("high"))
-    counts = pairs.where("low < high").groupBy("low", "high").count().withColumn("shared", F.expr("count + (low & high & 1)"))
+    counts = pairs.where("low < high").groupBy("low", "high").count()
+    counts = counts.withColumn("shared", F.expr("count + (low & high & 1)"))
     both_ways = F.expr("stack(2, shiftright(low, 1), shiftright(high, 1), shiftright(high, 1), shiftright(low, 1))")
     partners = counts.where(F.col("shared") >= min_shared).select(both_ways.alias("item", "partner"), "shared")
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("shared"), "partner"))
@@ -52,7 +53,8 @@ def _chunk_pairs(members: DataFrame, large: DataFrame, chunk_items: int, tasks:
     chunks = F.coalesce(F.ceil(F.col("count") / chunk_items).cast("int"), F.lit(1))
     sized = lookup(members, large, "basket", spread_by=["code"]).withColumn("chunks", chunks)
     pieces = sized.groupBy("basket", "chunks", F.pmod(F.hash("code"), "chunks").alias("own"))
-    sent = pieces.agg(F.collect_list("code").alias("codes")).withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    sent = pieces.agg(F.collect_list("code").alias("codes")).withColumn("other", every_chunk)
     mirrored = sent.selectExpr("basket", "other AS own", "own AS other", "codes AS others")
     # Chunks are few bytes and much work, so Spark is not left to merge their partitions by size.
     keys = ["basket", "own", "other"]

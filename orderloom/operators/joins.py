@@ -19,7 +19,7 @@ _PROBE_FRACTION = 0.01
 
 
 def _salt_count(rows: DataFrame, key: str, salts: int) -> Column:
-    """A key's share of the salts, from its share of a probe of the rows. It only steers the salting, never the result."""
+    """A key's share of the salts, from its share of a probe of the rows. It never changes the result."""
     counts = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).rollup(key).count()
     counts = dict(counts.orderBy(F.desc("count"), key).take(salts + 1))
     total, keys_by_need = counts.pop(None, 0), defaultdict(list)

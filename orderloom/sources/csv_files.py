@@ -55,7 +55,8 @@ def write_csv(frame: DataFrame, path: str, line_end: str = "\n") -> None:
         frame.write.options(**_WRITE_OPTIONS).csv(path)
         return
     files, record = task_count(frame), _record(frame[name].cast("string") for name in frame.columns)
-    headers = frame.sparkSession.range(files).select(F.col("id").cast("int"), F.lit(-1), _record(map(F.lit, frame.columns)))
+    header = _record(map(F.lit, frame.columns))
+    headers = frame.sparkSession.range(files).select(F.col("id").cast("int"), F.lit(-1), header)
     records = frame.select(F.spark_partition_id() % files, F.monotonically_increasing_id(), record)
     lines = headers.union(records).toDF("file", "place", "line").repartitionById(files, "file")
     lines.sortWithinPartitions("place").select("line").write.options(lineSep=line_end, maxRecordsPerFile=0).text(path)

@@ -186,7 +186,7 @@ class Transaction(Snapshot):
         return self.spark.read.schema(_ddl(frame)).parquet(path, recursiveFileLookup=True)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table's many small files as even ones, without rows that upserts replaced. Periods need no such care."""
+        """Merge a table's small files, leaving out rows that upserts replaced. Periods need no such care."""
         if self._keys(name):
             table = self._tables[name]
             self.replace(name, self._latest(name))

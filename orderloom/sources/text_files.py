@@ -1,7 +1,7 @@
 """Text files read in parallel without losing their order.
 
-Files count in the order of their paths, and in a stream in the order of their arrival. No more than a row per file or per
-split of a file is ever collected, a list that Spark itself needs to plan the scan.
+Files count in the order of their paths, and in a stream in the order of their arrival. No more than a row per file or
+per split of a file is ever collected, a list that Spark itself needs to plan the scan.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def _with_origin(text: DataFrame, *more: Column) -> DataFrame:
 
 
 def in_file_order(scanned: DataFrame) -> DataFrame:
-    """Replace ``file`` and ``split_start`` with a ``seq`` of three numbers that sorts in file order, in the same pass."""
+    """Replace ``file`` and ``split_start`` with a ``seq`` of three numbers that sorts in file order, in one pass."""
     files = sorted(re.sub(_SCHEME, "", file) for file in scanned.inputFiles())
     rows = scanned.withColumn("_row", F.monotonically_increasing_id())
     path = F.btrim(F.substr("file", F.instr("file", ":") + 1), F.lit("/"))

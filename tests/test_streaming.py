@@ -132,7 +132,8 @@ def test_files_count_in_order_of_arrival_whatever_the_batch_size(spark, tmp_path
     for arrival, (name, revenue) in enumerate({"9.jsonl": 10, "10.jsonl": 99}.items(), 1):
         (inbox / name).write_text(f"broken {name}\n{line(1, revenue=revenue)}\n")
         os.utime(inbox / name, (arrival, arrival))
-    run_once(loads.load_warehouse(warehouse, replace(write_delivery(tmp_path / "in", []), events=str(inbox)), max_files))
+    inputs = replace(write_delivery(tmp_path / "in", []), events=str(inbox))
+    run_once(loads.load_warehouse(warehouse, inputs, max_files))
     assert warehouse.snapshot().row_count("pipeline_runs") == runs
     assert rows_of(warehouse.read("fact_orders"), "revenue") == [(10,)]
     rejected = rows_of(warehouse.read("rejected_events"), "event_id", "payload")

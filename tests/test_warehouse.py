@@ -191,9 +191,10 @@ def test_the_ledger_reverses_a_sale_once_even_if_its_order_spans_many_tasks(spar
     warehouse.publish("fact_orders", table(spark, "fact_orders", [fact(0, "2026-05-01"), fact(99, "2026-01-01")]))
     statuses = ["returned", "returned", "cancelled", "completed", "completed"] * 8
     events = in_sequence(event(number, order_id="O0", status=status) for number, status in enumerate(statuses, 1))
-    entries = ledger.book_revenue(warehouse.begin(), valid_events(table(spark, "order_events", events), *dimensions(spark)))
-    changes = [("E0", 10)] + [(f"E{5 * turn + step}", amount) for turn in range(8) for step, amount in ((1, -50), (4, 50))]
-    changes[1] = ("E1", -10)
+    valid = valid_events(table(spark, "order_events", events), *dimensions(spark))
+    entries = ledger.book_revenue(warehouse.begin(), valid)
+    changes = [("E0", 10), ("E1", -10), ("E4", 50)]
+    changes += [(f"E{5 * turn + step}", amount) for turn in range(1, 8) for step, amount in ((1, -50), (4, 50))]
     assert rows_of(entries.where("order_id = 'O0'"), "entry_no", "event_id", "amount", "posted_on") == [
         (number, *change, date(2026, 5, 1)) for number, change in enumerate(changes, 1)
     ]

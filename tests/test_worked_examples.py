@@ -65,7 +65,8 @@ def test_the_cube_tells_subtotals_from_null_labels(run):
 
 def test_the_bridge_counts_a_return_twice_between_gross_and_net(run):
     orders = facts("2026-01-01 10", "2026-01-31 3 returned", "2026-01-09 2 Completed", "2026-02-01 1 cancelled")
-    assert run(plans.net_to_gross_bridge, fact_orders=orders) == [("2026-01", 15, 10, 3, 2, 7), ("2026-02", 1, 0, 0, 1, 0)]
+    found = run(plans.net_to_gross_bridge, fact_orders=orders)
+    assert found == [("2026-01", 15, 10, 3, 2, 7), ("2026-02", 1, 0, 0, 1, 0)]
 
 
 BUYERS = facts(
@@ -99,13 +100,13 @@ def test_an_empty_month_makes_buyers_lapse_and_come_back(run):
 def test_gaps_use_distinct_days_and_the_lower_median(run):
     others = "2026-01-01 1 completed C2", "2026-01-01 1 completed C3", "2026-01-01 1 completed C9"
     orders = facts("2026-01-01", "2026-01-01", "2026-01-02", "2026-01-12", *others)
-    assert run(plans.repeat_purchase_gaps, fact_orders=orders) == [(None, 1, 0, 0, None, None), ("Trade", 2, 1, 2, 5.5, 1)]
+    found = run(plans.repeat_purchase_gaps, fact_orders=orders)
+    assert found == [(None, 1, 0, 0, None, None), ("Trade", 2, 1, 2, 5.5, 1)]
 
 
 def test_equal_values_get_equal_rfm_scores(run):
-    orders = facts(
-        "2026-01-01 5", "2026-01-08 5", "2026-01-08 10 completed C2", "2026-01-03 11 completed C3", "2026-01-10 1 returned"
-    )
+    others = "2026-01-08 10 completed C2", "2026-01-03 11 completed C3"
+    orders = facts("2026-01-01 5", "2026-01-08 5", "2026-01-10 1 returned", *others)
     assert run(plans.customer_rfm, fact_orders=orders) == [
         ("C1", 2, 2, 10, 2, 4, 1),
         ("C2", 2, 1, 10, 2, 1, 1),
@@ -189,7 +190,8 @@ def test_the_profile_breaks_ties_and_measures_by_code_point(run):
 
 
 def test_drift_counts_a_fields_last_value_and_no_nested_ones(run):
-    lines = [(1, '{"a": 1, "a": "1", "b": {"c": 1}}'), (2, '{"a": "x", "b": null}'), (2, '{"a": -1e3}'), (2, '{"z": NaN}')]
+    lines = [(1, '{"a": 1, "a": "1", "b": {"c": 1}}'), (2, '{"a": "x", "b": null}')]
+    lines += [(2, '{"a": -1e3}'), (2, '{"z": NaN}')]
     assert run(quality.json_schema_drift, event_lines=[(seq, *row) for seq, row in enumerate(lines)]) == [
         (1, "a", "string", 1, True),
         (1, "b", "object", 1, True),
@@ -213,7 +215,8 @@ def test_the_first_sound_event_is_the_lost_correction(run):
 
 
 def test_the_validators_disagree_on_status_and_on_keys(run):
-    events = [event(1), event(1, order_id="O2"), event(3, order_id="O1"), event(4, status="lost"), event(5, order_id="")]
+    events = [event(1), event(1, order_id="O2"), event(3, order_id="O1")]
+    events += [event(4, status="lost"), event(5, order_id="")]
     assert run(quality.validator_disagreement, order_events=in_sequence(events)) == [
         ("accepted", "accepted", 1),
         ("accepted", "duplicate", 1),
@@ -230,9 +233,10 @@ def test_links_chain_but_an_event_id_never_matches_an_order_id(run):
 
 
 def test_exactly_two_hours_is_not_late(run):
-    times = ("04-01T09:59:59.9Z", "04-01T14:00:00+02:00", "04-01T12:00:01", "04-02T10:00:00Z", "04-02T10:00:01Z", "soon")
+    times = ("04-01T09:59:59.9Z", "04-01T14:00:00+02:00", "04-01T12:00:01", "04-02T10:00:00Z", "04-02T10:00:01Z", "")
     events = in_sequence(event(number, ingested_at=f"2026-{time}") for number, time in enumerate(times))
-    assert run(quality.late_arrival_profile, order_events=events) == [(day("2026-04-01"), 5, 1, 3, 1, 7201, 86401, 86401)]
+    found = run(quality.late_arrival_profile, order_events=events)
+    assert found == [(day("2026-04-01"), 5, 1, 3, 1, 7201, 86401, 86401)]
 
 
 def test_replayed_and_invalid_events_are_no_key_conflicts(run):
@@ -243,7 +247,8 @@ def test_replayed_and_invalid_events_are_no_key_conflicts(run):
 
 def test_rejection_rates_count_duplicates_among_the_received(run):
     lines = [(1, 1, line(1)), (2, 1, "{"), (3, 1, line(1)), (4, 2, line(2, customer_id="C2"))]
-    found = run(warehouse.warehouse_rejection_rates, event_lines=lines, customer_feed=CUSTOMER_FEED, product_feed=PRODUCT_FEED)
+    feeds = {"customer_feed": CUSTOMER_FEED, "product_feed": PRODUCT_FEED}
+    found = run(warehouse.warehouse_rejection_rates, event_lines=lines, **feeds)
     assert found == [(1, "malformed json", 1, 2, 3, 33.33), (2, "unknown customer", 1, 4, 1, 100)]
 
 
