@@ -1,4 +1,4 @@
-"""Turn ``documents`` into a training mix: drop toxic texts, near copies, repeated passages and benchmark leaks, then mix.
+"""Turn ``documents`` into a training mix without toxic texts, near copies, repeated passages or benchmark leaks.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus tables. Null and
 empty texts pass every filter and weigh nothing in the mix. Rows without a ``doc_id`` cannot be judged and go in the
@@ -40,8 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the characters in 50-byte strings of earlier documents. A document that loses all its text goes."""
-    cut = remove_repeated_passages(docs, min_bytes=50, whole_characters=True, carry=["lang", "source"])
-    left = cut.where("length(kept) > 0 OR n_bytes = 0").withColumn("text", F.col("kept").cast("string"))
+    marked = docs.withColumn("has_text", F.col("text").isNotNull())
+    cut = remove_repeated_passages(marked, min_bytes=50, whole_characters=True, carry=["lang", "source", "has_text"])
+    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
+    left = cut.where("length(kept) > 0 OR n_bytes = 0").withColumn("text", text)
     return _recounted(left).select(*COLUMNS)
 
 
