@@ -7,6 +7,9 @@ belong there. However frequent a key is, its shard gets it once per slab.
 Slabs and shards are plain Spark groups, both as many as the size of the text calls for. Their contents follow from
 hashes and are sorted on arrival, so a task that is run again gives the same rows. Spark shuffles the text once and
 reuses that shuffle for every pass of a query.
+
+The more shards there are, the fewer keys a parcel holds, until it is an ordinary row. Slabs therefore grow with
+``spark.sql.files.maxPartitionBytes``. A Python worker needs some 30 times a slab's size.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from orderloom.llm.arrays import Texts, lists, offsets_of, run_offsets, whole
+from orderloom.operators.sizing import split_bytes
 
-SLAB_BYTES = 4 << 20
+_MIN_SLAB_BYTES = 4 << 20
+_SLABS_PER_SPLIT = 8
 _CODEC = "zstd"
 
 
@@ -80,10 +85,11 @@ def decompress(column: pa.ChunkedArray) -> pa.Array:
 class Slabs:
     """The ``doc_id``, ``text`` and ``carry`` columns of the rows that have an id, dealt into slabs by its hash."""
 
-    def __init__(self, docs: DataFrame, carry: Sequence[str] = (), slab_bytes: int = SLAB_BYTES):
+    def __init__(self, docs: DataFrame, carry: Sequence[str] = (), min_bytes: int = _MIN_SLAB_BYTES):
         row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *carry).alias("row")
         docs = docs.where(F.col("doc_id").isNotNull()).select(row, F.col("text").cast("string"))
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
+        slab_bytes = max(min_bytes, split_bytes(docs.sparkSession) // _SLABS_PER_SPLIT)
         self.count = max(size // slab_bytes, 2 * docs.sparkSession.sparkContext.defaultParallelism)
         self._row_type = docs.schema["row"].dataType.toNullable()
         dealt = docs.withColumn("slab", F.pmod(F.xxhash64("row.doc_id"), self.count).cast("int"))

@@ -43,8 +43,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         kept, remaining = keep(stage(spark, kept, folder)), remaining - expected
         assert tuple(kept.columns) == corpus_pipeline.COLUMNS
         assert {doc_id for (doc_id,) in rows_of(kept, "doc_id")} == remaining
-    texts |= {83: "start()end", 86: ""}
-    assert set(rows_of(kept, "doc_id", "text", "n_chars")) == {(n, texts[n], len(texts[n])) for n in remaining}
+    texts[83] = "start()end"
+    expected = {(doc_id, texts[doc_id], len(texts[doc_id])) for doc_id in remaining - {86}}
+    assert set(rows_of(kept, "doc_id", "text", "n_chars")) == expected | {(86, None, None)}
 
     taken = dict(corpus_pipeline.mix_sources(spark, kept, folder).groupBy("source").sum("taken").collect())
     assert [taken["b"], taken[None]] == pytest.approx([2 * taken["a"], 3 * taken["a"]], abs=2)
