@@ -129,8 +129,8 @@ def _seed_hashes(texts: Texts, anchors: _Anchors, shape: _Shape) -> np.ndarray:
 def _ask(slab: Slab, replies: pa.Table, shape: _Shape, hot_seed_count: int) -> pa.Table:
     """Parcels of the slab's distinct contexts, each with the first document that has it.
 
-    The first parcel also holds notes that come back unread: the ``places`` of the contexts in those documents, and
-    the bytes that they have ``covered`` in later ones.
+    One parcel, another for each slab, also holds notes that come back unread: the ``places`` of the contexts in those
+    documents, and the bytes that they have ``covered`` in later ones.
     """
     anchors, shards = _shared_anchors(slab, replies, shape, hot_seed_count)
     contexts, context_of = _distinct_contexts(slab.texts, anchors, shape)
@@ -142,9 +142,9 @@ def _ask(slab: Slab, replies: pa.Table, shape: _Shape, hot_seed_count: int) -> p
     later = docs > first_docs[context_of]
     places = np.column_stack([anchors.position[~later] - shape.reach, np.argsort(order)[context_of[~later]]])
     covered = np.column_stack(_merged(slab.texts, anchors.first[later], anchors.end[later] - 1 + shape.window))
-    all_in_first = np.minimum(np.arange(len(parcels) + 1), 1)
+    all_in_one = np.arange(len(parcels) + 1) > slab.number % max(len(parcels), 1)
     for name, note in {"places": places, "covered": covered}.items():
-        parcels = parcels.append_column(name, pack(note.astype(np.int32), all_in_first * len(note)))
+        parcels = parcels.append_column(name, pack(note.astype(np.int32), all_in_one * len(note)))
     return parcels.set_column(2, "contexts", compress(parcels["contexts"]))
 
 
