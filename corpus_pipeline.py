@@ -7,7 +7,7 @@ first stage; rows that share one are kept or dropped together. Columns that ``do
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +71,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet until the next has been written."""
-    docs, stored = read_corpus_table(spark, sf_dir), ExitStack()
+    docs, previous = read_corpus_table(spark, sf_dir), nullcontext()
     for _, stage in STAGES:
-        with stored:
-            stored = Scratch(spark)
-            docs = stored.keep(stage(spark, docs, sf_dir))
+        scratch = Scratch(spark)
+        with previous:
+            docs = scratch.keep(stage(spark, docs, sf_dir))
+        previous = scratch
     return docs
 
 
