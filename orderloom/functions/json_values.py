@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # No sender can know this name, and so none can pass off a part of a line as the whole.
 _END = f"end_{secrets.token_hex(12)}"
-_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_IN_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
-from orderloom.operators.sizing import task_count
+from orderloom.operators.joins import lookup, measured
+from orderloom.operators.sizing import task_count, unshuffled_if_tiny
 from orderloom.sources.scratch import keep
 
 CHUNK_ITEMS = 512
@@ -19,11 +19,11 @@ CHUNK_ITEMS = 512
 def top_partners(memberships: DataFrame, limit: int, min_shared: int = 1, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """Each item's ``limit`` partners with the most ``shared`` baskets, by ``rank``; ties go to the lower number.
 
-    ``memberships`` has a ``basket`` and a whole-numbered ``item``. Repeated rows count once, and pairs that share
-    fewer than ``min_shared`` baskets are left out.
+    ``memberships`` has a ``basket`` and a whole-numbered ``item``, and is read several times. Repeated rows count once,
+    and pairs that share fewer than ``min_shared`` baskets are left out.
     """
-    members = keep(memberships.select("basket", (F.col("item") * 2).alias("code")).distinct())
-    large = keep(members.groupBy("basket").count().where(F.col("count") > chunk_items))
+    members = memberships.select("basket", (F.col("item") * 2).alias("code"))
+    large = keep(unshuffled_if_tiny(members).groupBy("basket").count().where(F.col("count") > chunk_items))
     if min_shared > 1 and (largest := large.orderBy(F.desc("count"), "basket").first()):
         members = _without_basket(members, largest["basket"])
 
@@ -44,7 +44,8 @@ def _without_basket(members: DataFrame, basket: object) -> DataFrame:
     the largest basket, such as a walk-in account's, are never generated.
     """
     is_own = F.col("basket") == basket
-    marked = lookup(members.where(~is_own), members.where(is_own).select("code", F.lit(1).alias("mark")), "code")
+    marks = unshuffled_if_tiny(members.where(is_own).select("code")).distinct().withColumn("mark", F.lit(1))
+    marked = lookup(members.where(~is_own), measured(marks), "code")
     return marked.select("basket", (F.col("code") + F.coalesce("mark", F.lit(0))).alias("code"))
 
 
@@ -54,7 +55,7 @@ def _chunk_pairs(members: DataFrame, large: DataFrame, chunk_items: int, tasks:
     sized = lookup(members, large, "basket", spread_by=["code"]).withColumn("chunks", chunks)
     pieces = sized.groupBy("basket", "chunks", F.pmod(F.hash("code"), "chunks").alias("own"))
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    sent = pieces.agg(F.collect_list("code").alias("codes")).withColumn("other", every_chunk)
+    sent = pieces.agg(F.collect_set("code").alias("codes")).withColumn("other", every_chunk)
     mirrored = sent.selectExpr("basket", "other AS own", "own AS other", "codes AS others")
     # Chunks are few bytes and much work, so Spark is not left to merge their partitions by size.
     keys = ["basket", "own", "other"]

@@ -10,7 +10,7 @@ from orderloom.functions.orders import is_completed
 from orderloom.operators.cooccurrence import top_partners
 from orderloom.operators.joins import kept_for_lookup, lookup
 from orderloom.operators.quantiles import MEDIAN, exact_quantiles
-from orderloom.operators.ranking import with_rank
+from orderloom.operators.sizing import unshuffled_if_tiny
 from orderloom.plans.reports import net_revenue, order_count, order_month, with_month_label
 from orderloom.sources.scratch import keep
 
@@ -27,13 +27,14 @@ def best_sellers(facts: DataFrame, products: DataFrame, limit: int = 5) -> DataF
 
 def bought_together(facts: DataFrame, limit: int = 5, min_shared: int = 2) -> DataFrame:
     """For each product, the others that most of its buyers also bought, and the ``lift`` over chance."""
-    purchases = facts.where(is_completed()).select("customer_id", "product_id")
-    buyer_counts = keep(purchases.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers")))
-    catalogue = keep(with_rank(buyer_counts, ["product_id"], "item").withColumn("item", F.col("item") - 1))
+    purchases = keep(facts.where(is_completed()).select("customer_id", "product_id").distinct())
+    products, customers = (unshuffled_if_tiny(purchases.select(key)) for key in ("product_id", "customer_id"))
+    buyer_counts = products.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    catalogue = keep(buyer_counts.orderBy("product_id").withColumn("item", F.monotonically_increasing_id()))
     others = catalogue.toDF("other_product_id", "other_buyers", "partner")
     baskets = lookup(purchases, catalogue, "product_id", "inner").select(F.col("customer_id").alias("basket"), "item")
-    partners = top_partners(baskets, limit, min_shared)
-    all_buyers = purchases.agg(F.count_distinct("customer_id").cast("double")).scalar()
+    partners = top_partners(keep(baskets), limit, min_shared)
+    all_buyers = customers.agg(F.count_distinct("customer_id").cast("double")).scalar()
     lift = F.col("shared") * all_buyers / (F.col("buyers").cast("double") * F.col("other_buyers"))
     return (
         lookup(kept_for_lookup(partners, [others]), others, "partner", "inner")

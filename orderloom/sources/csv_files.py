@@ -22,7 +22,8 @@ _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": Fals
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
-_POSITION = ("file", "split_start", "row")
+_SPLIT = ("file", "split_start")
+_POSITION = (*_SPLIT, "row")
 
 
 class MissingColumns(ValueError):
@@ -106,51 +107,58 @@ def _value(field: Column) -> Column:
 
 
 def _records(lines: DataFrame, header: str) -> DataFrame:
-    """The records after each file's header, as ``line``. Where every line is one already, they stay where they are."""
+    """The records after each file's header, as ``line``. A first pass finds out how little work that needs."""
     line = F.col("line")
     is_header, filled = without_carriage_return(line) == header, lines.where(_is_filled(line))
     files = unshuffled_if_tiny(filled).groupBy("file")
     surveyed = files.agg(
         F.min_by(is_header, F.when(F.col("split_start") == 0, F.col("row"))).alias("conforms"),
         ((F.count_if(is_header) == 1) & ~F.bool_or(_ends_in_quotes(line))).alias("plain"),
+        (F.max("split_start") == 0).alias("unsplit"),
     )
-    worst = surveyed.orderBy(F.asc_nulls_last("conforms"), "plain").first()
-    if worst and worst.conforms is False:
-        raise MissingColumns(f"the CSV header does not conform to {header!r} in {worst.file}")
-    return filled.where(~is_header) if not worst or worst.plain else _joined_lines(lines)
+    stranger = F.min(F.when(~F.col("conforms"), F.col("file")))
+    stranger, plain, unsplit = surveyed.agg(stranger, F.bool_and("plain"), F.bool_and("unsplit")).first()
+    if stranger:
+        raise MissingColumns(f"the CSV header does not conform to {header!r} in {stranger}")
+    if plain is not False:
+        return filled.where(~is_header)
 
+    cases = {"if_closed": _ends_in_quotes(line), "if_open": _ends_in_quotes(F.concat(F.lit('"'), line))}
+    first_filled = F.min(F.when(_is_filled(line), F.col("row"))).over(_in_order(_SPLIT))
+    lines = _chained(unshuffled_if_tiny(lines).withColumns(cases | {"header_row": first_filled}), _in_order(_SPLIT))
+    records = _within_splits(lines.withColumn("starts_open", F.lit(False))) if unsplit else _across_splits(keep(lines))
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
+    return records.withColumn("line", F.when(F.col("open"), unclosed).otherwise(line))
+
+
+def _within_splits(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record as far as they lie in one split."""
+    is_open = F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    continues = F.coalesce(F.lag(is_open).over(_in_order(_SPLIT)), "starts_open")
+    pieces = lines.withColumns({"open": is_open, "continues": continues}).where("NOT row <=> header_row")
+    return _glued(pieces, _SPLIT).where(F.col("continues") | _is_filled(F.col("line")))
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
+
+def _across_splits(lines: DataFrame) -> DataFrame:
     """Join the lines of each record, with a task for each split of a file.
 
-    A split does not know whether it starts inside quotes. It works out both cases, and one row per split then settles
-    which holds. Only the pieces of records that cross from one split into another meet in their file's task.
+    A split does not know whether it starts inside quotes. It has worked out both cases, and one row per split now
+    settles which holds. Only the pieces of records that cross from one split into another meet in their file's task.
     """
-    line, split = F.col("line"), ["file", "split_start"]
-    in_split, in_file = Window.partitionBy(*split).orderBy("row"), Window.partitionBy("file").orderBy("split_start")
-    cases = {"if_closed": _ends_in_quotes(line), "if_open": _ends_in_quotes(F.concat(F.lit('"'), line))}
-    lines = unshuffled_if_tiny(keep(_chained(unshuffled_if_tiny(lines).withColumns(cases), in_split)))
-
-    first_filled = F.min(F.when(_is_filled(line), F.col("row"))).alias("first_filled")
-    splits = lines.groupBy(*split).agg(*[F.max_by(case, "row").alias(case) for case in cases], first_filled)
-    splits = _chained(splits, in_file).select(
-        *split,
+    in_file = Window.partitionBy("file").orderBy("split_start")
+    ends = [F.max_by(name, "row").alias(name) for name in ("if_closed", "if_open", "header_row")]
+    starts = _chained(lines.groupBy(*_SPLIT).agg(*ends), in_file).select(
+        *_SPLIT,
         F.lag("if_closed", 1, False).over(in_file).alias("starts_open"),
-        F.when(F.count("first_filled").over(in_file) == 1, F.col("first_filled")).alias("header_row"),
-    )
-    pieces = (
-        lines.join(splits, split)
-        .withColumn("open", F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed")))
-        .withColumn("continues", F.coalesce(F.lag("open").over(in_split), "starts_open"))
-        .where(~F.col("row").eqNullSafe(F.col("header_row")))
+        F.when(F.count("header_row").over(in_file) == 1, F.col("header_row")).alias("header_row"),
     )
+    records = _within_splits(lines.drop("header_row").join(starts, list(_SPLIT)))
     is_whole = ~F.col("open") & ~F.col("continues")
-    within_splits = _glued(pieces.where(~is_whole), split)
-    across_splits = _glued(within_splits.where(~is_whole), ["file"])
-    closed = F.assert_true(is_whole, F.concat(F.lit("a quote is never closed in "), "file")).isNull()
-    parts = pieces.where(is_whole & _is_filled(line)), within_splits.where(is_whole), across_splits.where(closed)
-    single, short, long = (part.select(*_POSITION, "line") for part in parts)
-    return single.union(short).union(long)
+    return records.where(is_whole).union(_glued(records.where(~is_whole), ["file"]))
+
+
+def _in_order(within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(*_POSITION[len(within) :])
 
 
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -166,9 +174,9 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return chain.withColumns(after).drop("flipped", "set")
 
 
-def _glued(pieces: DataFrame, within: list[str]) -> DataFrame:
+def _glued(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
     """Append each piece that ``continues`` a record to the one before it."""
-    record = F.count_if(~F.col("continues")).over(Window.partitionBy(*within).orderBy("split_start", "row"))
+    record = F.count_if(~F.col("continues")).over(_in_order(within))
     parts = F.sort_array(F.collect_list(F.struct("split_start", "row", "continues", "open", "line"))).alias("parts")
     records = pieces.withColumn("record", record).groupBy(*within, "record").agg(parts)
     start = [F.col("parts")[0][name].alias(name) for name in ("split_start", "row", "continues")]

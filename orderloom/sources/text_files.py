@@ -42,7 +42,8 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """:func:`scan_lines` as a stream of the files that appear in a folder, with the time that each ``arrived``.
 
-    A batch takes the ``max_files`` earliest files, and leaves the rest to the next.
+    A batch takes the ``max_files`` earliest files, and leaves the rest to the next. Spark goes by modification time
+    alone for that, so with a limit, files whose order matters need ascending times.
     """
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
     text = spark.readStream.options(**_READ_OPTIONS, **limit).text(Location(spark, folder).require())
@@ -61,7 +62,8 @@ def in_file_order(scanned: DataFrame) -> DataFrame:
     rows = scanned.withColumn("_row", F.monotonically_increasing_id())
     path = F.btrim(F.substr("file", F.instr("file", ":") + 1), F.lit("/"))
     ranked = _with_values(rows, path, {file: {"_rank": rank} for rank, file in enumerate(files or [""])})
-    position = F.struct(F.col("_rank").alias("file"), "split_start", F.col("_row").alias("row"))
+    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("read a file that was not listed: "), "file")))
+    position = F.struct(rank.alias("file"), "split_start", F.col("_row").alias("row"))
     return ranked.withColumn("seq", position).drop("file", "split_start", "_rank", "_row")
 
 
