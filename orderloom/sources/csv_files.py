@@ -111,13 +111,13 @@ def _records(lines: DataFrame, header: str) -> DataFrame:
     line = F.col("line")
     is_header, filled = without_carriage_return(line) == header, lines.where(_is_filled(line))
     files = unshuffled_if_tiny(filled).groupBy("file")
-    surveyed = files.agg(
+    per_file = files.agg(
         F.min_by(is_header, F.when(F.col("split_start") == 0, F.col("row"))).alias("conforms"),
         ((F.count_if(is_header) == 1) & ~F.bool_or(_ends_in_quotes(line))).alias("plain"),
         (F.max("split_start") == 0).alias("unsplit"),
     )
     stranger = F.min(F.when(~F.col("conforms"), F.col("file")))
-    stranger, plain, unsplit = surveyed.agg(stranger, F.bool_and("plain"), F.bool_and("unsplit")).first()
+    stranger, plain, unsplit = per_file.agg(stranger, F.bool_and("plain"), F.bool_and("unsplit")).first()
     if stranger:
         raise MissingColumns(f"the CSV header does not conform to {header!r} in {stranger}")
     if plain is not False:

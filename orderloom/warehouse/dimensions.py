@@ -27,11 +27,6 @@ class Dimension:
         """Feed rows with their amounts read from text; an unreadable amount is null."""
         return feed.withColumns({name: read_money(F.col(name)) for name in self.money_columns})
 
-    def refreshed(self, stored: DataFrame, feed: DataFrame) -> DataFrame:
-        """The stored rows with only those feed rows applied that have every field filled and readable."""
-        complete = self.typed(feed).replace("", None).dropna(subset=list(self.columns))
-        return upsert(stored, complete, self.key).drop("action")
-
     def merge(self, change: Transaction, feed: DataFrame) -> DataFrame:
         """Replace the table with one that has the feed applied. Returns it with each row's ``action``."""
         merged = upsert(change.read(self.table), self.typed(feed), self.key)

@@ -31,6 +31,8 @@ def test_generated_files_pass_through_all_three_pipelines(run, tmp_path):
 
     status, lake = run("lake", root=tmp_path / "lake")
     assert (status, list(lake["silver"].values())) == (0, [12_013, 11_975, 25, 13, 0])
+    assert len(run("export", root=tmp_path / "lake", target=tmp_path / "shared")[1]["exported"]) == 5
+    assert run("seed", seeds=bronze, store=tmp_path / "seeds")[1]["products"]["unit_cost"] == "double"
 
     status, build = run("build", warehouse=warehouse, models=tmp_path / "models")
     assert (status, len(build["built"]), len(build["tests"])) == (0, 7, 16)

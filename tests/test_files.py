@@ -60,7 +60,7 @@ def test_landing_turns_seq_into_file_order(spark, configure, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_keeps_awkward_values(spark, tmp_path, line_end):
-    values = ["a\nb", "a\r\nb", "a\rb", "", None, " x "]
+    values = ["a\nb", "a\r\nb", "a\rb", "a\r", "", None, " x "]
     values += ['"', 'say "hi", twice', "end\\", '\\"', "#1", "\t", "007", "Río 📦"]
     rows = [(value, f"{number:02d}", value) for number, value in enumerate(values)]
     write_csv(frame(spark, "first string, id string, last string", rows), f"{tmp_path}/rows", line_end)
