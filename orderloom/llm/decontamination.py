@@ -15,17 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import (
-    ASCII_LOWER,
-    Blocks,
-    Texts,
-    lists,
-    offsets_of,
-    ranges,
-    run_offsets,
-    small_batches,
-    whole,
-)
+from orderloom.llm.arrays import ASCII_LOWER, Blocks, Texts, lists, ranges, run_offsets, small_batches, whole
 from orderloom.llm.wu_manber import PatternSet
 from orderloom.operators.joins import union_all
 
