@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) over UTF-8 bytes, held as a Spark table.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) over UTF-8 bytes, held as Spark tables.
 
 Bytes need no tokeniser and no vocabulary, so one model serves every language. An n-gram is a number: its bytes, the
 first lowest, under a single set bit that tells the length. Shifting by eight bits drops its first byte.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +17,25 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Blocks, Texts, ranges, slices, small_batches
 from orderloom.operators.joins import lookup
+from orderloom.parallel import run_together
 from orderloom.sources.scratch import Scratch, keep
 
 # Bytes that UTF-8 never uses stand before and after a text.
 START, END = b"\xff", b"\xfe"
 # The discounts of counts 1, 2 and 3 or more, where the counts of counts allow no estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_GRAMS_AT_ONCE = 1 << 21
+_GRAMS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``contexts`` has a row per ``context``: the discounted ``shares`` of its n-grams and the ``backoff`` left."""
+    """A table per order from 1, with a row per ``context``: its n-grams' discounted ``shares``, and its ``backoff``."""
 
-    order: int
-    contexts: DataFrame
+    levels: list[DataFrame]
+
+    @property
+    def order(self) -> int:
+        return len(self.levels)
 
     @classmethod
     def train(cls, trusted: DataFrame, order: int = 5) -> KneserNeyModel:
@@ -44,25 +49,30 @@ class KneserNeyModel:
             shorter = extended.groupBy(F.col("n") - 1, F.shiftright("ending", 8)).count()
             counts = scratch.keep(longest.select(F.lit(order).alias("n"), "gram", "count").union(shorter))
             discount = F.array(*map(F.lit, _discounts(counts, order)))[F.col("n") - 1][F.expr("least(count, 3) - 1")]
-            sums = counts.groupBy(_context("gram")).agg(
+            sums = counts.groupBy("n", _context("gram")).agg(
                 F.sum("count").alias("total"),
                 F.collect_list(F.struct("gram", (F.col("count") - discount).alias("left"))).alias("grams"),
             )
             discounted = F.map_from_entries(F.sort_array("grams"))
             shares = F.transform_values(discounted, lambda _, left: left / F.col("total"))
             backoff = F.aggregate(F.map_values("shares"), F.lit(1.0), lambda rest, share: rest - share)
-            return cls(order, keep(sums.select("context", shares.alias("shares")).withColumn("backoff", backoff)))
+            contexts = sums.select("n", "context", shares.alias("shares")).withColumn("backoff", backoff)
+            levels = [partial(keep, contexts.where(F.col("n") == n).drop("n")) for n in range(1, order + 1)]
+            return cls(run_together(trusted.sparkSession, *levels))
 
     def with_log_probabilities(self, grams: DataFrame) -> DataFrame:
-        """Add the last byte's ``log_probability`` to rows with a distinct full-length ``gram``, in one join."""
-        asked = grams.select("*", _endings("gram", self.order)).select("*", _context("ending"))
-        # Short contexts are hot, and are as hot among the endings of the model's own.
-        probe = self.contexts.select(_endings("context", self.order)).select(F.col("ending").alias("context"))
-        found = lookup(asked, self.contexts, "context", probe=probe, spread_by=["gram"])
-        share = F.coalesce(F.try_element_at("shares", "ending"), F.lit(0.0)).alias("share")
-        steps = F.sort_array(F.collect_list(F.struct("n", share, F.coalesce("backoff", F.lit(1.0)).alias("backoff"))))
-        probability = F.aggregate(steps, F.lit(1 / 256), lambda lower, step: step["share"] + step["backoff"] * lower)
-        return found.groupBy(*grams.columns).agg(F.log(probability).alias("log_probability"))
+        """Add the last byte's ``log_probability`` to rows with a full-length ``gram``, joining each order in turn."""
+        rows = grams.withColumn("probability", F.lit(1 / 256))
+        for n, level in enumerate(self.levels, 1):
+            dropped = 8 * (self.order - n)
+            asked = rows.withColumns({"n": F.lit(n), "ending": F.shiftright("gram", dropped)})
+            # Short contexts are hot, and are as hot among the endings of the model's longest.
+            probe = self.levels[-1].select(F.shiftright("context", dropped).alias("context"))
+            found = lookup(asked.select("*", _context("ending")), level, "context", probe=probe, spread_by=["gram"])
+            share = F.coalesce(F.try_element_at("shares", "ending"), F.lit(0.0))
+            probability = share + F.coalesce("backoff", F.lit(1.0)) * F.col("probability")
+            rows = found.select(*grams.columns, probability.alias("probability"))
+        return rows.select(*grams.columns, F.log("probability").alias("log_probability"))
 
 
 def grams_of(texts: Texts, order: int) -> Iterator[pa.Array]:
