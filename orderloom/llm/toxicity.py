@@ -212,9 +212,14 @@ def _toxic_sentences(examples: DataFrame, counts: DataFrame, limit: int) -> dict
 
 
 def _fit(sentences: dict[tuple[bytes, ...], int], clean_terms: DataFrame, n_landmarks: int) -> KernelMachine:
-    """Up to half the landmarks are the commonest insults. The rest are clean terms, some added before each refit."""
-    worst, negatives, confusable = [terms[0] for terms in sentences], {}, []
-    candidates = sorted({term for terms in sentences for term in terms})
+    """Up to half the landmarks are the commonest insults. The rest are clean terms, some added before each refit.
+
+    The first clean ones are fragments of insults, so that tolerating an inserted character does not make those toxic.
+    """
+    worst, candidates = [terms[0] for terms in sentences], sorted({term for terms in sentences for term in terms})
+    fragments = {piece for term in worst[: n_landmarks // 16] for piece in (term[2:], term[:-2])}
+    confusable = sorted(fragments - {b"", *candidates})
+    negatives = dict.fromkeys(confusable, 1)
     for refits_left in reversed(range(_FITS)):
         positives = Counter()
         for term, count in zip(worst, sentences.values()):
