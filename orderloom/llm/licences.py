@@ -1,8 +1,8 @@
 """Find licences by the Dice coefficient between word bigrams, with DataFrame functions only and no shuffle.
 
 A licence is usually a small part of a text, so each line, sentence and run of a few paragraphs is compared, as is the
-whole text. Two exact bounds spare nearly all comparisons. A passage needs one of the templates' key words to share
-enough bigrams with any, and its number of bigrams must be near enough to the template's.
+whole text. Two exact bounds spare nearly all comparisons. A passage needs one of the templates' key bigrams to share
+enough with any, and its number of bigrams must be near enough to the template's.
 """
 
 from __future__ import annotations
@@ -39,16 +39,16 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator()
-    catalogue, key_words = _catalogue(templates, exact)
+    catalogue, keys = _catalogue(templates, exact)
 
-    def has_key_word(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(key_words))
+    def has_key(text: Column) -> Column:
+        return bind(_words(text), lambda words: _holds_any(words, keys))
 
     def best_match(passage: Column) -> Column:
         return bind(_bigrams(passage), lambda bigrams: _best_template(bigrams, catalogue, exact))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    passages = F.when(has_key_word(text), F.filter(_passages(text, max_paragraphs), has_key_word)).otherwise(F.array())
+    passages = F.when(has_key(text), F.filter(_passages(text, max_paragraphs), has_key)).otherwise(F.array())
     found = docs.select("doc_id", F.array_compact(F.transform(passages, best_match)).alias("matches"))
     best = F.array_min("matches")
     licences = F.sort_array(F.array_distinct("matches.licence")).alias("licences")
@@ -56,22 +56,29 @@ def scan_licences(
 
 
 def _catalogue(templates: Sequence[LicenceTemplate], threshold: Fraction) -> tuple[Column, list[str]]:
-    """The templates as one constant, with the sizes of passage that each can match, and their key words.
+    """The templates as one constant, with the sizes of passage that each can match, and their key bigrams.
 
-    The key words of a template are its longest, as many as leave too few of its bigrams for a match.
+    The key bigrams of a template are its longest, as many as leave too few others for a match.
     """
-    entries, key_words, least_share = [], set(), threshold / (2 - threshold)
+    entries, keys, least_share = [], set(), threshold / (2 - threshold)
     for licence, text in templates:
         words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-        if not (bigrams := set(pairwise(words))):
+        if not (bigrams := sorted(set(map(" ".join, pairwise(words))), key=lambda bigram: (len(bigram), bigram))):
             raise ValueError(f"a template of {licence} has fewer than two words")
         fewest, most = math.ceil(len(bigrams) * least_share), math.floor(len(bigrams) / least_share)
-        entries.append({"licence": licence, "bigrams": sorted(map(" ".join, bigrams)), "fewest": fewest, "most": most})
-        longest_last = sorted(set(words), key=lambda word: (len(word), word))
-        while len(bigrams) >= fewest:
-            key_words.add(word := longest_last.pop())
-            bigrams = {bigram for bigram in bigrams if word not in bigram}
-    return F.from_json(F.lit(json.dumps(entries)), _CATALOGUE), sorted(key_words)
+        entries.append({"licence": licence, "bigrams": bigrams, "fewest": fewest, "most": most})
+        keys.update(bigrams[fewest - 1 :])
+    return F.from_json(F.lit(json.dumps(entries)), _CATALOGUE), sorted(keys)
+
+
+def _holds_any(words: Column, bigrams: Sequence[str]) -> Column:
+    """Only a word that starts one of the bigrams is ever joined with the next."""
+    openers = sorted({bigram.split()[0] for bigram in bigrams})
+
+    def starts_one(word: Column, place: Column) -> Column:
+        return word.isin(openers) & F.concat_ws(" ", word, F.get(words, place + 1)).isin(bigrams)
+
+    return F.size(F.filter(words, starts_one)) > 0
 
 
 def _passages(text: Column, max_paragraphs: int) -> Column:
