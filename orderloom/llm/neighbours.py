@@ -43,7 +43,7 @@ def nearest_neighbours(
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, ties go
     to the smaller id, and with fewer than ``k`` candidates it gets them all. At most ``sample_rows`` vectors are
-    collected, to fit the centroids. A tile holds about ``tile_rows`` vectors and as many queries.
+    collected, to fit the centroids. A tile holds up to about ``tile_rows`` vectors and as many queries.
 
     A row takes no part if its id is null, or its vector is null, zero, not of the most common length, or holds a null
     or a non-finite number. A repeated candidate is found once, and queries that share an id get the best
@@ -65,11 +65,12 @@ def nearest_neighbours(
         sizes = dict(indexed.groupBy("list").count().collect())
         offsets = offsets_of(np.array([sizes.get(number, 0) for number in range(n_lists)]))
         probes = _probes_needed(indexed, sample[:_CALIBRATION_QUERIES], centroids, k, target_recall)
-        routed = scratch.keep(_routed(queries, centroids, offsets, probes, k, tile_rows))
+        shard_rows = min(tile_rows, math.ceil(count / (2 * spark.sparkContext.defaultParallelism)))
+        routed = scratch.keep(_routed(queries, centroids, offsets, probes, k, shard_rows))
         tiles = scratch.keep(routed.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles")))
 
         start, end = (F.lit(offsets.tolist())[F.col("list") + step] for step in (0, 1))
-        shard = ((start + F.pmod(F.xxhash64("vec_id"), end - start)) / tile_rows).cast("int")
+        shard = ((start + F.pmod(F.xxhash64("vec_id"), end - start)) / shard_rows).cast("int")
         offered = lookup(indexed.withColumn("shard", shard), tiles, "shard", "inner")
         offered = offered.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         asking = lookup(routed, tiles, "shard", "inner").withColumn("tile", F.pmod(F.hash("vec_id"), "tiles"))
