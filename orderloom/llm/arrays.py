@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 
 ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-BATCH_BYTES = 4 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _RANGES_AT_ONCE = 1 << 14
 
@@ -121,9 +120,15 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` is at most :data:`BATCH_BYTES` plus one row."""
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` is at most ``size`` bytes plus one row."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for first, end in pairwise(run_offsets(starts // BATCH_BYTES)):
+        for first, end in pairwise(run_offsets(starts // size)):
             yield batch.slice(first, end - first)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Python workers outlive their tasks, and NumPy cannot reuse that memory."""
+    pa.default_memory_pool().release_unused()

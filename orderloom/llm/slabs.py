@@ -15,7 +15,7 @@ The more shards there are, the fewer keys a parcel holds, until it is an ordinar
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from orderloom.llm.arrays import Texts, lists, offsets_of, run_offsets, whole
+from orderloom.llm.arrays import Texts, lists, offsets_of, release_memory, run_offsets, whole
 from orderloom.operators.sizing import split_bytes
 
 _MIN_SLAB_BYTES = 4 << 20
@@ -70,10 +70,9 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray
     return packed.data.view(dtype), packed.offsets // np.dtype(dtype).itemsize
 
 
-def compress(column: pa.Array) -> pa.Array:
-    """Each value after its length, packed about twice as tightly as a shuffle packs text."""
-    codec, texts = pa.Codec(_CODEC, 3), Texts.of(column)
-    values = (texts.data[start:end] for start, end in pairwise(texts.offsets))
+def compress(values: Iterable[np.ndarray | bytes]) -> pa.Array:
+    """Each string of bytes after its length, packed about twice as tightly as a shuffle packs text."""
+    codec = pa.Codec(_CODEC, 3)
     return pa.array([len(value).to_bytes(4) + codec.compress(value, asbytes=True) for value in values], pa.binary())
 
 
@@ -117,24 +116,28 @@ class Slabs:
 
 def _slab_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.sort_by("slab")
-        texts, offsets = Texts.of(batch["text"]), run_offsets(batch["slab"].to_numpy())
+        order = pc.sort_indices(batch["slab"])
+        slabs, lengths = batch["slab"].take(order), pc.binary_length(batch["text"]).fill_null(0).take(order)
+        offsets = run_offsets(slabs.to_numpy())
+        texts = (Texts.of(batch["text"].take(order[start:end])).data for start, end in pairwise(offsets))
         yield pa.record_batch(
             {
-                "slab": batch["slab"].take(offsets[:-1]),
-                "lengths": pack(texts.lengths, offsets),
-                "text": compress(pack(texts.data, texts.offsets[offsets])),
-                "rows": lists(batch["row"], offsets),
+                "slab": slabs.take(offsets[:-1]),
+                "lengths": pack(lengths.to_numpy().astype(np.int64), offsets),
+                "text": compress(texts),
+                "rows": lists(batch["row"].take(order), offsets),
             }
         )
 
 
 def _assemble(parts: pa.Table, shards: int) -> Slab:
-    rows = whole(parts["rows"]).flatten()
-    texts = Texts(Texts.of(decompress(parts["text"])).data, offsets_of(unpack(parts["lengths"], np.int64)[0]))
-    docs = pa.table({"id": rows.field("doc_id"), "text": texts.to_arrow(), "row": rows})
-    docs = docs.sort_by([("id", "ascending"), ("text", "ascending")])
-    return Slab(parts["slab"][0].as_py(), shards, whole(docs["row"]), Texts.of(docs["text"]))
+    rows, offsets = whole(parts["rows"]).flatten(), offsets_of(unpack(parts["lengths"], np.int64)[0])
+    texts = Texts(Texts.of(decompress(parts["text"])).data, offsets).to_arrow()
+    keys = [("id", "ascending"), ("text", "ascending")]
+    order = pc.sort_indices(pa.table({"id": rows.field("doc_id"), "text": texts}), keys)
+    texts = Texts.of(texts.take(order))
+    release_memory()
+    return Slab(parts["slab"][0].as_py(), shards, rows.take(order), texts)
 
 
 def count_repeats(slabs: Slabs, hashes_of: Callable[[Slab], np.ndarray]) -> DataFrame:

@@ -18,7 +18,7 @@ DECAY = 0.6
 DEGREE = 3
 # The margin of a string that is like no landmark.
 BIAS = -1.25
-_STRINGS_AT_ONCE = 8192
+_STRINGS_AT_ONCE = 2048
 _ROWS_IN_CACHE = 128
 _NEWTON_STEPS = 12
 

@@ -145,7 +145,7 @@ def _ask(slab: Slab, replies: pa.Table, shape: _Shape, hot_seed_count: int) -> p
     all_in_one = np.arange(len(parcels) + 1) > slab.number % max(len(parcels), 1)
     for name, note in {"places": places, "covered": covered}.items():
         parcels = parcels.append_column(name, pack(note.astype(np.int32), all_in_one * len(note)))
-    return parcels.set_column(2, "contexts", compress(parcels["contexts"]))
+    return parcels.set_column(2, "contexts", compress(parcels["contexts"].to_pylist()))
 
 
 def _shared_anchors(slab: Slab, replies: pa.Table, shape: _Shape, hot_seed_count: int) -> tuple[_Anchors, np.ndarray]:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Texts, offsets_of, ranges, run_offsets, small_batches, true_runs, whole
+from orderloom.llm.arrays import Blocks, Texts, offsets_of, ranges, run_offsets, small_batches, true_runs, whole
 from orderloom.llm.frames import hash_sample
 from orderloom.llm.subsequence_kernel import BIAS, KernelMachine, Landmarks, as_texts
 from orderloom.operators.sizing import use_all_cores
@@ -35,6 +35,7 @@ _SPACE, _LINE_END, _STOP, _OTHER = 1, 2, 4, 8
 _KINDS = np.array([0 if byte > 127 or chr(byte).isalnum() else _OTHER for byte in range(256)], np.uint8)
 _KINDS[list(b" \t\v\f\r\n.!?")] = [_SPACE] * 5 + [_SPACE | _LINE_END] + [_STOP] * 3
 
+_BATCH_BYTES = 1 << 20
 _TERM_BYTES = 32
 _STEM_BYTES = 6
 _TELLING_TERMS = 100_000
@@ -88,6 +89,25 @@ class _Terms:
         return pc.binary_replace_slice(self.vocabulary, _STEM_BYTES, _TERM_BYTES, b"-")
 
 
+class _RememberedMargins:
+    """The margins of terms. Those that a task meets first, which include the commonest, are kept by their hashes."""
+
+    def __init__(self, machine: KernelMachine):
+        self._machine, self._hashes, self._margins = machine, np.array([2**64 - 1], np.uint64), np.array([BIAS])
+
+    def of(self, vocabulary: pa.Array) -> np.ndarray:
+        terms = Texts.of(vocabulary)
+        hashes = Blocks(terms.data).hash(terms.offsets[:-1], terms.lengths)
+        places = np.searchsorted(self._hashes, hashes)
+        margins, new = self._margins[places], np.flatnonzero(self._hashes[places] != hashes)
+        margins[new] = self._machine.margins(Texts.of(vocabulary.take(new))).astype(float).round(3)
+        if len(self._hashes) < _REMEMBERED_TERMS:
+            new = new[np.argsort(hashes[new])]
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._margins = np.insert(self._margins, places[new], margins[new])
+        return margins
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_landmarks: int = 384
 ) -> ToxicityModel:
@@ -127,19 +147,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _worst_terms(texts: DataFrame, machine: KernelMachine) -> DataFrame:
-    """Replace ``text`` with its worst ``term`` and the ``highest`` and ``second`` margin of its terms.
-
-    A task remembers the margins of the terms that it has met first, as those are the commonest.
-    """
+    """Replace ``text`` with its worst ``term`` and the ``highest`` and ``second`` margin of its terms."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_margins = pa.array([], pa.binary()), np.empty(0)
-        for batch in small_batches(batches):
+        margins = _RememberedMargins(machine)
+        for batch in small_batches(batches, _BATCH_BYTES):
             terms = _Terms(batch["text"])
-            encoded = pa.concat_arrays([known, terms.vocabulary]).dictionary_encode()
-            margins = np.append(known_margins, machine.margins(Texts.of(encoded.dictionary[len(known) :]))).round(3)
-            own = margins[encoded.indices.to_numpy()[len(known) :]][terms.numbers]
-            known, known_margins = encoded.dictionary[:_REMEMBERED_TERMS], margins[:_REMEMBERED_TERMS]
+            own = margins.of(terms.vocabulary)[terms.numbers]
             worst, top = [None] * len(batch), np.full((2, len(batch)), BIAS)
             for row, (start, end) in enumerate(pairwise(terms.offsets)):
                 if start < end:
@@ -169,7 +183,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each term and each stem occurs."""
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _BATCH_BYTES):
         terms, is_toxic = _Terms(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
         texts, stems = np.repeat(np.arange(len(batch)), np.diff(terms.offsets)), terms.stems().dictionary_encode()
         kinds = {False: (terms.vocabulary, terms.numbers), True: (stems.dictionary, stems.indices.take(terms.numbers))}
@@ -193,7 +207,7 @@ def _toxic_sentences(examples: DataFrame, counts: DataFrame, limit: int) -> dict
     significant = math.log(counts.count() + 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH_BYTES):
             terms = _Terms(batch["text"])
             keys = terms.vocabulary, terms.stems()
             by_term, by_stem = (values[pc.index_in(key, names).fill_null(-1).to_numpy()][terms.numbers] for key in keys)
