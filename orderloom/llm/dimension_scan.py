@@ -38,6 +38,11 @@ class Vectors:
         rotated = unit(self.original) @ rotation
         self.blocks = [rotated[:, part].astype(np.float32) for part in slices(len(rotation), _BLOCK_DIMENSIONS)]
 
+    def distinct_rows(self) -> np.ndarray:
+        """The numbers of the rows that repeat no earlier one in both id and vector."""
+        rows = np.column_stack([self.ids, self.original.view(np.int64)])
+        return np.sort(np.unique(rows.view(f"V{8 * rows.shape[1]}"), return_index=True)[1])
+
 
 class Search:
     """The best ``k`` so far of each query. A larger ``significance`` abandons later and errs less."""

@@ -88,14 +88,14 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The rows of ``docs`` once per ``epoch`` that takes from them, with the first ``slot`` and the words ``taken``.
 
     The one document in which a source's target is reached is cut there. Columns of those three names are replaced.
+    Rows that agree in id, source and text are each taken in their own right, with the other columns of one of them.
     """
     uses = pieces.groupBy("doc_id", "content", "row", "size", "epoch").agg(
         F.min("slot").alias("slot"), F.sum("words").alias("taken")
     )
     rows = docs.select("doc_id", _content().alias("content"), F.struct("*").alias("doc"))
-    # Identical rows meet each other's uses; any one of them can stand for all.
-    copy = F.row_number().over(Window.partitionBy("doc_id", "content", "row", "epoch").orderBy("slot"))
-    mixed = rows.join(uses, ["doc_id", "content"]).withColumn("copy", copy).where("copy = 1")
+    # One of a set of repeated rows stands for all, or each would meet the uses of every other.
+    mixed = rows.dropDuplicates(["doc_id", "content"]).join(uses, ["doc_id", "content"])
     head = F.array_join(F.slice(F.split("doc.text", r"(?<=\S)(?=\s)"), 1, F.col("taken").cast("int")), "")
     doc = F.col("doc").withField("text", F.when(F.col("taken") < F.col("size"), head).otherwise(F.col("doc.text")))
     for name in ("epoch", "slot", "taken"):

@@ -164,10 +164,11 @@ def _routed(
 
 def _search(asking: pa.Table, offered: pa.Table, rotation: np.ndarray, k: int, significance: float) -> pa.Table:
     queries, probed, members = Vectors(asking, rotation), whole(asking["lists"]), offered["list"].to_numpy()
-    search = Search(queries, Vectors(offered, rotation), k, significance)
+    candidates = Vectors(offered, rotation)
+    search, distinct = Search(queries, candidates, k, significance), candidates.distinct_rows()
     probers, probed = probed.value_parent_indices().to_numpy(), probed.flatten().to_numpy()
     for number in np.unique(members):
-        search.scan(probers[probed == number], np.flatnonzero(members == number))
+        search.scan(probers[probed == number], distinct[members[distinct] == number])
     rows, places = np.nonzero(search.scores > -np.inf)
     found = {"vec_id": search.ids[rows, places], "score": search.scores[rows, places]}
     return pa.table({"query_id": queries.ids[rows], **found})

@@ -82,16 +82,20 @@ def decompress(column: pa.ChunkedArray) -> pa.Array:
 
 
 class Slabs:
-    """The ``doc_id``, ``text`` and ``carry`` columns of the rows that have an id, dealt into slabs by its hash."""
+    """The ``doc_id``, ``text`` and ``carry`` columns of the rows that have an id, dealt into slabs by its hash.
+
+    The rows of an id that is repeated enough to overfill a slab are dealt by their input partition as well.
+    """
 
     def __init__(self, docs: DataFrame, carry: Sequence[str] = (), min_bytes: int = _MIN_SLAB_BYTES):
         row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *carry).alias("row")
         docs = docs.where(F.col("doc_id").isNotNull()).select(row, F.col("text").cast("string"))
-        size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
         slab_bytes = max(min_bytes, split_bytes(docs.sparkSession) // _SLABS_PER_SPLIT)
+        size, hot_ids = _measure(docs, slab_bytes)
         self.count = max(size // slab_bytes, 2 * docs.sparkSession.sparkContext.defaultParallelism)
         self._row_type = docs.schema["row"].dataType.toNullable()
-        dealt = docs.withColumn("slab", F.pmod(F.xxhash64("row.doc_id"), self.count).cast("int"))
+        salt = F.when(F.col("row.doc_id").isin(hot_ids), F.spark_partition_id())
+        dealt = docs.withColumn("slab", F.pmod(F.xxhash64("row.doc_id", salt), self.count).cast("int"))
         schema = StructType.fromDDL("slab int, lengths binary, text binary").add("rows", ArrayType(self._row_type))
         self._parts = dealt.mapInArrow(_slab_parts, schema)
 
@@ -114,6 +118,15 @@ class Slabs:
         )
 
 
+def _measure(docs: DataFrame, slab_bytes: int) -> tuple[int, list[int]]:
+    """The bytes of all rows, and the repeated ids that hold more than a slab. Those cannot outnumber the slabs."""
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8).alias("size")
+    by_id = docs.groupBy(F.col("row.doc_id").alias("doc_id")).agg(size, F.count("*").alias("rows"))
+    hot_id = F.when((F.col("size") > slab_bytes) & (F.col("rows") > 1), F.col("doc_id"))
+    total, hot_ids = by_id.agg(F.sum("size"), F.collect_list(hot_id)).first()
+    return total or 0, hot_ids
+
+
 def _slab_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         order = pc.sort_indices(batch["slab"])
