@@ -67,3 +67,9 @@ def test_nothing_to_take(spark, rows):
     targets = mixing.source_targets(sized, frame(spark, "source string, weight double", [("a", 1.0)]))
     found = mixing.taken_words(sized, targets, mixing.schedule_mix(sized, targets))
     assert rows_of(found, "target", "taken") == [(0, 0)] * len(rows)
+
+
+def test_each_of_very_many_repeated_rows_is_taken_once(spark, no_broadcast):
+    docs, sized, targets = plan_mix(spark, [(1, "one two", "a")] * 30_000)
+    mixed = mixing.mixed_documents(docs, mixing.schedule_mix(sized, targets))
+    assert rows_of(mixed.groupBy("doc_id", "epoch", "taken", "text").count()) == [(1, 0, 2, "one two", 30_000)]

@@ -51,6 +51,13 @@ def test_odd_rows(spark):
     assert rows_of(nearest_neighbours(rows.where("vec_id = 1"), rows.limit(0))) == []
 
 
+def test_copies_of_the_nearest_row_crowd_out_no_others(spark):
+    ids = [*range(60), *[1] * 20, *[2] * 20, *[3] * 20]
+    rows = spark.createDataFrame(table_of(ids, [[1, vec_id / 100] for vec_id in ids]))
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=20, target_recall=1.0)
+    assert rows_of(found, "rank", "vec_id") == [(rank, rank) for rank in range(1, 21)]
+
+
 def test_a_close_neighbour_lets_the_first_block_rule_out_the_rest():
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(500, 128))
