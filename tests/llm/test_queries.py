@@ -1,13 +1,14 @@
-"""The ready-made queries against brute force on the sample tables."""
+"""The ready-made queries against brute force and their SQL on the sample tables."""
 
 from hashlib import sha256
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from orderloom.llm import queries
+from orderloom.llm import queries, sql
 from tests.llm import test_decontamination, test_jaccard_join, test_suffix_dedup
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -39,3 +40,19 @@ def test_benchmark_overlap(spark, data_dir):
         for doc_id, size, words, items, contaminated in hits
     ]
     assert rows_of(queries.benchmark_overlap(spark, data_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
+        (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP),
+        (queries.repeated_passages, sql.REPEATED_PASSAGES),
+    ],
+    ids=["near_duplicate_groups", "benchmark_overlap", "repeated_passages"],
+)
+def test_exact_queries_match_their_sql(spark, data_dir, query, statement):
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    assert_same_rows(query(spark, data_dir).toArrow(), connection, statement)
