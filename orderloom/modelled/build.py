@@ -8,17 +8,17 @@ from decimal import Decimal
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.modelled import staging
 from orderloom.modelled.marts import MARTS
 from orderloom.operators.joins import stack
-from orderloom.operators.sizing import use_all_cores
+from orderloom.operators.sizing import unshuffled_if_tiny, use_all_cores
 from orderloom.parallel import run_together
 from orderloom.plans.sales import sales_fact
 from orderloom.quality.data_tests import RESULT_SCHEMA, DataTest, not_null, run_tests, unique
-from orderloom.quality.reconciliation import reconcile
+from orderloom.quality.reconciliation import fact_totals, reconcile, reconcile_totals
 from orderloom.schemas import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.scratch import keep
@@ -39,10 +39,11 @@ _SUMMARY = "status string, row_count bigint, total_revenue decimal(38,2)"
 
 @dataclass
 class Build:
-    """The models that were built, and the failures of the tests that ran, by model, test and column."""
+    """The built models, the failures of the tests that ran, by model, test and column, and the fact's ``totals``."""
 
     models: dict[str, DataFrame]
     failures: dict[tuple[str, str, str], int] = field(default_factory=dict)
+    totals: dict[str, Any] = field(default_factory=dict)
 
     @property
     def passed(self) -> bool:
@@ -88,10 +89,14 @@ def build_models(exports: Star, store: TableStore) -> Build:
     build = Build({name: staging.as_view(name, model) for name, model in zip(staging.MODEL_NAMES, staged)})
     with store.begin() as change:
         if build.passes(staging.TESTS):
-            build.models[FACT] = change.replace(FACT, sales_fact(staged))
+            written = Observation()
+            build.models[FACT] = change.replace(FACT, sales_fact(staged).observe(written, *fact_totals()))
+            build.totals = written.get
             if build.passes(FACT_TESTS):
-                build.models.update(store_marts(change, build.models[FACT]))
-                build.failures[MART_TEST.name] = sum(row["failed"] for row in reconcile_marts(change).collect())
+                marts = store_marts(change, build.models[FACT])
+                compared = reconcile_totals(build.totals, marts, MONEY_TOLERANCE).collect()
+                build.models.update(marts)
+                build.failures[MART_TEST.name] = sum(row["failed"] for row in compared)
         change.replace(TEST_RESULTS, records_frame(store.spark, build.test_results(), RESULT_SCHEMA))
     for result in build.test_results():
         log.log(logging.INFO if result["passed"] else logging.WARNING, "data test: %s", result)
@@ -112,12 +117,15 @@ def reconcile_marts(models: Snapshot, fact: DataFrame | None = None) -> DataFram
 def summarise(spark: SparkSession, build: Build) -> DataFrame:
     """Each model's status, and the rows and gross revenue of those that were built."""
 
-    def summary(model: DataFrame | None) -> DataFrame:
-        if model is None:
+    def summary(name: str) -> DataFrame:
+        if (model := build.models.get(name)) is None:
             return records_frame(spark, [{"status": "skipped"}], _SUMMARY)
-        revenue = next((F.sum(name) for name in ("revenue", "total_revenue") if name in model.columns), F.lit(None))
-        return model.agg(
+        if name == FACT:
+            known = {"row_count": build.totals["total_orders"], "total_revenue": build.totals["total_revenue"]}
+            return records_frame(spark, [{"status": "built", **known}], _SUMMARY)
+        revenue = next((F.sum(each) for each in ("revenue", "total_revenue") if each in model.columns), F.lit(None))
+        return unshuffled_if_tiny(model).agg(
             F.lit("built").alias("status"), F.count("*").alias("row_count"), revenue.alias("total_revenue")
         )
 
-    return stack("model", {name: summary(build.models.get(name)) for name in MODEL_NAMES})
+    return stack("model", {name: summary(name) for name in MODEL_NAMES})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import union_all
-from orderloom.quality.keys import orphans
+from orderloom.operators.sizing import unshuffled_if_tiny
 
 RESULT_SCHEMA = "model string, test string, column_name string, failures bigint, passed boolean"
 
@@ -43,20 +43,42 @@ def relationships(model: str, column: str, parent: str) -> DataTest:
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its failures. All of a model's null tests share one scan."""
-    results, null_tests = [], defaultdict(list)
+    """One row per test with its failures.
+
+    Each tested column is read once. All tests of a key share its counts per value, and a model's other columns share
+    one scan.
+    """
+    keys, scans = {(test.model, test.column) for test in tests if test.test != "not_null"}, defaultdict(list)
+    for test in tests:
+        scans[test.model, test.column if (test.model, test.column) in keys else None].append(test)
+    results = [
+        _test_key(models, model, key, own) if key else _test_nulls(models[model], own)
+        for (model, key), own in scans.items()
+    ]
+    return union_all(results).withColumn("passed", F.col("failures") == 0)
+
+
+def _test_nulls(model: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    return _totalled(model, *[_result(test, F.count_if(F.col(test.column).isNull())) for test in tests])
+
+
+def _test_key(models: Mapping[str, DataFrame], model: str, key: str, tests: Sequence[DataTest]) -> DataFrame:
+    def values(name: str) -> DataFrame:
+        return unshuffled_if_tiny(models[name].select(F.col(key).alias("value")))
+
+    counts, results = values(model).groupBy("value").count(), []
+    is_filled, count = F.col("value").isNotNull(), F.col("count")
     for test in tests:
-        filled = models[test.model].select(test.column).dropna()
         if test.test == "not_null":
-            null_tests[test.model].append(_result(test, F.count_if(F.col(test.column).isNull())))
+            failures = F.when(~is_filled, count)
         elif test.test == "unique":
-            occurrences = filled.groupBy(test.column).count()
-            results.append(_totalled(occurrences, _result(test, F.count_if(F.col("count") > 1))))
+            failures = F.when(is_filled & (count > 1), 1)
         else:
-            missing = orphans(filled, models[test.parent], test.column)
-            results.append(_totalled(missing, _result(test, F.coalesce(F.sum("orphan_rows"), F.lit(0)))))
-    results += [_totalled(models[model], *counts) for model, counts in null_tests.items()]
-    return union_all(results).withColumn("passed", F.col("failures") == 0)
+            in_parent = f"in_{test.parent}"
+            counts = counts.join(values(test.parent).distinct().withColumn(in_parent, F.lit(True)), "value", "left")
+            failures = F.when(is_filled & F.col(in_parent).isNull(), count)
+        results.append(_result(test, F.coalesce(F.sum(failures), F.lit(0))))
+    return _totalled(counts, *results)
 
 
 def _result(test: DataTest, failures: Column) -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import stack
+from orderloom.operators.sizing import unshuffled_if_tiny
 
 
 def reconcile(fact: DataFrame, marts: Mapping[str, DataFrame], tolerance: Decimal = Decimal(0)) -> DataFrame:
@@ -16,15 +18,29 @@ def reconcile(fact: DataFrame, marts: Mapping[str, DataFrame], tolerance: Decima
 
     Orders must match exactly and money within the tolerance. A missing total fails, so an empty mart never passes.
     """
+    return _compared(fact.agg(F.struct(*fact_totals())).scalar(), marts, tolerance)
 
-    def totals(orders: Column, revenue: str) -> list[Column]:
-        profit = F.sum("estimated_profit").alias("total_profit")
-        return [orders.alias("total_orders"), F.sum(revenue).alias("total_revenue"), profit]
 
+def reconcile_totals(totals: Mapping[str, Any], marts: Mapping[str, DataFrame], tolerance: Decimal) -> DataFrame:
+    """:func:`reconcile` without reading the fact, from the :func:`fact_totals` observed while it was written."""
+    return _compared(F.struct(*[F.lit(value).alias(name) for name, value in totals.items()]), marts, tolerance)
+
+
+def fact_totals() -> list[Column]:
+    """The aggregates of a sales fact that its marts must add up to."""
+    return _totals(F.count("*"), "revenue")
+
+
+def _totals(orders: Column, revenue: str) -> list[Column]:
+    profit = F.sum("estimated_profit").alias("total_profit")
+    return [orders.alias("total_orders"), F.sum(revenue).alias("total_revenue"), profit]
+
+
+def _compared(of_fact: Column, marts: Mapping[str, DataFrame], tolerance: Decimal) -> DataFrame:
     def agrees(name: str, allowed: Decimal) -> Column:
         return F.coalesce(F.abs(F.col(name) - F.col("fact")[name]) <= allowed, F.lit(False))
 
-    of_marts = {name: mart.agg(*totals(F.sum("total_orders"), "total_revenue")) for name, mart in marts.items()}
-    of_fact = fact.agg(F.struct(*totals(F.count("*"), "revenue"))).scalar()
+    totals = _totals(F.sum("total_orders"), "total_revenue")
+    of_marts = {name: unshuffled_if_tiny(mart).agg(*totals) for name, mart in marts.items()}
     passed = agrees("total_orders", Decimal(0)) & agrees("total_revenue", tolerance) & agrees("total_profit", tolerance)
     return stack("mart_name", of_marts).withColumn("fact", of_fact).withColumn("failed", ~passed)
