@@ -8,7 +8,7 @@ may be given for sentences or for whole texts:
 2. The machine learns from each toxic sentence's worst term, also with a character inserted, against the clean terms
    that it gets most wrong. Those are mined by Spark from all clean sentences, and the two steps alternate.
 3. A text's two highest margins are calibrated into a probability. Unless the labels show that one stray hit is
-   harmless, the highest decides.
+   harmless, the highest decides. A term that is worse than any in a clean text always does.
 """
 
 from __future__ import annotations
@@ -51,8 +51,11 @@ _CALIBRATION_STEPS = 300
 
 
 class ToxicityModel(NamedTuple):
+    """``weights`` turn a text's two highest margins into log-odds. No clean text had a margin above ``decisive``."""
+
     machine: KernelMachine
     weights: list[float]
+    decisive: float
 
 
 class _Terms:
@@ -100,7 +103,7 @@ class _RememberedMargins:
         hashes = Blocks(terms.data).hash(terms.offsets[:-1], terms.lengths)
         places = np.searchsorted(self._hashes, hashes)
         margins, new = self._margins[places], np.flatnonzero(self._hashes[places] != hashes)
-        margins[new] = self._machine.margins(Texts.of(vocabulary.take(new))).astype(float).round(3)
+        margins[new] = _undisguised_margins(self._machine, vocabulary.take(new)).astype(float).round(3)
         if len(self._hashes) < _REMEMBERED_TERMS:
             new = new[np.argsort(hashes[new])]
             self._hashes = np.insert(self._hashes, places[new], hashes[new])
@@ -108,6 +111,19 @@ class _RememberedMargins:
         return margins
 
 
+def _undisguised_margins(machine: KernelMachine, terms: pa.Array) -> np.ndarray:
+    """A term on the toxic side counts as much as its worst spelling with one character fewer.
+
+    The kernel finds an insult despite an inserted character, but by a margin too small to condemn a text on its own.
+    """
+    margins = machine.margins(Texts.of(terms))
+    suspects = {number: terms[number].as_py().decode(errors="ignore") for number in np.flatnonzero(margins > 0)}
+    owners = np.array([number for number, term in suspects.items() for _ in term[1:]], int)
+    shorter = [(term[:at] + term[at + 1 :]).encode() for term in suspects.values() for at in range(1, len(term))]
+    np.maximum.at(margins, owners, machine.margins(as_texts(shorter)))
+    return margins
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_landmarks: int = 384
 ) -> ToxicityModel:
@@ -125,8 +141,9 @@ def train_toxicity(
         counts = scratch.keep(counts.groupBy("term", "is_stem").agg(*totals))
         sentences = _toxic_sentences(examples, counts, max_examples)
         machine = _fit(sentences, use_all_cores(counts.where("clean > 0 AND NOT is_stem")), n_landmarks)
-        margins = _worst_terms(examples, machine).select("toxic", "highest", "second").limit(max_examples)
-        return ToxicityModel(machine, _calibrate(margins.toArrow()))
+        margins = _worst_terms(examples, machine).select("toxic", "highest", "second").limit(max_examples).toArrow()
+    worst_clean = np.max(margins.filter(~pc.field("toxic"))["highest"].to_numpy(), initial=1)
+    return ToxicityModel(machine, _calibrate(margins), float(worst_clean))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,7 +154,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and other columns are ignored.
     """
     highest, second, constant = model.weights
-    probability = 1 / (1 + F.exp(-(F.col("highest") * highest + F.col("second") * second + constant)))
+    log_odds = F.col("highest") * highest + F.col("second") * second + constant
+    excess = F.col("highest") - model.decisive
+    probability = 1 / (1 + F.exp(-F.greatest(log_odds, F.when(excess > 0, excess))))
     return _worst_terms(use_all_cores(_texts(docs)), model.machine).select(
         "doc_id",
         probability.alias("score"),

@@ -59,6 +59,17 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, machine):
     }
 
 
+def test_one_disguised_insult_is_enough_though_every_toxic_example_has_two(spark):
+    rng, rows = random.Random(0), []
+    for number in range(600):
+        sentence = rng.choices(NEUTRAL, k=6) + rng.choices(INSULTS, k=2 * (number % 3 == 0))
+        rows.append((" ".join(rng.sample(sentence, len(sentence))), int(number % 3 == 0)))
+    texts = ["a good idiot", "a good idxiot", "such a worthlless person", "a good idiom", "such a student"]
+    found = rows_of(score_toxicity(documents(spark, enumerate(texts)), train(spark, rows)))
+    assert [predicted for _, _, predicted, _ in found] == [1, 1, 1, 0, 0]
+    assert found[0][1] == found[1][1]
+
+
 def test_odd_rows(spark, machine):
     rows = [(None, "idiot"), (1, None), (2, ""), (3, "?!"), (3, "?!"), (4, "i d"), (5, "i o t"), (6, "q" * 100_000)]
     rows.append((7, "good friend. " * 100_000 + "idiot"))
