@@ -1,8 +1,11 @@
 """Find licences by the Dice coefficient between word bigrams, with DataFrame functions only and no shuffle.
 
-A licence is usually a small part of a text, so each line, sentence and run of a few paragraphs is compared, as is the
-whole text. Two exact bounds spare nearly all comparisons. A passage needs one of the templates' key bigrams to share
-enough with any, and its number of bigrams must be near enough to the template's.
+A licence is usually a small part of a text, so every passage is compared: each run of consecutive lines or sentences,
+up to the whole text. Exact bounds spare nearly all comparisons. A text needs one of the templates' key bigrams to share
+enough with any, and a passage's number of bigrams must be near enough to the template's.
+
+A text is read once, in pieces that end with a line or a sentence. Its distinct bigrams are listed latest first, so the
+passages that end with the current piece are the beginnings of that list, however often the text repeats itself.
 """
 
 from __future__ import annotations
@@ -21,13 +24,15 @@ from orderloom.llm.frames import bind
 from orderloom.llm.licence_templates import TEMPLATES, LicenceTemplate
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_BETWEEN_SENTENCES = r"(?<=[.!?])\s[^\p{L}\p{N}]*+(?!\p{N})"
-_BETWEEN_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*+\n"
-_CATALOGUE = "array<struct<licence: string, bigrams: array<string>, fewest: int, most: int>>"
+_BETWEEN_PIECES = r"(?<=[.!?])\s[^\p{L}\p{N}]*+(?!\p{N})|\n"
+_CATALOGUE = "array<struct<licence: string, bigrams: array<string>, fewest: int, most: int, quotes: array<string>>>"
+# ``start`` and ``end`` are the numbers of the pieces in which a passage or a bigram begins and ends.
+_MATCHES = "array<struct<minus_dice: double, licence: string, start: int, end: int, quotes: array<string>>>"
+_RECENT = "array<struct<bigram: string, start: int>>"
 
 
 def scan_licences(
-    docs: DataFrame, templates: Sequence[LicenceTemplate] = TEMPLATES, threshold: float = 0.8, max_paragraphs: int = 5
+    docs: DataFrame, templates: Sequence[LicenceTemplate] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
     """Per row: ``doc_id``, all ``licences`` found in sorted order, and the best ``licence`` with its ``dice``.
 
@@ -35,40 +40,56 @@ def scan_licences(
     licence by name. Normalising ignores case, punctuation and the spelling "licence". A text with no match, as any
     null, empty or one-word text is, has no licences and null for the best. Every row is scanned whole and gets a
     result, whatever its id; other columns are ignored.
+
+    A licence is not named for a part of a longer match whose template has most of its wording, as the three-clause BSD
+    licence has that of the two-clause one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator()
-    catalogue, keys = _catalogue(templates, exact)
-
-    def has_key(text: Column) -> Column:
-        return bind(_words(text), lambda words: _holds_any(words, keys))
-
-    def best_match(passage: Column) -> Column:
-        return bind(_bigrams(passage), lambda bigrams: _best_template(bigrams, catalogue, exact))
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    passages = F.when(has_key(text), F.filter(_passages(text, max_paragraphs), has_key)).otherwise(F.array())
-    found = docs.select("doc_id", F.array_compact(F.transform(passages, best_match)).alias("matches"))
+    catalogue, keys, most = _catalogue(templates, exact)
+    wording = sorted({bigram for _, text in templates for bigram in _template_bigrams(text)})
+
+    def read(state: Column, piece: Column) -> Column:
+        def compare(recent: Column) -> Column:
+            matches = _matches(recent, piece["number"], catalogue, wording, exact)
+            return F.struct(recent.alias("recent"), F.aggregate(matches, state["tally"], _tallied).alias("tally"))
+
+        # One more than any template allows, so that a passage which is cut short here cannot match.
+        return bind(_latest(piece, state["recent"], most + 1), compare)
+
+    text, nothing = F.coalesce(F.col("text").cast("string"), F.lit("")), F.array().cast(_MATCHES)
+    no_tally = F.struct(nothing.alias("seen"), nothing.alias("named"))
+    unread = F.struct(F.array().cast(_RECENT).alias("recent"), no_tally.alias("tally"))
+    named = F.aggregate(_pieces(text), unread, read, lambda state: state["tally"]["named"])
+    has_key = bind(_words(text), lambda words: _holds_any(words, keys))
+    found = docs.select("doc_id", F.when(has_key, named).otherwise(nothing).alias("matches"))
     best = F.array_min("matches")
     licences = F.sort_array(F.array_distinct("matches.licence")).alias("licences")
     return found.select("doc_id", licences, best["licence"].alias("licence"), (-best["minus_dice"]).alias("dice"))
 
 
-def _catalogue(templates: Sequence[LicenceTemplate], threshold: Fraction) -> tuple[Column, list[str]]:
-    """The templates as one constant, with the sizes of passage that each can match, and their key bigrams.
+def _catalogue(templates: Sequence[LicenceTemplate], threshold: Fraction) -> tuple[Column, list[str], int]:
+    """The templates as one constant, with the sizes of passage that each can match; their key bigrams; the top size.
 
-    The key bigrams of a template are its longest, as many as leave too few others for a match.
+    The key bigrams of a template are its longest, as many as leave too few others for a match. A template ``quotes``
+    a licence if it has most of the bigrams of one of that licence's templates.
     """
     entries, keys, least_share = [], set(), threshold / (2 - threshold)
-    for licence, text in templates:
-        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-        if not (bigrams := sorted(set(map(" ".join, pairwise(words))), key=lambda bigram: (len(bigram), bigram))):
+    wordings = [(licence, _template_bigrams(text)) for licence, text in templates]
+    for licence, own in wordings:
+        if not (bigrams := sorted(own, key=lambda bigram: (len(bigram), bigram))):
             raise ValueError(f"a template of {licence} has fewer than two words")
         fewest, most = math.ceil(len(bigrams) * least_share), math.floor(len(bigrams) / least_share)
-        entries.append({"licence": licence, "bigrams": bigrams, "fewest": fewest, "most": most})
+        quotes = sorted({name for name, other in wordings if 2 * len(own & other) > len(other)})
+        entries.append({"licence": licence, "bigrams": bigrams, "fewest": fewest, "most": most, "quotes": quotes})
         keys.update(bigrams[fewest - 1 :])
-    return F.from_json(F.lit(json.dumps(entries)), _CATALOGUE), sorted(keys)
+    top_size = max((entry["most"] for entry in entries), default=0)
+    return F.from_json(F.lit(json.dumps(entries)), _CATALOGUE), sorted(keys), top_size
+
+
+def _template_bigrams(text: str) -> set[str]:
+    return set(map(" ".join, pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens")))))
 
 
 def _holds_any(words: Column, bigrams: Sequence[str]) -> Column:
@@ -81,34 +102,93 @@ def _holds_any(words: Column, bigrams: Sequence[str]) -> Column:
     return F.size(F.filter(words, starts_one)) > 0
 
 
-def _passages(text: Column, max_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def of(count: int) -> Column:
-            return F.transform(paragraphs, lambda _, first: F.array_join(F.slice(paragraphs, first + 1, count), " "))
+def _pieces(text: Column) -> Column:
+    """Each piece that has words: its ``number``, its distinct ``bigrams``, and its ``link`` to the piece before."""
 
-        return F.concat(*map(of, range(1, max_paragraphs + 1)))
+    def described(pieces: Column) -> Column:
+        def piece(words: Column, number: Column) -> Column:
+            link = F.when(number > 0, F.concat_ws(" ", F.element_at(F.get(pieces, number - 1), -1), words[0]))
+            return F.struct(number.alias("number"), _bigrams(words).alias("bigrams"), link.alias("link"))
 
-    parts = F.split(text, "\n"), F.split(text, _BETWEEN_SENTENCES), bind(F.split(text, _BETWEEN_PARAGRAPHS), runs)
-    return F.array_distinct(F.concat(F.array(text), *parts))
+        return F.transform(pieces, piece)
+
+    pieces = F.transform(F.split(text, _BETWEEN_PIECES), lambda piece: F.array_remove(_words(piece), ""))
+    return bind(F.filter(pieces, lambda words: F.size(words) > 0), described)
 
 
 def _words(text: Column) -> Column:
     return F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _BETWEEN_WORDS)
 
 
-def _bigrams(text: Column) -> Column:
-    def of(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(following, lambda word, place: F.concat_ws(" ", words[place], word)))
+def _bigrams(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(following, lambda word, place: F.concat_ws(" ", words[place], word)))
+
+
+def _latest(piece: Column, recent: Column, count: int) -> Column:
+    """The ``count`` latest distinct bigrams once the piece is read, each with the piece in which it last began."""
+
+    def begun(bigrams: Column, start: Column) -> Column:
+        return F.transform(bigrams, lambda bigram: F.struct(bigram.alias("bigram"), start.alias("start")))
+
+    own, link, number = piece["bigrams"], piece["link"], piece["number"]
+    links = F.filter(F.array(link), lambda bigram: bigram.isNotNull() & ~F.array_contains(own, bigram))
+    older = F.filter(recent, lambda old: (old["bigram"] != link) & ~F.array_contains(own, old["bigram"]))
+    return F.slice(F.concat(begun(own, number), begun(links, number - 1), older), 1, count)
+
 
-    return bind(F.array_remove(_words(text), ""), of)
+def _matches(recent: Column, end: Column, catalogue: Column, wording: Sequence[str], threshold: Fraction) -> Column:
+    """The matches of the passages that end with the latest piece, shortest first."""
 
+    def within_reach(known: Column) -> Column:
+        def shares_enough(template: Column) -> Column:
+            shared = F.size(F.array_intersect(template["bigrams"], known))
+            return (F.size(known) >= template["fewest"]) & (shared >= template["fewest"])
 
-def _best_template(bigrams: Column, catalogue: Column, threshold: Fraction) -> Column:
+        return F.filter(catalogue, shares_enough)
+
+    def compare(templates: Column) -> Column:
+        def back_to(entry: Column, place: Column) -> Column:
+            start, passage = entry["start"], F.slice(recent["bigram"], 1, place + 1)
+            match = bind(passage, lambda bigrams: _best_template(bigrams, start, end, templates, threshold))
+            return F.when(~start.eqNullSafe(F.get(recent, place + 1)["start"]), match)
+
+        matches = F.filter(F.transform(recent, back_to), lambda match: match.isNotNull())
+        return F.when(F.size(templates) > 0, matches).otherwise(F.array())
+
+    return bind(bind(F.filter(recent["bigram"], lambda bigram: bigram.isin(wording)), within_reach), compare)
+
+
+def _best_template(bigrams: Column, start: Column, end: Column, catalogue: Column, threshold: Fraction) -> Column:
     def match(template: Column) -> Column:
         shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
         dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-        return F.struct((-dice).alias("minus_dice"), template["licence"].alias("licence"))
+        licence, quotes = (template[name].alias(name) for name in ("licence", "quotes"))
+        return F.struct((-dice).alias("minus_dice"), licence, start.alias("start"), end.alias("end"), quotes)
 
     candidates = F.filter(catalogue, lambda template: F.size(bigrams).between(template["fewest"], template["most"]))
     return F.array_min(F.filter(F.transform(candidates, match), lambda found: -found["minus_dice"] >= float(threshold)))
+
+
+def _tallied(tally: Column, match: Column) -> Column:
+    """Add a match, unless it overlaps as good a one of its licence, and drop the matches inside it that it quotes.
+
+    No earlier match ends later, so its start tells if it lies inside. Of matches with equal licence and coefficient,
+    ``seen`` needs only the last and ``named`` only the first, which keeps both short.
+    """
+
+    def inside(other: Column) -> Column:
+        return other["start"] >= match["start"]
+
+    def equal(other: Column) -> Column:
+        return (other["licence"] == match["licence"]) & (other["minus_dice"] == match["minus_dice"])
+
+    def prevails(other: Column) -> Column:
+        overlaps = other["end"] >= match["start"]
+        return overlaps & (other["licence"] == match["licence"]) & (other["minus_dice"] <= match["minus_dice"])
+
+    seen = F.concat(F.filter(tally["seen"], lambda other: ~equal(other)), F.array(match))
+    left = F.filter(tally["named"], lambda old: ~(inside(old) & F.array_contains(match["quotes"], old["licence"])))
+    named = bind(left, lambda own: F.when(F.exists(own, equal), own).otherwise(F.concat(own, F.array(match))))
+    added = F.struct(seen.alias("seen"), named.alias("named"))
+    return F.when(F.exists(tally["seen"], prevails), tally).otherwise(added)

@@ -1,13 +1,13 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from orderloom.llm.licence_templates import TEMPLATES, LicenceTemplate
 from orderloom.llm.licences import scan_licences
-from tests.llm.support import documents, edited
+from tests.llm.support import documents, edited, words
 from tests.support import plan_of, rows_of
 
 
@@ -43,6 +43,53 @@ def test_licences_are_found_inside_longer_texts(spark):
     assert found == [(0, ["MIT"]), (1, ["CC-BY-NC-4.0", "MIT"]), (2, ["GPL-2.0"]), (3, [])]
 
 
+@pytest.mark.parametrize("licence", ["BSD-2-Clause", "BSD-3-Clause", "MIT", "GPL-3.0"])
+def test_a_long_licence_is_found_in_a_long_text_without_blank_lines(spark, licence):
+    # The prose, the copyright holder and the disclaimer are made up for the test.
+    rng = random.Random(0)
+    prose = "\n".join(" ".join(words(rng, 9)) + "." for _ in range(200))
+    wording = " ".join(next(text for name, text in TEMPLATES if name == licence).split())
+    layouts = [
+        wording,
+        re.sub(r" (?=\d\. )", "\n", wording),
+        wording.replace(" ", "\n"),
+        textwrap.fill(wording.replace("the copyright holder", "Example Ltd"), 50),
+    ]
+    texts = [f"{prose}\n{layout}\nTHIS SOFTWARE IS PROVIDED AS IS.\n{prose}" for layout in layouts]
+    found = rows_of(scan_licences(documents(spark, enumerate(texts))))
+    assert [row[1:3] for row in found] == [([licence], licence)] * 4
+    assert [row[3] for row in found[:3]] == [1.0] * 3
+
+
+def test_a_longer_licence_hides_only_the_wording_that_it_quotes(spark):
+    two, three = (next(text for name, text in TEMPLATES if name == f"BSD-{count}-Clause") for count in (2, 3))
+    reserved = "All rights reserved.\n"
+    texts = [f"{two}\n{three}", f"{three}\n{two}", f"{three}\n{three}", reserved + three, reserved * 20_000]
+    found = rows_of(scan_licences(documents(spark, enumerate(texts))), "doc_id", "licences")
+    assert [licences for _, licences in found] == [
+        ["BSD-2-Clause", "BSD-3-Clause"],
+        ["BSD-2-Clause", "BSD-3-Clause"],
+        ["BSD-3-Clause"],
+        ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"],
+        ["LicenseRef-All-Rights-Reserved"],
+    ]
+
+
+def test_the_best_match_equals_that_of_comparing_every_run_of_lines(spark):
+    rng = random.Random(0)
+    original = words(rng, 20, 12)
+    template, texts, expected = bigrams(" ".join(original)), [], []
+    for number in range(150):
+        own = [*words(rng, 25, 12), *edited(rng, original, rng.randrange(6), 12).split(), *words(rng, 25, 3)]
+        texts.append("".join(word + rng.choice("  \n") for word in own))
+        lines = texts[-1].split("\n")
+        runs = (bigrams(" ".join(lines[first:end])) for first, end in combinations(range(len(lines) + 1), 2))
+        best = max(2 * len(run & template) / (len(run) + len(template)) for run in runs)
+        expected.append((number, best if best >= 0.8 else None))
+    found = scan_licences(documents(spark, enumerate(texts)), [LicenceTemplate("A", " ".join(original))])
+    assert rows_of(found, "doc_id", "dice") == expected
+
+
 def test_odd_rows_and_ties(spark):
     twins = [LicenceTemplate("B", "free to share"), LicenceTemplate("A", "Free to share!")]
     rows = [(None, "free to share"), (1, None), (2, ""), (3, "share"), (3, "share")]
