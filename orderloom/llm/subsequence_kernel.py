@@ -21,6 +21,11 @@ BIAS = -1.25
 _STRINGS_AT_ONCE = 2048
 _ROWS_IN_CACHE = 128
 _NEWTON_STEPS = 12
+_SPAN = SUBSEQUENCE_BYTES + MAX_SKIPPED
+_SHAPES = np.array([(0, *rest) for rest in combinations(range(1, _SPAN), SUBSEQUENCE_BYTES - 1)])
+# Bounds tell bytes apart by so many low bits, which keeps their table in the processor's cache.
+_BOUND_BITS = 6
+_BOUND_GROUPS = (4, 32)
 
 
 class Landmarks:
@@ -54,6 +59,36 @@ class Landmarks:
                 result[members[part]] = kernel @ onto
         return result
 
+    def upper_bounds(self, strings: Texts, onto: np.ndarray, groups: int) -> np.ndarray:
+        """No less than :meth:`project` gives for the vector ``onto``; tighter and slower with more ``groups``.
+
+        Negative terms are left out, and Minkowski's inequality merges each group of the others into one. A string's
+        norm is least if all its subsequences differ.
+        """
+        positive = np.argsort(-onto)[: np.count_nonzero(onto > 0)]
+        shares = (np.eye(groups)[np.arange(len(positive)) % groups] * onto[positive, None]).astype(np.float32)
+        mask, numbers = (1 << _BOUND_BITS) - 1, range(SUBSEQUENCE_BYTES)
+        slots = sum((self._codes >> 8 * number & mask) << _BOUND_BITS * number for number in numbers)
+        rows = np.zeros(1 << _BOUND_BITS * SUBSEQUENCE_BYTES, np.int32)
+        rows[slots] = 1 + np.arange(len(slots))
+        merged = np.zeros((len(slots) + 1, groups), np.float32)
+        np.maximum.at(merged, rows[slots], (self._features[:-1, positive] ** DEGREE @ shares) ** (1 / DEGREE))
+        tables = [merged * DECAY**skipped for skipped in range(MAX_SKIPPED + 1)]
+
+        framed, bounds = strings.framed(b" ", b" ").to_arrow(), np.empty(len(strings.lengths))
+        for part in slices(len(framed), _STRINGS_AT_ONCE):
+            texts = Texts.of(framed[part])
+            size, low = len(texts.data), np.pad(texts.data & mask, (0, _SPAN)).astype(np.int32)
+            shifted = [low << _BOUND_BITS * number for number in numbers]
+            sums, squares = np.zeros((size, groups), np.float32), 0
+            for shape in _SHAPES.tolist():
+                skipped = shape[-1] + 1 - SUBSEQUENCE_BYTES
+                codes = sum(own[place : place + size] for own, place in zip(shifted, shape))
+                sums += tables[skipped].take(rows.take(codes), axis=0)
+                squares += DECAY ** (2 * skipped) * np.maximum(texts.lengths - shape[-1], 0)
+            bounds[part] = (np.add.reduceat(sums, texts.offsets[:-1]) ** DEGREE).sum(axis=1) / squares ** (DEGREE / 2)
+        return bounds
+
     def nystroem_map(self) -> np.ndarray:
         """The inverse square root of the landmarks' own kernel matrix."""
         values, vectors = np.linalg.eigh(self.project(as_texts(self.strings), np.eye(len(self.strings))).astype(float))
@@ -86,6 +121,16 @@ class KernelMachine:
     def margins(self, strings: Texts) -> np.ndarray:
         return self.landmarks.project(strings, self.coefficients) + BIAS
 
+    def above(self, strings: Texts, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and margins of all strings with a margin above ``least``. Exact bounds spare most of the rest."""
+        column, numbers = strings.to_arrow(), np.arange(len(strings.lengths))
+        for groups in _BOUND_GROUPS:
+            bounds = self.landmarks.upper_bounds(Texts.of(column.take(numbers)), self.coefficients, groups)
+            numbers = numbers[bounds + BIAS > least]
+        distinct = column.take(numbers).dictionary_encode()
+        margins = self.margins(Texts.of(distinct.dictionary))[distinct.indices.to_numpy()]
+        return numbers[margins > least], margins[margins > least]
+
 
 def as_texts(strings: Sequence[bytes]) -> Texts:
     return Texts.of(pa.array(strings, pa.binary()))
@@ -94,10 +139,9 @@ def as_texts(strings: Sequence[bytes]) -> Texts:
 def _subsequences(strings: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For strings of one length at a time: their numbers, a row of codes for each, and the bytes each column skips."""
     strings = strings.framed(b" ", b" ")
-    lengths, span = strings.lengths, SUBSEQUENCE_BYTES + MAX_SKIPPED
-    shapes = np.array([(0, *rest) for rest in combinations(range(1, span), SUBSEQUENCE_BYTES - 1)])
+    lengths = strings.lengths
     for length in np.unique(lengths):
-        places = (np.arange(length)[:, None, None] + shapes).reshape(-1, SUBSEQUENCE_BYTES)
+        places = (np.arange(length)[:, None, None] + _SHAPES).reshape(-1, SUBSEQUENCE_BYTES)
         places = places[places[:, -1] < length]
         same_length = np.flatnonzero(lengths == length)
         for part in slices(len(same_length), _STRINGS_AT_ONCE):

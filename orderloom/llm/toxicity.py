@@ -9,6 +9,9 @@ may be given for sentences or for whole texts:
    that it gets most wrong. Those are mined by Spark from all clean sentences, and the two steps alternate.
 3. A text's two highest margins are calibrated into a probability. Unless the labels show that one stray hit is
    harmless, the highest decides. A term that is worse than any in a clean text always does.
+
+Since a space can split an insult, each two neighbouring words of a sentence are also scored joined. They count as one
+term if that has an insult's full margin and is worse than either word, unless a clean text has the same two together.
 """
 
 from __future__ import annotations
@@ -45,17 +48,23 @@ _FITS = 4
 _COST = 2.0
 _INSERTION_COST = 4.0
 _REMEMBERED_TERMS = 500_000
+# The margin that the machine is trained to give an insult. Ordinary words often join into something fainter.
+_FULL_MARGIN = 1.0
 # The weights of the highest margin, the second highest and a constant, before any label is seen.
 _PRIOR_WEIGHTS = np.array([6.0, 0.0, 0.0])
 _CALIBRATION_STEPS = 300
 
 
 class ToxicityModel(NamedTuple):
-    """``weights`` turn a text's two highest margins into log-odds. No clean text had a margin above ``decisive``."""
+    """``weights`` turn a text's two highest margins into log-odds. No clean text had a margin above ``decisive``.
+
+    ``harmless`` are the pairs of words in clean texts that would pass for an insult if joined.
+    """
 
     machine: KernelMachine
     weights: list[float]
     decisive: float
+    harmless: frozenset[bytes]
 
 
 class _Terms:
@@ -63,6 +72,8 @@ class _Terms:
 
     A term is a lower-cased run of letters and digits. Runs with only punctuation between them, and spaced-out single
     letters, also make one joined term. A very long term is taken in overlapping parts.
+
+    Any other two neighbouring runs of a sentence are a pair, if together they are no longer than a term can be.
     """
 
     def __init__(self, column: pa.Array):
@@ -73,7 +84,9 @@ class _Terms:
         after = np.bitwise_or.reduceat(kinds, starts)
         is_single = ends - starts == 1 + (texts.data[starts] >= 0xC0)
         spelt_out = is_single & np.roll(is_single, -1) & (after & _LINE_END == 0)
-        firsts, lasts = true_runs((after & _SPACE == 0) | spelt_out)
+        joins_next = (after & _SPACE == 0) | spelt_out
+        ends_sentence = (after & _LINE_END > 0) | (after & (_STOP | _SPACE) == _STOP | _SPACE)
+        firsts, lasts = true_runs(joins_next)
 
         runs = np.insert(np.arange(len(starts)), firsts, firsts)
         term_ends = np.insert(offsets[1:], firsts, offsets[lasts + 1])
@@ -85,7 +98,22 @@ class _Terms:
 
         self.vocabulary, self.numbers = encoded.dictionary, encoded.indices.to_numpy()
         self.offsets = np.searchsorted(starts[runs], texts.offsets)
-        self.sentences = offsets_of((after & _LINE_END > 0) | (after & (_STOP | _SPACE) == _STOP | _SPACE))[runs]
+        self.sentences = offsets_of(ends_sentence)[runs]
+
+        paired = np.flatnonzero(~joins_next & ~ends_sentence)
+        paired = paired[offsets[paired + 2] - offsets[paired] <= _TERM_BYTES]
+        self._runs, self._paired = Texts(letters, offsets), paired
+        self._term_of_run = np.cumsum(np.bincount(runs)) - 1
+
+    def split_insults(self, machine: KernelMachine) -> Iterator[tuple[bytes, float, list[int]]]:
+        """The pairs that are toxic if joined: the words with a space between, the margin, and the two terms' places."""
+        starts = self._runs.offsets[self._paired]
+        lengths = self._runs.offsets[self._paired + 2] - starts
+        joined = Texts(self._runs.data[ranges(starts, lengths)], offsets_of(lengths))
+        numbers, margins = machine.above(joined, _FULL_MARGIN)
+        for run, margin in zip(self._paired[numbers], margins.astype(float).round(3)):
+            words = (self._runs.data[start:end].tobytes() for start, end in pairwise(self._runs.offsets[run : run + 3]))
+            yield b" ".join(words), margin, self._term_of_run[run : run + 2].tolist()
 
     def stems(self) -> pa.Array:
         """The start of each term of the vocabulary, marked so that it differs from any term."""
@@ -141,9 +169,11 @@ def train_toxicity(
         counts = scratch.keep(counts.groupBy("term", "is_stem").agg(*totals))
         sentences = _toxic_sentences(examples, counts, max_examples)
         machine = _fit(sentences, use_all_cores(counts.where("clean > 0 AND NOT is_stem")), n_landmarks)
-        margins = _worst_terms(examples, machine).select("toxic", "highest", "second").limit(max_examples).toArrow()
+        harmless = _harmless_pairs(examples.where("NOT toxic"), machine)
+        worst = _worst_terms(examples, machine, harmless)
+        margins = worst.select("toxic", "highest", "second").limit(max_examples).toArrow()
     worst_clean = np.max(margins.filter(~pc.field("toxic"))["highest"].to_numpy(), initial=1)
-    return ToxicityModel(machine, _calibrate(margins), float(worst_clean))
+    return ToxicityModel(machine, _calibrate(margins), float(worst_clean), harmless)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -157,7 +187,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     log_odds = F.col("highest") * highest + F.col("second") * second + constant
     excess = F.col("highest") - model.decisive
     probability = 1 / (1 + F.exp(-F.greatest(log_odds, F.when(excess > 0, excess))))
-    return _worst_terms(use_all_cores(_texts(docs)), model.machine).select(
+    return _worst_terms(use_all_cores(_texts(docs)), model.machine, model.harmless).select(
         "doc_id",
         probability.alias("score"),
         (probability >= 0.5).cast("int").alias("predicted"),
@@ -165,20 +195,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _worst_terms(texts: DataFrame, machine: KernelMachine) -> DataFrame:
+def _harmless_pairs(clean_texts: DataFrame, machine: KernelMachine) -> frozenset[bytes]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _BATCH_BYTES):
+            pairs = {pair for pair, _, _ in _Terms(batch["text"]).split_insults(machine)}
+            yield pa.record_batch({"pair": pa.array(pairs, pa.binary())})
+
+    return frozenset(bytes(row.pair) for row in clean_texts.mapInArrow(find, "pair binary").distinct().collect())
+
+
+def _worst_terms(texts: DataFrame, machine: KernelMachine, harmless: frozenset[bytes]) -> DataFrame:
     """Replace ``text`` with its worst ``term`` and the ``highest`` and ``second`` margin of its terms."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margins = _RememberedMargins(machine)
         for batch in small_batches(batches, _BATCH_BYTES):
             terms = _Terms(batch["text"])
-            own = margins.of(terms.vocabulary)[terms.numbers]
+            own, joined = margins.of(terms.vocabulary)[terms.numbers], {}
+            for pair, margin, places in terms.split_insults(machine):
+                if margin > own[places].max() and pair not in harmless:
+                    own[places], joined[places[1]] = (BIAS, margin), pair.replace(b" ", b"")
             worst, top = [None] * len(batch), np.full((2, len(batch)), BIAS)
             for row, (start, end) in enumerate(pairwise(terms.offsets)):
                 if start < end:
-                    worst[row] = terms.numbers[start + own[start:end].argmax()]
+                    place = start + own[start:end].argmax()
+                    worst[row] = joined.get(place) or terms.vocabulary[terms.numbers[place]].as_py()
                     top[:, row] = np.partition(np.append(own[start:end], BIAS), -2)[-2:]
-            found = {"term": terms.vocabulary.take(pa.array(worst, pa.int32())), "highest": top[1], "second": top[0]}
+            found = {"term": pa.array(worst, pa.binary()), "highest": top[1], "second": top[0]}
             yield pa.record_batch({name: batch[name] for name in batch.column_names if name != "text"} | found)
 
     others = texts.drop("text").schema.toNullable().toDDL()

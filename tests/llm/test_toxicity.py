@@ -59,6 +59,26 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, machine):
     }
 
 
+def test_a_space_does_not_hide_an_insult(spark, machine):
+    # The split insults are made up for the test.
+    split = [(f"such a {word[:at]} {word[at:]} person", word) for word in INSULTS for at in range(1, len(word))]
+    toxic = [(text, word) for text, word in split if "worth less" not in text]
+    clean = ["worth less", "a stu dent", "stu. Pid", "stu", "pid"]
+    found = rows_of(score_toxicity(documents(spark, enumerate([text for text, _ in toxic] + clean)), machine))
+    assert [row[2:] for row in found[: len(toxic)]] == [(1, word) for _, word in toxic]
+    assert [row[2] for row in found[len(toxic) :]] == [0] * len(clean)
+
+
+@pytest.mark.parametrize("least", [-1, 0, 1, 100])
+def test_bounds_lose_no_string_above_a_margin(machine, least):
+    rng = random.Random(0)
+    parts = [word[start:end] for word in [*INSULTS, *NEUTRAL, "été"] for start, end in [(0, 3), (0, None), (-3, None)]]
+    strings = kernel.as_texts(["".join(rng.choices(parts, k=rng.randint(1, 3))).encode() for _ in range(5000)])
+    expected, (numbers, margins) = machine.machine.margins(strings), machine.machine.above(strings, least)
+    assert numbers.tolist() == np.flatnonzero(expected > least).tolist()
+    assert margins == pytest.approx(expected[numbers], abs=1e-4)
+
+
 def test_one_disguised_insult_is_enough_though_every_toxic_example_has_two(spark):
     rng, rows = random.Random(0), []
     for number in range(600):
