@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import mix, offsets_of
@@ -26,23 +26,36 @@ from orderloom.sources.scratch import keep
 # Larger slabs repeat more of their n-grams, and so ask for fewer.
 _SLAB_BYTES = 16 << 20
 _PERPLEXITY_STEPS = 10_000
+_TOLERANCE_STEPS = 100
 
 
 def classify_quality(
-    docs: DataFrame, model: KneserNeyModel, quantile: float = 0.5, tolerance: float = 1.5
+    docs: DataFrame,
+    model: KneserNeyModel,
+    quantile: float = 0.5,
+    tolerance: float = 1.5,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, and ``keep`` if it is not above it.
 
     The threshold is ``tolerance`` times the exact ``quantile`` of all that language's perplexities, rounded up to four
     decimals. A tolerance of 1 keeps a fixed share, with all its ties; a larger one drops nothing from a language that
     is clean throughout. Null is a language like any other. See :func:`perplexities` for other odd rows.
+
+    With ``labels`` (``doc_id`` and ``quality``, 0 or 1), each language takes the tolerance, in hundredths from 1 up,
+    that misjudges the fewest of its labelled rows; of several, the nearest to ``tolerance``, which also holds for a
+    language without labels. Null labels are ignored, and of conflicting ones good wins.
     """
     if not 0 < quantile <= 1:
         raise ValueError("quantile must be above 0 and at most 1")
     scored = keep(perplexities(docs, model, carry=["lang"])).withColumn("language", group_key("lang"))
     histogram = scored.groupBy("language", F.ceil(F.col("perplexity") * _PERPLEXITY_STEPS).alias("step")).count()
     limits = keep(exact_quantiles(histogram, ["language"], "step", {"usual": Fraction(quantile).limit_denominator()}))
-    threshold = F.col("usual") / _PERPLEXITY_STEPS * tolerance
+    factor = F.lit(tolerance)
+    if labels is not None:
+        limits = keep(limits.join(_best_tolerances(scored, limits, labels, tolerance), "language", "left"))
+        factor = F.coalesce("tolerance", factor)
+    threshold = F.col("usual") / _PERPLEXITY_STEPS * factor
     return lookup(scored, limits, "language", spread_by=["doc_id"]).select(
         "doc_id", "lang", "perplexity", threshold.alias("threshold"), (F.col("perplexity") <= threshold).alias("keep")
     )
@@ -68,6 +81,31 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, carry: Sequence[str] =
     return scored.select("row.*", "perplexity")
 
 
+def _best_tolerances(scored: DataFrame, limits: DataFrame, labels: DataFrame, preferred: float) -> DataFrame:
+    """Each labelled ``language`` with its ``tolerance``, from counts by the first step of tolerance that keeps a row.
+
+    Errors change only at those steps, so the best tolerance is one of them, the step before one, or the preferred.
+    """
+    marks = labels.select("doc_id", F.col("quality").cast("boolean")).dropna().groupBy("doc_id")
+    labelled = scored.join(marks.agg(F.max("quality").alias("good")), "doc_id")
+    step = F.ceil(F.col("perplexity") / F.col("usual") * _PERPLEXITY_STEPS * _TOLERANCE_STEPS).alias("step")
+    by_step = lookup(labelled, limits, "language", spread_by=["doc_id"]).groupBy("language", step)
+    counts = by_step.agg(F.sum(F.when(F.col("good"), -1).otherwise(1)).alias("change"))
+
+    def candidate(tolerance: Column, change: Column) -> Column:
+        return F.struct(F.greatest(tolerance, F.lit(1.0)).alias("tolerance"), change.cast("long").alias("change"))
+
+    candidates = F.array(
+        candidate(F.col("step") / _TOLERANCE_STEPS, F.col("change")),
+        candidate((F.col("step") - 1) / _TOLERANCE_STEPS, F.lit(0)),
+        candidate(F.lit(float(preferred)), F.lit(0)),
+    )
+    errors = F.sum("change").over(Window.partitionBy("language").orderBy("tolerance"))
+    tried = counts.select("language", F.inline(candidates)).withColumn("errors", errors)
+    merit = F.struct("errors", F.abs(F.col("tolerance") - preferred), "tolerance")
+    return tried.groupBy("language").agg(F.min_by("tolerance", merit).alias("tolerance"))
+
+
 def _distinct_grams(slab: Slab, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A slab's distinct n-grams in the order in which it asks for them, and their shards."""
     grams = np.sort(pc.unique(pa.chunked_array(map(pc.unique, grams_of(slab.texts, order)))).to_numpy())

@@ -61,7 +61,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of all those labelled as good, and whether its language keeps it."""
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     trusted = only_documents(use_all_cores(docs), labels.where("quality = 1"))
-    return classify_quality(docs, KneserNeyModel.train(trusted))
+    return classify_quality(docs, KneserNeyModel.train(trusted), labels=labels)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

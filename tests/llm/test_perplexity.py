@@ -8,7 +8,7 @@ from orderloom.llm.kneser_ney import END, FALLBACK_DISCOUNTS, START, KneserNeyMo
 from orderloom.llm.perplexity import classify_quality
 from orderloom.llm.queries import document_quality
 from tests.llm.support import documents, words
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 class PlainKneserNey:
@@ -62,6 +62,26 @@ def test_perplexities_and_thresholds_match_a_plain_model(spark, no_broadcast, or
         assert keep == (perplexity <= threshold)
 
 
+def test_labels_choose_the_tolerance_of_each_language(spark):
+    rng = random.Random(0)
+    model = KneserNeyModel.train(documents(spark, enumerate(" ".join(words(rng, 200, 50)) for _ in range(30))))
+    texts = [" ".join(words(rng, 200, 50) + words(rng, number // 3)) for number in range(90)]
+    rows = [(number, text, ("en", None, "de")[number % 3]) for number, text in enumerate(texts)]
+    good = {number: int(number < (54 if lang else 75)) for number, _, lang in rows if lang != "de"}
+    labels = frame(spark, "doc_id bigint, quality int", [*good.items(), (0, 0), (2, None), (None, 1)])
+    found = rows_of(classify_quality(documents(spark, rows, ", lang string"), model, labels=labels))
+    chosen = {}
+    for lang in ("en", None, "de"):
+        own = {row[0]: row[2] for row in found if row[1] == lang}
+        usual = math.ceil(sorted(own.values())[(len(own) - 1) // 2] * 10_000) / 10_000
+        _, _, chosen[lang] = min(
+            (sum((own[number] <= usual * factor) != good[number] for number in own if number in good), gap, factor)
+            for gap, factor in ((abs(step - 150), step / 100) for step in range(100, 400))
+        )
+        assert [row[3] for row in found if row[1] == lang] == pytest.approx([usual * chosen[lang]] * len(own))
+    assert chosen["en"] < chosen[None] < chosen["de"] == 1.5
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [], ", lang string")
     uniform = KneserNeyModel.train(nothing)
