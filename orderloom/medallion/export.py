@@ -41,6 +41,6 @@ def _stage(layer: Snapshot, name: str, target_root: str, path: str) -> StagedFol
     exported = Location(layer.spark, f"{folder.target.path}/{_ORIGIN_FILE}")
     if not layer.has(name) or (exported.exists() and exported.read_text() == origin):
         return None
-    write_parquet(layer.read(name), folder.path)
+    write_parquet(layer.read(name), folder.path, **layer.store.options)
     Location(layer.spark, f"{folder.path}/{_ORIGIN_FILE}").write_text(origin)
     return folder

@@ -13,6 +13,7 @@ from orderloom.sources.csv_files import read_csv
 from orderloom.sources.files import Location
 from orderloom.sources.landing import Delivery
 from orderloom.sources.store import TableStore
+from orderloom.sources.tables import DELTA_ENCODED
 
 
 class Lake:
@@ -22,8 +23,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = bronze or Delivery.in_folder(self.path("bronze"))
-        self.silver = TableStore(spark, self.path("silver"))
-        self.gold = TableStore(spark, self.path("gold"))
+        self.silver = TableStore(spark, self.path("silver"), **DELTA_ENCODED)
+        self.gold = TableStore(spark, self.path("gold"), **DELTA_ENCODED)
         self.manifests = TableStore(spark, self.path("manifests"))
 
     def path(self, layer: str, dataset: str | None = None) -> str:

@@ -29,9 +29,9 @@ def new_lake(spark: SparkSession) -> Lake:
 
 
 def landed_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose Bronze holds the folder's events as JSON lines and its dimensions as CSV."""
+    """A new lake whose Bronze holds the folder's events as gzipped JSON lines and its dimensions as CSV."""
     lake, (events, customers, products) = new_lake(spark), read_star(spark, data_dir, "order_events")
-    land_delivery(as_json_lines(events), customers, products, lake.path("bronze"))
+    land_delivery(as_json_lines(events), customers, products, lake.path("bronze"), compressed=True)
     return lake
 
 

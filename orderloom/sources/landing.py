@@ -15,6 +15,8 @@ from orderloom.sources.files import Location
 
 # Spark numbers its files with five digits; beyond that their names stop sorting in order.
 _MAX_FILES = 100_000
+# A gzip file cannot be split between tasks, so each is kept short.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ def as_json_lines(events: DataFrame) -> DataFrame:
     return in_arrival_order(events).select(F.to_json(F.struct(*EVENT_FIELDS)).alias("line"))
 
 
-def land_lines(lines: DataFrame, path: str) -> None:
-    in_arrival_order(lines).select("line").write.text(path)
+def land_lines(lines: DataFrame, path: str, compressed: bool = False) -> None:
+    in_arrival_order(lines).select("line").write.options(**(_COMPRESSED if compressed else {})).text(path)
 
 
 def land_batches(lines: DataFrame, path: str) -> dict[int, str]:
@@ -63,15 +65,17 @@ def land_dimensions(customers: DataFrame, products: DataFrame, delivery: Deliver
     )
 
 
-def land_delivery(lines: DataFrame, customers: DataFrame, products: DataFrame, folder: str) -> Delivery:
-    """Land event lines and both dimensions in a folder that has none of them yet."""
+def land_delivery(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, folder: str, compressed: bool = False
+) -> Delivery:
+    """Land event lines, ``compressed`` if asked, and both dimensions in a folder that has none of them yet."""
     delivery = Delivery.in_folder(folder)
     for path in astuple(delivery):
         if Location(lines.sparkSession, path).exists():
             raise FileExistsError(f"{path} already exists")
     run_together(
         lines.sparkSession,
-        lambda: land_lines(lines, delivery.events),
+        lambda: land_lines(lines, delivery.events, compressed),
         lambda: land_dimensions(customers, products, delivery),
     )
     return delivery

@@ -25,16 +25,20 @@ class ConcurrentCommit(RuntimeError):
 
 
 class TableStore:
-    """The tables under one root. A table named in ``schemas`` reads as empty until it is first written."""
+    """The tables under one root. A table named in ``schemas`` reads as empty until it is first written.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str] | None = None):
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str] | None = None, **options: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas or {})
+        self.options = options
 
     def declaring(self, schemas: Mapping[str, str]) -> TableStore:
         """The same store, where these tables also read as empty until they are written."""
-        return TableStore(self.spark, self.root, {**schemas, **self.schemas})
+        return TableStore(self.spark, self.root, {**schemas, **self.schemas}, **self.options)
 
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit."""
@@ -178,7 +182,9 @@ class Transaction(Snapshot):
         """
         folder = self._new_folder(name)
         path = f"{self.store.root}/{folder}"
-        write_parquet(frame.withColumn("period", period).hint("rebalance", "period"), path, "period")
+        write_parquet(
+            frame.withColumn("period", period).hint("rebalance", "period"), path, "period", **self.store.options
+        )
         periods = [child.removeprefix("period=") for child in Location(self.spark, path).names("period=*")]
         kept = [part for part in self._parts(name) if part.get("period") not in (None, *periods)]
         written = [{"folder": f"{folder}/period={value}", "period": value} for value in periods]
@@ -212,7 +218,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, frame: DataFrame, kept: list, audit_columns: Sequence[str]) -> DataFrame:
         part, written = {"folder": self._new_folder(name)}, Observation()
-        write_parquet(frame.observe(written, F.count("*").alias("rows")), self._path(part))
+        write_parquet(frame.observe(written, F.count("*").alias("rows")), self._path(part), **self.store.options)
         part["rows"] = written.get["rows"]
         self._tables[name] = {"schema": _ddl(frame, audit_columns), "parts": [*kept, part]}
         return self._scan([part], _ddl(frame))

@@ -18,6 +18,8 @@ _PARQUET_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     **{f"parquet.enable.dictionary#{name}": "false" for name in _UNIQUE_COLUMNS},
 }
+# Parquet's delta encodings store only how an id or a time differs from the one before it.
+DELTA_ENCODED = {"parquet.writer.version": "v2"}
 
 
 class Star(NamedTuple):
@@ -45,9 +47,9 @@ def read_star(spark: SparkSession, data_dir: str, orders: str = "fact_orders") -
     return Star(*read_tables(spark, data_dir, orders, "dim_customer", "dim_product"))
 
 
-def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> None:
+def write_parquet(frame: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Write a new folder of Snappy Parquet. It gets no success marker, as readers only learn of it afterwards."""
-    frame.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
+    frame.write.options(**_PARQUET_OPTIONS | options).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def records_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
