@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import has_id, has_valid_quantity, has_valid_revenue
-from orderloom.operators.dedup import first_arrival
-from orderloom.operators.joins import kept_for_lookup, with_known_keys
+from orderloom.operators.dedup import first_arrival, might_repeat
+from orderloom.operators.joins import with_known_keys
+from orderloom.operators.sizing import fits_broadcast
 from orderloom.sources.events import coerced_events
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import TableStore
+from orderloom.sources.tables import DELTA_ENCODED
 
 log = logging.getLogger(__name__)
 
@@ -53,18 +55,30 @@ def failed_rule() -> Column:
     )
 
 
-def with_reason(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    return with_known_keys(events, customers, products).select(*events.columns, failed_rule().alias("reason"))
+def with_reason(
+    events: DataFrame, customers: DataFrame, products: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
+    return with_known_keys(events, customers, products, scratch).select(*events.columns, failed_rule().alias("reason"))
 
 
-def first_events(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def first_events(
+    events: DataFrame, customers: DataFrame, products: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
     """Each order id's first event with its ``reason``, and the number of ``events`` under that id.
 
-    Null and empty ids are groups too, so that the counts cover every row.
+    Null and empty ids are groups too, so that the counts cover every row. With a ``scratch``, the events are read
+    several times, so that only their keys and the events of orders that may repeat need shuffling.
     """
     malformed = F.col("malformed") if "malformed" in events.columns else F.lit(False)
-    checked = with_reason(events, customers, products)
-    return first_arrival(checked, "order_id", events=F.count_if(~malformed), malformed_lines=F.count_if(malformed))
+    counted = {"events": ~malformed, "malformed_lines": malformed}
+    tallies = {name: F.count_if(counts) for name, counts in counted.items()}
+    checked = with_reason(events, customers, products, scratch)
+    if scratch is None:
+        return first_arrival(checked, "order_id", **tallies)
+    contested = might_repeat(events, "order_id", scratch)
+    own_tallies = {name: F.when(counts, 1).otherwise(0) for name, counts in counted.items()}
+    alone = checked.where(~contested).withColumns(own_tallies)
+    return first_arrival(checked.where(contested), "order_id", **tallies).unionByName(alone)
 
 
 def as_orders(events: DataFrame) -> DataFrame:
@@ -107,9 +121,9 @@ def outcome_counts(is_new: Column) -> list[Column]:
 def publish_silver(silver: TableStore, events: DataFrame, customers: DataFrame, products: DataFrame) -> SilverCounts:
     """Replace the clean orders. The counts are taken during the one write, and are committed with it."""
     observed = Observation()
-    firsts = first_events(events, customers, products).observe(observed, *outcome_counts(F.lit(True)))
-    with silver.begin() as change:
-        change.replace(CLEAN_ORDERS, only_clean(firsts))
+    with Scratch(silver.spark) as scratch, silver.begin() as change:
+        firsts = first_events(events, customers, products, None if fits_broadcast(events) else scratch)
+        change.replace(CLEAN_ORDERS, only_clean(firsts.observe(observed, *outcome_counts(F.lit(True)))))
         counts = SilverCounts(**observed.get)
         change.notes[COUNTS_NOTE] = asdict(counts)
     log.log(logging.WARNING if counts.malformed else logging.INFO, "published %s", counts)
@@ -119,8 +133,9 @@ def publish_silver(silver: TableStore, events: DataFrame, customers: DataFrame,
 def publish_silver_from_lines(
     silver: TableStore, lines: DataFrame, customers: DataFrame, products: DataFrame
 ) -> SilverCounts:
-    """:func:`publish_silver` for unparsed JSON lines with their ``seq``."""
+    """:func:`publish_silver` for unparsed JSON lines with their ``seq``. Each line is parsed once."""
     with Scratch(silver.spark) as scratch:
-        keys = [customers.select("customer_id"), products.select("product_id")]
-        events = kept_for_lookup(coerced_events(lines), keys, scratch)
+        events = coerced_events(lines)
+        if not all(map(fits_broadcast, [events, customers.select("customer_id"), products.select("product_id")])):
+            events = scratch.keep(events, compression="zstd", **DELTA_ENCODED)
         return publish_silver(silver, events, customers, products)

@@ -13,15 +13,18 @@ from orderloom.operators.sizing import estimated_bytes
 _MAX_WORDS = 1 << 23
 _WORDS_PER_PAGE = 4096
 _KEY_BYTES_PER_WORD = 8
+_KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
 
 
-def might_hold(keys: DataFrame, key: str) -> Column:
+def might_hold(keys: DataFrame, key: str, key_count: int | None = None) -> Column:
     """A test of the column ``key`` that is true for every value in ``keys``, and for few others.
 
-    The filter is a scalar subquery of bounded size. Each key sets a few bits of one 64-bit word.
+    The filter is a scalar subquery of bounded size. Each key sets a few bits of one 64-bit word. Without a
+    ``key_count`` the size is chosen generously, from the keys' bytes.
     """
-    size = min(max(estimated_bytes(keys) // _KEY_BYTES_PER_WORD, _WORDS_PER_PAGE), _MAX_WORDS)
+    needed = estimated_bytes(keys) // _KEY_BYTES_PER_WORD if key_count is None else key_count // _KEYS_PER_WORD
+    size = min(max(needed, _WORDS_PER_PAGE), _MAX_WORDS)
     word, bits = F.pmod(F.xxhash64(key), size).cast("int"), _bits(key)
     blank = keys.sparkSession.range(size).select(F.col("id").cast("int").alias("word"), F.lit(0).alias("bits"))
     words = blank.union(keys.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))

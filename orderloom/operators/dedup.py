@@ -11,8 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.bloom import might_hold
+from orderloom.operators.grouping import aggregate_many
 from orderloom.operators.joins import lookup, relevant_keys
 from orderloom.operators.sizing import unshuffled_if_tiny
+from orderloom.sources.scratch import Scratch
 
 _BEFORE_ANY_ROW = -(2**63)
 
@@ -34,6 +37,17 @@ def last_arrival(rows: DataFrame, *keys: str, **tallies: Column) -> DataFrame:
     return _one_per_key(rows, keys, F.max, tallies)
 
 
+def might_repeat(rows: DataFrame, key: str, scratch: Scratch) -> Column:
+    """A test of the column ``key`` that is true for null, for every value that several rows have, and for few others.
+
+    Only the keys are shuffled. A row that fails the test is its key's first and last, and can stay where it is.
+    """
+    keys = rows.select(key).dropna()
+    counts = aggregate_many(keys, [key], [F.count("*").alias("_rows")], rows.count(), scratch)
+    repeated = scratch.keep(counts.where(F.col("_rows") > 1).select(key))
+    return F.col(key).isNull() | might_hold(repeated, key, repeated.count())
+
+
 def contested_keys(
     rows: DataFrame, key: str, claims: Column | None = None, history: DataFrame | None = None
 ) -> DataFrame:

@@ -64,13 +64,24 @@ def measured(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     return kept_for_lookup(table, [table], scratch)
 
 
-def with_known_keys(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``known_customer`` and ``known_product``. Null is unknown, and repeated dimension keys multiply nothing."""
+def with_known_keys(
+    rows: DataFrame, customers: DataFrame, products: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
+    """Add ``known_customer`` and ``known_product``. Null is unknown, and repeated dimension keys multiply nothing.
+
+    With a ``scratch``, the keys that a large dimension lacks are stored there and looked up in its place. That reads
+    the rows' keys once more, but the rows are shuffled only if even the unknown keys are too many to broadcast.
+    """
     flagged, spread_by = rows, ["seq"] if "seq" in rows.columns else []
     for name, dimension in {"customer": customers, "product": products}.items():
-        known = unshuffled_if_tiny(relevant_keys(dimension, rows, f"{name}_id")).distinct()
-        known = known.withColumn(f"known_{name}", F.lit(True))
-        flagged = lookup(flagged, known, f"{name}_id", probe=rows, spread_by=spread_by)
+        key, flag = f"{name}_id", f"known_{name}"
+        if scratch and not fits_broadcast(dimension.select(key)):
+            unknown = scratch.keep(rows.select(key).dropna().distinct().join(dimension.select(key), key, "left_anti"))
+            flagged = lookup(flagged, unknown.withColumn(flag, F.lit(False)), key, probe=rows, spread_by=spread_by)
+            flagged = flagged.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
+        else:
+            known = unshuffled_if_tiny(relevant_keys(dimension, rows, key)).distinct()
+            flagged = lookup(flagged, known.withColumn(flag, F.lit(True)), key, probe=rows, spread_by=spread_by)
     return flagged.fillna(False, ["known_customer", "known_product"])
 
 

@@ -52,10 +52,10 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._folder.remove()
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Compute a frame once and return it as a written table, with no lineage and a known size."""
+    def keep(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Compute a frame once and return it as a table written with ``options``, with no lineage and a known size."""
         path = f"{self.root}/{uuid.uuid4().hex}"
-        write_parquet(frame, path)
+        write_parquet(frame, path, **options)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
