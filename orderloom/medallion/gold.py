@@ -17,7 +17,7 @@ from orderloom.functions.text import read_money
 from orderloom.functions.times import written_date
 from orderloom.medallion.lake import Lake
 from orderloom.medallion.silver import CLEAN_ORDERS
-from orderloom.operators.joins import lookup, union_all
+from orderloom.operators.joins import hashed_for_lookup, lookup, union_all
 from orderloom.operators.sizing import unshuffled_if_tiny
 from orderloom.parallel import run_together
 from orderloom.plans.sales import sales_fact, with_costs
@@ -30,13 +30,16 @@ log = logging.getLogger(__name__)
 FACT = "fct_sales"
 SILVER_VERSION_NOTE = "silver_version"
 _ATTRIBUTES = ("region", "customer_segment", "category", "unit_cost")
+# Whether an event time holds no date. The gate needs no more of it, so the text itself is never shuffled.
+_NO_DATE = "unreadable_time"
 
 
 def _typed(silver: Star) -> Star:
     """Silver and the dimensions in Gold's names and types. Labels stay as delivered; a cost may be typed or text."""
     types = {"order_date": written_date(F.col("event_time")), "revenue": to_cents(F.col("revenue"))}
+    unreadable = F.col("event_time").isNotNull() & F.col("order_date").isNull()
     return Star(
-        silver.orders.withColumnRenamed("status", "order_status").withColumns(types),
+        silver.orders.withColumnRenamed("status", "order_status").withColumns(types).withColumn(_NO_DATE, unreadable),
         silver.customers.select("customer_id", "region", F.col("segment").alias("customer_segment")),
         silver.products.select("product_id", "category", read_money(F.col("unit_cost")).alias("unit_cost")),
     )
@@ -131,7 +134,7 @@ def check_rows(silver: Star) -> GateReport:
         F.count_distinct("order_id"),
         F.coalesce(F.sum(F.col("customers") * F.col("products")), F.lit(0)),
         F.coalesce(F.sum(F.col("complete_customers") * F.col("complete_products")), F.lit(0)),
-        F.count("event_time") - F.count("order_date"),
+        F.count_if(_NO_DATE),
     ).first()
     return GateReport(silver_rows, gold_rows, gold_rows - order_ids, gold_rows - complete_rows, unreadable_times)
 
@@ -145,12 +148,13 @@ def _has_repeated_keys(silver: Star) -> bool:
 def _stage_fact(build: Transaction, silver: Star) -> tuple[DataFrame, GateReport]:
     """Write the fact, and take the gate's counts during that write or from one stored column."""
     observed, complete = Observation(), reduce(and_, [F.col(name).isNotNull() for name in _ATTRIBUTES])
-    rows = sales_fact(_typed(silver), "event_time").observe(
+    orders, customers, products = _typed(silver)
+    rows = sales_fact(Star(orders, hashed_for_lookup(customers), products), _NO_DATE).observe(
         observed,
         F.count_if(~complete).alias("missing_attributes"),
-        (F.count("event_time") - F.count("order_date")).alias("unreadable_times"),
+        F.count_if(_NO_DATE).alias("unreadable_times"),
     )
-    fact = build.replace(FACT, rows.drop("event_time"))
+    fact = build.replace(FACT, rows.drop(_NO_DATE))
     order_ids, gold_rows = fact.select("order_id").dropna().distinct(), build.row_count(FACT)
     silver_rows, orders = run_together(build.spark, silver.orders.count, order_ids.count)
     return fact, GateReport(silver_rows, gold_rows, gold_rows - orders, **observed.get)

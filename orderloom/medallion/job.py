@@ -10,9 +10,10 @@ from orderloom.medallion.export import EXPORTS
 from orderloom.medallion.gold import FACT, MARTS, SILVER_VERSION_NOTE, GateReport, publish_gold
 from orderloom.medallion.lake import Lake
 from orderloom.medallion.silver import CLEAN_ORDERS, SilverCounts, publish_silver_from_lines
-from orderloom.operators.joins import stack, union_all
+from orderloom.operators.joins import measured, stack, union_all
 from orderloom.sources.files import Location
 from orderloom.sources.landing import Delivery
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.store import Snapshot
 from orderloom.sources.tables import records_frame
 from orderloom.sources.text_files import in_file_order, scan_lines
@@ -23,10 +24,12 @@ _TOTALS = "row_count bigint, total_revenue decimal(38,2), estimated_profit decim
 def run_lake(spark: SparkSession, root: str, bronze: Delivery | None = None) -> tuple[SilverCounts, GateReport]:
     """Replace Silver from the Bronze files, or from other ``bronze`` files, then replace Gold if its gate passes."""
     lake = Lake(spark, root, bronze)
-    customers, products = lake.read_dimensions()
-    lines = in_file_order(scan_lines(spark, lake.bronze.events))
-    counts = publish_silver_from_lines(lake.silver, lines, customers, products)
-    return counts, publish_gold(lake, customers, products)
+    with Scratch(spark) as scratch:
+        # Both layers read the dimensions several times, so a large CSV is parsed once and stored.
+        customers, products = (measured(dimension, scratch) for dimension in lake.read_dimensions())
+        lines = in_file_order(scan_lines(spark, lake.bronze.events))
+        counts = publish_silver_from_lines(lake.silver, lines, customers, products)
+        return counts, publish_gold(lake, customers, products)
 
 
 def published_datasets(lake: Lake) -> DataFrame:

@@ -16,6 +16,7 @@ from orderloom.sources.scratch import Scratch
 
 _SALTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
+_HASHED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def _salt_count(rows: DataFrame, key: str, salts: int) -> Column:
@@ -54,6 +55,15 @@ def lookup(
     return rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
 
 
+def hashed_for_lookup(table: DataFrame) -> DataFrame:
+    """Have each task of a shuffled :func:`lookup` hash its share of the table, if that share is small.
+
+    The rows then stream through unsorted, so none is spilled and neighbours stay together.
+    """
+    share = estimated_bytes(table) // shuffle_partitions(table.sparkSession)
+    return table if fits_broadcast(table) or share > _HASHED_BYTES_PER_TASK else table.hint("shuffle_hash")
+
+
 def kept_for_lookup(rows: DataFrame, tables: Sequence[DataFrame], scratch: Scratch | None = None) -> DataFrame:
     """Store rows that are costly to compute if :func:`lookup` is going to read them twice."""
     return rows if all(map(fits_broadcast, tables)) else (scratch or Scratch(rows.sparkSession)).keep(rows)
