@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.grouping import aggregate_many, partitioned
 from orderloom.operators.joins import lookup
 from orderloom.plans.reports import net_revenue, order_count, order_month, sums, with_month_label
 from orderloom.sources.tables import Star
 
 _MONEY = ("gross_revenue", "net_revenue")
+_LEVELS_PER_CUSTOMER = 4
 
 
 def sales_cube(star: Star) -> DataFrame:
@@ -17,12 +19,15 @@ def sales_cube(star: Star) -> DataFrame:
 
     A customer has one segment, so customers add up across segments. Only month and category are therefore cubed per
     customer, inside the partitions of the customer join, and the segment is rolled up from the finished cells.
+    The number of those partitions follows the number of orders.
     """
+    row_count = star.orders.count()
+    orders = star.orders.select("customer_id", "product_id", order_month(), "status", "revenue")
+    labelled = lookup(orders, star.products.select("product_id", "category"), "product_id")
+    measures = [order_count(), F.sum("revenue").alias("gross_revenue"), net_revenue()]
+    purchases = aggregate_many(labelled, ["customer_id", "month", "category"], measures, row_count)
     sales = (
-        lookup(star.orders, star.products.select("product_id", "category"), "product_id")
-        .groupBy("customer_id", order_month(), "category")
-        .agg(order_count(), F.sum("revenue").alias("gross_revenue"), net_revenue())
-        .repartition("customer_id")
+        partitioned(purchases, ["customer_id"], _LEVELS_PER_CUSTOMER * row_count)
         .join(star.customers.select("customer_id", "segment"), "customer_id", "left")
         .withColumn("rolled_up", F.lit(0))
     )
