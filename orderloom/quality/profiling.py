@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.json_values import explode_field_types
 from orderloom.functions.text import is_plain_decimal, read_date, read_integer
+from orderloom.operators.grouping import aggregate_many
 from orderloom.sources.tables import records_frame
 
 _VALUE_CLASSES = ("blanks", "integers", "decimals", "dates", "others")
@@ -17,7 +18,8 @@ _VALUE_CLASSES = ("blanks", "integers", "decimals", "dates", "others")
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, empties, exact distinct values, the most frequent value and the greatest length of each column."""
     value, count = F.col("value"), F.col("count")
-    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    values = rows.unpivot([], list(columns), "column_name", "value")
+    counts = aggregate_many(values, values.columns, [F.count("*").alias("count")], rows.count() * len(columns))
     # A zero count of nulls gives every column a row, even in an empty table.
     zeros = [{"column_name": name, "count": 0} for name in columns]
     seeds = records_frame(rows.sparkSession, zeros, "column_name string, value string, count bigint")
