@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderloom.llm.arrays import Texts, run_offsets, slices
+from orderloom.llm.arrays import Texts, offsets_of, ranges, run_offsets, slices
 
 SUBSEQUENCE_BYTES = 3
 MAX_SKIPPED = 2
@@ -25,7 +27,10 @@ _SPAN = SUBSEQUENCE_BYTES + MAX_SKIPPED
 _SHAPES = np.array([(0, *rest) for rest in combinations(range(1, _SPAN), SUBSEQUENCE_BYTES - 1)])
 # Bounds tell bytes apart by so many low bits, which keeps their table in the processor's cache.
 _BOUND_BITS = 6
-_BOUND_GROUPS = (4, 32)
+_BOUND_MASK = (1 << _BOUND_BITS) - 1
+_FINE_GROUPS = 32
+# Coarse bounds keep a 16-bit sum for each of four groups in one 64-bit number. Longer strings could overflow those.
+_COARSE_GROUPS, _COARSE_STEPS, _COARSE_BYTES = 4, 255, 64
 
 
 class Landmarks:
@@ -43,51 +48,49 @@ class Landmarks:
         for members, codes, skipped in parts:
             weights = DECAY**skipped / _norms(codes, skipped)[:, None]
             np.add.at(self._features, (np.searchsorted(self._codes, codes), members[:, None]), weights)
+        held, self._holders = map(np.ascontiguousarray, np.nonzero(self._features))
+        self._weights, self._counts = self._features[held, self._holders], np.count_nonzero(self._features, axis=1)
+        self._firsts = offsets_of(self._counts)
 
     def project(self, strings: Texts, onto: np.ndarray) -> np.ndarray:
         """The kernel matrix of the strings against the landmarks, times ``onto``, without ever holding all of it."""
         result, onto = np.empty((len(strings.lengths), *onto.shape[1:]), np.float32), onto.astype(np.float32)
         for members, codes, skipped in _subsequences(strings):
             rows = pc.index_in(codes.ravel(), pa.array(self._codes)).fill_null(-1).to_numpy().reshape(codes.shape)
-            by_weight = [(DECAY**count, rows[:, skipped == count].T) for count in range(MAX_SKIPPED + 1)]
+            by_weight = [(DECAY**count, rows.compress(skipped == count, axis=1)) for count in range(MAX_SKIPPED + 1)]
             norms = _norms(codes, skipped).astype(np.float32)[:, None]
             for part in slices(len(members), _ROWS_IN_CACHE):
-                products = sum(weight * self._features[own[:, part]].sum(axis=0) for weight, own in by_weight)
+                products = sum(weight * self._summed(own[part]) for weight, own in by_weight)
                 cosines = kernel = products / norms[part]
                 for _ in range(DEGREE - 1):
                     kernel = kernel * cosines
                 result[members[part]] = kernel @ onto
         return result
 
-    def upper_bounds(self, strings: Texts, onto: np.ndarray, groups: int) -> np.ndarray:
-        """No less than :meth:`project` gives for the vector ``onto``; tighter and slower with more ``groups``.
-
-        Negative terms are left out, and Minkowski's inequality merges each group of the others into one. A string's
-        norm is least if all its subsequences differ.
+    def _summed(self, rows: np.ndarray) -> np.ndarray:
+        """Each string's ``rows`` of the features added up. Only the few landmarks with a subsequence are visited."""
+        found = np.flatnonzero(rows >= 0)
+        held, width = rows.take(found), len(self.strings)
+        counts, sums = self._counts.take(held), np.zeros(len(rows) * width, np.float32)
+        entries = ranges(self._firsts.take(held), counts)
+        cells = np.repeat(found // rows.shape[1] * width, counts) + self._holders.take(entries)
+        np.add.at(sums, cells, self._weights.take(entries))
+        return sums.reshape(len(rows), width)
+
+    def merged(self, onto: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+        """Features of so many ``groups`` whose kernels add up to no less than :meth:`project` gives for ``onto``.
+
+        Negative terms are left out, and Minkowski's inequality merges each group of the others into one. Returns the
+        number of each slot's row, and the rows.
         """
         positive = np.argsort(-onto)[: np.count_nonzero(onto > 0)]
         shares = (np.eye(groups)[np.arange(len(positive)) % groups] * onto[positive, None]).astype(np.float32)
-        mask, numbers = (1 << _BOUND_BITS) - 1, range(SUBSEQUENCE_BYTES)
-        slots = sum((self._codes >> 8 * number & mask) << _BOUND_BITS * number for number in numbers)
+        slots = _slots([self._codes >> 8 * number & _BOUND_MASK for number in range(SUBSEQUENCE_BYTES)])
         rows = np.zeros(1 << _BOUND_BITS * SUBSEQUENCE_BYTES, np.int32)
         rows[slots] = 1 + np.arange(len(slots))
         merged = np.zeros((len(slots) + 1, groups), np.float32)
         np.maximum.at(merged, rows[slots], (self._features[:-1, positive] ** DEGREE @ shares) ** (1 / DEGREE))
-        tables = [merged * DECAY**skipped for skipped in range(MAX_SKIPPED + 1)]
-
-        framed, bounds = strings.framed(b" ", b" ").to_arrow(), np.empty(len(strings.lengths))
-        for part in slices(len(framed), _STRINGS_AT_ONCE):
-            texts = Texts.of(framed[part])
-            size, low = len(texts.data), np.pad(texts.data & mask, (0, _SPAN)).astype(np.int32)
-            shifted = [low << _BOUND_BITS * number for number in numbers]
-            sums, squares = np.zeros((size, groups), np.float32), 0
-            for shape in _SHAPES.tolist():
-                skipped = shape[-1] + 1 - SUBSEQUENCE_BYTES
-                codes = sum(own[place : place + size] for own, place in zip(shifted, shape))
-                sums += tables[skipped].take(rows.take(codes), axis=0)
-                squares += DECAY ** (2 * skipped) * np.maximum(texts.lengths - shape[-1], 0)
-            bounds[part] = (np.add.reduceat(sums, texts.offsets[:-1]) ** DEGREE).sum(axis=1) / squares ** (DEGREE / 2)
-        return bounds
+        return rows, merged
 
     def nystroem_map(self) -> np.ndarray:
         """The inverse square root of the landmarks' own kernel matrix."""
@@ -95,6 +98,62 @@ class Landmarks:
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
 
+class _FineBounds:
+    """Upper bounds on the projections of strings, from :meth:`Landmarks.merged`."""
+
+    def __init__(self, landmarks: Landmarks, onto: np.ndarray):
+        self._rows, merged = landmarks.merged(onto, _FINE_GROUPS)
+        self._tables = [merged * DECAY**skipped for skipped in range(MAX_SKIPPED + 1)]
+
+    def of(self, strings: Texts) -> np.ndarray:
+        framed, bounds = strings.framed(b" ", b" ").to_arrow(), np.empty(len(strings.lengths))
+        for part in slices(len(framed), 4 * _ROWS_IN_CACHE):
+            texts = Texts.of(framed[part])
+            size, low = len(texts.data), np.pad(texts.data & _BOUND_MASK, (0, _SPAN)).astype(np.int32)
+            sums = np.zeros((size, _FINE_GROUPS), np.float32)
+            for shape in _SHAPES.tolist():
+                rows = self._rows.take(_slots([low[place : place + size] for place in shape]))
+                sums += self._tables[shape[-1] + 1 - SUBSEQUENCE_BYTES].take(rows, axis=0)
+            bounds[part] = _total_kernel(np.add.reduceat(sums, texts.offsets[:-1]))
+        return bounds / _least_norms(strings.lengths) ** DEGREE
+
+
+class _CoarseBounds:
+    """Looser and far cheaper bounds, for ranges of a buffer. Running sums let overlapping ranges share their work."""
+
+    def __init__(self, landmarks: Landmarks, onto: np.ndarray):
+        rows, merged = landmarks.merged(onto, _COARSE_GROUPS)
+        step = float(merged.max()) / _COARSE_STEPS or 1.0
+        self._table = np.ceil(merged / step).astype(np.uint16).view(np.uint64).ravel()[rows]
+        self._scales = (step / _least_norms(np.arange(1, _COARSE_BYTES + 1))) ** DEGREE
+
+    def of(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        bounds = np.empty(len(starts))
+        for part in slices(len(starts), 2 * _STRINGS_AT_ONCE):
+            first, end = starts[part].min(), (starts[part] + lengths[part]).max()
+            low = np.pad(data[first:end] & _BOUND_MASK, (0, _SPAN)).astype(np.int32)
+            bounds[part] = _total_kernel(self._sums(low, starts[part] - first, lengths[part]))
+        return np.where(lengths <= _COARSE_BYTES, bounds * self._scales.take(lengths - 1, mode="clip"), np.inf)
+
+    def _sums(self, low: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """By group, the weights of the subsequences inside each range and of those with a space at either end."""
+        size, ends, space = len(low) - _SPAN, starts + lengths, ord(" ") & _BOUND_MASK
+        head = [space, *(np.where(lengths > at, low.take(starts + at), space) for at in range(_SPAN - 1))]
+        tail = [space, *(np.where(lengths > at, low.take(ends - 1 - at), space) for at in range(_SPAN - 1))]
+        sums, running = np.zeros((len(starts), _COARSE_GROUPS), np.float32), np.zeros(size + 1, np.uint64)
+        for skipped, reach in enumerate(range(SUBSEQUENCE_BYTES - 1, _SPAN)):
+            inside, packed = np.zeros(size, np.uint64), np.zeros(len(starts), np.uint64)
+            for shape in _SHAPES[_SHAPES[:, -1] == reach].tolist():
+                inside += self._table.take(_slots([low[place : place + size] for place in shape]))
+                packed += self._table.take(_slots([head[place] for place in shape]))
+                packed += self._table.take(_slots([tail[reach - place] for place in shape]))
+            # The running sum wraps around, which leaves its differences exact.
+            np.cumsum(inside, out=running[1:])
+            packed += running.take(np.maximum(ends - reach, starts)) - running.take(starts)
+            sums += packed.view(np.uint16).reshape(sums.shape) * np.float32(DECAY**skipped)
+        return sums
+
+
 @dataclass(frozen=True)
 class KernelMachine:
     landmarks: Landmarks
@@ -123,19 +182,47 @@ class KernelMachine:
 
     def above(self, strings: Texts, least: float) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and margins of all strings with a margin above ``least``. Exact bounds spare most of the rest."""
-        column, numbers = strings.to_arrow(), np.arange(len(strings.lengths))
-        for groups in _BOUND_GROUPS:
-            bounds = self.landmarks.upper_bounds(Texts.of(column.take(numbers)), self.coefficients, groups)
-            numbers = numbers[bounds + BIAS > least]
-        distinct = column.take(numbers).dictionary_encode()
+        return self.ranges_above(strings.data, strings.offsets[:-1], strings.lengths, least)
+
+    def ranges_above(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`above` for ranges of a buffer, in order of position. They may overlap, and few are ever copied."""
+        coarse, fine = self._bounds
+        numbers = np.flatnonzero(coarse.of(data, starts, lengths) + BIAS > least)
+        strings = Texts(data[ranges(starts[numbers], lengths[numbers])], offsets_of(lengths[numbers]))
+        possible = fine.of(strings) + BIAS > least
+        numbers, distinct = numbers[possible], strings.to_arrow().filter(possible).dictionary_encode()
         margins = self.margins(Texts.of(distinct.dictionary))[distinct.indices.to_numpy()]
         return numbers[margins > least], margins[margins > least]
 
+    @cached_property
+    def _bounds(self) -> tuple[_CoarseBounds, _FineBounds]:
+        return _CoarseBounds(self.landmarks, self.coefficients), _FineBounds(self.landmarks, self.coefficients)
+
 
 def as_texts(strings: Sequence[bytes]) -> Texts:
     return Texts.of(pa.array(strings, pa.binary()))
 
 
+def _slots(low_bytes: Sequence[np.ndarray | int]) -> np.ndarray:
+    """Where bounds keep subsequences, given the low bits of their first bytes, of their second, and so on."""
+    slots, *later = low_bytes
+    for number, own in enumerate(later, 1):
+        slots = slots | own << _BOUND_BITS * number
+    return slots
+
+
+def _total_kernel(products: np.ndarray) -> np.ndarray:
+    return math.prod([products] * (DEGREE - 1), start=products) @ np.ones(products.shape[1], products.dtype)
+
+
+def _least_norms(lengths: np.ndarray) -> np.ndarray:
+    """A string's norm is least if all its subsequences differ."""
+    skipped = _SHAPES[:, -1] + 1 - SUBSEQUENCE_BYTES
+    return np.sqrt(np.maximum(lengths[:, None] + 2 - _SHAPES[:, -1], 0) @ DECAY ** (2 * skipped))
+
+
 def _subsequences(strings: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For strings of one length at a time: their numbers, a row of codes for each, and the bytes each column skips."""
     strings = strings.framed(b" ", b" ")

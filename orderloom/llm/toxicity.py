@@ -109,8 +109,7 @@ class _Terms:
         """The pairs that are toxic if joined: the words with a space between, the margin, and the two terms' places."""
         starts = self._runs.offsets[self._paired]
         lengths = self._runs.offsets[self._paired + 2] - starts
-        joined = Texts(self._runs.data[ranges(starts, lengths)], offsets_of(lengths))
-        numbers, margins = machine.above(joined, _FULL_MARGIN)
+        numbers, margins = machine.ranges_above(self._runs.data, starts, lengths, _FULL_MARGIN)
         for run, margin in zip(self._paired[numbers], margins.astype(float).round(3)):
             words = (self._runs.data[start:end].tobytes() for start, end in pairwise(self._runs.offsets[run : run + 3]))
             yield b" ".join(words), margin, self._term_of_run[run : run + 2].tolist()

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -79,6 +80,29 @@ def test_bounds_lose_no_string_above_a_margin(machine, least):
     assert margins == pytest.approx(expected[numbers], abs=1e-4)
 
 
+@pytest.mark.parametrize("least", [-1.2, 0, 1])
+def test_bounds_lose_no_range_above_a_margin(machine, least):
+    text = "".join(random.Random(0).choices([*INSULTS, *NEUTRAL, "été", "idiot" * 15], k=60)).encode()
+    spans = [(start, length) for start in range(len(text)) for length in (*range(1, 11), 32, 64, 65)]
+    starts, lengths = np.array([span for span in spans if sum(span) <= len(text)]).T
+    expected = machine.machine.margins(kernel.as_texts([text[at : at + size] for at, size in zip(starts, lengths)]))
+    numbers, margins = machine.machine.ranges_above(np.frombuffer(text, np.uint8), starts, lengths, least)
+    assert len(numbers) and numbers.tolist() == np.flatnonzero(expected > least).tolist()
+    assert margins == pytest.approx(expected[numbers], abs=1e-4)
+
+
+def test_a_subsequence_is_not_compared_with_landmarks_that_lack_it():
+    rng = random.Random(0)
+    words = [bytes(rng.choices(range(97, 123), k=30)) for _ in range(512)]
+    landmarks, strings = kernel.Landmarks(words[:384]), kernel.as_texts(words[384:])
+    landmarks.project(strings, np.ones(384))
+    tracemalloc.start()
+    landmarks.project(strings, np.ones(384))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4_000_000
+
+
 def test_one_disguised_insult_is_enough_though_every_toxic_example_has_two(spark):
     rng, rows = random.Random(0), []
     for number in range(600):
