@@ -10,7 +10,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from orderloom.llm.arrays import Texts, offsets_of, ranges, run_offsets, slices
 
@@ -25,12 +24,15 @@ _ROWS_IN_CACHE = 128
 _NEWTON_STEPS = 12
 _SPAN = SUBSEQUENCE_BYTES + MAX_SKIPPED
 _SHAPES = np.array([(0, *rest) for rest in combinations(range(1, _SPAN), SUBSEQUENCE_BYTES - 1)])
-# Bounds tell bytes apart by so many low bits, which keeps their table in the processor's cache.
+# Coarse bounds tell bytes apart by so many low bits, which keeps their table in the processor's cache.
 _BOUND_BITS = 6
 _BOUND_MASK = (1 << _BOUND_BITS) - 1
-_FINE_GROUPS = 32
-# Coarse bounds keep a 16-bit sum for each of four groups in one 64-bit number. Longer strings could overflow those.
-_COARSE_GROUPS, _COARSE_STEPS, _COARSE_BYTES = 4, 255, 64
+# Bounds round weights to so many steps and add them up in 16 bits. Longer strings could overflow those.
+_BOUND_STEPS, _BOUND_BYTES = 255, 64
+# Coarse bounds keep the sums of their four groups in one 64-bit number.
+_COARSE_GROUPS = 4
+_FINE_GROUPS = 64
+_BYTES_IN_CACHE = 1 << 19
 
 
 class Landmarks:
@@ -52,11 +54,25 @@ class Landmarks:
         self._weights, self._counts = self._features[held, self._holders], np.count_nonzero(self._features, axis=1)
         self._firsts = offsets_of(self._counts)
 
+    def rows(self, codes: np.ndarray) -> np.ndarray:
+        """Each subsequence's row of the features. That is -1, a row of zeros, if no landmark has it."""
+        by_ending, rows = self._index
+        return rows.take(by_ending.take(codes >> 8) + (codes & 255))
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the subsequences with each ending are kept, and their rows by first byte."""
+        endings, by_ending = np.unique(self._codes >> 8), np.zeros(1 << 8 * (SUBSEQUENCE_BYTES - 1), np.int32)
+        by_ending[endings] = (1 + np.arange(len(endings))) << 8
+        rows = np.full((1 + len(endings)) << 8, -1, np.int32)
+        rows[by_ending[self._codes >> 8] + (self._codes & 255)] = np.arange(len(self._codes))
+        return by_ending, rows
+
     def project(self, strings: Texts, onto: np.ndarray) -> np.ndarray:
         """The kernel matrix of the strings against the landmarks, times ``onto``, without ever holding all of it."""
         result, onto = np.empty((len(strings.lengths), *onto.shape[1:]), np.float32), onto.astype(np.float32)
         for members, codes, skipped in _subsequences(strings):
-            rows = pc.index_in(codes.ravel(), pa.array(self._codes)).fill_null(-1).to_numpy().reshape(codes.shape)
+            rows = self.rows(codes)
             by_weight = [(DECAY**count, rows.compress(skipped == count, axis=1)) for count in range(MAX_SKIPPED + 1)]
             norms = _norms(codes, skipped).astype(np.float32)[:, None]
             for part in slices(len(members), _ROWS_IN_CACHE):
@@ -74,23 +90,33 @@ class Landmarks:
         counts, sums = self._counts.take(held), np.zeros(len(rows) * width, np.float32)
         entries = ranges(self._firsts.take(held), counts)
         cells = np.repeat(found // rows.shape[1] * width, counts) + self._holders.take(entries)
-        np.add.at(sums, cells, self._weights.take(entries))
+        # Weights unpickled in a task have their own copy of the dtype, which makes ``add.at`` many times slower.
+        np.add.at(sums, cells, self._weights.take(entries).view(sums.dtype))
         return sums.reshape(len(rows), width)
 
-    def merged(self, onto: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    def scaled(self, onto: np.ndarray) -> np.ndarray:
+        """Features whose kernels, with the signs of ``onto``, add up to what :meth:`project` gives for it."""
+        return self._features * (np.abs(onto) ** (1 / DEGREE)).astype(np.float32)
+
+    def merged(self, onto: np.ndarray, groups: int) -> np.ndarray:
         """Features of so many ``groups`` whose kernels add up to no less than :meth:`project` gives for ``onto``.
 
-        Negative terms are left out, and Minkowski's inequality merges each group of the others into one. Returns the
-        number of each slot's row, and the rows.
+        Negative terms are left out, and Minkowski's inequality merges each group of the others into one. That loses
+        least if a group's landmarks are alike, so each joins the group where it adds least for an average string.
         """
-        positive = np.argsort(-onto)[: np.count_nonzero(onto > 0)]
-        shares = (np.eye(groups)[np.arange(len(positive)) % groups] * onto[positive, None]).astype(np.float32)
-        slots = _slots([self._codes >> 8 * number & _BOUND_MASK for number in range(SUBSEQUENCE_BYTES)])
-        rows = np.zeros(1 << _BOUND_BITS * SUBSEQUENCE_BYTES, np.int32)
-        rows[slots] = 1 + np.arange(len(slots))
-        merged = np.zeros((len(slots) + 1, groups), np.float32)
-        np.maximum.at(merged, rows[slots], (self._features[:-1, positive] ** DEGREE @ shares) ** (1 / DEGREE))
-        return rows, merged
+        usage, products = self._features.sum(axis=1), np.zeros(groups)
+        scaled, merged = self.scaled(onto), np.zeros((len(usage), groups), np.float32)
+        for landmark in np.argsort(-onto)[: np.count_nonzero(onto > 0)]:
+            held = np.flatnonzero(scaled[:, landmark])
+            joined = (_raised(merged[held]) + _raised(scaled[held, landmark, None])) ** (1 / DEGREE)
+            grown = products + usage[held] @ (joined - merged[held])
+            group = np.argmin(_raised(grown) - _raised(products))
+            merged[held, group], products[group] = joined[:, group], grown[group]
+        return merged
+
+    def slots(self) -> np.ndarray:
+        """Where coarse bounds keep each subsequence of the landmarks."""
+        return _slots([self._codes >> 8 * number & _BOUND_MASK for number in range(SUBSEQUENCE_BYTES)])
 
     def nystroem_map(self) -> np.ndarray:
         """The inverse square root of the landmarks' own kernel matrix."""
@@ -98,42 +124,74 @@ class Landmarks:
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
 
+class _RoundedFeatures:
+    """Features as single bytes, rounded up where their sign is positive and down where it is negative."""
+
+    def __init__(self, features: np.ndarray, signs: np.ndarray):
+        # Half a step to spare keeps the largest weight from being rounded past a byte.
+        steps = np.where(features.any(axis=0), features.max(axis=0) / (_BOUND_STEPS - 0.5), 1)
+        table = np.empty((len(features), MAX_SKIPPED + 1, len(signs)), np.uint8)
+        for skipped in range(MAX_SKIPPED + 1):
+            table[:, skipped] = np.abs(np.ceil(features * (DECAY**skipped * signs / steps).astype(np.float32)))
+        self._table = table.reshape(len(features) * (MAX_SKIPPED + 1), len(signs))
+        self._scales = (signs * steps**DEGREE).astype(np.float32)
+
+    def totals(self, entries: np.ndarray) -> np.ndarray:
+        """No less than each string's kernels, signed and added up, before they are divided by its norm.
+
+        A string is a column of ``entries``, which number its subsequences by their row and then by the bytes skipped.
+        """
+        totals = np.empty(entries.shape[1], np.float32)
+        for part in slices(len(totals), 1 + _BYTES_IN_CACHE // (1 + len(entries) * len(self._scales))):
+            sums = self._table.take(entries[:, part], axis=0).sum(axis=0, dtype=np.uint16)
+            totals[part] = _raised(sums.astype(np.float32)) @ self._scales
+        return totals
+
+
 class _FineBounds:
-    """Upper bounds on the projections of strings, from :meth:`Landmarks.merged`."""
+    """Upper bounds on the projections of strings: first from :meth:`Landmarks.merged`, then from every landmark.
+
+    Where positive and negative landmarks are alike, their large terms cancel, which only the second bound can see.
+    """
 
     def __init__(self, landmarks: Landmarks, onto: np.ndarray):
-        self._rows, merged = landmarks.merged(onto, _FINE_GROUPS)
-        self._tables = [merged * DECAY**skipped for skipped in range(MAX_SKIPPED + 1)]
-
-    def of(self, strings: Texts) -> np.ndarray:
-        framed, bounds = strings.framed(b" ", b" ").to_arrow(), np.empty(len(strings.lengths))
-        for part in slices(len(framed), 4 * _ROWS_IN_CACHE):
-            texts = Texts.of(framed[part])
-            size, low = len(texts.data), np.pad(texts.data & _BOUND_MASK, (0, _SPAN)).astype(np.int32)
-            sums = np.zeros((size, _FINE_GROUPS), np.float32)
-            for shape in _SHAPES.tolist():
-                rows = self._rows.take(_slots([low[place : place + size] for place in shape]))
-                sums += self._tables[shape[-1] + 1 - SUBSEQUENCE_BYTES].take(rows, axis=0)
-            bounds[part] = _total_kernel(np.add.reduceat(sums, texts.offsets[:-1]))
-        return bounds / _least_norms(strings.lengths) ** DEGREE
+        self._landmarks = landmarks
+        self._merged = _RoundedFeatures(landmarks.merged(onto, _FINE_GROUPS), np.ones(_FINE_GROUPS))
+        self._signed = _RoundedFeatures(landmarks.scaled(onto), np.sign(onto))
+
+    def may_exceed(self, strings: Texts, least: float) -> np.ndarray:
+        """False only for strings whose projection is at most ``least``."""
+        lengths = strings.lengths
+        possible = (lengths > _BOUND_BYTES) | (least < 0)
+        for members, codes, skipped in _subsequences(strings):
+            entries = self._landmarks.rows(codes.T) * (MAX_SKIPPED + 1) + skipped.astype(np.int32)[:, None]
+            needed = least * _least_norms(lengths[members[:1]]) ** DEGREE
+            for features in self._merged, self._signed:
+                left = features.totals(entries) > needed
+                members, entries = members[left], entries.compress(left, axis=1)
+            possible[members] = True
+        return possible
 
 
 class _CoarseBounds:
     """Looser and far cheaper bounds, for ranges of a buffer. Running sums let overlapping ranges share their work."""
 
     def __init__(self, landmarks: Landmarks, onto: np.ndarray):
-        rows, merged = landmarks.merged(onto, _COARSE_GROUPS)
-        step = float(merged.max()) / _COARSE_STEPS or 1.0
-        self._table = np.ceil(merged / step).astype(np.uint16).view(np.uint64).ravel()[rows]
-        self._scales = (step / _least_norms(np.arange(1, _COARSE_BYTES + 1))) ** DEGREE
+        merged = landmarks.merged(onto, _COARSE_GROUPS)
+        step = float(merged.max()) / _BOUND_STEPS or 1.0
+        table = np.zeros((1 << _BOUND_BITS * SUBSEQUENCE_BYTES, _COARSE_GROUPS), np.uint16)
+        np.maximum.at(table, landmarks.slots(), np.ceil(merged[:-1] / step).astype(np.uint16))
+        self._table = table.view(np.uint64).ravel()
+        self._scales = (step / _least_norms(np.arange(1, _BOUND_BYTES + 1))) ** DEGREE
 
     def of(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         bounds = np.empty(len(starts))
         for part in slices(len(starts), 2 * _STRINGS_AT_ONCE):
             first, end = starts[part].min(), (starts[part] + lengths[part]).max()
             low = np.pad(data[first:end] & _BOUND_MASK, (0, _SPAN)).astype(np.int32)
-            bounds[part] = _total_kernel(self._sums(low, starts[part] - first, lengths[part]))
-        return np.where(lengths <= _COARSE_BYTES, bounds * self._scales.take(lengths - 1, mode="clip"), np.inf)
+            sums = self._sums(low, starts[part] - first, lengths[part])
+            bounds[part] = _raised(sums) @ np.ones(_COARSE_GROUPS, np.float32)
+        return np.where(lengths <= _BOUND_BYTES, bounds * self._scales.take(lengths - 1, mode="clip"), np.inf)
 
     def _sums(self, low: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """By group, the weights of the subsequences inside each range and of those with a space at either end."""
@@ -191,9 +249,11 @@ class KernelMachine:
         coarse, fine = self._bounds
         numbers = np.flatnonzero(coarse.of(data, starts, lengths) + BIAS > least)
         strings = Texts(data[ranges(starts[numbers], lengths[numbers])], offsets_of(lengths[numbers]))
-        possible = fine.of(strings) + BIAS > least
-        numbers, distinct = numbers[possible], strings.to_arrow().filter(possible).dictionary_encode()
-        margins = self.margins(Texts.of(distinct.dictionary))[distinct.indices.to_numpy()]
+        encoded = strings.to_arrow().dictionary_encode()
+        possible = fine.may_exceed(Texts.of(encoded.dictionary), least - BIAS)
+        margins = np.full(len(possible), -np.inf, np.float32)
+        margins[possible] = self.margins(Texts.of(encoded.dictionary.filter(possible)))
+        margins = margins[encoded.indices.to_numpy()]
         return numbers[margins > least], margins[margins > least]
 
     @cached_property
@@ -206,15 +266,15 @@ def as_texts(strings: Sequence[bytes]) -> Texts:
 
 
 def _slots(low_bytes: Sequence[np.ndarray | int]) -> np.ndarray:
-    """Where bounds keep subsequences, given the low bits of their first bytes, of their second, and so on."""
+    """Where coarse bounds keep subsequences, given the low bits of their first bytes, of their second, and so on."""
     slots, *later = low_bytes
     for number, own in enumerate(later, 1):
         slots = slots | own << _BOUND_BITS * number
     return slots
 
 
-def _total_kernel(products: np.ndarray) -> np.ndarray:
-    return math.prod([products] * (DEGREE - 1), start=products) @ np.ones(products.shape[1], products.dtype)
+def _raised(products: np.ndarray) -> np.ndarray:
+    return math.prod([products] * (DEGREE - 1), start=products)
 
 
 def _least_norms(lengths: np.ndarray) -> np.ndarray:

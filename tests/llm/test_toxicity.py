@@ -1,7 +1,9 @@
 """The insults here are made up for the tests."""
 
 import math
+import pickle
 import random
+import time
 import tracemalloc
 from collections import Counter
 from itertools import combinations
@@ -91,6 +93,51 @@ def test_bounds_lose_no_range_above_a_margin(machine, least):
     assert margins == pytest.approx(expected[numbers], abs=1e-4)
 
 
+def cancelling_machine(syllables):
+    """A machine whose large coefficients cancel between alike landmarks, and made-up words of the same syllables."""
+    rng = random.Random(0)
+    words = list(dict.fromkeys("".join(rng.choices(syllables, k=rng.randint(2, 7))).encode() for _ in range(6000)))
+    signs = np.where(np.arange(2000) < 20, 1, -1)
+    return kernel.KernelMachine.fit(kernel.Landmarks(words[:384]), words[:2000], signs, np.full(2000, 100)), words
+
+
+def test_few_strings_need_the_whole_kernel_though_coefficients_cancel(monkeypatch):
+    machine, words = cancelling_machine("th he an er on re in ed".split())
+    expected, projected, project = machine.margins(kernel.as_texts(words)), [], machine.landmarks.project
+
+    def counted(strings, onto):
+        projected.append(len(strings.lengths))
+        return project(strings, onto)
+
+    monkeypatch.setattr(machine.landmarks, "project", counted)
+    numbers, margins = machine.above(kernel.as_texts(words), 0.5)
+    assert len(numbers) and numbers.tolist() == np.flatnonzero(expected > 0.5).tolist()
+    assert margins == pytest.approx(expected[numbers], abs=1e-4)
+    assert sum(projected) < len(words) / 10
+
+
+@pytest.mark.parametrize("least", [-1.5, -1.2, -1, 0, 0.5])
+def test_negative_landmarks_hide_no_string_above_a_margin(least):
+    # The digits have the same low bits as "q" and "r", and the long repeats outgrow 16-bit sums.
+    machine, words = cancelling_machine("qr 12 q2 1r an é aa".split())
+    strings = kernel.as_texts(words + [word * times for word in words[:20] for times in (2, 5, 300)])
+    numbers, _ = machine.above(strings, least)
+    assert len(numbers) and numbers.tolist() == np.flatnonzero(machine.margins(strings) > least).tolist()
+
+
+def test_a_machine_sent_to_a_task_scores_as_fast_as_the_original():
+    machine, words = cancelling_machine("th he an er on re in ed".split())
+    sent, strings = pickle.loads(pickle.dumps(machine)), kernel.as_texts(words)
+
+    def cpu_seconds(scorer):
+        start = time.thread_time()
+        scorer.margins(strings)
+        return time.thread_time() - start
+
+    assert sent.margins(strings).tolist() == machine.margins(strings).tolist()
+    assert min(cpu_seconds(sent) / cpu_seconds(machine) for _ in range(3)) < 2
+
+
 def test_a_subsequence_is_not_compared_with_landmarks_that_lack_it():
     rng = random.Random(0)
     words = [bytes(rng.choices(range(97, 123), k=30)) for _ in range(512)]
